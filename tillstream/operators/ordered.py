@@ -8,7 +8,6 @@ other slices carry over. The sample decides only how the work is divided, never
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ class Running:
     over: Callable[[Column | str, WindowSpec], Column]
     # Reduces a slice to one summary, given the value and the rows' order.
     summarise: Callable[[Column | str, Column], Column]
-    # Puts together the result within the slice and the one over the other slices.
+    # Puts together the result within the slice and the one over the others, which may be null.
     combine: Callable[[Column, Column], Column]
 
 
@@ -45,7 +44,7 @@ def sum_before(value: Column | str) -> Running:
         value,
         over=lambda v, window: F.coalesce(F.sum(v).over(_earlier(window)), F.lit(0)),
         summarise=lambda v, _: F.sum(v),
-        combine=add,
+        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
     )
 
 

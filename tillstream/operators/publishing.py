@@ -65,18 +65,23 @@ def flag_high_value(sales: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return sales.withColumn("alto_valor", money.exceeds("valor_total", threshold))
 
 
-def generate(numbers: DataFrame, seed: int = SEED, start: str = FIRST_TEST_SALE) -> DataFrame:
-    """A test transaction for each `row_no` of a table or stream, one second apart from `start`."""
+def one_per_second(numbers: DataFrame, start: str = FIRST_TEST_SALE) -> DataFrame:
+    """Add the time of sale `vendido_em`, which is `row_no` seconds after `start`."""
+    sold_at = times.shifted(times.literal(start), F.col("row_no") * times.SECOND)
+    return numbers.withColumn("vendido_em", sold_at)
+
+
+def generate(numbers: DataFrame, seed: int = SEED) -> DataFrame:
+    """A test transaction for each `row_no` and `vendido_em` of a table or stream."""
     draws = Draws(seed, "row_no")
     cents = F.when(draws.coin("band", HIGH_SHARE), draws.integer("high", *HIGH_CENTS)).otherwise(
         draws.integer("ordinary", *ORDINARY_CENTS)
     )
-    sold_at = times.shifted(times.literal(start), F.col("row_no") * times.SECOND)
     return numbers.select(
         "row_no",
         draws.uuid("id").alias("id_transacao"),
         draws.integer("customer", *CUSTOMER_IDS).alias("id_cliente"),
         (cents / 100).alias("valor_total"),
         draws.choice("category", CATEGORIES).alias("categoria"),
-        times.to_iso(sold_at).alias("timestamp_text"),
+        times.to_iso("vendido_em").alias("timestamp_text"),
     )

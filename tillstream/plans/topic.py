@@ -42,7 +42,8 @@ def synthetic_transactions(
 ) -> DataFrame:
     """Write repeatable test transactions for load tests, as many as the checkout has rows."""
     numbers = spark.range(read_table(spark, data_dir, "compras").count()).toDF("row_no")
-    return Workspace(spark, out_dir).save("test_transactions", publishing.generate(numbers, seed))
+    transactions = publishing.generate(publishing.one_per_second(numbers), seed)
+    return Workspace(spark, out_dir).save("test_transactions", transactions)
 
 
 def high_value_flag(
