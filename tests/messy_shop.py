@@ -119,7 +119,7 @@ def _purchases(rng: random.Random) -> list[tuple]:
 
 
 def _documents(rng: random.Random) -> list[tuple]:
-    ids = [f"t{n}" for n in range(30, 150)] + ["hot", "17", "", None]
+    ids = [f"t{n}" for n in range(30, 150)] + ["hot", "17", "", None, None, "t149"]
     return [(number, key, _payload(rng, json.dumps(key))) for number, key in enumerate(ids)]
 
 

@@ -89,15 +89,15 @@ def test_resuming_again_applies_only_what_is_new(spark, tmp_path, out):
 
 def test_positions_are_not_saved_when_the_history_cannot_be_written(spark, out, monkeypatch):
     workspace, messages = Workspace(spark, out), frame(spark, "vendas_raw", feed([sale("a")]))
-    nowhere = spark.createDataFrame([], loader.POSITIONS)
+    dump, nowhere = frame(spark, "transacoes", []), spark.createDataFrame([], loader.POSITIONS)
 
     def fail(_rows):
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(history, "merge_documents", fail)
-        loader.resume(messages, nowhere, workspace)
-    loader.resume(messages, nowhere, workspace)
+        loader.resume(messages, dump, nowhere, workspace)
+    loader.resume(messages, dump, nowhere, workspace)
     assert documents(workspace.history.read()) == {"a": sale("a")}
 
 

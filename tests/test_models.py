@@ -65,7 +65,9 @@ def test_retraining_keeps_versions_and_scores_across_a_restart(spark, shop, tmp_
             revisoes=f"FROM revisoes WHERE revisado_em {side} '2025-03-19'",
         )
         scores = models.stream_fraud_retraining(spark, data, out).toPandas()
-        return scores, FraudScorer(Workspace(spark, out)).versions.read().toPandas()
+        stored = FraudScorer(Workspace(spark, out)).models.read().orderBy("valid_from")
+        versions = stored.selectExpr("valid_from", "xxhash64(weights) AS weights").toPandas()
+        return scores, versions.assign(model_version=versions.index + 1)
 
     (early_scores, early_versions), (scores, versions) = run("<"), run(">=")
     assert 0 < len(early_versions) == len(early_versions.merge(versions)) < len(versions)

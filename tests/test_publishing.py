@@ -50,11 +50,12 @@ def test_a_table_reports_how_many_messages_were_sent(spark, out):
 
 def test_kafka_addresses_and_records(spark):
     # The broker names are made up; nothing connects to them.
-    topic = open_topic(spark, "kafka://one:9092,two:9092/vendas_raw")
+    topic = open_topic(spark, "kafka://one:9092,two:9092/vendas_raw?maxOffsetsPerTrigger=500")
     assert topic.source_options() == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "vendas_raw",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
     }
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic(spark, "kafka://one:9092")

@@ -25,7 +25,7 @@ from tillstream.sources.store import superseded
 from tillstream.sources.topic import open_topic
 from tillstream.streaming.history import log_size
 from tillstream.streaming.publisher import publish
-from tillstream.streaming.report import refresh
+from tillstream.streaming.report import refresh_from
 from tillstream.streaming.runner import finish
 from tillstream.streaming.system import System
 from tillstream.workspace import Workspace
@@ -89,7 +89,7 @@ def load_history(spark: SparkSession, args: Args) -> None:
 
 def refresh_report(spark: SparkSession, args: Args) -> None:
     """Refresh the revenue report from the history once."""
-    refresh(Workspace(spark, args.out).history.read(), _report_table(spark, args), args.as_of)
+    refresh_from(Workspace(spark, args.out), _report_table(spark, args), args.as_of)
 
 
 def run_system(spark: SparkSession, args: Args) -> None:

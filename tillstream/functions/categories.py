@@ -1,7 +1,5 @@
 """Category names."""
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,13 +16,8 @@ def or_unknown(category: Column | str) -> Column:
 
 def folded(category: Column | str) -> Column:
     """The category without case, accents or surplus white space."""
-
-    # Spark has no Unicode normalisation, so that step runs in Python on Arrow batches.
-    @F.pandas_udf("string")
-    def decomposed_lower(names):
-        return names.map(
-            lambda name: unicodedata.normalize("NFD", name).lower(), na_action="ignore"
-        )
-
-    unaccented = F.regexp_replace(decomposed_lower(category), "[\u0300-\u036f]", "")
+    # Spark has no function for canonical decomposition, but the ICU library that it ships has.
+    icu = map(F.lit, ("com.ibm.icu.text.Normalizer", "decompose"))
+    decomposed = F.when(F.isnotnull(category), F.java_method(*icu, category, F.lit(False)))
+    unaccented = F.lower(F.regexp_replace(decomposed, "[\u0300-\u036f]", ""))
     return F.trim(F.regexp_replace(unaccented, r"\p{IsWhite_Space}+", " "))

@@ -1,8 +1,4 @@
-"""SQL fragments that convert between VARIANT values, fields (see `fields`) and JSON text.
-
-They are kept short on purpose. The JVM doesn't compile methods over 8,000 bytes, and decoding
-takes twice as long once the code that Spark generates for the five fields passes that size.
-"""
+"""SQL fragments that convert between VARIANT values, fields (see `fields`) and JSON text."""
 
 # JSON types by the first two letters of `schema_of_variant`.
 _KINDS = """map(
@@ -32,11 +28,13 @@ def text_sql(type_name: str, cast_text: str) -> str:
 
 
 def quoted_sql(text: str) -> str:
-    """A text as a JSON string."""
-    return f"trim(BOTH '[]' FROM to_json(array({text})))"
+    """A text as a JSON string. Only a text that needs escapes goes through the JSON writer."""
+    return rf"""IF({text} RLIKE r'["\\\x00-\x1f]',
+        trim(BOTH '[]' FROM to_json(array({text}))), concat('"', {text}, '"'))"""
 
 
 def json_sql(field: str) -> str:
-    """A field as a JSON value."""
+    """A field as a JSON value; SQL null if it is absent."""
     text = f"{field}.text"
-    return f"IF({field}.kind = 'string', {quoted_sql(text)}, coalesce({text}, 'null'))"
+    return f"""CASE {field}.kind
+        WHEN 'string' THEN {quoted_sql(text)} WHEN 'null' THEN 'null' ELSE {text} END"""

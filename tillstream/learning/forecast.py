@@ -38,6 +38,7 @@ def forecast_week(purchases: DataFrame, cutoff: datetime | str) -> DataFrame:
     traffic = dict(days.groupBy("day").sum("qtd_transacoes").collect())
     expected = expected_traffic([traffic.get(day, 0) for day in range(-PAST_DAYS, 0)])
 
+    recent = f"IF(day BETWEEN -{PAST_DAYS} AND -1, total_faturado, 0)"
     past = f"transform(sequence(-{PAST_DAYS}, -1), day -> double(coalesce(by_day[day], 0)))"
     per_sale = "sort_array(array_compact(zip_with(past, expected, (r, n) -> try_divide(r, n))))"
     kept = f"greatest(size(per_sale) - {2 * TRIMMED_DAYS}, least(size(per_sale), 2))"
@@ -47,11 +48,12 @@ def forecast_week(purchases: DataFrame, cutoff: datetime | str) -> DataFrame:
         .agg(
             F.expr("map_from_entries(collect_list((day, total_faturado))) AS by_day"),
             F.min("day").alias("earliest"),
+            F.expr(f"double(sum({recent})) / {PAST_DAYS} AS baseline"),
         )
         .where("earliest < 0")
         .withColumns({"past": F.expr(past), "expected": F.lit(expected)})
         .withColumn("per_sale", F.expr(per_sale))
-        .withColumns({"level": F.expr(_mean_sql(middle)), "baseline": F.expr(_mean_sql("past"))})
+        .withColumn("level", F.expr(f"try_divide(aggregate({middle}, 0D, (a, b) -> a + b), {kept})"))
         .withColumn("day", F.expr(f"explode(sequence(0, {WEEK - 1}))"))
         .select(
             "categoria",
@@ -74,7 +76,3 @@ def expected_traffic(counts: list[int]) -> list[float]:
         by_weekday[day % WEEK].append(counts[day] / growth ** (day // WEEK))
     usual = [median(values) for values in by_weekday]
     return [usual[day % WEEK] * growth ** (day // WEEK) for day in range(len(counts) + WEEK)]
-
-
-def _mean_sql(array: str) -> str:
-    return f"try_divide(aggregate({array}, 0D, (total, x) -> total + x), size({array}))"

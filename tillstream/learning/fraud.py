@@ -1,11 +1,14 @@
-"""A fraud score: logistic regression on a sale's signals, fitted to the fraud team's verdicts."""
+"""A fraud score learned from the fraud team's verdicts.
 
+The model is a scorecard. Each value of each term has a weight of evidence, the log of how much
+likelier it is among frauds than among cleared sales, and a sale's weights add up as in naive
+Bayes. Training is one count over the reviewed sales, so it needs neither iterations nor a seed,
+and the same data gives the same model on any cluster.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
-from uuid import uuid4
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,44 +20,74 @@ from tillstream.operators.ordered import KeyOrder
 from tillstream.operators.sales import verdicts
 from tillstream.sources.scratch import checkpoint
 
-# Each term gets a weight per value, or per combination of values. Hashing them keeps the model's
-# size fixed however many categories there are.
-TERMS = (
-    *((name,) for name in SIGNALS),
-    ("categoria",),
-    ("burst", "pace"),
-    ("burst", "amount_band"),
-    ("hour DIV 3", "amount_band DIV 3"),
-)
-WEIGHTS = 2**12
+TERMS = (*SIGNALS, "categoria", "burst, pace", "burst, amount_band", "hour DIV 3, amount_band DIV 3")
+# Values are hashed to this many weights, so a model has one size however many categories exist.
+SLOTS = 2**12
+# A value's fraud rate is pulled towards the overall rate as if by this many further reviews.
+SMOOTHING = 8
+# The terms overlap, so their sum overstates the evidence. Halving it leaves the ranking as it is.
+DAMPING = 0.5
+
+MODELS = "valid_from TIMESTAMP, frauds BIGINT, cleared BIGINT, weights ARRAY<DOUBLE>"
+
+_SLOT_OF_TERM = [f"pmod(hash({number}, {term}), {SLOTS})" for number, term in enumerate(TERMS)]
 
 
-def train(sales: DataFrame, reviews: DataFrame, cutoff: datetime | str, folder: str) -> str:
-    """Fit a model to described sales and reviews from before the cutoff, and return its path.
+def train(sales: DataFrame, reviews: DataFrame, cutoffs: Sequence[datetime | str]) -> DataFrame:
+    """A model for each cutoff, from the described sales and the reviews that precede it.
 
-    Sales without a verdict are unlabelled, not cleared, and play no part. Nothing is random.
+    Sales without a verdict are unlabelled, not cleared, and play no part. A cutoff that hasn't
+    seen both verdicts yet gets no model.
     """
-    end = times.literal(cutoff)
-    labelled = sales.where(F.col("vendido_em") < end).join(
-        verdicts(reviews.where(F.col("revisado_em") < end)), "id_transacao"
-    )
-    # One featureless example of each verdict keeps the fit finite while either is still missing.
-    prior = sales.sparkSession.range(2, numPartitions=1).selectExpr(
-        "CAST(array() AS ARRAY<STRING>) AS terms", "double(id) AS label"
+    cutoff = F.explode(F.array(*map(times.literal, cutoffs)))
+    known = reviews.withColumn("valid_from", cutoff).where("revisado_em < valid_from")
+    # Slot -1 counts every sale once. Rows without a verdict fill the slots that no sale reaches.
+    slots = f"explode(array(-1, {', '.join(_SLOT_OF_TERM)})) AS slot"
+    every_slot = sales.sparkSession.range(-1, SLOTS, numPartitions=1).toDF("slot")
+    counts = (
+        sales.join(verdicts(known, "valid_from"), "id_transacao")
+        .where("vendido_em < valid_from")
+        .selectExpr("valid_from", "fraude", slots)
+        .unionByName(every_slot.withColumn("valid_from", cutoff), allowMissingColumns=True)
+        .groupBy("valid_from", "slot")
+        .agg(F.expr("count_if(fraude) AS frauds"), F.expr("count_if(NOT fraude) AS cleared"))
+        .groupBy("valid_from")
+        .agg(F.expr("sort_array(collect_list((slot, frauds, cleared))) AS slots"))
+        .selectExpr("*", "slots[0].frauds AS frauds", "slots[0].cleared AS cleared")
+        .where("frauds > 0 AND cleared > 0")
     )
-    examples = _with_terms(labelled).selectExpr("terms", "double(fraude) AS label").union(prior)
-    regression = LogisticRegression(regParam=0.002, standardization=False, tol=1e-4)
-    path = f"{folder}/{uuid4().hex}"
-    regression.fit(_hashed(examples.hint("rebalance"))).save(path)
-    return path
 
+    def log_share(verdict: str) -> str:
+        return f"ln(own.{verdict} / {verdict} + {SMOOTHING} / (frauds + cleared))"
 
-def score(sales: DataFrame, model_path: str) -> DataFrame:
-    """Add a saved model's `score`, from 0 to 1, to described sales."""
-    model = LogisticRegressionModel.load(model_path)
-    predicted = model.transform(_hashed(_with_terms(sales)))
-    chance = vector_to_array(F.col("probability"))[1]
-    return predicted.select(*sales.columns, F.round(chance, 6).alias("score"))
+    weight = f"{log_share('frauds')} - {log_share('cleared')}"
+    weights = f"transform(slice(slots, 2, {SLOTS}), own -> {weight}) AS weights"
+    return counts.selectExpr("valid_from", "frauds", "cleared", weights)
+
+
+def version_starts(models: DataFrame) -> list[int]:
+    """When versions 1, 2 and so on became valid, in microseconds. There is one per training."""
+    return sorted(start for (start,) in models.select(F.unix_micros("valid_from")).collect())
+
+
+def score(sales: DataFrame, models: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Add to described sales the `model_version` valid at the time of sale and its `score`.
+
+    A score lies between 0 and 1. Before the first model, and for a sale without a time, version 0
+    applies: 1 above the threshold and 0 otherwise.
+    """
+    started = [f"int(unix_micros(vendido_em) >= {start})" for start in version_starts(models)]
+    version = F.expr(f"zeroifnull({' + '.join(started) or 0})")
+    in_order = models.selectExpr("sort_array(collect_list((valid_from, frauds, cleared, weights)))")
+    model = "_models[model_version - 1]"
+    evidence = " + ".join(f"{model}.weights[{slot}]" for slot in _SLOT_OF_TERM)
+    odds_against = f"{model}.cleared / {model}.frauds * exp(-{DAMPING}D * ({evidence}))"
+    chance = F.when(F.expr("model_version > 0"), F.expr(f"1 / (1 + {odds_against})"))
+    return (
+        sales.withColumns({"model_version": version, "_models": in_order.scalar()})
+        .withColumn("score", chance.otherwise(money.exceeds("valor_total", threshold).cast("int")))
+        .drop("_models")
+    )
 
 
 def quality(scored: DataFrame, reviews: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -82,15 +115,3 @@ def quality(scored: DataFrame, reviews: DataFrame, threshold: float = THRESHOLD)
         F.sum("frauds").alias("frauds"),
         F.sum("cleared").alias("cleared"),
     )
-
-
-def _with_terms(sales: DataFrame) -> DataFrame:
-    terms = (
-        f"array_join(array('{number}', {', '.join(f'string({v})' for v in values)}), '/', '?')"
-        for number, values in enumerate(TERMS)
-    )
-    return sales.withColumn("terms", F.expr(f"array({', '.join(terms)})"))
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=WEIGHTS, inputCol="terms", outputCol="features").transform(rows)

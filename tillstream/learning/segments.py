@@ -18,6 +18,7 @@ AXES = {
     "high_share": "high_share",
 }
 CUSTOMERS_PER_TASK = 200_000
+MIN_TASKS = 8
 
 
 def profiles(purchases: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -48,7 +49,8 @@ def assign(customers: DataFrame, segments: int = 5, seed: int = SEED) -> DataFra
     ]
     points = customers.withColumn("features", array_to_vector(F.array(standardised)))
     # The starting centres depend on the layout of the rows, so that is made to depend on the data.
-    laid_out = points.repartition(math.ceil(count / CUSTOMERS_PER_TASK), "id_cliente")
+    tasks = max(math.ceil(count / CUSTOMERS_PER_TASK), MIN_TASKS)
+    laid_out = points.repartition(tasks, "id_cliente")
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
     model = k_means.fit(laid_out.sortWithinPartitions("id_cliente"))
     return model.transform(points).drop("features")

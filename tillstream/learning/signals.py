@@ -28,7 +28,7 @@ SIGNALS = {
     "hour": "hour(vendido_em)",
     "amount_band": AMOUNT_BAND,
     # The amount against what the customer has spent per sale so far.
-    "against_habit": log_ratio_band("ln(valor_total) - try_divide(logs_now, priced_now)"),
+    "against_habit": log_ratio_band("ln(valor_total) - try_divide(logs_now, 1000 * priced_now)"),
     # The customer's sales in the last ten minutes, in the day before the last hour, and ever.
     "burst": "int(least(coalesce(sales_now - sales_minutes_ago, 0), 5))",
     "pace": "int(log2(1 + sales_hour_ago - sales_day_ago))",
@@ -46,8 +46,8 @@ def describe(purchases: DataFrame) -> DataFrame:
         measures={
             "sales": F.lit(1),
             "priced": F.expr("int(valor_total > 0)"),
-            # As a decimal, the sum doesn't depend on the order of addition.
-            "logs": F.expr("CAST(ln(valor_total) AS DECIMAL(7,4))"),
+            # In whole thousandths, the sum doesn't depend on the order of addition.
+            "logs": F.expr("bigint(1000 * ln(valor_total))"),
         },
         marks={
             "now": 0,

@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.defaults import THRESHOLD
 from tillstream.functions import money, times
 from tillstream.operators import ordered
-from tillstream.operators.ordered import KeyOrder, thin
+from tillstream.operators.ordered import KeyOrder, find_hot, thin
 from tillstream.operators.sales import ATTRIBUTED, distinct_sales, filed
 from tillstream.operators.spans import merge_spans
+from tillstream.sources.scratch import checkpoint
+
+# Running sums are several times cheaper on integers than on decimals.
+_WHOLE_CENTS = f"bigint(CAST(valor_total AS {money.CENTS}) * 100)"
 
 
 def totals_before(
@@ -27,25 +31,12 @@ def totals_before(
 
     `sales` are distinct and have a customer and a time. For `sample`, see `KeyOrder.split`.
     """
-    # Each sale enters its customer's timeline once to be counted and once per mark to read off.
-    steps = ", ".join(f"'{mark}', {offset}L" for mark, offset in marks.items())
-    timeline = sales.selectExpr("*", f"stack({len(marks) + 1}, {steps}, NULL, 0L) AS (mark, shift)")
-    timeline = timeline.selectExpr(
-        *sales.columns, "mark", "mark IS NULL AS counts", "unix_micros(vendido_em) + shift AS moment"
-    )
-    by_customer = KeyOrder(["id_cliente"], ["moment", "counts", "id_transacao", "mark"])
-    running = {
-        f"_{name}": ordered.sum_before(F.when(F.col("counts"), measure))
-        for name, measure in measures.items()
-    }
-    readings = by_customer.scan(by_customer.split(timeline, sample), **running).where("NOT counts")
-    return readings.groupBy(*sales.columns).agg(
-        *(
-            F.expr(f"max(IF(mark = '{mark}', _{name}, NULL)) AS {name}_{mark}")
-            for mark in marks
-            for name in measures
-        )
-    )
+    is_hot = find_hot(thin(sales) if sample is None else sample, ["id_cliente"])
+    if is_hot is None:
+        return _totals_by_frames(sales, measures, marks)
+    sales = checkpoint(sales)
+    ordinary = _totals_by_frames(sales.where(~is_hot), measures, marks)
+    return ordinary.unionByName(_totals_by_probes(sales.where(is_hot), measures, marks))
 
 
 def velocity(purchases: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -55,7 +46,7 @@ def velocity(purchases: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         distinct_sales(attributed, "id_cliente", "valor_total", "vendido_em"),
         measures={
             "sales": F.lit(1),
-            "amount": money.cents("valor_total"),
+            "cents": F.expr(_WHOLE_CENTS),
             "high": money.exceeds("valor_total", threshold).cast("int"),
         },
         marks={"now": 1, "minutes_ago": -10 * times.MINUTE, "day_ago": -times.DAY},
@@ -65,7 +56,7 @@ def velocity(purchases: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "id_transacao",
         "id_cliente",
         "sales_now - sales_minutes_ago AS sales_10m",
-        f"CAST(amount_now - amount_minutes_ago AS {money.CENTS}) AS amount_10m",
+        f"CAST((cents_now - cents_minutes_ago) * 0.01 AS {money.CENTS}) AS amount_10m",
         "sales_now - sales_day_ago AS sales_24h",
         "high_now - high_day_ago AS high_24h",
     )
@@ -111,16 +102,17 @@ def amount_outliers(
 ) -> DataFrame:
     """Sales more than `min_z` standard deviations above the mean of their customer's past."""
     charges = purchases.where(f"{ATTRIBUTED} AND valor_total > 0")
-    cents = f"CAST(CAST(valor_total AS {money.CENTS}) * 100 AS DECIMAL(18,0))"
+    sales = distinct_sales(charges, "id_cliente", "valor_total", "vendido_em")
+    square = F.expr("CAST(cents AS DECIMAL(18,0)) * CAST(cents AS DECIMAL(18,0))")
     past = totals_before(
-        distinct_sales(charges, "id_cliente", "valor_total", "vendido_em"),
-        measures={"n": F.lit(1), "sum": F.expr(cents), "squares": F.expr(f"{cents} * {cents}")},
+        sales.withColumn("cents", F.expr(_WHOLE_CENTS)),
+        measures={"n": F.lit(1), "sum": F.col("cents"), "squares": square},
         marks={"past": 0},
         sample=thin(charges),
     )
     # In whole cents this is exact, so it is 0 just when all past amounts are equal.
     spread = """coalesce(
-        double(try_multiply(n_past, squares_past) - try_multiply(sum_past, sum_past)),
+        double(try_multiply(n_past, squares_past) - CAST(sum_past AS DECIMAL(19,0)) * sum_past),
         n_past * double(squares_past) - pow(sum_past, 2))"""
     moments = past.where(F.col("n_past") >= max(min_past, 2)).selectExpr(
         "*",
@@ -134,7 +126,51 @@ def amount_outliers(
         "n_past AS past_sales",
         "mean / 100 AS past_mean",
         "deviation / 100 AS past_stddev",
-        f"try_divide({cents} - mean, deviation) AS z_score",
+        "try_divide(cents - mean, deviation) AS z_score",
     )
     outliers = scored.where(F.col("z_score") > min_z)
     return outliers.withColumn("alto_valor", money.exceeds("valor_total", threshold))
+
+
+def _totals_by_frames(
+    sales: DataFrame, measures: Mapping[str, Column], marks: Mapping[str, int]
+) -> DataFrame:
+    """`totals_before` for customers that fit a task. Spark extends a growing frame row by row."""
+    timeline = Window.partitionBy("id_cliente").orderBy("_moment")
+    totals = {
+        f"{name}_{mark}": F.zeroifnull(
+            F.sum(measure).over(timeline.rangeBetween(Window.unboundedPreceding, offset - 1))
+        )
+        for mark, offset in marks.items()
+        for name, measure in measures.items()
+    }
+    timed = sales.withColumn("_moment", F.unix_micros("vendido_em"))
+    return timed.withColumns(totals).drop("_moment")
+
+
+def _totals_by_probes(
+    sales: DataFrame, measures: Mapping[str, Column], marks: Mapping[str, int]
+) -> DataFrame:
+    """`totals_before` for hot customers, whose timelines are cut into slices.
+
+    A mark may lie in another slice than its sale. So each sale enters the timeline once to be
+    counted and once per mark to read off the totals there.
+    """
+    steps = ", ".join(f"'{mark}', {offset}L" for mark, offset in marks.items())
+    probes = sales.selectExpr("*", f"stack({len(marks) + 1}, {steps}, NULL, 0L) AS (mark, shift)")
+    timeline = probes.selectExpr(
+        "* EXCEPT (shift)", "mark IS NULL AS counts", "unix_micros(vendido_em) + shift AS moment"
+    )
+    by_customer = KeyOrder(["id_cliente"], ["moment", "counts", "id_transacao", "mark"])
+    running = {
+        f"_{name}": ordered.sum_before(F.when(F.col("counts"), measure))
+        for name, measure in measures.items()
+    }
+    readings = by_customer.scan(by_customer.split_all(timeline), **running).where("NOT counts")
+    return readings.groupBy(*sales.columns).agg(
+        *(
+            F.expr(f"max(IF(mark = '{mark}', _{name}, NULL)) AS {name}_{mark}")
+            for mark in marks
+            for name in measures
+        )
+    )

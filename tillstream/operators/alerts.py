@@ -87,7 +87,7 @@ def feed_lines(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def is_live(as_of: datetime | str) -> Column:
     """Whether an alert has yet to expire. One without an expiry never does."""
-    return F.coalesce(F.col("expires_at") > times.literal(as_of), F.lit(True))
+    return F.isnull("expires_at") | (F.col("expires_at") > times.literal(as_of))
 
 
 def live(alerts: DataFrame, as_of: datetime | str) -> DataFrame:

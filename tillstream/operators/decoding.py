@@ -26,7 +26,7 @@ FIELD_TYPE = (
 )
 
 _KNOWN_NAMES = ", ".join(f"'{name}'" for name in FIELDS.values())
-_EXTRA_ENTRIES = f"map_filter(entries, (name, value) -> name NOT IN ({_KNOWN_NAMES}))"
+_EXTRA_COUNT = " - ".join(["size(entries)", *(f"int(isnotnull({column}))" for column in FIELDS)])
 
 
 def parse(messages: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def parse(messages: DataFrame) -> DataFrame:
     )
     return _compute_once(
         opened,
-        [*messages.columns, "doc"],
+        drop="_seal, _pair, _is_json, _object",
         entries="IF(_is_json, _object, NULL)",
         reason="""CASE
             WHEN msg_value IS NULL THEN 'no_value'
@@ -58,39 +58,47 @@ def parse(messages: DataFrame) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """`parse` for a history dump. Its fields have no position, so any message overrides them."""
+    """`parse` for a history dump.
+
+    Its fields have no time of arrival, so any message overrides them. Should a damaged dump repeat
+    an id, those documents merge in the order of `doc_no`.
+    """
     return documents.selectExpr(
         "id_transacao",
         "doc",
         "CAST(parse_json(doc) AS MAP<STRING, VARIANT>) AS entries",
         "timestamp(NULL) AS arrived_at",
         "bigint(NULL) AS msg_partition",
-        "bigint(NULL) AS msg_offset",
+        "doc_no AS msg_offset",
     )
 
 
 def with_fields(parsed: DataFrame, *columns: str) -> DataFrame:
     """Add the named `FIELDS`. With `id` comes the key `id_transacao`, unless the rows have one."""
-    if not columns:
-        return parsed
-    probes, structs = [], {}
+    decoded = parsed
     for column in columns:
-        name = FIELDS[column]
-        type_name, cast_text = f"_{column}_type", f"_{column}_text"
-        probes.append(f"schema_of_variant(entries['{name}']) AS {type_name}")
-        probes.append(f"string(entries['{name}']) AS {cast_text}")
-        structs[column] = f"IF({type_name} IS NULL, NULL, {_field_sql(type_name, cast_text)})"
-    decoded = _compute_once(parsed.selectExpr("*", *probes), parsed.columns, **structs)
+        value = f"entries['{FIELDS[column]}']"
+        probed = decoded.selectExpr(
+            "*", f"schema_of_variant({value}) AS _type", f"string({value}) AS _text"
+        )
+        field = f"IF(_type IS NULL, NULL, {_field_sql('_type', '_text')})"
+        decoded = _compute_once(probed, drop="_type, _text", **{column: field})
     if "id" in columns and "id_transacao" not in parsed.columns:
         return decoded.withColumn("id_transacao", fields.text("id"))
     return decoded
 
 
 def with_all_fields(parsed: DataFrame) -> DataFrame:
-    """Add the five `FIELDS`, and all others by name in the map `extras`."""
+    """Replace `entries` with the five `FIELDS` and the map `extras` of all others by name."""
+    # Lambdas run outside generated code, so only the few rows with extras are handed to them.
+    decoded = _compute_once(
+        with_fields(parsed, *FIELDS), drop="entries", _all=f"IF({_EXTRA_COUNT} > 0, entries, map())"
+    )
+    others = f"map_filter(_all, (name, value) -> name NOT IN ({_KNOWN_NAMES}))"
     field = _field_sql("schema_of_variant(value)", "string(value)")
-    extras = F.expr(f"transform_values({_EXTRA_ENTRIES}, (name, value) -> {field})")
-    return with_fields(parsed, *FIELDS).withColumn("extras", extras)
+    return decoded.selectExpr(
+        "* EXCEPT (_all)", f"transform_values({others}, (name, value) -> {field}) AS extras"
+    )
 
 
 def accepted(messages: DataFrame, *columns: str) -> DataFrame:
@@ -125,7 +133,7 @@ def typed_rows(messages: DataFrame) -> DataFrame:
         F.expr(amount).alias("amount"),
         fields.text("category").alias("categoria"),
         fields.instant("sale_time").alias("sold_at"),
-        F.expr(f"bigint(size({_EXTRA_ENTRIES}))").alias("extra_fields"),
+        F.expr(f"bigint({_EXTRA_COUNT})").alias("extra_fields"),
     )
 
 
@@ -134,10 +142,12 @@ def _field_sql(type_name: str, cast_text: str) -> str:
     return f"struct({', '.join(POSITION)}, {kind} AS kind, {text} AS text)"
 
 
-def _compute_once(rows: DataFrame, keep: list[str], **columns: str) -> DataFrame:
-    """Add costly columns through a one-row generator.
+def _compute_once(rows: DataFrame, drop: str, **columns: str) -> DataFrame:
+    """Add costly columns through a one-row generator, and drop the ones they were made from.
 
-    After a plain projection, Catalyst would copy their expressions into every later filter.
+    After a plain projection, Catalyst would copy their expressions into every later filter. A
+    generator also gets a method of its own in the generated code. That keeps each method under
+    the 8,000 bytes that the JVM is willing to compile, beyond which decoding takes twice as long.
     """
     row = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return rows.selectExpr(*(f"`{name}`" for name in keep), f"inline(array(struct({row})))")
+    return rows.selectExpr(f"* EXCEPT ({drop})", f"inline(array(struct({row})))")

@@ -24,8 +24,8 @@ HISTORY = (
     f"extras MAP<STRING, {FIELD_TYPE}>, messages BIGINT"
 )
 
-_KNOWN_FIELDS = ", ".join(f"'{name}', {column}" for column, name in FIELDS.items())
-_ALL_FIELDS = f"map_concat(map_filter(map({_KNOWN_FIELDS}), (k, v) -> v IS NOT NULL), extras)"
+_KNOWN_NAMES = ", ".join(f"nvl2({column}, '{name}', NULL)" for column, name in FIELDS.items())
+_FIELD_NAMES = f"concat(array_compact(array({_KNOWN_NAMES})), map_keys(extras))"
 
 
 def from_messages(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -79,15 +79,16 @@ def merge_documents(documents: DataFrame) -> DataFrame:
 
 def flatten(history: DataFrame) -> DataFrame:
     """Documents as plain columns, with the whole of each as JSON in `doc`."""
-    member = f"{variants.quoted_sql('field.key')} || ':' || {variants.json_sql('field.value')}"
-    members = f"array_join(transform(map_entries(all_fields), field -> {member}), ',')"
-    return history.withColumn("all_fields", F.expr(_ALL_FIELDS)).select(
+    known = [f"""'"{name}":' || {variants.json_sql(column)}""" for column, name in FIELDS.items()]
+    extra = f"{variants.quoted_sql('extra.key')} || ':' || {variants.json_sql('extra.value')}"
+    members = f"concat_ws(',', {', '.join(known)}, transform(map_entries(extras), extra -> {extra}))"
+    return history.select(
         "id_transacao",
         fields.text("customer").alias("id_cliente"),
         fields.number("amount").alias("valor_total"),
         fields.text("category").alias("categoria"),
         fields.text("sale_time").alias("timestamp_text"),
-        F.expr("array_join(sort_array(map_keys(all_fields)), ',') AS field_names"),
+        F.expr(f"array_join(sort_array({_FIELD_NAMES}), ',') AS field_names"),
         F.expr(f"'{{' || {members} || '}}' AS doc"),
     )
 
@@ -102,14 +103,14 @@ def load_outcomes(history: DataFrame, before: DataFrame) -> DataFrame:
     outcome = """CASE
         WHEN existed IS NULL THEN 'inserted' WHEN messages > 0 THEN 'updated'
         ELSE 'untouched' END"""
-    existed = before.selectExpr("id_transacao", "true AS existed")
+    existed = before.selectExpr("id_transacao", "true AS existed").distinct()
     return lookup(history, existed, ["id_transacao"]).select(
         "id_transacao",
         F.expr(outcome).alias("outcome"),
         F.col("messages").alias("messages_applied"),
         fields.number("amount").alias("valor_total"),
         fields.text("category").alias("categoria"),
-        F.expr(f"bigint(size({_ALL_FIELDS}))").alias("field_count"),
+        F.expr(f"bigint(size({_FIELD_NAMES}))").alias("field_count"),
     )
 
 

@@ -88,6 +88,15 @@ def thin(rows: DataFrame) -> DataFrame:
     return rows.sample(_sample_fraction(rows), seed=0)
 
 
+def find_hot(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that a `thin` sample shows to be hot, or None if there are none."""
+    key_hash = F.xxhash64(*keys)
+    counts = sample.groupBy(key_hash.alias("key_hash")).count()
+    hot = counts.where(F.col("count") >= _hot_key_rows(sample) * _sample_fraction(sample))
+    hashes = [row.key_hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return key_hash.isin(hashes) if hashes else None
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """Rows grouped by `keys`, in the ascending `order` of columns that leave no ties.
@@ -106,15 +115,20 @@ class KeyOrder:
         """
         rows = rows.drop(_SLICE)
         if not self.keys:
-            return self._sliced(rows)
-        hot_keys = self._hot_keys(thin(rows) if sample is None else sample)
-        if not hot_keys:
+            return self.split_all(rows)
+        is_hot = find_hot(thin(rows) if sample is None else sample, self.keys)
+        if is_hot is None:
             return rows
         rows = checkpoint(rows)
-        is_hot = F.xxhash64(*self.keys).isin(hot_keys)
-        sliced = self._sliced(rows.where(is_hot))
+        sliced = self.split_all(rows.where(is_hot))
         return sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True)
 
+    def split_all(self, rows: DataFrame) -> DataFrame:
+        """`split` for rows that all belong to hot keys."""
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        # Spark samples range boundaries anew for each plan, so the slices must be pinned down.
+        return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running values to rows that came through `split`."""
         if _SLICE not in rows.columns:
@@ -139,16 +153,6 @@ class KeyOrder:
         window = Window.partitionBy(*piece).orderBy(*self.order)
         return rows.withColumns({n: c.over(c.value, window) for n, c in columns.items()})
 
-    def _hot_keys(self, sample: DataFrame) -> list[int]:
-        counts = sample.groupBy(F.xxhash64(*self.keys).alias("key_hash")).count()
-        hot = counts.where(F.col("count") >= _hot_key_rows(sample) * _sample_fraction(sample))
-        return [row.key_hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        # Spark samples range boundaries anew for each plan, so the slices must be pinned down.
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,9 @@ from tillstream.defaults import THRESHOLD
 from tillstream.functions import categories, fields, money
 from tillstream.operators.ordered import KeyOrder, count_before
 
+# The fields of a document that the report depends on.
+REPORT_FIELDS = ("amount", "category")
+
 # The limits of the report table's columns: VARCHAR(100), DECIMAL(14,2) and INT.
 MAX_CATEGORY_LENGTH = 100
 REVENUE_LIMIT = 10**12

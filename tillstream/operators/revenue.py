@@ -9,6 +9,11 @@ from tillstream.operators import report
 from tillstream.operators.joins import lookup
 from tillstream.operators.sales import distinct_sales, filed, high_count, revenue, sale_count
 
+HOURS = (
+    "hour_start TIMESTAMP, categoria STRING, total_faturado DECIMAL(18,2), "
+    "qtd_transacoes BIGINT, high_count BIGINT"
+)
+
 
 def conformance(purchases: DataFrame) -> DataFrame:
     """Each category's figures, with the limit of the report table that they would break."""
@@ -29,11 +34,24 @@ def nonconforming_sales(purchases: DataFrame, checked: DataFrame) -> DataFrame:
     return lookup(rows, offenders, ["filed_as"], "inner").drop("filed_as").distinct()
 
 
-def hourly(sales: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Revenue by hour of sale and category, from a table or stream with one row per sale."""
-    hour = F.date_trunc("hour", "vendido_em").alias("hour_start")
-    timed = filed(sales).where("vendido_em IS NOT NULL")
-    return timed.groupBy(hour, "categoria").agg(revenue(), sale_count(), high_count(threshold))
+def single_sale_hours(sales: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """What each distinct sale adds to its hour and category, for `merge_hours`."""
+    return filed(sales.where("vendido_em IS NOT NULL")).select(
+        F.date_trunc("hour", "vendido_em").alias("hour_start"),
+        "categoria",
+        money.cents("valor_total").alias("total_faturado"),
+        F.lit(1).alias("qtd_transacoes"),
+        money.exceeds("valor_total", threshold).cast("int").alias("high_count"),
+    )
+
+
+def merge_hours(hours: DataFrame) -> DataFrame:
+    """Add up the rows of each hour and category."""
+    return hours.groupBy("hour_start", "categoria").agg(
+        money.total_cents("total_faturado").alias("total_faturado"),
+        F.sum("qtd_transacoes").alias("qtd_transacoes"),
+        F.sum("high_count").alias("high_count"),
+    )
 
 
 def daily(purchases: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def high_count(threshold: float) -> Column:
     return F.count_if(money.exceeds("valor_total", threshold)).alias("high_count")
 
 
-def verdicts(reviews: DataFrame) -> DataFrame:
+def verdicts(reviews: DataFrame, *further_keys: str) -> DataFrame:
     """The latest decided review of each transaction, as `fraude`."""
-    latest = F.max_by("fraude", F.struct("revisado_em", "id_revisao"))
-    return reviews.where("fraude IS NOT NULL").groupBy("id_transacao").agg(latest.alias("fraude"))
+    latest = F.max_by("fraude", F.struct("revisado_em", "id_revisao")).alias("fraude")
+    return reviews.where("fraude IS NOT NULL").groupBy("id_transacao", *further_keys).agg(latest)

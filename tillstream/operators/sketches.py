@@ -11,6 +11,7 @@ from tillstream.operators.sales import ATTRIBUTED, distinct_sales, filed
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
+MERGE_LANES = 512
 
 
 def daily_customer_sketches(purchases: DataFrame) -> DataFrame:
@@ -63,10 +64,16 @@ def heavy_keys(messages: DataFrame, share: float = 0.001) -> DataFrame:
     A frequent-items sketch with m counters errs by at most 3.5/m of the total. With 16/share
     counters that is under a quarter of `share`, so cutting at three quarters is safe both ways.
     """
-    top = f"approx_top_k(msg_key, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
+    sketch = F.expr(f"approx_top_k_accumulate(msg_key, {math.ceil(16 / share)}) AS sketch")
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / share)}) AS top"
     return (
         messages.where("msg_key IS NOT NULL")
-        .selectExpr(f"{top} AS top", "count(*) AS total_messages")
+        # The tasks' sketches are merged in two steps, so that no one task receives them all.
+        .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))
+        .groupBy("lane")
+        .agg(sketch, F.count("*").alias("messages"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top), F.sum("messages").alias("total_messages"))
         .selectExpr("inline(top) AS (msg_key, messages)", "total_messages")
         .where(F.col("messages") >= 0.75 * share * F.col("total_messages"))
     )

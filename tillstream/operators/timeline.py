@@ -13,10 +13,9 @@ from tillstream.functions import fields, money, times
 from tillstream.operators import report
 from tillstream.operators.decoding import accepted
 from tillstream.operators.history import merge_fields
+from tillstream.operators.report import REPORT_FIELDS
 from tillstream.sources.scratch import checkpoint
 
-REPORT_FIELDS = ("amount", "category")
-
 
 def merge_by_period(writes: DataFrame, columns: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """The last write to each field, per transaction and `period`."""

@@ -6,7 +6,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.defaults import ALERT_TTL_SECONDS, CLOSING_TIME, DUMP_TIME, THRESHOLD
+from tillstream.functions import fields
 from tillstream.operators import alerts, corrections, history, reconciliation
+from tillstream.schemas import POSITION
 from tillstream.sources.tables import read_documents, read_table, stream_table
 from tillstream.sources.topic import sales_topic
 from tillstream.streaming import alerts as streams
@@ -14,6 +16,15 @@ from tillstream.streaming.runner import finish
 from tillstream.workspace import Workspace
 
 
+def high_value_messages(
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+) -> DataFrame:
+    """List every message that would alert, repeats included, to try out a threshold."""
+    return alerts.high_value(sales_topic(spark, data_dir).read(), threshold).select(
+        *POSITION, "chave", fields.lenient_number("amount").alias("amount"), "doc"
+    )
+
+
 def alert_stream(
     spark: SparkSession,
     data_dir: str,

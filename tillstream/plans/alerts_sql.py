@@ -8,6 +8,10 @@ SELECT chave, {label("id", "desconhecido")} AS id_transacao, {label("customer")}
     arrived_at AS written_at, arrived_at + INTERVAL 24 HOURS AS expires_at
 FROM alerting QUALIFY seq = max(seq) OVER (PARTITION BY chave)"""
 
+HIGH_VALUE_MESSAGES = f"""
+WITH {ALERTING}
+SELECT arrived_at, msg_partition, msg_offset, chave, lenient::DOUBLE AS amount, doc FROM alerting"""
+
 ALERT_STREAM = f"WITH {ALERTING} {_LATEST_ALERTS}"
 
 ALERT_FEED_STREAM = f"""

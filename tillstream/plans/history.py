@@ -39,10 +39,9 @@ def history_resume(
 ) -> DataFrame:
     """Merge the messages past a reader's saved positions into a copy of the history dump."""
     workspace = Workspace(spark, out_dir)
-    if not workspace.history.exists():
-        workspace.history.replace(history.from_dump(read_documents(spark, data_dir)))
+    messages, dump = sales_topic(spark, data_dir).read(), read_documents(spark, data_dir)
     saved = positions.saved_positions(read_table(spark, data_dir, "offset_commits"), reader_group)
-    loader.resume(sales_topic(spark, data_dir).read(), saved, workspace)
+    loader.resume(messages, dump, saved, workspace)
     before = read_table(spark, data_dir, "transacoes")
     return history.load_outcomes(workspace.history.read(), before)
 

@@ -28,10 +28,9 @@ def fraud_score_model(
     """
     workspace, reviews = Workspace(spark, out_dir), read_table(spark, data_dir, "revisoes")
     sales = stage(signals.describe(read_table(spark, data_dir, "compras")))
-    model_path = fraud.train(sales, reviews, cutoff, workspace.path("models"))
-    scored = fraud.score(sales.where(F.col("vendido_em") >= times.literal(cutoff)), model_path)
-    quality = fraud.quality(scored, reviews, threshold)
-    workspace.save("model_quality", quality.withColumn("model_path", F.lit(model_path)))
+    model = workspace.save("fraud_model", fraud.train(sales, reviews, [cutoff]))
+    scored = fraud.score(sales.where(F.col("vendido_em") >= times.literal(cutoff)), model, threshold)
+    workspace.save("model_quality", fraud.quality(scored, reviews, threshold))
     return scored.select("id_transacao", "score")
 
 

@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.defaults import ALERT_TTL_SECONDS, CLOSING_TIME, REFRESH_SECONDS, THRESHOLD
 from tillstream.operators import (
     corrections,
     history,
+    publishing,
     reconciliation,
     report,
     revenue,
@@ -15,15 +17,21 @@ from tillstream.operators import (
     timeline,
 )
 from tillstream.sources.scratch import stage
-from tillstream.sources.tables import has_table, read_documents, read_table
-from tillstream.sources.topic import sales_topic
+from tillstream.sources.tables import has_table, read_documents, read_table, stream_table
+from tillstream.sources.topic import FolderTopic, sales_topic
 from tillstream.streaming import history as loader
-from tillstream.streaming.report import refresh, start_scheduled_report
+from tillstream.streaming.publisher import publish
+from tillstream.streaming.report import refresh, refresh_from, start_scheduled_report
 from tillstream.streaming.system import System
 from tillstream.streaming.totals import start_category_totals
 from tillstream.workspace import Workspace
 
 
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show revenue and count by category in the history dump, highest first, writing nothing."""
+    return report.highest_first(report.revenue_by_category(_dump(spark, data_dir)))
+
+
 def revenue_report_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +61,7 @@ def topic_to_revenue_report(
     """Rebuild the history and the report from the raw topic in one batch, highest revenue first."""
     workspace = Workspace(spark, out_dir)
     loader.load(sales_topic(spark, data_dir).read(), workspace)
-    refresh(workspace.history.read(), workspace.report, as_of)
+    refresh_from(workspace, workspace.report, as_of)
     return report.ranked(workspace.report.read().drop("atualizado_em"))
 
 
@@ -85,6 +93,21 @@ def fan_out_run(
     return system.counts()
 
 
+def checkout_to_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow the checkout's sales all the way: publish them, run both readers, rank the report.
+
+    Sales whose category is too long for the report table are held back in a table of their own.
+    """
+    workspace = Workspace(spark, out_dir)
+    too_long = F.coalesce(F.length("categoria") > report.MAX_CATEGORY_LENGTH, F.lit(False))
+    workspace.save("held_back_sales", read_table(spark, data_dir, "compras").where(too_long))
+    topic = FolderTopic(spark, workspace.path("topic"))
+    sales = stream_table(spark, data_dir, "compras").where(~too_long)
+    publish(publishing.to_transactions(sales), topic, workspace.checkpoint("publisher"))
+    System(topic, workspace).run()
+    return report.ranked(workspace.report.read().drop("atualizado_em"))
+
+
 def incremental_report_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -141,4 +164,4 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.dump_fields(read_documents(spark, data_dir), *timeline.REPORT_FIELDS)
+    return history.dump_fields(read_documents(spark, data_dir), *report.REPORT_FIELDS)

@@ -4,6 +4,7 @@ from tillstream.plans.shared_sql import (
     ALERTING,
     HISTORY,
     MESSAGES,
+    SALES,
     STATES,
     STORED,
     merged,
@@ -14,6 +15,8 @@ _REPORT_COLUMNS = """categoria, total_faturado::DECIMAL(14,2) AS total_faturado,
     qtd_transacoes::INT AS qtd_transacoes"""
 _RANK = "row_number() OVER (ORDER BY total_faturado DESC, categoria) AS revenue_rank"
 
+REVENUE_BY_CATEGORY = f"WITH {STORED} {revenue('stored')}"
+
 REVENUE_REPORT_REFRESH = f"""
 WITH {STORED}, fresh AS ({revenue("stored")})
 SELECT {_REPORT_COLUMNS}, atualizado_em, {_RANK}
@@ -49,6 +52,13 @@ SELECT (SELECT count(*) FROM accepted) AS accepted,
     count(*) AS report_rows, coalesce(sum(qtd_transacoes), 0)::BIGINT AS report_transactions
 FROM report"""
 
+CHECKOUT_TO_REPORT = f"""
+WITH {SALES}
+SELECT {_REPORT_COLUMNS}, {_RANK}
+FROM (
+    SELECT filed AS categoria, sum(cents) AS total_faturado, count(*) AS qtd_transacoes
+    FROM sales WHERE length(filed) <= 100 GROUP BY 1)"""
+
 INCREMENTAL_REPORT_STREAM = f"""
 WITH {MESSAGES}, {STORED},
 history AS ({merged("(FROM stored UNION ALL BY NAME FROM accepted)")})

@@ -116,7 +116,7 @@ alerting AS (SELECT *, 'fraude:' || {label("id", "desconhecido")} AS chave
 
 # `stored` has the documents of the history dump, decoded and numbered ahead of all messages.
 STORED = f"""
-dump AS (SELECT -row_number() OVER (ORDER BY doc_no) AS seq, id_transacao, doc FROM transacoes),
+dump AS (SELECT -row_number() OVER (ORDER BY doc_no DESC) AS seq, * FROM transacoes),
 {_decoded("dumped", "dump")},
 stored AS (SELECT * REPLACE (id_transacao AS id) FROM dumped)"""
 

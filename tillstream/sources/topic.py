@@ -1,6 +1,8 @@
 """The sales topic, at `kafka://host:port/name` or in Parquet files with the same columns."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from tillstream.session import configure
 from tillstream.sources import files, tables
 
 KAFKA_SCHEME = "kafka://"
+# The most messages that one micro-batch takes from Kafka, unless the address says otherwise.
+KAFKA_BATCH_MESSAGES = 1_000_000_000
 
 
 @dataclass
@@ -71,6 +75,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
         reader = configure(self.spark).read.format("kafka")
@@ -84,7 +89,7 @@ class KafkaTopic:
         sent = Observation()
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         writer = records.observe(sent, F.count("*").alias("rows")).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        writer.option("kafka.bootstrap.servers", self.servers).save(topic=self.name, **self.options)
         return sent.get["rows"]
 
     def source_options(self) -> dict[str, str]:
@@ -92,6 +97,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(KAFKA_BATCH_MESSAGES),
+            **self.options,
         }
 
     @staticmethod
@@ -110,13 +117,17 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str, partitions: int = TOPIC_PARTITIONS) -> Topic:
-    """The topic at an address. `partitions` applies to folders; a broker knows its own."""
+    """The topic at an address. `partitions` applies to folders; a broker knows its own.
+
+    A Kafka address may end in connector options, like `?kafka.security.protocol=SSL`.
+    """
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(spark, address, partitions)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    parts = urlsplit(address)
+    servers, name = parts.netloc, parts.path.strip("/")
     if not servers or not name:
-        raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, got {address!r}")
-    return KafkaTopic(spark, servers, name)
+        raise ValueError(f"A Kafka address has the form {KAFKA_SCHEME}host:port/topic")
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(parts.query)))
 
 
 def sales_topic(spark: SparkSession, data_dir: str) -> FolderTopic:

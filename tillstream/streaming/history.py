@@ -48,11 +48,14 @@ def start_loader(
     )
 
 
-def resume(messages: DataFrame, first_positions: DataFrame, workspace: Workspace) -> None:
-    """Load what lies past the workspace's saved positions, or past `first_positions` at first.
-
-    New positions are saved only after the history is written, so a failure in between makes the
-    next run read the same messages again and lose none.
+def resume(
+    messages: DataFrame, documents: DataFrame, first_positions: DataFrame, workspace: Workspace
+) -> None:
+    """Load the messages past the workspace's saved positions.
+
+    The first run starts from a history dump and the positions that go with it. New positions are
+    saved only after the history is written, so a failure in between makes the next run read the
+    same messages again and lose none.
     """
     saved = workspace.store("positions", POSITIONS)
     start = saved.read() if saved.exists() else checkpoint(first_positions)
@@ -60,7 +63,11 @@ def resume(messages: DataFrame, first_positions: DataFrame, workspace: Workspace
     end = checkpoint(positions.positions_after(unread, start))
     # Runs that end at the same positions share a label, so the stores take only the first.
     fingerprint = end.selectExpr("hex(bit_xor(xxhash64(msg_partition, next_offset)))").first()[0]
-    load(unread, workspace, f"until-{fingerprint}")
+    decoded = decode(unread)
+    if not workspace.history.exists():
+        decoded = decoded.unionByName(history.from_dump(documents), allowMissingColumns=True)
+    with cached(decoded):
+        store(decoded, workspace, f"until-{fingerprint}")
     saved.replace(end)
 
 

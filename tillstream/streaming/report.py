@@ -35,6 +35,13 @@ def refresh(history: DataFrame, target: ReportTable, as_of: datetime | str | Non
     return categories
 
 
+def refresh_from(
+    workspace: Workspace, target: ReportTable, as_of: datetime | str | None = None
+) -> int:
+    """`refresh` from a workspace's history, which need not exist yet."""
+    return refresh(workspace.read_history(*report.REPORT_FIELDS), target, as_of)
+
+
 def start_refreshes(
     workspace: Workspace, target: ReportTable, refresh_seconds: int = REFRESH_SECONDS
 ) -> StreamingQuery:
@@ -45,7 +52,7 @@ def start_refreshes(
     ticks = workspace.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return runner.start_batches(
         ticks,
-        lambda _tick, _label: refresh(workspace.history.read(), target),
+        lambda _tick, _label: refresh_from(workspace, target),
         workspace.checkpoint("refreshes"),
         every=f"{refresh_seconds} seconds",
     )
@@ -66,7 +73,7 @@ def start_scheduled_report(
     changes = RunningTotals(
         workspace,
         "report_changes",
-        timeline.REPORT_FIELDS,
+        report.REPORT_FIELDS,
         timeline.movements,
         ["categoria", "period"],
         by_period=True,

@@ -1,9 +1,7 @@
-"""Tables kept current from the checkout's stream of sales.
-
-A repeated row counts once however late it comes, so the queries keep every id in their state.
-"""
+"""Tables kept current from the checkout's stream of sales."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.defaults import THRESHOLD
 from tillstream.operators import customers, revenue
@@ -11,10 +9,16 @@ from tillstream.operators.sales import ATTRIBUTED
 from tillstream.streaming import runner
 from tillstream.workspace import Workspace
 
-HOURLY_REVENUE = (
-    "hour_start TIMESTAMP, categoria STRING, total_faturado DECIMAL(18,2), "
-    "qtd_transacoes BIGINT, high_count BIGINT"
-)
+
+def first_sightings(purchases: DataFrame, *columns: str) -> DataFrame:
+    """Each sale of a stream once, with its id and the named columns, however late a copy comes.
+
+    `dropDuplicates` would shuffle every copy of a sale to one task. An aggregation combines the
+    copies first, and a sale is new if all the batches that have seen it are one and the same.
+    """
+    seen = purchases.select("id_transacao", *columns, F.current_timestamp().alias("batch_time"))
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return seen.groupBy("id_transacao", *columns).agg(is_new).where("is_new").drop("is_new")
 
 
 def start_hourly_revenue(
@@ -23,9 +27,10 @@ def start_hourly_revenue(
     threshold: float = THRESHOLD,
     every: str | None = None,
 ) -> runner.LiveTable:
-    """Keep revenue by hour and category current, rewriting only the hours that a batch reaches."""
-    store = workspace.keyed_store("hourly_revenue", HOURLY_REVENUE, ["hour_start", "categoria"])
-    hours = revenue.hourly(purchases.dropDuplicates(["id_transacao"]), threshold)
+    """Keep revenue by hour and category current, writing only the hours that a batch reaches."""
+    store = workspace.store("hourly_revenue", revenue.HOURS, revenue.merge_hours)
+    sales = first_sightings(purchases, "valor_total", "categoria", "vendido_em")
+    hours = revenue.single_sale_hours(sales, threshold)
     query = runner.start_upserts(hours, store, workspace.checkpoint("hourly_revenue"), every)
     return runner.LiveTable(query, store.read)
 
@@ -44,7 +49,7 @@ def start_sessions(
     store = workspace.store(
         "sessions", customers.SESSIONS, lambda rows: customers.merge_sessions(rows, gap_seconds)
     )
-    sales = purchases.where(ATTRIBUTED).dropDuplicates(["id_transacao"])
+    sales = first_sightings(purchases.where(ATTRIBUTED), "id_cliente", "valor_total", "vendido_em")
     sessions = customers.single_sale_sessions(sales)
     query = runner.start_upserts(sessions, store, workspace.checkpoint("sessions"), every)
     return runner.LiveTable(query, store.read)

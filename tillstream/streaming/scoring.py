@@ -1,14 +1,13 @@
 """Score the stream of sales for fraud, and retrain as the delayed verdicts come in."""
 
 from datetime import UTC, datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.defaults import THRESHOLD
-from tillstream.functions import money, times
+from tillstream.functions import times
 from tillstream.learning import fraud, signals
 from tillstream.operators.joins import lookup
 from tillstream.sources.scratch import cached
@@ -19,7 +18,6 @@ RETRAIN_SECONDS = 7 * 86_400
 # No model is trained until there are this many reviews of each verdict.
 MIN_VERDICTS = 10
 
-VERSIONS = "model_version INT, valid_from TIMESTAMP, model_path STRING"
 SCORES = "id_transacao STRING, vendido_em TIMESTAMP, model_version INT, score DOUBLE"
 
 
@@ -43,7 +41,7 @@ class FraudScorer:
         self.threshold = threshold
         self.sales = workspace.store("described_sales", signals.DESCRIBED_SALES)
         self.verdicts = workspace.store("verdicts", schemas.REVIEWS, lambda rows: rows.distinct())
-        self.versions = workspace.store("model_versions", VERSIONS)
+        self.models = workspace.store("models", fraud.MODELS)
         self.scores = workspace.store("scores", SCORES)
 
     def follow(
@@ -53,8 +51,9 @@ class FraudScorer:
             with cached(batch):
                 self.verdicts.upsert(batch.where("fraude IS NOT NULL"), label)
                 self._describe(batch.where("id_revisao IS NULL").select(purchases.columns), label)
-            versions = self._retrain()
-            self.scores.add(self._score(self.sales.scan(self.sales.commits()[-1:]), versions), label)
+            self._retrain(label)
+            fresh = self.sales.scan(self.sales.commits()[-1:])
+            self.scores.add(fraud.score(fresh, self.models.read(), self.threshold), label)
 
         events = purchases.unionByName(reviews, allowMissingColumns=True)
         query = runner.start_batches(events, advance, self.workspace.checkpoint("scoring"), every)
@@ -74,52 +73,23 @@ class FraudScorer:
         both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(context, True)
         self.sales.add(signals.describe(both).where("is_fresh"), label)
 
-    def _retrain(self) -> list[Row]:
-        """Train a version for each newly closed period, and return all versions, oldest first."""
+    def _retrain(self, label: str) -> None:
+        """Train a version for each period that has closed since the latest one."""
         sales, verdicts = self.sales.read(), self.verdicts.read()
-        period_end = times.ceiling(times.shifted("revisado_em", 1), self.retrain_seconds * times.SECOND)
-        # Both lists have at most one row per period of the calendar.
+        period = self.retrain_seconds * times.SECOND
+        period_end = F.unix_micros(times.ceiling(times.shifted("revisado_em", 1), period))
+        # Only reviews of stored sales move time on, so that reviews can safely run ahead.
         periods = (
             lookup(verdicts, sales.select("id_transacao"), ["id_transacao"], "left_semi")
-            .groupBy(F.unix_seconds(period_end))
+            .groupBy(period_end)
             .agg(F.count_if("fraude"), F.expr("count_if(NOT fraude)"))
             .collect()
         )
-        versions = self._stored_versions()
-        frauds = cleared = 0
+        trained = fraud.version_starts(self.models.read())
+        due, frauds, cleared = [], 0, 0
         for end, new_frauds, new_cleared in sorted(periods)[:-1]:
             frauds, cleared = frauds + new_frauds, cleared + new_cleared
-            if min(frauds, cleared) >= MIN_VERDICTS and all(end > v.start for v in versions):
-                cutoff = datetime.fromtimestamp(end, UTC)
-                path = fraud.train(sales, verdicts, cutoff, self.workspace.path("models"))
-                versions.append(Row(number=len(versions) + 1, start=end, path=path))
-                self._register(versions[-1])
-        return versions
-
-    def _stored_versions(self) -> list[Row]:
-        rows = self.versions.read().selectExpr(
-            "model_version AS number", "unix_seconds(valid_from) AS start", "model_path AS path"
-        )
-        return sorted(rows.collect())
-
-    def _register(self, version: Row) -> None:
-        self.versions.add(
-            self.workspace.spark.range(1, numPartitions=1).select(
-                F.lit(version.number).alias("model_version"),
-                F.timestamp_seconds(F.lit(version.start)).alias("valid_from"),
-                F.lit(version.path).alias("model_path"),
-            )
-        )
-
-    def _score(self, sales: DataFrame, versions: list[Row]) -> DataFrame:
-        starts = ", ".join(f"{version.start}L" for version in versions)
-        in_force = f"size(filter(array({starts}), start -> start <= unix_seconds(vendido_em)))"
-        sales = sales.withColumn("model_version", F.expr(in_force))
-        needed = {row.model_version for row in sales.select("model_version").distinct().collect()}
-        by_rule = money.exceeds("valor_total", self.threshold).cast("double")
-        parts = [sales.where("model_version = 0").withColumn("score", by_rule)]
-        for version in versions:
-            if version.number in needed:
-                own = sales.where(F.col("model_version") == version.number)
-                parts.append(fraud.score(own, version.path))
-        return reduce(DataFrame.unionByName, parts)
+            if min(frauds, cleared) >= MIN_VERDICTS and all(end > start for start in trained):
+                due.append(datetime.fromtimestamp(end // times.SECOND, UTC))
+        if due:
+            self.models.add(fraud.train(sales, verdicts, due), label)

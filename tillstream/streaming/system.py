@@ -54,7 +54,7 @@ class System:
         if self.every:
             queries.append(report.start_refreshes(self.workspace, self.target, self.refresh_seconds))
         runner.finish(*queries)
-        report.refresh(self.workspace.history.read(), self.target, as_of)
+        report.refresh_from(self.workspace, self.target, as_of)
 
     def counts(self) -> DataFrame:
         """One row of counts, all taken from what has been written."""

@@ -81,12 +81,13 @@ def start_category_totals(
     messages: DataFrame, documents: DataFrame, workspace: Workspace, every: str | None = None
 ) -> runner.LiveTable:
     """Keep revenue by category current, starting from a history dump, beside its opening value."""
-    fields = ("amount", "category")
+    fields = report.REPORT_FIELDS
     running = RunningTotals(workspace, "category_totals", fields, report.exact_totals, ["categoria"])
     opening = Store(workspace.spark, workspace.path("opening_totals"), running.totals.schema)
     if not opening.exists():
-        running.apply(history.dump_fields(documents, *fields), "opening")
-        opening.replace(running.totals.read())
+        with cached(history.dump_fields(documents, *fields)) as dump:
+            running.apply(dump, "opening")
+            opening.replace(report.exact_totals(dump))
 
     def read() -> DataFrame:
         current = running.totals.read().where("qtd_transacoes > 0")

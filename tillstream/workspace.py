@@ -31,6 +31,11 @@ class Workspace:
         """One merged document per transaction."""
         return self.store("history", history.HISTORY, history.merge_documents)
 
+    def read_history(self, *fields: str) -> DataFrame:
+        """Some of the known fields of every document, without reading or merging the others."""
+        narrow = self.store("history", history.HISTORY, lambda r: history.merge_fields(r, fields))
+        return narrow.read().select("id_transacao", *fields)
+
     @property
     def quarantine(self) -> Store:
         """Rejected messages, unchanged, with their reasons."""
