@@ -11,7 +11,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
-from tests.support import at, deliver, message
+from tests.support import at, deliver, message, sale
 
 DAY = 86_400
 FILES_PER_TABLE = 3
@@ -90,7 +90,8 @@ def _messages(rng: random.Random) -> list[tuple]:
     values = [_payload(rng, rng.choice([*IDS, None, None])) for _ in range(260)]
     values += [_payload(rng, '"hot"') for _ in range(150)]
     values += rng.choices(values, k=40) + [values[0]] * 20 + ["{}", "{}"] + BROKEN
-    values += [f'{{"id_transacao":"c{n // 2}","id_cliente":{900 + (n + 1) // 2}}}' for n in range(16)]
+    # A chain of accounts, each linked to the next by a shared transaction.
+    values += [sale(f"c{n // 2}", id_cliente=900 + (n + 1) // 2) for n in range(16)]
     offsets, rows = dict.fromkeys(range(4), 65_000), []
     for value in rng.sample(values, len(values)):
         partition = rng.choice([0, 0, 1, 2, 3])
@@ -139,8 +140,9 @@ def _report() -> list[tuple]:
 
 
 def _commits(rng: random.Random, messages: list[tuple]) -> list[tuple]:
+    readers = ["historico", "alertas"]
     rows = [
-        (rng.choice(["historico", "alertas"]), part, offset + rng.choice([0, 1]), at(rng.randrange(9)))
+        (rng.choice(readers), part, offset + rng.choice([0, 1]), at(rng.randrange(9)))
         for offset, part, *_ in rng.sample(messages, 120)
         if part != 2
     ]

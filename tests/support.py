@@ -32,7 +32,9 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def message(offset: int, value, seconds: float | None = None, partition: int = 0, key=None) -> tuple:
+def message(
+    offset: int, value, seconds: float | None = None, partition: int = 0, key: str | None = None
+) -> tuple:
     """A topic row that by default arrives `offset` seconds in. A dict is sent as JSON."""
     if isinstance(value, dict):
         value = json.dumps(value, ensure_ascii=False)

@@ -104,7 +104,9 @@ def test_typed_views_of_a_field(spark, field, columns, expected):
 
 
 _scalars = st.none() | st.booleans() | st.integers(-(10**6), 10**6) | st.text(max_size=4)
-_values = st.recursive(_scalars, lambda v: st.lists(v) | st.dictionaries(st.text(), v), max_leaves=4)
+_values = st.recursive(
+    _scalars, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=4
+)
 
 
 @st.composite

@@ -72,9 +72,11 @@ def test_the_review_sample_is_a_fair_twentieth_of_each_category(spark, request,
     for category, stratum in eligible.groupby("categoria"):
         drawn, size = sample[sample.categoria == category], len(stratum)
         assert len(drawn) == math.ceil(size / 20)
-        assert set(zip(drawn.stratum_size, drawn.weight, strict=True)) == {(size, size / len(drawn))}
+        assert set(drawn.stratum_size) == {size}
+        assert set(drawn.weight) == {size / len(drawn)}
+        is_drawn = stratum.id_transacao.isin(drawn.id_transacao)
         for column in ("valor_total", "vendido_em"):
-            ranks = stratum[column].rank(na_option="top")[stratum.id_transacao.isin(drawn.id_transacao)]
+            ranks = stratum[column].rank(na_option="top")[is_drawn]
             assert abs(ranks.mean() - (size + 1) / 2) < 4 * size / math.sqrt(12 * len(drawn))
 
 

@@ -38,8 +38,9 @@ def test_loading_with_a_restart_equals_applying_messages_one_by_one(spark, reque
         assert json.loads(row.doc) == document
         assert row.field_names == ",".join(sorted(document))
         assert row.valor_total == (amount if type(amount) in (int, float) else None)
-        texts = [plain_python.text(document.get(n)) for n in ("id_cliente", "categoria", "timestamp")]
-        assert [row.id_cliente, row.categoria, row.timestamp_text] == texts
+        assert row.id_cliente == plain_python.text(document.get("id_cliente"))
+        assert row.categoria == plain_python.text(document.get("categoria"))
+        assert row.timestamp_text == plain_python.text(document.get("timestamp"))
 
 
 def test_null_overwrites_and_absence_does_not(spark):

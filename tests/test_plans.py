@@ -89,7 +89,8 @@ def test_top_customers_are_cut_down_before_the_shuffle_and_scanned_once(spark, s
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, how):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "rand(1)")
+    numbers = spark.range(90_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "rand(1) AS payload")
     table = rows.groupBy("key").agg(F.count("*").alias("n"))
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

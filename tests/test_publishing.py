@@ -72,7 +72,8 @@ def test_test_transactions_have_the_standard_mix(spark, shop):
 
     def assert_uniform(values, low, high):
         assert values.between(low, high).all()
-        assert abs(values.mean() - (low + high) / 2) < 4 * (high - low) / math.sqrt(12 * len(values))
+        standard_error = (high - low) / math.sqrt(12 * len(values))
+        assert abs(values.mean() - (low + high) / 2) < 4 * standard_error
 
     def assert_share(hits, chance):
         assert abs(hits.mean() - chance) < 4 * math.sqrt(chance * (1 - chance) / count)

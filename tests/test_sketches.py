@@ -35,7 +35,8 @@ def assert_heavy_keys(reported, counts):
 
 def test_customer_counts_are_within_five_percent(spark, data_dir):
     estimates = sorted(tuples(sales.approx_active_customers(spark, data_dir)))
-    for estimate, exact in zip(estimates, sorted(tuples(run_sql(data_dir, ACTIVE_CUSTOMERS))), strict=True):
+    truths = sorted(tuples(run_sql(data_dir, ACTIVE_CUSTOMERS)))
+    for estimate, exact in zip(estimates, truths, strict=True):
         assert estimate[:2] == exact[:2]
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 

@@ -99,4 +99,6 @@ def test_a_job_takes_settings_and_saves_its_result(spark, cli, small_shop, out):
 
 def test_every_job_is_listed_and_documented(cli):
     listing, readme = cli("jobs"), (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in catalog.jobs() if name not in listing or f"`{name}`" not in readme] == []
+    for name in catalog.jobs():
+        assert name in listing
+        assert f"`{name}`" in readme

@@ -46,7 +46,7 @@ OPTIONS = {
         "default": "arrival",
         "help": "count an alert's life from its message's arrival, or from when it is written",
     },
-    "refresh-seconds": {"type": int, "default": defaults.REFRESH_SECONDS, "help": "report interval"},
+    "refresh-seconds": {"type": int, "default": defaults.REFRESH_SECONDS, "help": "report cadence"},
     "as-of": {"help": "an ISO time to use instead of now"},
     "jdbc-url": {"help": "keep the report in this database instead of in Parquet"},
     "jdbc-table": {"default": JdbcReport.table, "help": "the report's table in that database"},
@@ -141,8 +141,8 @@ def run_job(spark: SparkSession, args: Args) -> None:
     settings = dict(args.settings)
     if "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = args.out
-    result = Workspace(spark, args.out).save(f"results/{args.name}", job(spark, args.data, **settings))
-    result.show(args.show)
+    result = job(spark, args.data, **settings)
+    Workspace(spark, args.out).save(f"results/{args.name}", result).show(args.show)
 
 
 _STREAM = ("topic", "out", "every")

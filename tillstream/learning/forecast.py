@@ -1,14 +1,15 @@
 """Forecast each category's daily revenue for a week.
 
 The shop as a whole supplies the weekly rhythm and the trend, from its number of sales, which is
-far steadier than any one category's revenue. A category adds only its revenue per shop-wide sale.
-Medians and a trimmed mean keep a promotion day or a mistyped amount from being carried forward.
+far steadier than any one category's revenue. A category adds only its *level*, its revenue per
+shop-wide sale. Medians and a trimmed mean keep a promotion day or a mistyped amount from being
+carried forward. Days are numbered from the cutoff, so the past is negative.
 """
 
 from datetime import datetime
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import money, times
@@ -17,62 +18,75 @@ from tillstream.sources.scratch import checkpoint
 
 WEEK = 7
 PAST_DAYS = 4 * WEEK
-# A category's best and worst days are left out of its level, this many of each.
-TRIMMED_DAYS = 3
+# This share of a category's best days, and of its worst, is left out of its level.
+TRIMMED_SHARE = 0.125
 # The trend is believed only within these factors per week.
-GROWTH_RANGE = (0.8, 1.25)
+MIN_GROWTH, MAX_GROWTH = 0.8, 1.25
 
 
 def forecast_week(purchases: DataFrame, cutoff: datetime | str) -> DataFrame:
-    """For the seven days from the cutoff, a midnight: forecast, flat baseline and actual revenue."""
+    """Actual revenue, a flat baseline and the forecast for the week from a cutoff at midnight."""
     first_day = F.to_date(times.literal(cutoff))
-    dated = filed(purchases).withColumn("day", F.datediff(F.to_date("vendido_em"), first_day))
-    # Older sales matter only in that their category exists, so they share one day.
-    dated = dated.where(f"day < {WEEK}").withColumn("day", F.expr(f"greatest(day, -{PAST_DAYS} - 1)"))
-    days = checkpoint(
-        distinct_sales(dated, "categoria", "day", "valor_total")
-        .groupBy("categoria", "day")
-        .agg(revenue(), sale_count())
-    )
+    days = checkpoint(_daily_figures(purchases, first_day))
     # One row per day, of 36 at most.
-    traffic = dict(days.groupBy("day").sum("qtd_transacoes").collect())
-    expected = expected_traffic([traffic.get(day, 0) for day in range(-PAST_DAYS, 0)])
+    counts = dict(days.groupBy("day").sum("qtd_transacoes").collect())
+    traffic = F.lit(expected_traffic([counts.get(day, 0) for day in range(-PAST_DAYS, 0)]))
 
-    recent = f"IF(day BETWEEN -{PAST_DAYS} AND -1, total_faturado, 0)"
-    past = f"transform(sequence(-{PAST_DAYS}, -1), day -> double(coalesce(by_day[day], 0)))"
-    per_sale = "sort_array(array_compact(zip_with(past, expected, (r, n) -> try_divide(r, n))))"
-    kept = f"greatest(size(per_sale) - {2 * TRIMMED_DAYS}, least(size(per_sale), 2))"
-    middle = f"slice(per_sale, int((size(per_sale) - {kept}) / 2) + 1, {kept})"
-    return (
-        days.groupBy("categoria")
-        .agg(
-            F.expr("map_from_entries(collect_list((day, total_faturado))) AS by_day"),
-            F.min("day").alias("earliest"),
-            F.expr(f"double(sum({recent})) / {PAST_DAYS} AS baseline"),
-        )
-        .where("earliest < 0")
-        .withColumns({"past": F.expr(past), "expected": F.lit(expected)})
-        .withColumn("per_sale", F.expr(per_sale))
-        .withColumn("level", F.expr(f"try_divide(aggregate({middle}, 0D, (a, b) -> a + b), {kept})"))
-        .withColumn("day", F.expr(f"explode(sequence(0, {WEEK - 1}))"))
-        .select(
-            "categoria",
-            F.date_add(first_day, "day").alias("sale_date"),
-            money.cents("coalesce(by_day[day], 0)").alias("actual"),
-            "baseline",
-            F.expr(f"greatest(level * expected[{PAST_DAYS} + day], 0) AS forecast"),
-        )
+    calendar = (
+        days.where("day < 0")
+        .select("categoria")
+        .distinct()
+        .withColumn("day", F.expr(f"explode(sequence(-{PAST_DAYS}, {WEEK - 1}))"))
+        .join(days, ["categoria", "day"], "left")
+        .withColumn("actual", money.cents(F.zeroifnull("total_faturado")))
+        .withColumn("traffic", traffic[F.col("day") + PAST_DAYS])
+    )
+    week = calendar.where("day >= 0").join(_levels(calendar.where("day < 0")), "categoria")
+    return week.select(
+        "categoria",
+        F.date_add(first_day, "day").alias("sale_date"),
+        "actual",
+        "baseline",
+        F.expr("greatest(level * traffic, 0) AS forecast"),
     )
 
 
 def expected_traffic(counts: list[int]) -> list[float]:
     """Smooth whole weeks of daily sale counts into rhythm times trend, and add one more week."""
     changes = [new / old for old, new in zip(counts, counts[WEEK:], strict=False) if old and new]
-    growth = min(max(median(changes or [1.0]), GROWTH_RANGE[0]), GROWTH_RANGE[1])
+    growth = min(max(median(changes or [1.0]), MIN_GROWTH), MAX_GROWTH)
     # Days before the shop's first sale say nothing about their weekday.
-    opened = min(next((day for day, count in enumerate(counts) if count), 0), len(counts) - WEEK)
+    first_sale = next((day for day, count in enumerate(counts) if count), 0)
     by_weekday: list[list[float]] = [[] for _ in range(WEEK)]
-    for day in range(opened, len(counts)):
+    for day in range(min(first_sale, len(counts) - WEEK), len(counts)):
         by_weekday[day % WEEK].append(counts[day] / growth ** (day // WEEK))
     usual = [median(values) for values in by_weekday]
     return [usual[day % WEEK] * growth ** (day // WEEK) for day in range(len(counts) + WEEK)]
+
+
+def _daily_figures(purchases: DataFrame, first_day: Column) -> DataFrame:
+    """Revenue and sales by category and day.
+
+    Older sales only show that their category exists, so they share the day before the window.
+    """
+    day = F.datediff(F.to_date("vendido_em"), first_day)
+    dated = filed(purchases).where(day < WEEK)
+    dated = dated.withColumn("day", F.greatest(day, F.lit(-PAST_DAYS - 1)))
+    sales = distinct_sales(dated, "categoria", "day", "valor_total")
+    return sales.groupBy("categoria", "day").agg(revenue(), sale_count())
+
+
+def _levels(past: DataFrame) -> DataFrame:
+    """Each category's level and its mean daily revenue, from its row for every past day."""
+    category = Window.partitionBy("categoria")
+    rank = F.row_number().over(category.orderBy(F.asc_nulls_last("per_sale")))
+    quantile = F.try_divide(rank - 0.5, F.count("per_sale").over(category))
+    return (
+        past.withColumn("per_sale", F.try_divide("actual", "traffic"))
+        .withColumn("is_usual", quantile.between(TRIMMED_SHARE, 1 - TRIMMED_SHARE))
+        .groupBy("categoria")
+        .agg(
+            F.expr("avg(per_sale) FILTER (WHERE is_usual) AS level"),
+            (F.sum("actual").cast("double") / PAST_DAYS).alias("baseline"),
+        )
+    )

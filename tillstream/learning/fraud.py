@@ -20,7 +20,14 @@ from tillstream.operators.ordered import KeyOrder
 from tillstream.operators.sales import verdicts
 from tillstream.sources.scratch import checkpoint
 
-TERMS = (*SIGNALS, "categoria", "burst, pace", "burst, amount_band", "hour DIV 3, amount_band DIV 3")
+# A term is one signal, or several whose values count as a combination.
+TERMS = (
+    *SIGNALS,
+    "categoria",
+    "burst, pace",
+    "burst, amount_band",
+    "hour DIV 3, amount_band DIV 3",
+)
 # Values are hashed to this many weights, so a model has one size however many categories exist.
 SLOTS = 2**12
 # A value's fraud rate is pulled towards the overall rate as if by this many further reviews.

@@ -133,13 +133,16 @@ def live_by_hour(
         writes.withColumn("end_hour", F.least(times.ceiling(expired, times.HOUR), replaced))
         .where("end_hour > first_hour")
         .groupBy("first_hour", "end_hour")
-        .agg(F.count("*").alias("alerts"), F.sum(fields.exact_lenient_number("amount")).alias("sum"))
+        .agg(
+            F.count("*").alias("alerts"),
+            F.sum(fields.exact_lenient_number("amount")).alias("total"),
+        )
     )
     hours = "explode(sequence(first_hour, end_hour - INTERVAL 1 HOUR, INTERVAL 1 HOUR))"
     return (
         periods.withColumn("as_of", F.expr(hours))
         .groupBy("as_of")
-        .agg(F.sum("alerts").alias("live_alerts"), money.total_cents("sum").alias("live_amount"))
+        .agg(F.sum("alerts").alias("live_alerts"), money.total_cents("total").alias("live_amount"))
     )
 
 

@@ -66,7 +66,7 @@ def value_ranking(purchases: DataFrame, threshold: float = THRESHOLD) -> DataFra
         )
     )
     by_revenue = KeyOrder([], ["shortfall", "id_cliente"])
-    rows = by_revenue.split(customers.withColumn("shortfall", F.negative("total_faturado")))
+    rows = by_revenue.split_all(customers.withColumn("shortfall", F.negative("total_faturado")))
     ranking = by_revenue.scan(
         rows, ahead=ordered.count_before(), total_ahead=ordered.sum_before("total_faturado")
     )
@@ -122,5 +122,9 @@ def single_sale_sessions(sales: DataFrame) -> DataFrame:
 
 def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Join each customer's sessions that lie at most `gap_seconds` apart."""
-    measures = {"qtd_transacoes": F.sum, "total_faturado": money.total_cents, "largest_amount": F.max}
+    measures = {
+        "qtd_transacoes": F.sum,
+        "total_faturado": money.total_cents,
+        "largest_amount": F.max,
+    }
     return merge_spans(sessions, ["id_cliente"], gap_seconds * times.SECOND, measures)

@@ -12,7 +12,7 @@ from tillstream.defaults import THRESHOLD
 from tillstream.operators.decoding import accepted
 from tillstream.operators.joins import lookup
 from tillstream.operators.sales import ATTRIBUTED, verdicts
-from tillstream.sources.scratch import checkpoint, stage
+from tillstream.sources.scratch import stage
 
 
 def linked_accounts(messages: DataFrame) -> DataFrame:
@@ -110,8 +110,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all its parents, at the least of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    moved = lookup(edges, least, ["node"], "inner")
-    return moved.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent").distinct()
+    return (
+        lookup(edges, least, ["node"], "inner")
+        .selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
+        .distinct()
+    )
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -8,7 +8,7 @@ batch boundaries, late messages nor replays change a document.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import fields, money, variants
@@ -24,6 +24,7 @@ HISTORY = (
     f"extras MAP<STRING, {FIELD_TYPE}>, messages BIGINT"
 )
 
+_BESIDES_ID = [column for column in FIELDS if column != "id"]
 _KNOWN_NAMES = ", ".join(f"nvl2({column}, '{name}', NULL)" for column, name in FIELDS.items())
 _FIELD_NAMES = f"concat(array_compact(array({_KNOWN_NAMES})), map_keys(extras))"
 
@@ -54,7 +55,7 @@ def merge_fields(
 
 
 def merge_documents(documents: DataFrame) -> DataFrame:
-    """Merge whole documents.
+    """Merge whole documents, stored or new, into the form in which they are stored.
 
     Extra fields are first reduced to one value per name, so what is collected for an id is never
     more than its final document.
@@ -65,8 +66,9 @@ def merge_documents(documents: DataFrame) -> DataFrame:
         .agg(F.max("value").alias("value"))
         .selectExpr("id_transacao", "struct(key, value) AS extra")
     )
-    return (
-        documents.drop("extras")
+    merged = (
+        unpack(documents)
+        .drop("extras")
         .unionByName(extras, allowMissingColumns=True)
         .groupBy("id_transacao")
         .agg(
@@ -75,21 +77,43 @@ def merge_documents(documents: DataFrame) -> DataFrame:
             F.sum("messages").alias("messages"),
         )
     )
+    return pack(merged)
+
+
+def pack(documents: DataFrame) -> DataFrame:
+    """Blank what a document repeats, which more than halves it on disk.
+
+    Nearly every field comes from the same message as the id, and the id's text is also the key.
+    """
+    blank = ", ".join(f"NULL AS {part}" for part in POSITION)
+    packed = {"id": F.col("id").withField("text", F.expr("nullif(id.text, id_transacao)"))}
+    for field in _BESIDES_ID:
+        with_id = " AND ".join(f"{field}.{part} <=> id.{part}" for part in POSITION)
+        packed[field] = _moved(field, with_id, blank)
+    return documents.withColumns(packed)
+
+
+def unpack(documents: DataFrame) -> DataFrame:
+    """Undo `pack`. Documents that were never packed stay as they are."""
+    text = "IF(id.kind = 'null', NULL, coalesce(id.text, id_transacao))"
+    of_id = ", ".join(f"id.{part}" for part in POSITION)
+    unpacked = {field: _moved(field, f"{field}.msg_offset IS NULL", of_id) for field in _BESIDES_ID}
+    return documents.withColumns({"id": F.col("id").withField("text", F.expr(text)), **unpacked})
 
 
 def flatten(history: DataFrame) -> DataFrame:
     """Documents as plain columns, with the whole of each as JSON in `doc`."""
     known = [f"""'"{name}":' || {variants.json_sql(column)}""" for column, name in FIELDS.items()]
     extra = f"{variants.quoted_sql('extra.key')} || ':' || {variants.json_sql('extra.value')}"
-    members = f"concat_ws(',', {', '.join(known)}, transform(map_entries(extras), extra -> {extra}))"
-    return history.select(
+    members = ", ".join([*known, f"transform(map_entries(extras), extra -> {extra})"])
+    return unpack(history).select(
         "id_transacao",
         fields.text("customer").alias("id_cliente"),
         fields.number("amount").alias("valor_total"),
         fields.text("category").alias("categoria"),
         fields.text("sale_time").alias("timestamp_text"),
         F.expr(f"array_join(sort_array({_FIELD_NAMES}), ',') AS field_names"),
-        F.expr(f"'{{' || {members} || '}}' AS doc"),
+        F.expr(f"'{{' || concat_ws(',', {members}) || '}}' AS doc"),
     )
 
 
@@ -160,6 +184,12 @@ def export_manifest(export: DataFrame) -> DataFrame:
     )
 
 
+def _moved(field: str, condition: str, position: str) -> Column:
+    """A field with another position, where it is present and the condition holds."""
+    moved = f"struct({position}, {field}.kind, {field}.text)"
+    return F.expr(f"IF({field} IS NOT NULL AND {condition}, {moved}, {field})")
+
+
 def _last_writes(messages: DataFrame) -> DataFrame:
     """One row per document and field. Messages without fields appear under a null name."""
     entries = decoding.accepted(messages, "id").selectExpr(

@@ -90,7 +90,7 @@ def thin(rows: DataFrame) -> DataFrame:
 
 def find_hot(sample: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that a `thin` sample shows to be hot, or None if there are none."""
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(F.lit(0), *keys)
     counts = sample.groupBy(key_hash.alias("key_hash")).count()
     hot = counts.where(F.col("count") >= _hot_key_rows(sample) * _sample_fraction(sample))
     hashes = [row.key_hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
@@ -101,7 +101,7 @@ def find_hot(sample: DataFrame, keys: Sequence[str]) -> Column | None:
 class KeyOrder:
     """Rows grouped by `keys`, in the ascending `order` of columns that leave no ties.
 
-    Without keys, the whole table is one hot key.
+    Without keys, the whole table is one group, and it is split like any other once it is large.
     """
 
     keys: Sequence[str]
@@ -114,8 +114,6 @@ class KeyOrder:
         parsing or shuffling all of that twice.
         """
         rows = rows.drop(_SLICE)
-        if not self.keys:
-            return self.split_all(rows)
         is_hot = find_hot(thin(rows) if sample is None else sample, self.keys)
         if is_hot is None:
             return rows
@@ -134,24 +132,33 @@ class KeyOrder:
         if _SLICE not in rows.columns:
             return self._within(rows, self.keys, columns)
         piece = [*self.keys, _SLICE]
-        summaries = (
-            rows.where(F.isnotnull(_SLICE))
-            .groupBy(*piece)
-            .agg(*(c.summarise(c.value, F.struct(*self.order)).alias(n) for n, c in columns.items()))
-        )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = F.struct(*(c.over(n, slices).alias(n) for n, c in columns.items()))
+        within = self._within(rows, piece, columns)
         # At most one row per hot key plus one per range partition.
-        carries = F.broadcast(summaries.select(*piece, carried.alias("_carried")))
-        joined = lookup(self._within(rows, piece, columns), carries, piece)
-        whole = {n: c.combine(F.col(n), F.col(f"_carried.{n}")) for n, c in columns.items()}
-        return joined.withColumns(whole).drop("_carried")
+        joined = lookup(within, F.broadcast(self._carries(rows, columns)), piece)
+        completed = {
+            name: running.combine(F.col(name), F.col(f"_carried.{name}"))
+            for name, running in columns.items()
+        }
+        return joined.withColumns(completed).drop("_carried")
 
     def _within(
         self, rows: DataFrame, piece: Sequence[str], columns: dict[str, Running]
     ) -> DataFrame:
         window = Window.partitionBy(*piece).orderBy(*self.order)
-        return rows.withColumns({n: c.over(c.value, window) for n, c in columns.items()})
+        return rows.withColumns(
+            {name: running.over(running.value, window) for name, running in columns.items()}
+        )
+
+    def _carries(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each slice of a hot key, the running values over the key's other slices."""
+        order = F.struct(*self.order)
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        summaries, carried = [], []
+        for name, running in columns.items():
+            summaries.append(running.summarise(running.value, order).alias(name))
+            carried.append(running.over(name, slices).alias(name))
+        by_slice = rows.where(F.isnotnull(_SLICE)).groupBy(*self.keys, _SLICE).agg(*summaries)
+        return by_slice.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -145,7 +145,7 @@ def history_growth(messages: DataFrame) -> DataFrame:
     )
     by_hour = KeyOrder([], ["hour_start"])
     return by_hour.scan(
-        by_hour.split(hours),
+        by_hour.split_all(hours),
         stored_before=ordered.sum_before("stored"),
         size_before=ordered.sum_before("new_documents"),
     ).selectExpr(

@@ -23,7 +23,8 @@ def conformance(purchases: DataFrame) -> DataFrame:
         distinct_sales(filed(purchases), "categoria", "valor_total")
         .groupBy("categoria")
         .agg(total.alias("total_faturado"), sale_count())
-        .withColumns({"name_length": F.expr("bigint(length(categoria))"), "problem": report.problem()})
+        .withColumn("name_length", F.length("categoria").cast("bigint"))
+        .withColumn("problem", report.problem())
     )
 
 

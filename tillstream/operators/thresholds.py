@@ -24,11 +24,14 @@ def sweep(purchases: DataFrame, reviews: DataFrame, step: int = 100, top: int =
     Sales are summed up by the highest threshold that they pass, and only these few bands are
     set against every threshold.
     """
-    judged = distinct_sales(purchases, "valor_total").join(verdicts(reviews), "id_transacao", "left")
-    capped = f"least(greatest(valor_total, 0), {top + step:d})"
-    bands = judged.groupBy(
-        F.expr(f"(ceil({capped} / {step:d}) - 1) * {step:d} AS passes"), "fraude"
-    ).agg(F.count("*").alias("sales"), F.sum(money.cents("valor_total")).alias("amount"))
+    highest_passed = (F.ceil(F.zeroifnull("valor_total") / step) - 1) * step
+    passes = F.greatest(F.least(highest_passed, F.lit(top)), F.lit(0))
+    bands = (
+        distinct_sales(purchases, "valor_total")
+        .join(verdicts(reviews), "id_transacao", "left")
+        .groupBy(passes.alias("passes"), "fraude")
+        .agg(F.count("*").alias("sales"), F.sum(money.cents("valor_total")).alias("amount"))
+    )
     # An empty band makes sure that every threshold gets a row.
     empty = purchases.sparkSession.range(1).selectExpr("0L AS passes", "0L AS sales")
     trials = bands.unionByName(empty, allowMissingColumns=True).selectExpr(

@@ -29,7 +29,8 @@ def fraud_score_model(
     workspace, reviews = Workspace(spark, out_dir), read_table(spark, data_dir, "revisoes")
     sales = stage(signals.describe(read_table(spark, data_dir, "compras")))
     model = workspace.save("fraud_model", fraud.train(sales, reviews, [cutoff]))
-    scored = fraud.score(sales.where(F.col("vendido_em") >= times.literal(cutoff)), model, threshold)
+    held_out = sales.where(F.col("vendido_em") >= times.literal(cutoff))
+    scored = fraud.score(held_out, model, threshold)
     workspace.save("model_quality", fraud.quality(scored, reviews, threshold))
     return scored.select("id_transacao", "score")
 

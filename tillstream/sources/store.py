@@ -71,6 +71,15 @@ class Store:
         rows = self.scan(commits)
         return self.merge(rows) if len(commits) > 1 else rows
 
+    def latest_write(self) -> DataFrame:
+        """The rows that the latest upsert added. It is never folded before the next one."""
+        return self.scan(self.commits()[-1:])
+
+    def before_latest_write(self) -> DataFrame | None:
+        """The rows of all earlier commits, not merged with each other; None if there are none."""
+        earlier = self.commits()[:-1]
+        return self.scan(earlier) if earlier else None
+
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, not merged with each other."""
         if not commits:

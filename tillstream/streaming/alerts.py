@@ -1,7 +1,5 @@
 """The alert side of the topic: the store, the feed, and the fraud team's monitors."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -102,8 +100,9 @@ def start_review_matching(
         with cached(batch):
             first_alerts.upsert(batch.where("alerted_at IS NOT NULL"), label)
             verdicts.upsert(batch.where("fraude IS NOT NULL"), label)
-        touched = _rows_of_touched_transactions([first_alerts, verdicts])
-        matches.upsert(alerts.first_verdicts(*touched, within_seconds), label)
+            ids = batch.select("id_transacao").distinct()
+            touched = _rows_of(first_alerts, ids), _rows_of(verdicts, ids)
+            matches.upsert(alerts.first_verdicts(*touched, within_seconds), label)
 
     events = (
         alerts.high_value(messages, threshold)
@@ -119,13 +118,9 @@ def _earliest_alert(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id_transacao").agg(F.min("alerted_at").alias("alerted_at"))
 
 
-def _rows_of_touched_transactions(stores: list[Store]) -> Iterable[DataFrame]:
-    """Each store's rows for the transactions that occur in the latest commit of either."""
-    first, second = (store.scan(store.commits()[-1:]).select("id_transacao") for store in stores)
-    for store in stores:
-        *earlier, latest = store.commits()
-        rows = store.scan([latest])
-        if earlier:
-            known = lookup(store.scan(earlier), first.union(second).distinct(), first.columns, "semi")
-            rows = store.merge(rows.union(known))
-        yield rows
+def _rows_of(store: Store, ids: DataFrame) -> DataFrame:
+    """A store's rows for some transactions, among them all those of its latest write."""
+    latest, earlier = store.latest_write(), store.before_latest_write()
+    if earlier is None:
+        return latest
+    return store.merge(latest.union(lookup(earlier, ids, ids.columns, "left_semi")))

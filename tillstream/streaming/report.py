@@ -3,14 +3,14 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.defaults import REFRESH_SECONDS
 from tillstream.functions import times
 from tillstream.operators import report, timeline
-from tillstream.sources.report_tables import ReportTable
+from tillstream.sources.report_tables import ParquetReport, ReportTable
 from tillstream.sources.scratch import cached
 from tillstream.streaming import history as loader
 from tillstream.streaming import runner
@@ -79,7 +79,7 @@ def start_scheduled_report(
         by_period=True,
     )
     clock = workspace.store(
-        "last_refresh", "period TIMESTAMP", lambda rows: rows.selectExpr("max(period) AS period")
+        "last_refresh", "micros BIGINT", lambda rows: rows.selectExpr("max(micros) AS micros")
     )
     period = times.ceiling("arrived_at", refresh_seconds * times.SECOND)
 
@@ -87,13 +87,18 @@ def start_scheduled_report(
         with cached(loader.decode(batch).withColumn("period", period)) as decoded:
             loader.store(decoded, workspace, label)
             changes.apply(decoded.where("reason IS NULL"), label)
-            clock.upsert(decoded, label)
-        last_refresh = clock.read().select(F.unix_micros("period")).first()[0]
-        so_far = changes.totals.read()
-        due = timeline.last_reported(so_far, F.timestamp_micros(F.lit(last_refresh)), refresh_seconds)
-        with cached(due):
-            if report.validate(due):
-                workspace.report.revise(report.report_rows(due), so_far.select("categoria").distinct())
+            clock.upsert(decoded.selectExpr("unix_micros(period) AS micros"), label)
+        last_refresh = F.timestamp_micros(F.lit(clock.read().first().micros))
+        _upsert_outcome(changes.totals.read(), last_refresh, refresh_seconds, workspace.report)
 
     query = runner.start_batches(messages, advance, workspace.checkpoint("scheduled_report"), every)
     return runner.LiveTable(query, workspace.report.read)
+
+
+def _upsert_outcome(
+    changes: DataFrame, last_refresh: Column, refresh_seconds: int, target: ParquetReport
+) -> None:
+    """Write what the refreshes so far leave of every category that the changes mention."""
+    with cached(timeline.last_reported(changes, last_refresh, refresh_seconds)) as rows:
+        if report.validate(rows):
+            target.revise(report.report_rows(rows), changes.select("categoria").distinct())

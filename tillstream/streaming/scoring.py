@@ -52,8 +52,8 @@ class FraudScorer:
                 self.verdicts.upsert(batch.where("fraude IS NOT NULL"), label)
                 self._describe(batch.where("id_revisao IS NULL").select(purchases.columns), label)
             self._retrain(label)
-            fresh = self.sales.scan(self.sales.commits()[-1:])
-            self.scores.add(fraud.score(fresh, self.models.read(), self.threshold), label)
+            scored = fraud.score(self.sales.latest_write(), self.models.read(), self.threshold)
+            self.scores.add(scored, label)
 
         events = purchases.unionByName(reviews, allowMissingColumns=True)
         query = runner.start_batches(events, advance, self.workspace.checkpoint("scoring"), every)
@@ -70,7 +70,9 @@ class FraudScorer:
         fresh = purchases.distinct().join(known, "id_transacao", "left_anti")
         customers = purchases.select("id_cliente").dropna().distinct()
         context = lookup(known, customers, ["id_cliente"], "left_semi")
-        both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(context, True)
+        both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
+            context, allowMissingColumns=True
+        )
         self.sales.add(signals.describe(both).where("is_fresh"), label)
 
     def _retrain(self, label: str) -> None:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.defaults import ALERT_TTL_SECONDS, REFRESH_SECONDS, THRESHOLD
@@ -52,21 +52,24 @@ class System:
         """Work off the topic and refresh the report once or, with `every`, go on until stopped."""
         queries = [self.start(reader) for reader in READERS]
         if self.every:
-            queries.append(report.start_refreshes(self.workspace, self.target, self.refresh_seconds))
+            refreshes = report.start_refreshes(self.workspace, self.target, self.refresh_seconds)
+            queries.append(refreshes)
         runner.finish(*queries)
         report.refresh_from(self.workspace, self.target, as_of)
 
     def counts(self) -> DataFrame:
         """One row of counts, all taken from what has been written."""
-        stored_report = self.target.read()
-        figures = {
-            "rejected": (self.workspace.quarantine.read(), "count(*)"),
-            "alert_lines": (alerts.read_feed(self.workspace), "count(*)"),
-            "alert_keys": (self.workspace.alerts.read(), "count(*)"),
-            "report_rows": (stored_report, "count(*)"),
-            "report_transactions": (stored_report, "coalesce(sum(qtd_transacoes), 0)"),
-        }
-        rejected, *others = (
-            table.selectExpr(sql).scalar().alias(name) for name, (table, sql) in figures.items()
+
+        def one(rows: DataFrame, aggregate: str = "count(*)") -> Column:
+            return rows.selectExpr(aggregate).scalar()
+
+        workspace, stored_report = self.workspace, self.target.read()
+        return size(workspace.history.read()).select(
+            "accepted",
+            one(workspace.quarantine.read()).alias("rejected"),
+            "documents",
+            one(alerts.read_feed(workspace)).alias("alert_lines"),
+            one(workspace.alerts.read()).alias("alert_keys"),
+            one(stored_report).alias("report_rows"),
+            one(stored_report, "zeroifnull(sum(qtd_transacoes))").alias("report_transactions"),
         )
-        return size(self.workspace.history.read()).select("accepted", rejected, "documents", *others)

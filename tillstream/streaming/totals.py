@@ -57,13 +57,11 @@ class RunningTotals:
         if self.totals.ends_with(label):
             return
         self.ledger.upsert(writes, label)
-        *earlier, latest = self.ledger.commits()
-        fresh = self.ledger.scan([latest])
-        if not earlier:
+        fresh, earlier = self.ledger.latest_write(), self.ledger.before_latest_write()
+        if earlier is None:
             self.totals.add(self.summarise(fresh), label)
             return
-        ids = fresh.select("id_transacao")
-        touched = lookup(self.ledger.scan(earlier), ids, ids.columns, "left_semi")
+        touched = lookup(earlier, fresh.select("id_transacao"), ["id_transacao"], "left_semi")
         with cached(self.ledger.merge(touched)) as before:
             added = self.summarise(self.ledger.merge(before.unionByName(fresh)))
             removed = self.summarise(before).withColumns({m: F.negative(m) for m in self.measures})
@@ -82,7 +80,9 @@ def start_category_totals(
 ) -> runner.LiveTable:
     """Keep revenue by category current, starting from a history dump, beside its opening value."""
     fields = report.REPORT_FIELDS
-    running = RunningTotals(workspace, "category_totals", fields, report.exact_totals, ["categoria"])
+    running = RunningTotals(
+        workspace, "category_totals", fields, report.exact_totals, ["categoria"]
+    )
     opening = Store(workspace.spark, workspace.path("opening_totals"), running.totals.schema)
     if not opening.exists():
         with cached(history.dump_fields(documents, *fields)) as dump:

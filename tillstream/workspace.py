@@ -32,14 +32,18 @@ class Workspace:
         return self.store("history", history.HISTORY, history.merge_documents)
 
     def read_history(self, *fields: str) -> DataFrame:
-        """Some of the known fields of every document, without reading or merging the others."""
-        narrow = self.store("history", history.HISTORY, lambda r: history.merge_fields(r, fields))
-        return narrow.read().select("id_transacao", *fields)
+        """The values of some known fields in every document, without merging the other fields."""
+
+        def merge(documents: DataFrame) -> DataFrame:
+            return history.merge_fields(history.unpack(documents), fields)
+
+        return self.store("history", history.HISTORY, merge).read().select("id_transacao", *fields)
 
     @property
     def quarantine(self) -> Store:
         """Rejected messages, unchanged, with their reasons."""
-        return self.store("quarantine", f"{schemas.MESSAGES}, reason STRING", lambda r: r.distinct())
+        schema = f"{schemas.MESSAGES}, reason STRING"
+        return self.store("quarantine", schema, lambda rows: rows.distinct())
 
     @property
     def report(self) -> ParquetReport:
