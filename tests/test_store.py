@@ -82,3 +82,12 @@ def test_saving_again_replaces_the_table(spark, out, rows):
     store.save(rows(a=1, b=2), out, ["key"])
     assert tuples(store.save(rows(b=3), out, ["key"])) == [("b", 3)]
     assert tuples(store.load(spark, out).select("key", "n")) == [("b", 3)]
+
+
+def test_two_writers_at_once_are_reported_instead_of_losing_a_write(spark, counts, rows):
+    counts.upsert(rows(a=1), "first")
+    unaware = Store(spark, counts.path, COUNTS, add_up)
+    unaware.commits = list
+    unaware.upsert(rows(a=2), "second")
+    with pytest.raises(RuntimeError, match="Two writers"):
+        counts.read()

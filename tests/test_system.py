@@ -4,11 +4,12 @@ from pathlib import Path
 import pytest
 
 from tests.edge_feed import EDGE_COUNTS, EDGE_FEED
-from tests.support import at, deliver, tuples
+from tests.support import at, deliver, frame, message, sale, tuples
 from tillstream import catalog
 from tillstream.cli import main
 from tillstream.sources import store
 from tillstream.sources.topic import sales_topic
+from tillstream.streaming.history import load
 from tillstream.streaming.report import start_refreshes
 from tillstream.streaming.runner import finish
 from tillstream.streaming.system import System
@@ -66,6 +67,18 @@ def test_a_running_system_picks_up_messages_and_restamps_an_idle_report(spark, t
     assert workspace.report.read().count() == 6
 
 
+def test_refreshes_go_on_after_one_that_fails(spark, out, caplog):
+    workspace = Workspace(spark, out)
+    load(frame(spark, "vendas_raw", [message(1, sale("a", categoria="x" * 101))]), workspace)
+    refreshes = start_refreshes(workspace, workspace.report, refresh_seconds=1)
+    try:
+        wait_for(lambda: "category_too_long" in caplog.text)
+        load(frame(spark, "vendas_raw", [message(2, sale("a", categoria="x"))]), workspace)
+        wait_for(workspace.report.exists)
+    finally:
+        refreshes.stop()
+
+
 def test_the_services_one_by_one_from_the_command_line(cli, tmp_path, out, monkeypatch):
     deliver(tmp_path, "compras", [("a", 1, 120.5, "Moda", at(0)), ("b", 2, 20.0, "Moda", at(1))])
     monkeypatch.setenv("TILLSTREAM_TOPIC", f"{tmp_path}/topic")
@@ -78,6 +91,9 @@ def test_the_services_one_by_one_from_the_command_line(cli, tmp_path, out, monke
     assert "fraude:" not in cli("show-alerts", "--id", "b")
     assert '"valor_total":20.0' in cli("show-history", "--id", "b")
     assert "140.50" in cli("show-report")
+    assert "140.50" in cli("sql", "SELECT * FROM faturamento_por_categoria")
+    assert "(R$ 120.5)" in cli("sql", "SELECT line FROM feed")
+    assert "fraude:a" in cli("sql", "SELECT * FROM alertas JOIN transacoes USING (id_transacao)")
     assert f"{out}/alerts/" in cli("compact", "--as-of", "2999-01-01")
     assert "fraude:" not in cli("show-alerts")
 

@@ -123,6 +123,12 @@ def show_report(spark: SparkSession, args: Args) -> None:
     report.highest_first(_report_table(spark, args).read()).show(args.show, truncate=False)
 
 
+def run_sql(spark: SparkSession, args: Args) -> None:
+    """Query the views alertas, feed, transacoes, quarantine and faturamento_por_categoria."""
+    Workspace(spark, args.out).create_views()
+    spark.sql(args.query).show(args.show, truncate=False)
+
+
 def compact(spark: SparkSession, args: Args) -> None:
     """With the readers stopped: fold the stores, drop expired alerts, list unused folders."""
     workspace = Workspace(spark, args.out)
@@ -159,6 +165,7 @@ COMMANDS = {
     "show-alerts": (show_alerts, ("out", "id", "as-of", "show")),
     "show-history": (show_history, ("out", "id", "show")),
     "show-report": (show_report, ("out", *_DATABASE, "show")),
+    "sql": (run_sql, ("out", "show")),
     "compact": (compact, ("out", "as-of")),
     "job": (run_job, ("data", "out", "show")),
 }
@@ -174,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
             preset = os.environ.get("TILLSTREAM_" + option.upper().replace("-", "_"))
             overrides = {} if preset is None else {"default": preset, "required": False}
             command.add_argument(f"--{option}", **(OPTIONS[option] | overrides))
+    commands.choices["sql"].add_argument("query", help="in Spark SQL")
     job = commands.choices["job"]
     job.add_argument("name", choices=catalog.jobs(), metavar="NAME", help="see the command 'jobs'")
     job.add_argument("settings", nargs="*", type=_setting, metavar="SETTING=VALUE")

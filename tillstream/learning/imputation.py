@@ -13,6 +13,8 @@ from tillstream.operators.joins import lookup
 
 # The shop-wide mix of categories weighs as much as this many sales of the customer's own.
 PRIOR_SALES = 3
+# A busy account's sales of one amount band are spread over this many join keys.
+SALTS = 64
 
 
 class CategoryModel(NamedTuple):
@@ -51,8 +53,10 @@ def predict(model: CategoryModel, sales: DataFrame) -> DataFrame:
     Of the categories that a customer never bought, only the band's favourite can win. Scoring
     that one and the customer's own gives the exact answer without trying every category.
     """
-    case = ["id_cliente", "band"]
-    banded = sales.withColumn("band", F.expr(AMOUNT_BAND))
+    case = ["id_cliente", "band", "salt"]
+    banded = sales.selectExpr(
+        "*", f"{AMOUNT_BAND} AS band", f"pmod(hash(id_transacao), {SALTS}) AS salt"
+    )
     cases = banded.select(case).distinct()
 
     def guess(bought: str) -> str:
@@ -66,7 +70,7 @@ def predict(model: CategoryModel, sales: DataFrame) -> DataFrame:
         .groupBy(case)
         .agg(F.expr("min(guess).categoria AS predicted"))
     )
-    return lookup(banded, best, case).drop("band")
+    return lookup(banded, best, case).drop("band", "salt")
 
 
 def accuracy(model: CategoryModel, predicted: DataFrame) -> DataFrame:

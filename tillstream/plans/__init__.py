@@ -2,7 +2,8 @@
 
 Every job takes `(spark, data_dir)`, where the folder holds the tables in `schemas.TABLES`. A job
 that writes also takes `out_dir`, its `Workspace`: by default a new folder, while naming one that
-was used before resumes or revises the earlier run. Other settings are keyword arguments.
+was used before resumes or revises the earlier run. Other settings are keyword arguments; with
+`every`, such as "2 minutes", a streaming job keeps running instead of ending with its input.
 
 Beside each module of jobs, a `_sql` module states their results in plain DuckDB SQL wherever
 that is possible, and the tests compare the two.

@@ -32,21 +32,27 @@ def alert_stream(
     *,
     threshold: float = THRESHOLD,
     ttl_seconds: int = ALERT_TTL_SECONDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the topic into a store with one expiring alert per high-value transaction."""
     workspace = Workspace(spark, out_dir)
     messages = sales_topic(spark, data_dir).stream()
-    finish(streams.start_alerts(messages, workspace, threshold, ttl_seconds))
+    finish(streams.start_alerts(messages, workspace, threshold, ttl_seconds, every))
     return workspace.alerts.read().drop("position")
 
 
 def alert_feed_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = THRESHOLD,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the topic into a feed with a line of text for every high-value message."""
     workspace = Workspace(spark, out_dir)
-    finish(streams.start_feed(sales_topic(spark, data_dir).stream(), workspace, threshold))
-    return streams.read_feed(workspace)
+    finish(streams.start_feed(sales_topic(spark, data_dir).stream(), workspace, threshold, every))
+    return workspace.read_feed()
 
 
 def alert_store_replay(
@@ -109,11 +115,16 @@ def alert_history_reconciliation(
 
 
 def stream_alert_rate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = THRESHOLD,
+    every: str | None = None,
 ) -> DataFrame:
     """Monitor alerting and rejected messages over a sliding hour, for fraud waves and faults."""
     messages = sales_topic(spark, data_dir).stream()
-    return streams.start_rates(messages, Workspace(spark, out_dir), threshold).final()
+    return streams.start_rates(messages, Workspace(spark, out_dir), threshold, every).final()
 
 
 def stream_alert_episodes(
@@ -123,10 +134,11 @@ def stream_alert_episodes(
     *,
     threshold: float = THRESHOLD,
     ttl_seconds: int = ALERT_TTL_SECONDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep one row per life of an alert, so that renewals don't notify anyone again."""
     messages, workspace = sales_topic(spark, data_dir).stream(), Workspace(spark, out_dir)
-    return streams.start_episodes(messages, workspace, threshold, ttl_seconds).final()
+    return streams.start_episodes(messages, workspace, threshold, ttl_seconds, every).final()
 
 
 def stream_alert_reviews(
@@ -136,6 +148,7 @@ def stream_alert_reviews(
     *,
     threshold: float = THRESHOLD,
     within_seconds: int = ALERT_TTL_SECONDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Match the streams of alerts and reviews, to show which alerts got a verdict in time."""
     return streams.start_review_matching(
@@ -144,4 +157,5 @@ def stream_alert_reviews(
         Workspace(spark, out_dir),
         threshold,
         within_seconds,
+        every,
     ).final()

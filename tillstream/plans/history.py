@@ -15,7 +15,12 @@ HISTORY_READER = "historico"
 
 
 def history_load_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, restart_after: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    restart_after: int = 1,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream the topic into a history with one merged document per transaction.
 
@@ -25,7 +30,7 @@ def history_load_stream(
     workspace, topic = Workspace(spark, out_dir), sales_topic(spark, data_dir)
     if restart_after:
         stop_after(loader.start_loader(topic.stream(), workspace), restart_after)
-    finish(loader.start_loader(topic.stream(), workspace))
+    finish(loader.start_loader(topic.stream(), workspace, every))
     loader.log_size(workspace)
     return history.flatten(workspace.history.read())
 

@@ -42,11 +42,12 @@ def stream_fraud_retraining(
     *,
     retrain_seconds: int = RETRAIN_SECONDS,
     threshold: float = THRESHOLD,
+    every: str | None = None,
 ) -> DataFrame:
     """Score the stream of sales while training a new model version on each week's verdicts."""
     scorer = FraudScorer(Workspace(spark, out_dir), retrain_seconds, threshold)
     purchases = stream_table(spark, data_dir, "compras")
-    return scorer.follow(purchases, stream_table(spark, data_dir, "revisoes")).final()
+    return scorer.follow(purchases, stream_table(spark, data_dir, "revisoes"), every).final()
 
 
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

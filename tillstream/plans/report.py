@@ -71,10 +71,11 @@ def scheduled_report_stream(
     out_dir: str | None = None,
     *,
     refresh_seconds: int = REFRESH_SECONDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Load the topic as a stream and refresh the report every two minutes of its time."""
-    messages = sales_topic(spark, data_dir).stream()
-    return start_scheduled_report(messages, Workspace(spark, out_dir), refresh_seconds).final()
+    messages, workspace = sales_topic(spark, data_dir).stream(), Workspace(spark, out_dir)
+    return start_scheduled_report(messages, workspace, refresh_seconds, every).final()
 
 
 def fan_out_run(
@@ -85,10 +86,11 @@ def fan_out_run(
     threshold: float = THRESHOLD,
     ttl_seconds: int = ALERT_TTL_SECONDS,
     as_of: datetime | str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Run alerts and history side by side on the topic, refresh the report and count it all."""
     topic, workspace = sales_topic(spark, data_dir), Workspace(spark, out_dir)
-    system = System(topic, workspace, threshold=threshold, ttl_seconds=ttl_seconds)
+    system = System(topic, workspace, threshold=threshold, ttl_seconds=ttl_seconds, every=every)
     system.run(as_of)
     return system.counts()
 
@@ -109,11 +111,11 @@ def checkout_to_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def incremental_report_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Carry the history dump's totals forward with the topic, taking back what is corrected."""
     messages, documents = sales_topic(spark, data_dir).stream(), read_documents(spark, data_dir)
-    return start_category_totals(messages, documents, Workspace(spark, out_dir)).final()
+    return start_category_totals(messages, documents, Workspace(spark, out_dir), every).final()
 
 
 def report_daily_snapshots(

@@ -54,11 +54,16 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_revenue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = THRESHOLD,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep hourly revenue by category current from the stream of sales, however late they come."""
     purchases = stream_table(spark, data_dir, "compras")
-    return start_hourly_revenue(purchases, Workspace(spark, out_dir), threshold).final()
+    return start_hourly_revenue(purchases, Workspace(spark, out_dir), threshold, every).final()
 
 
 def stream_customer_sessions(
@@ -67,15 +72,21 @@ def stream_customer_sessions(
     out_dir: str | None = None,
     *,
     gap_seconds: int = customers.SESSION_GAP_SECONDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Group the stream of sales into shopping sessions, with their revenue and largest amount."""
     purchases = stream_table(spark, data_dir, "compras")
-    return start_sessions(purchases, Workspace(spark, out_dir), gap_seconds).final()
+    return start_sessions(purchases, Workspace(spark, out_dir), gap_seconds, every).final()
 
 
 def stream_customer_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = THRESHOLD,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each customer's totals current from the topic, even when a sale changes its owner."""
     messages = sales_topic(spark, data_dir).stream()
-    return start_customer_totals(messages, Workspace(spark, out_dir), threshold).final()
+    return start_customer_totals(messages, Workspace(spark, out_dir), threshold, every).final()

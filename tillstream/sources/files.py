@@ -30,8 +30,3 @@ def size(spark: SparkSession, path: str) -> int:
     """The bytes under a path."""
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)

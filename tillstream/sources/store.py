@@ -36,6 +36,10 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    def rivals(self, other: "Commit") -> bool:
+        """Whether both claim the same numbers for different writes."""
+        return (self.first, self.last) == (other.first, other.last) and self.label != other.label
+
 
 class Store:
     """A Parquet table that is changed by whole commits."""
@@ -72,8 +76,11 @@ class Store:
         return self.merge(rows) if len(commits) > 1 else rows
 
     def latest_write(self) -> DataFrame:
-        """The rows that the latest upsert added. It is never folded before the next one."""
-        return self.scan(self.commits()[-1:])
+        """The rows that the latest upsert added. Only `compact` folds them before the next one."""
+        latest = self.commits()[-1]
+        if latest.first != latest.last:
+            raise RuntimeError(f"{self.path} was compacted in the middle of a batch")
+        return self.scan([latest])
 
     def before_latest_write(self) -> DataFrame | None:
         """The rows of all earlier commits, not merged with each other; None if there are none."""
@@ -186,9 +193,11 @@ def current_commits(spark: SparkSession, path: str) -> list[Commit]:
     """The complete commits under `path` that no other commit covers, oldest first."""
     current: list[Commit] = []
     for commit in sorted(_all_commits(spark, path), key=lambda c: (-c.last, c.first, c.path)):
-        covered = current and commit.last >= current[0].first
-        if not covered and is_complete(spark, commit.path):
-            current.insert(0, commit)
+        if not current or commit.last < current[0].first:
+            if is_complete(spark, commit.path):
+                current.insert(0, commit)
+        elif commit.rivals(current[0]) and is_complete(spark, commit.path):
+            raise RuntimeError(f"Two writers collided: {commit.path} and {current[0].path}")
     return current
 
 

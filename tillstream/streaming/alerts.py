@@ -8,7 +8,6 @@ from tillstream import schemas
 from tillstream.defaults import ALERT_TTL_SECONDS, THRESHOLD
 from tillstream.operators import alerts
 from tillstream.operators.joins import lookup
-from tillstream.sources import tables
 from tillstream.sources.scratch import cached
 from tillstream.sources.store import Store
 from tillstream.streaming import runner
@@ -45,10 +44,6 @@ def start_feed(
     return runner.start(writer, workspace.checkpoint("feed"), every)
 
 
-def read_feed(workspace: Workspace) -> DataFrame:
-    return tables.read_parquet(workspace.spark, workspace.path("feed"), alerts.FEED)
-
-
 def start_rates(
     messages: DataFrame,
     workspace: Workspace,

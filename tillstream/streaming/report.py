@@ -47,15 +47,19 @@ def start_refreshes(
 ) -> StreamingQuery:
     """Refresh the report from `workspace.history` by the clock, whether or not messages came.
 
-    Refreshes never overlap, and ones that were missed are not made up for.
+    Refreshes never overlap, and ones that were missed are not made up for. One that breaks a limit
+    of the table is logged and skipped, since a correction may arrive before the next.
     """
+
+    def on_tick(_tick: DataFrame, _label: str) -> None:
+        try:
+            refresh_from(workspace, target)
+        except report.ReportLimitError as problem:
+            log.error("Report not refreshed: %s", problem)
+
     ticks = workspace.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return runner.start_batches(
-        ticks,
-        lambda _tick, _label: refresh_from(workspace, target),
-        workspace.checkpoint("refreshes"),
-        every=f"{refresh_seconds} seconds",
-    )
+    every = f"{refresh_seconds} seconds"
+    return runner.start_batches(ticks, on_tick, workspace.checkpoint("refreshes"), every)
 
 
 def start_scheduled_report(

@@ -68,7 +68,7 @@ class System:
             "accepted",
             one(workspace.quarantine.read()).alias("rejected"),
             "documents",
-            one(alerts.read_feed(workspace)).alias("alert_lines"),
+            one(workspace.read_feed()).alias("alert_lines"),
             one(workspace.alerts.read()).alias("alert_keys"),
             one(stored_report).alias("report_rows"),
             one(stored_report, "zeroifnull(sum(qtd_transacoes))").alias("report_transactions"),

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import schemas
 from tillstream.operators import alerts, history
+from tillstream.sources import files
 from tillstream.sources.report_tables import ParquetReport
 from tillstream.sources.scratch import output_folder
 from tillstream.sources.store import KeyedStore, Store, save
+from tillstream.sources.tables import read_parquet
 
 
 class Workspace:
@@ -49,6 +51,24 @@ class Workspace:
     def report(self) -> ParquetReport:
         return ParquetReport(self.spark, self.path("report"))
 
+    def read_feed(self) -> DataFrame:
+        """The alert feed, which Spark's own file sink writes."""
+        if not files.exists(self.spark, self.path("feed")):
+            return self.spark.createDataFrame([], alerts.FEED)
+        return read_parquet(self.spark, self.path("feed"), alerts.FEED)
+
+    def create_views(self) -> None:
+        """Make the stores, as they are now, available to `spark.sql`."""
+        views = {
+            "alertas": self.alerts.read().drop("position"),
+            "feed": self.read_feed(),
+            "transacoes": history.flatten(self.history.read()),
+            "quarantine": self.quarantine.read(),
+            "faturamento_por_categoria": self.report.read(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
