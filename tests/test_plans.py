@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan
 from tillstream import catalog
-from tillstream.operators import alerts, decoding, history, positions, profiling, report
-from tillstream.operators.joins import lookup
+from tillstream.operators import alerts, decoding, history, joins, positions, profiling, report
 from tillstream.plans import sales
 from tillstream.session import overridden
 from tillstream.sources import scratch
@@ -99,7 +98,17 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb",
     }
     with overridden(spark, scaled_down):
-        assert "skew=true" in final_plan(lookup(rows, table, ["key"], how))
+        assert "skew=true" in final_plan(joins.lookup(rows, table, ["key"], how))
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_their_limit(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    table = spark.range(20).selectExpr("nullif(id % 10, 0) AS key", "id")
+    narrowed = joins.narrow_to(spark.sql("VALUES (NULL), (7L), (7L) AS t(key)"))(table)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("BroadcastHashJoin" in final_plan(narrowed)) == is_broadcast
+    assert sorted(row.id for row in narrowed.collect()) == [0, 7, 10, 17]
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):

@@ -18,3 +18,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and name[0] != "_"
     }
+
+
+def settings(name: str) -> dict[str, object]:
+    """A job's keyword settings with their defaults."""
+    return jobs()[name].__kwdefaults__ or {}

@@ -10,7 +10,9 @@ import json
 import logging
 import os
 import secrets
-from collections.abc import Sequence
+import signal
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,19 +193,40 @@ def build_parser() -> argparse.ArgumentParser:
 
 def list_jobs() -> None:
     for name, job in catalog.jobs().items():
-        settings = (f"{key}={value}" for key, value in (job.__kwdefaults__ or {}).items())
+        settings = (f"{key}={value}" for key, value in catalog.settings(name).items())
         print(name, *settings)
         print("   ", job.__doc__.splitlines()[0])
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tillstream").setLevel(logging.INFO)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     if args.command == "jobs":
         list_jobs()
-    else:
-        args.run(build_session(), args)
+        return
+    if args.command == "job":
+        unknown = dict(args.settings).keys() - catalog.settings(args.name).keys()
+        if unknown:
+            parser.error(f"{args.name} has no setting {', '.join(sorted(unknown))}")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
+    spark = build_session()
+    with _interruptible(spark):
+        args.run(spark, args)
+
+
+@contextmanager
+def _interruptible(spark: SparkSession) -> Iterator[None]:
+    """Make Ctrl+C stop the streams in good order. They resume from their saved positions."""
+    previous = signal.signal(signal.SIGINT, signal.default_int_handler)
+    try:
+        yield
+    except KeyboardInterrupt:
+        for query in spark.streams.active:
+            query.stop()
+        raise SystemExit("Stopped.") from None
+    finally:
+        signal.signal(signal.SIGINT, previous)
 
 
 def _setting(text: str) -> tuple[str, object]:

@@ -1,10 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 64 MB of hashes.
+MAX_BROADCAST_KEYS = 8_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key. Null matches null.
@@ -16,3 +19,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def narrow_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that cuts a large table down to the rows with one of these keys.
+
+    If the keys are few enough, their hashes are broadcast and the table is scanned but not
+    shuffled. A further key with the same hash then passes too, with all of its rows.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return lambda table: lookup(table, keys.distinct(), keys.columns, "left_semi")
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(key_hash.alias("_wanted")).distinct())
+    return lambda table: table.join(wanted, key_hash == F.col("_wanted"), "left_semi")

@@ -152,8 +152,8 @@ def stream_alert_reviews(
 ) -> DataFrame:
     """Match the streams of alerts and reviews, to show which alerts got a verdict in time."""
     return streams.start_review_matching(
-        sales_topic(spark, data_dir).stream(),
-        stream_table(spark, data_dir, "revisoes"),
+        sales_topic(spark, data_dir).stream(whole_backlog=True),
+        stream_table(spark, data_dir, "revisoes", whole_backlog=True),
         Workspace(spark, out_dir),
         threshold,
         within_seconds,

@@ -74,7 +74,8 @@ def scheduled_report_stream(
     every: str | None = None,
 ) -> DataFrame:
     """Load the topic as a stream and refresh the report every two minutes of its time."""
-    messages, workspace = sales_topic(spark, data_dir).stream(), Workspace(spark, out_dir)
+    workspace = Workspace(spark, out_dir)
+    messages = sales_topic(spark, data_dir).stream(whole_backlog=True)
     return start_scheduled_report(messages, workspace, refresh_seconds, every).final()
 
 
@@ -114,7 +115,8 @@ def incremental_report_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Carry the history dump's totals forward with the topic, taking back what is corrected."""
-    messages, documents = sales_topic(spark, data_dir).stream(), read_documents(spark, data_dir)
+    messages = sales_topic(spark, data_dir).stream(whole_backlog=True)
+    documents = read_documents(spark, data_dir)
     return start_category_totals(messages, documents, Workspace(spark, out_dir), every).final()
 
 

@@ -88,5 +88,5 @@ def stream_customer_totals(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each customer's totals current from the topic, even when a sale changes its owner."""
-    messages = sales_topic(spark, data_dir).stream()
+    messages = sales_topic(spark, data_dir).stream(whole_backlog=True)
     return start_customer_totals(messages, Workspace(spark, out_dir), threshold, every).final()

@@ -73,7 +73,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the unreadable messages, bytes unchanged, and list them with their reasons."""
     quarantine = Workspace(spark, out_dir).quarantine
-    quarantine.add(decoding.rejected(sales_topic(spark, data_dir).read()))
+    quarantine.upsert(decoding.rejected(sales_topic(spark, data_dir).read()))
     return quarantine.read().selectExpr(
         "msg_partition",
         "msg_offset",

@@ -29,6 +29,8 @@ PREFERRED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings. Call it before using operators on DataFrames of your own."""
@@ -40,7 +42,11 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master and resources come from `settings` or from spark-submit."""
     builder = SparkSession.builder.appName("tillstream")
-    return configure(builder.config(map={**PREFERRED, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**PREFERRED, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(context.defaultParallelism))
+    return configure(spark)
 
 
 @contextmanager

@@ -35,7 +35,7 @@ class ParquetReport(Store):
         """Put `rows` in place of whatever is stored for `categories`."""
         if self.exists():
             rows = rows.unionByName(self.read().join(categories, "categoria", "left_anti"))
-        self.replace(rows)
+        self.replace(rows.hint("rebalance"))
 
 
 @dataclass

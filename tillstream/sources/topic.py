@@ -30,9 +30,9 @@ class FolderTopic:
         """Every message now in the topic."""
         return tables.spread(self._scan(), "msg_offset")
 
-    def stream(self) -> DataFrame:
+    def stream(self, whole_backlog: bool = False) -> DataFrame:
         """Every message from the earliest on, or from where a query's checkpoint left off."""
-        messages = tables.stream_parquet(self.spark, self.path, schemas.MESSAGES)
+        messages = tables.stream_parquet(self.spark, self.path, schemas.MESSAGES, whole_backlog)
         if files.is_file(self.spark, self.path):
             return tables.spread(messages, "msg_offset", self._scan())
         return messages

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.defaults import ALERT_TTL_SECONDS, THRESHOLD
 from tillstream.operators import alerts
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import narrow_to
 from tillstream.sources.scratch import cached
 from tillstream.sources.store import Store
 from tillstream.streaming import runner
@@ -95,8 +95,7 @@ def start_review_matching(
         with cached(batch):
             first_alerts.upsert(batch.where("alerted_at IS NOT NULL"), label)
             verdicts.upsert(batch.where("fraude IS NOT NULL"), label)
-            ids = batch.select("id_transacao").distinct()
-            touched = _rows_of(first_alerts, ids), _rows_of(verdicts, ids)
+            touched = _touched_rows(batch, first_alerts, verdicts)
             matches.upsert(alerts.first_verdicts(*touched, within_seconds), label)
 
     events = (
@@ -113,9 +112,9 @@ def _earliest_alert(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id_transacao").agg(F.min("alerted_at").alias("alerted_at"))
 
 
-def _rows_of(store: Store, ids: DataFrame) -> DataFrame:
-    """A store's rows for some transactions, among them all those of its latest write."""
-    latest, earlier = store.latest_write(), store.before_latest_write()
-    if earlier is None:
-        return latest
-    return store.merge(latest.union(lookup(earlier, ids, ids.columns, "left_semi")))
+def _touched_rows(batch: DataFrame, *stores: Store) -> list[DataFrame]:
+    """Each store's rows for the transactions of the batch that was just written to all of them."""
+    if len(stores[0].commits()) == 1:
+        return [store.read() for store in stores]
+    narrow = narrow_to(batch.select("id_transacao"))
+    return [store.merge(narrow(store.scan(store.commits()))) for store in stores]

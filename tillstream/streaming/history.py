@@ -26,7 +26,7 @@ def decode(messages: DataFrame) -> DataFrame:
 def store(decoded: DataFrame, workspace: Workspace, label: str | None = None) -> None:
     """Upsert the result of `decode` into the quarantine and the history."""
     rejects = decoded.where("reason IS NOT NULL").select(*MESSAGE_COLUMNS, "reason")
-    workspace.quarantine.add(rejects, label)
+    workspace.quarantine.upsert(rejects, label)
     workspace.history.upsert(decoded.where("reason IS NULL"), label)
 
 

@@ -4,11 +4,11 @@ Everywhere in this package, `every` is a trigger interval such as "2 minutes". W
 works off the input that is there, in as many batches as that takes, and ends.
 """
 
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from typing import NamedTuple
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,6 +24,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Waiting in Python rather than inside the JVM keeps Ctrl+C working.
+_POLL_SECONDS = 0.05
+
 
 class LiveTable(NamedTuple):
     """A running query, and a way to read the table that it keeps current."""
@@ -85,18 +88,16 @@ def start_upserts(
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for all queries to end. One that fails doesn't stop the others; it is raised last."""
-    failures = []
+    while any(query.isActive for query in queries):
+        time.sleep(_POLL_SECONDS)
     for query in queries:
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as failure:
-            failures.append(failure)
-    if failures:
-        raise failures[0]
+        query.awaitTermination()
 
 
 def stop_after(query: StreamingQuery, batches: int) -> None:
     """Stop a query once it has completed some batches. One in flight is redone on resuming."""
-    while not query.awaitTermination(0.05) and len(query.recentProgress) < batches:
-        continue
+    while query.isActive and len(query.recentProgress) < batches:
+        time.sleep(_POLL_SECONDS)
+    if failure := query.exception():
+        raise failure
     query.stop()

@@ -9,7 +9,7 @@ from tillstream import schemas
 from tillstream.defaults import THRESHOLD
 from tillstream.functions import times
 from tillstream.learning import fraud, signals
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import lookup, narrow_to
 from tillstream.sources.scratch import cached
 from tillstream.streaming import runner
 from tillstream.workspace import Workspace
@@ -67,9 +67,9 @@ class FraudScorer:
             self.sales.add(signals.describe(purchases), label)
             return
         known = self.sales.read().select(purchases.columns)
-        fresh = purchases.distinct().join(known, "id_transacao", "left_anti")
-        customers = purchases.select("id_cliente").dropna().distinct()
-        context = lookup(known, customers, ["id_cliente"], "left_semi")
+        repeated = narrow_to(purchases.select("id_transacao"))(known)
+        fresh = purchases.distinct().join(repeated, "id_transacao", "left_anti")
+        context = narrow_to(purchases.select("id_cliente").dropna())(known)
         both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
             context, allowMissingColumns=True
         )

@@ -2,7 +2,8 @@
 
 Summing messages would count a resent sale twice and leave a corrected one where it was. So a
 *ledger* holds the few fields that matter of each document, and a batch changes the totals by what
-the documents that it touches add up to now, less what they added up to before.
+the documents that it touches add up to now, less what they added up to before. Finding those
+documents scans the ledger, so a backlog is best taken in as one batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from tillstream.defaults import THRESHOLD
 from tillstream.functions import money
 from tillstream.operators import history, report
 from tillstream.operators.decoding import FIELD_TYPE, accepted
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import narrow_to
 from tillstream.sources.scratch import cached
 from tillstream.sources.store import Store
 from tillstream.streaming import runner
@@ -61,7 +62,7 @@ class RunningTotals:
         if earlier is None:
             self.totals.add(self.summarise(fresh), label)
             return
-        touched = lookup(earlier, fresh.select("id_transacao"), ["id_transacao"], "left_semi")
+        touched = narrow_to(fresh.select("id_transacao"))(earlier)
         with cached(self.ledger.merge(touched)) as before:
             added = self.summarise(self.ledger.merge(before.unionByName(fresh)))
             removed = self.summarise(before).withColumns({m: F.negative(m) for m in self.measures})
