@@ -18,7 +18,7 @@ FILES_PER_TABLE = 3
 
 # JSON values as they are spelled in a message.
 IDS = [f'"t{n}"' for n in range(60)] + ['"T1"', '""', "17", '"17"', "null", '"None"', "true"]
-IDS.append('"0f8fad5b-d9cb-469f-a165-70867728950e"')
+IDS += ['"0f8fad5b-d9cb-469f-a165-70867728950e"', '{"loja": 2.0, "caixa": [1]}', "17.0"]
 CUSTOMERS = [str(n) for n in range(1, 40)] + ['"7"', '"visitante"', "null", "0", "-3", "7.0"]
 AMOUNTS = [
     *("12.5", "12.50", "1.25e1", "499.99", "500", "500.0", "500.001", "500.01", "600", "600.0"),

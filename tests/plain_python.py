@@ -25,7 +25,7 @@ def decode(payload: bytes | None) -> dict | str:
 def text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, sort_keys=True)
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def history(data_dir: str) -> dict[str | None, dict]:

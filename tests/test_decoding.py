@@ -93,7 +93,9 @@ def test_rejected_messages_keep_their_bytes(spark):
                 "1e-7": "0.0000001",
                 "123456789012345678901234": "123456789012345678901234",
                 '" \\u00e9"': " é",
-                '[1, "a"]': '[1,"a"]',
+                '[1, 2.0, "a"]': '[1,2.0,"a"]',
+                '{"b": 1, "a": null}': '{"b":1,"a":null}',
+                '[1],"id_transacao":[2]': "[2]",
             },
         ),
     ],

@@ -14,19 +14,30 @@ def kind_sql(type_name: str) -> str:
     return f"{_KINDS}[left({type_name}, 2)]"
 
 
-def text_sql(type_name: str, cast_text: str) -> str:
+def text_sql(type_name: str, cast_text: str, container_text: str) -> str:
     """The text of a value, given its `schema_of_variant` and its cast to a string.
 
     The cast gives large doubles an exponent and writes 600.0 as 600; both are undone here. A
-    number beyond the range of a double becomes 1e999, and an object's names come out sorted.
+    number beyond the range of a double becomes 1e999. `container_text` is evaluated only for
+    arrays and objects.
     """
     return f"""CASE
         WHEN {type_name} = 'DOUBLE'
             THEN replace(format_number(double({cast_text}), {_PLAIN_NUMBER}), '∞', '1e999')
         WHEN endswith({type_name}, ',0)') AND length({cast_text}) < 19 THEN {cast_text} || '.0'
+        WHEN endswith({type_name}, '>') THEN {container_text}
         ELSE {cast_text} END"""
 
 
+def as_written_sql(doc: str, name: str, cast_text: str) -> str:
+    """A top-level array or object as compact JSON, without the sorting of names that a cast does.
+
+    `get_json_object` finds the first of a repeated name, so its answer has to match the cast.
+    """
+    found = f"get_json_object({doc}, '$.{name}')"
+    return f"IF(string(try_parse_json({found})) = {cast_text}, {found}, {cast_text})"
+
+
 def quoted_sql(text: str) -> str:
     """A text as a JSON string. Only a text that needs escapes goes through the JSON writer."""
     return rf"""IF({text} RLIKE r'["\\\x00-\x1f]',

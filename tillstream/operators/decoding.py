@@ -81,7 +81,8 @@ def with_fields(parsed: DataFrame, *columns: str) -> DataFrame:
         probed = decoded.selectExpr(
             "*", f"schema_of_variant({value}) AS _type", f"string({value}) AS _text"
         )
-        field = f"IF(_type IS NULL, NULL, {_field_sql('_type', '_text')})"
+        as_written = variants.as_written_sql("doc", FIELDS[column], "_text")
+        field = f"IF(_type IS NULL, NULL, {_field_sql('_type', '_text', as_written)})"
         decoded = _compute_once(probed, drop="_type, _text", **{column: field})
     if "id" in columns and "id_transacao" not in parsed.columns:
         return decoded.withColumn("id_transacao", fields.text("id"))
@@ -95,7 +96,7 @@ def with_all_fields(parsed: DataFrame) -> DataFrame:
         with_fields(parsed, *FIELDS), drop="entries", _all=f"IF({_EXTRA_COUNT} > 0, entries, map())"
     )
     others = f"map_filter(_all, (name, value) -> name NOT IN ({_KNOWN_NAMES}))"
-    field = _field_sql("schema_of_variant(value)", "string(value)")
+    field = _field_sql("schema_of_variant(value)", "string(value)", "string(value)")
     return decoded.selectExpr(
         "* EXCEPT (_all)", f"transform_values({others}, (name, value) -> {field}) AS extras"
     )
@@ -137,8 +138,9 @@ def typed_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def _field_sql(type_name: str, cast_text: str) -> str:
-    kind, text = variants.kind_sql(type_name), variants.text_sql(type_name, cast_text)
+def _field_sql(type_name: str, cast_text: str, container_text: str) -> str:
+    kind = variants.kind_sql(type_name)
+    text = variants.text_sql(type_name, cast_text, container_text)
     return f"struct({', '.join(POSITION)}, {kind} AS kind, {text} AS text)"
 
 

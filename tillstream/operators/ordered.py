@@ -123,9 +123,8 @@ class KeyOrder:
 
     def split_all(self, rows: DataFrame) -> DataFrame:
         """`split` for rows that all belong to hot keys."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
         # Spark samples range boundaries anew for each plan, so the slices must be pinned down.
-        return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return checkpoint(self._in_ranges(rows).withColumn(_SLICE, F.spark_partition_id()))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running values to rows that came through `split`."""
@@ -141,6 +140,16 @@ class KeyOrder:
         }
         return joined.withColumns(completed).drop("_carried")
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            # A whole table can have any size, so adaptive execution chooses the number.
+            return rows.repartitionByRange(*self.order)
+        # Several ranges per core, because the window hashes them to its tasks unevenly.
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = max(tasks, 4 * spark.sparkContext.defaultParallelism)
+        return rows.repartitionByRange(ranges, *self.keys, *self.order)
+
     def _within(
         self, rows: DataFrame, piece: Sequence[str], columns: dict[str, Running]
     ) -> DataFrame:
