@@ -67,9 +67,11 @@ def deliver(folder: Path, name: str, rows: Sequence[tuple]) -> str:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    file = table / f"part-{number:04d}.parquet"
-    pq.write_table(to_arrow(name, rows), file)
-    os.utime(file, (START.timestamp() + number,) * 2)
+    # A running stream ignores the hidden name, and so never sees half a file.
+    draft = table / ".draft"
+    pq.write_table(to_arrow(name, rows), draft)
+    os.utime(draft, (START.timestamp() + number,) * 2)
+    draft.rename(table / f"part-{number:04d}.parquet")
     return str(folder)
 
 

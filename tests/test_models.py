@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, deliver, run_sql, tuples
-from tillstream.learning import forecast
+from tillstream.learning import forecast, signals
 from tillstream.plans import models
 from tillstream.plans.shared_sql import SALES, VERDICTS
 from tillstream.sources import store
+from tillstream.sources.tables import read_table
 from tillstream.streaming.scoring import FraudScorer
 from tillstream.workspace import Workspace
 
@@ -56,6 +57,16 @@ def test_a_fraud_score_ignores_later_sales_and_reviews(spark, shop, tmp_path):
     assert early and early.items() <= dict(tuples(models.fraud_score_model(spark, shop))).items()
 
 
+@pytest.mark.usefixtures("split_hot_keys")
+def test_a_condensed_past_gives_the_same_signals_as_the_whole(spark, messy_shop):
+    purchases = read_table(spark, messy_shop, "compras")
+    is_new = "date(vendido_em) <=> DATE '2025-03-11'"
+    new, known = purchases.where(is_new), purchases.where(f"NOT ({is_new})").distinct()
+    expected = tuples(signals.describe(purchases).where(is_new))
+    assert len(expected) > 20
+    assert_same_rows(signals.describe(new, known), expected)
+
+
 def test_retraining_keeps_versions_and_scores_across_a_restart(spark, shop, tmp_path, out):
     def run(side):
         data = altered(

@@ -11,7 +11,7 @@ from tillstream.sources import store
 from tillstream.sources.topic import sales_topic
 from tillstream.streaming.history import load
 from tillstream.streaming.report import start_refreshes
-from tillstream.streaming.runner import finish
+from tillstream.streaming.runner import finish, stop_after
 from tillstream.streaming.system import System
 from tillstream.workspace import Workspace
 
@@ -46,6 +46,23 @@ def test_one_reader_can_run_ahead_of_the_others(spark, tmp_path, out):
         assert tuples(system.counts()) == [EDGE_COUNTS]
 
 
+def test_a_reader_is_stopped_and_resumed_while_another_keeps_going(spark, tmp_path, out):
+    workspace = Workspace(spark, out)
+    topic = sales_topic(spark, deliver(tmp_path, "vendas_raw", EDGE_FEED[:6]))
+    system = System(topic, workspace, every="200 milliseconds")
+    feed, alerts = system.start("feed"), system.start("alerts")
+    try:
+        stop_after(alerts, batches=1)
+        deliver(tmp_path, "vendas_raw", EDGE_FEED[6:])
+        wait_for(lambda: workspace.read_feed().count() == 7)
+        assert workspace.alerts.read().count() == 2
+        alerts = system.start("alerts")
+        wait_for(lambda: workspace.alerts.read().count() == 6)
+    finally:
+        feed.stop()
+        alerts.stop()
+
+
 def test_a_running_system_picks_up_messages_and_restamps_an_idle_report(spark, tmp_path, out):
     workspace = Workspace(spark, out)
     topic = sales_topic(spark, deliver(tmp_path, "vendas_raw", []))

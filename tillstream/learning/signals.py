@@ -9,6 +9,7 @@ from tillstream.functions import times
 from tillstream.operators.activity import totals_before
 from tillstream.operators.ordered import thin
 from tillstream.operators.sales import ATTRIBUTED
+from tillstream.sources.scratch import checkpoint
 
 # Amounts fall into bands of half an octave, one of which ends at the alert threshold.
 AMOUNT_BANDS = 32
@@ -37,27 +38,50 @@ SIGNALS = {
 
 DESCRIBED_SALES = f"{schemas.PURCHASES}, {', '.join(f'{name} INT' for name in SIGNALS)}"
 
+# What a sale adds to its customer's past. Logarithms are in whole thousandths, so that their sum
+# doesn't depend on the order of addition.
+_MEASURES = {
+    "sales": "1",
+    "priced": "int(valor_total > 0)",
+    "logs": "bigint(1000 * ln(valor_total))",
+}
+_MARKS = {
+    "now": 0,
+    "minutes_ago": -10 * times.MINUTE,
+    "hour_ago": -times.HOUR,
+    "day_ago": -times.DAY,
+}
+
 
-def describe(purchases: DataFrame) -> DataFrame:
-    """One row per sale with its `SIGNALS`, which use only the sale and strictly earlier ones."""
+def describe(purchases: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per sale with its `SIGNALS`, which use only the sale and strictly earlier ones.
+
+    `known` holds further distinct sales that count as past but need no description themselves.
+    """
     attributed = purchases.where(ATTRIBUTED)
-    with_past = totals_before(
-        attributed.distinct(),
-        measures={
-            "sales": F.lit(1),
-            "priced": F.expr("int(valor_total > 0)"),
-            # In whole thousandths, the sum doesn't depend on the order of addition.
-            "logs": F.expr("bigint(1000 * ln(valor_total))"),
-        },
-        marks={
-            "now": 0,
-            "minutes_ago": -10 * times.MINUTE,
-            "hour_ago": -times.HOUR,
-            "day_ago": -times.DAY,
-        },
-        sample=thin(attributed),
-    )
+    rows, sample = _with_measures(attributed.distinct()), thin(attributed)
+    if known is not None:
+        past = checkpoint(_condensed(known.where(ATTRIBUTED), attributed))
+        rows = rows.unionByName(past, allowMissingColumns=True)
+        sample = sample.unionByName(thin(past), allowMissingColumns=True)
+    with_past = totals_before(rows, {name: F.col(name) for name in _MEASURES}, _MARKS, sample)
     without_past = purchases.where(f"NOT ({ATTRIBUTED})").distinct()
-    return with_past.unionByName(without_past, allowMissingColumns=True).selectExpr(
-        *purchases.columns, *(f"{sql} AS {name}" for name, sql in SIGNALS.items())
+    return (
+        with_past.where("id_transacao IS NOT NULL")
+        .unionByName(without_past, allowMissingColumns=True)
+        .selectExpr(*purchases.columns, *(f"{sql} AS {name}" for name, sql in SIGNALS.items()))
     )
+
+
+def _with_measures(sales: DataFrame) -> DataFrame:
+    return sales.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _MEASURES.items()))
+
+
+def _condensed(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Known sales summed up per customer and day, except on the days that new sales look into."""
+    new_days = new.selectExpr("unix_date(date(vendido_em))").distinct().collect()
+    watched = sorted({day - back for (day,) in new_days for back in (0, 1)})
+    is_watched = F.expr("unix_date(date(vendido_em))").isin(watched)
+    moment = F.when(is_watched, F.col("vendido_em")).otherwise(F.date_trunc("day", "vendido_em"))
+    by_moment = _with_measures(known).groupBy("id_cliente", moment.alias("vendido_em"))
+    return by_moment.agg(*(F.sum(name).alias(name) for name in _MEASURES))

@@ -70,28 +70,28 @@ class FraudScorer:
         repeated = narrow_to(purchases.select("id_transacao"))(known)
         fresh = purchases.distinct().join(repeated, "id_transacao", "left_anti")
         context = narrow_to(purchases.select("id_cliente").dropna())(known)
-        both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-            context, allowMissingColumns=True
-        )
-        self.sales.add(signals.describe(both).where("is_fresh"), label)
+        self.sales.add(signals.describe(fresh, context), label)
 
     def _retrain(self, label: str) -> None:
         """Train a version for each period that has closed since the latest one."""
         sales, verdicts = self.sales.read(), self.verdicts.read()
+        trained = fraud.version_starts(self.models.read())
+        if not self._due(verdicts, trained):
+            return
+        # Only reviews of stored sales move time on, so that reviews can safely run ahead.
+        usable = lookup(verdicts, sales.select("id_transacao"), ["id_transacao"], "left_semi")
+        if cutoffs := self._due(usable, trained):
+            self.models.add(fraud.train(sales, verdicts, cutoffs), label)
+
+    def _due(self, verdicts: DataFrame, trained: list[int]) -> list[datetime]:
+        """The ends of the periods that later reviews have closed and no version covers yet."""
         period = self.retrain_seconds * times.SECOND
         period_end = F.unix_micros(times.ceiling(times.shifted("revisado_em", 1), period))
-        # Only reviews of stored sales move time on, so that reviews can safely run ahead.
-        periods = (
-            lookup(verdicts, sales.select("id_transacao"), ["id_transacao"], "left_semi")
-            .groupBy(period_end)
-            .agg(F.count_if("fraude"), F.expr("count_if(NOT fraude)"))
-            .collect()
-        )
-        trained = fraud.version_starts(self.models.read())
+        counts = F.count_if("fraude"), F.expr("count_if(NOT fraude)")
+        closed = sorted(verdicts.groupBy(period_end).agg(*counts).collect())[:-1]
         due, frauds, cleared = [], 0, 0
-        for end, new_frauds, new_cleared in sorted(periods)[:-1]:
+        for end, new_frauds, new_cleared in closed:
             frauds, cleared = frauds + new_frauds, cleared + new_cleared
             if min(frauds, cleared) >= MIN_VERDICTS and all(end > start for start in trained):
                 due.append(datetime.fromtimestamp(end // times.SECOND, UTC))
-        if due:
-            self.models.add(fraud.train(sales, verdicts, due), label)
+        return due
