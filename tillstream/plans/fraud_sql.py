@@ -69,9 +69,11 @@ passes AS (
         SELECT *, [x FOR x IN logs IF abs(x - mean) <= reach] AS remaining
         FROM (SELECT *, list_avg(logs) AS mean, 3 * list_stddev_pop(logs) + 1e-12 AS reach
             FROM passes))
-    WHERE len(remaining) < len(logs)),
+    WHERE len(remaining) < len(logs) AND list_min(logs) < list_max(logs)),
 settled AS (
-    SELECT filed, len(logs) AS kept, rounds, list_avg(logs) + 3 * list_stddev_pop(logs) AS top
+    SELECT filed, len(logs) AS kept, rounds,
+        IF(list_min(logs) = list_max(logs), logs[1], list_avg(logs) + 3 * list_stddev_pop(logs))
+            AS top
     FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY filed))
 SELECT filed AS categoria, count(*) AS sale_count, kept, rounds, exp(top) AS threshold,
     count(*) FILTER (ln(valor_total) > top + 1e-12) AS alerts

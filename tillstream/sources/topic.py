@@ -81,8 +81,10 @@ class KafkaTopic:
         reader = configure(self.spark).read.format("kafka")
         return self.to_messages(reader.options(**self.source_options()).load())
 
-    def stream(self) -> DataFrame:
+    def stream(self, whole_backlog: bool = False) -> DataFrame:
         reader = configure(self.spark).readStream.format("kafka")
+        if not whole_backlog:
+            reader = reader.option("maxOffsetsPerTrigger", KAFKA_BATCH_MESSAGES)
         return self.to_messages(reader.options(**self.source_options()).load())
 
     def send(self, messages: DataFrame) -> int:
@@ -97,7 +99,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(KAFKA_BATCH_MESSAGES),
             **self.options,
         }
 
