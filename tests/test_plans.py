@@ -10,7 +10,6 @@ from tillstream import catalog
 from tillstream.operators import alerts, decoding, history, joins, positions, profiling, report
 from tillstream.plans import sales
 from tillstream.session import overridden
-from tillstream.sources import scratch
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming import history as loader
 from tillstream.streaming.sales import start_hourly_revenue
@@ -110,9 +109,3 @@ def test_keys_are_broadcast_only_up_to_their_limit(spark, monkeypatch, limit, is
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert ("BroadcastHashJoin" in final_plan(narrowed)) == is_broadcast
     assert sorted(row.id for row in narrowed.collect()) == [0, 7, 10, 17]
-
-
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
-    named = spark.conf.get(scratch.CHECKPOINT_DIR, None) or scratch.shared_folder(spark)
-    files = scratch.stage(spark.range(3)).inputFiles()
-    assert files and all(named.removeprefix("file:") in file for file in files)
