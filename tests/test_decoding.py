@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests import plain_python
 from tests.support import feed, frame, tuples
+from tillstream.functions.variants import MAX_DEPTH
 from tillstream.operators import decoding
 
 # Made up for the test, and corrupted on purpose.
@@ -28,6 +29,7 @@ REASONS = {
     b"null": "not_object",
     b'"{}"': "not_object",
     b"{}": None,
+    b'{"a":"' + b'[\\"' * 300 + b'","b":[' + b"{}," * 9_000 + b"[]]}": None,
     b' \t{"a":1,"a":2}\r\n': None,
 }
 
@@ -42,6 +44,13 @@ def test_each_unreadable_message_gets_the_first_reason_that_applies(spark):
     assert column(parsed, "reason") == list(REASONS.values())
 
 
+def test_nesting_that_could_overflow_the_stack_is_rejected(spark):
+    depths = {MAX_DEPTH: None} | dict.fromkeys((MAX_DEPTH + 1, 990, 5_000), "invalid_json")
+    messages = frame(spark, "vendas_raw", feed('{"a":' * n + "1" + "}" * n for n in depths))
+    decoded = decoding.with_all_fields(decoding.parse(messages))
+    assert [reason for reason, _ in column(decoded, "reason", "extras")] == [*depths.values()]
+
+
 def test_rejected_messages_keep_their_bytes(spark):
     rejected = decoding.rejected(frame(spark, "vendas_raw", feed(REASONS)))
     assert column(rejected, "msg_value") == [value for value, why in REASONS.items() if why]

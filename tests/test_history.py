@@ -6,6 +6,7 @@ import pytest
 from tests import plain_python
 from tests.edge_feed import EDGE_FEED
 from tests.support import assert_same_rows, at, deliver, feed, frame, message, sale, tuples
+from tillstream.functions.variants import MAX_DEPTH
 from tillstream.operators import decoding, history, positions
 from tillstream.plans import history as jobs
 from tillstream.schemas import MESSAGE_COLUMNS
@@ -51,6 +52,18 @@ def test_null_overwrites_and_absence_does_not(spark):
     assert stored[None] == sale(None, valor_total=700.0, categoria="Esportes")
 
 
+def test_hostile_but_valid_messages_are_loaded(spark):
+    # Made up for the test: very deep nesting, and escapes of half a surrogate pair.
+    deep = '{"a":' * (MAX_DEPTH - 1) + "1" + "}" * (MAX_DEPTH - 1)
+    halves = r'{"id_transacao":"b","x":{"\ud800":1,"\uDC01":2},"y":"\\ud800 🎈 [\ud83c"}'
+    payloads = [f'{{"id_transacao":"a","categoria":{deep},"x":{deep},"y":"{{"}}', halves]
+    messages = frame(spark, "vendas_raw", feed(payloads))
+    stored = dict(tuples(history.flatten(merged(messages)).select("id_transacao", "doc")))
+    assert stored["a"] == payloads[0]
+    assert json.loads(stored["b"]) == sale("b", x={"�": 2}, y="\\ud800 🎈 [�")
+    assert history.field_lineage(messages).where("json_type = 'object'").count() == 3
+
+
 def test_rereading_the_topic_changes_neither_history_nor_quarantine(spark, messy_shop, out):
     workspace, topic = Workspace(spark, out), sales_topic(spark, messy_shop)
     for reader in ("first", "second"):

@@ -1,5 +1,9 @@
 """SQL fragments that convert between VARIANT values, fields (see `fields`) and JSON text."""
 
+# Spark parses 1,000 levels of nesting, but writing out some 700 overflows an executor's stack.
+MAX_DEPTH = 256
+_NOT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++'
+
 # JSON types by the first two letters of `schema_of_variant`.
 _KINDS = """map(
     'ST', 'string', 'BI', 'number', 'DE', 'number', 'DO', 'number',
@@ -8,6 +12,31 @@ _KINDS = """map(
 # A number format with room for every digit of the smallest double.
 _PLAIN_NUMBER = "concat('0.0', repeat('#', 340))"
 
+# JSON text up to the next escape of half a surrogate pair, and then that escape.
+_PAIR = r"\\ud[89ab]..\\ud[c-f].."
+_UNPAIRED = rf"(?i)\G((?:[^\\]++|{_PAIR}|\\(?!ud[89a-f]).)*+)\\(?-i:u)d[89a-f][0-9a-f]{{2}}"
+
+
+def without_half_pairs_sql(doc: str) -> str:
+    """JSON text with U+FFFD for each unpaired surrogate.
+
+    UTF-8 cannot hold these, and Spark fails on two names that differ in nothing else.
+    """
+    repaired = rf"regexp_replace({doc}, r'{_UNPAIRED}', r'$1\\ufffd')"
+    return rf"IF(contains({doc}, r'\u'), {repaired}, {doc})"
+
+
+def is_shallow_sql(doc: str) -> str:
+    """Whether valid JSON text nests at most `MAX_DEPTH` levels.
+
+    Only a text with that many brackets is looked at closely, by matching just its brackets.
+    """
+    short = f"octet_length({doc}) <= {2 * MAX_DEPTH}"
+    few = rf"regexp_count({doc}, r'[\[{{]') <= {MAX_DEPTH}"
+    brackets = f"translate(regexp_replace({doc}, r'{_NOT_BRACKETS}', ''), '[]{{}}', '<><>')"
+    nested = f"concat('^', repeat('(?:<', {MAX_DEPTH}), repeat('>)*+', {MAX_DEPTH}), '$')"
+    return f"({short} OR {few} OR {brackets} RLIKE {nested})"
+
 
 def kind_sql(type_name: str) -> str:
     """The JSON type of a value, given its `schema_of_variant`."""

@@ -25,6 +25,8 @@ FIELD_TYPE = (
     "kind: STRING, text: STRING>"
 )
 
+_JSON = variants.without_half_pairs_sql("doc")
+_IS_SHALLOW = variants.is_shallow_sql("doc")
 _KNOWN_NAMES = ", ".join(f"'{name}'" for name in FIELDS.values())
 _EXTRA_COUNT = " - ".join(["size(entries)", *(f"int(isnotnull({column}))" for column in FIELDS)])
 
@@ -39,10 +41,10 @@ def parse(messages: DataFrame) -> DataFrame:
         "*",
         "try_validate_utf8(string(msg_value)) AS doc",
         "xxhash64(msg_value) AS _seal",
-    ).selectExpr("*", "try_parse_json(concat('[', doc, ',', string(_seal), ']')) AS _pair")
+    ).selectExpr("*", f"try_parse_json(concat('[', {_JSON}, ',', string(_seal), ']')) AS _pair")
     opened = sealed.selectExpr(
         "*",
-        "try_variant_get(_pair, '$[1]', 'bigint') <=> _seal AS _is_json",
+        f"try_variant_get(_pair, '$[1]', 'bigint') <=> _seal AND {_IS_SHALLOW} AS _is_json",
         "try_variant_get(_pair, '$[0]', 'map<string, variant>') AS _object",
     )
     return _compute_once(
@@ -66,7 +68,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(
         "id_transacao",
         "doc",
-        "CAST(parse_json(doc) AS MAP<STRING, VARIANT>) AS entries",
+        f"CAST(parse_json({_JSON}) AS MAP<STRING, VARIANT>) AS entries",
         "timestamp(NULL) AS arrived_at",
         "bigint(NULL) AS msg_partition",
         "doc_no AS msg_offset",
