@@ -30,3 +30,25 @@ def size(spark: SparkSession, path: str) -> int:
     """The bytes under a path."""
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file. It must not exist yet."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller has made itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
