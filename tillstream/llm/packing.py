@@ -6,7 +6,10 @@ into windows of nearly equal length.
 """
 
 import heapq
+import itertools
 import math
+import random
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -20,6 +23,8 @@ from tillstream.llm.corpus import measure, whole_text
 from tillstream.llm.runtime import map_batches, map_groups
 
 GROUP_PIECES = 2048
+# More rounds before a window is added mean less padding and more work.
+ROUNDS_PER_WINDOW = 32
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _BYTES_PER_TOKEN = 3
@@ -73,46 +78,53 @@ def assemble(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     )
 
 
-def fit_windows(lengths: list[int], capacity: int) -> np.ndarray:
-    """The window of each length. Windows are added until none of them exceeds the capacity."""
-    windows = max(math.ceil(sum(lengths) / capacity), sum(2 * n > capacity for n in lengths))
-    while True:
-        placed, fullest = difference(lengths, windows)
-        if fullest <= capacity:
-            return placed
-        windows += math.ceil(windows * (fullest - capacity) / capacity / 4)
+def fit_windows(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Divide items among as few windows as differencing can fit them in.
 
-
-def difference(lengths: list[int], windows: int) -> tuple[np.ndarray, int]:
-    """Divide lengths evenly among windows. Returns the window of each, and the greatest sum.
-
-    Every length starts as a partition of its own. The two most unbalanced partitions are merged,
-    the fullest window of one with the emptiest of the other, until one is left. A partition keeps
-    only its filled windows, as a heap, so a merge costs as much as the smaller of the two.
+    It starts from the least number that could do. An overfull window is then differenced anew with
+    one that has room, and a window is added whenever some rounds of that leave one overfull.
+    """
+    least = max(math.ceil(sum(lengths) / capacity), sum(2 * n > capacity for n in lengths))
+    windows, draw = difference(lengths, range(len(lengths)), least), random.Random(0)
+    for attempt in itertools.count(1):
+        overfull = [at for at, (load, _) in enumerate(windows) if load > capacity]
+        if not overfull:
+            return [items for _, items in windows if items]
+        if attempt % ROUNDS_PER_WINDOW == 0:
+            excess = sum(windows[at][0] - capacity for at in overfull)
+            windows += [(0, []) for _ in range(max(1, excess // (4 * capacity)))]
+        room = [max(capacity - load, 0) ** 2 for load, _ in windows]
+        for full, roomy in zip(overfull, draw.choices(range(len(windows)), room, k=len(overfull))):
+            pair = difference(lengths, windows[full][1] + windows[roomy][1], 2)
+            if max(pair)[0] <= max(windows[full], windows[roomy])[0]:
+                windows[full], windows[roomy] = pair
+
+
+def difference(lengths: list[int], items: Iterable[int], count: int) -> list[tuple[int, list[int]]]:
+    """Divide items evenly among `count` windows, each given as its load and its items.
+
+    Every item starts as a partition of its own. The two most unbalanced partitions are merged, the
+    fullest window of one with the emptiest of the other, until one is left. A partition keeps only
+    its filled windows, as a heap, so a merge costs as much as the smaller of the two.
     """
-    joined = list(range(len(lengths)))
-    queue = [(-length, item, length, [(length, item)]) for item, length in enumerate(lengths)]
+    queue = [(-lengths[item], item, lengths[item], [(lengths[item], [item])]) for item in items]
     heapq.heapify(queue)
     while len(queue) > 1:
         (_, name, fullest, large), (_, _, other, small) = heapq.heappop(queue), heapq.heappop(queue)
         if len(large) < len(small):
             large, small = small, large
         small.sort(reverse=True)
-        empty = windows - len(large)
+        empty = count - len(large)
         merged = small[:empty]
-        for load, item in small[empty:]:
-            least, host = heapq.heappop(large)
-            joined[item] = host
-            merged.append((load + least, host))
+        for load, guests in small[empty:]:
+            least, hosts = heapq.heappop(large)
+            merged.append((load + least, hosts + guests))
         for window in merged:
             heapq.heappush(large, window)
         fullest = max(fullest, other, max(merged)[0])
-        emptiest = large[0][0] if len(large) == windows else 0
+        emptiest = large[0][0] if len(large) == count else 0
         heapq.heappush(queue, (emptiest - fullest, name, fullest, large))
-    hosts = np.array(joined, np.int64)
-    while (hosts != hosts[hosts]).any():
-        hosts = hosts[hosts]
-    return arrays.dense_ranks(hosts), queue[0][2] if queue else 0
+    return queue[0][3] if queue else []
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int):
@@ -132,9 +144,10 @@ def _place(pieces: pa.Table, capacity: int):
     pieces = pieces.sort_by([("length", "descending"), *ties])
     lengths = pieces["length"].to_numpy()
     full = np.count_nonzero(lengths == capacity)
-    window = np.append(np.arange(full), full + fit_windows(lengths[full:].tolist(), capacity))
-    order = np.argsort(window, kind="stable")
-    window, before = window[order], arrays.offsets_of(lengths[order])[:-1]
+    fitted = fit_windows(lengths[full:].tolist(), capacity)
+    order = np.array([*range(full), *(full + item for items in fitted for item in items)])
+    window = arrays.owners([1] * full + [len(items) for items in fitted])
+    before = arrays.offsets_of(lengths[order])[:-1]
     offsets = before - before[arrays.changes(window)][window]
     sequence_ids = pieces["group"][0].as_py() << 32 | window
     return *pieces.drop_columns("group").take(order).columns, sequence_ids, offsets
