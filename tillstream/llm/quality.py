@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ MIN_POSITIVES = 20
 # through steps that rise from one of these distances to the next, on either side.
 _DISTANCES = np.array([1.0, 2.0, 4.0, 8.0])
 _LEAST_SPREAD = 0.03
-_STEPS, _LEARNING_RATE, _DECAY = 300, 0.1, 1e-4
+_STEPS, _LEARNING_RATE = 300, 0.2
+# The pull of the weights towards zero, per positive. It matters only while those are few.
+_DECAY = 0.1
 _SCORE_BINS = 1000
 
 
@@ -92,18 +95,24 @@ def features_of(docs: DataFrame) -> DataFrame:
 
 def train(features: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Estimate the prior and minimise the non-negative risk, given a stored `features_of`."""
-    ids = trusted.select(F.col("doc_id").cast("long").alias("id")).distinct()
-    known = lookup(features, ids, ["id"], "left_semi")
-    positives, inputs = _sample(known, sample_rows), 1 + 2 * len(FEATURES) * len(_DISTANCES[1:])
-    if len(positives) < MIN_POSITIVES:
-        return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(inputs), 0.5)
-    low, centre, high = np.quantile(np.sqrt(positives), [0.1, 0.5, 0.9], axis=0)
-    model = QualityModel(centre, np.maximum((high - low) / 2, _LEAST_SPREAD), np.zeros(inputs), 0.5)
-    positives, unlabelled = model.expand(positives), model.expand(_sample(features, sample_rows))
-
-    ranker = replace(model, weights=_fit_ranker(positives, unlabelled))
-    prior = estimate_prior(_histogram(known, ranker), _histogram(features, ranker))
-    return replace(model, weights=fit_non_negative(positives, unlabelled, prior), prior=prior)
+    ids = trusted.select(F.col("doc_id").cast("long").alias("id"))
+    with staging(features.sparkSession) as stage:
+        tables = stage(lookup(features, ids, ["id"], "left_semi")), features
+        samples = [_sample(table, sample_rows) for table in tables]
+        if samples[0].num_rows < MIN_POSITIVES:
+            return QualityModel(np.zeros(1), np.ones(1), np.zeros(1), prior=0.5)
+        low, centre, high = np.quantile(np.sqrt(_matrix(samples[0])), [0.1, 0.5, 0.9], axis=0)
+        model = QualityModel(centre, np.maximum((high - low) / 2, _LEAST_SPREAD), np.zeros(1), 0.5)
+        inputs = [model.expand(_matrix(sample)) for sample in samples]
+
+        # A ranker flatters the positives that it has seen, so each half is ranked by the other's.
+        rankers = []
+        for half in (0, 1):
+            others = (rows[_halves(sample) != half] for rows, sample in zip(inputs, samples))
+            rankers.append(replace(model, weights=_fit_ranker(*others)))
+        by_half = zip(*(_histograms(table, rankers) for table in tables))
+        prior = float(np.mean([estimate_prior(*counts) for counts in by_half if counts[0].any()]))
+    return replace(model, weights=fit_non_negative(*inputs, prior), prior=prior)
 
 
 def apply_model(features: DataFrame, model: QualityModel) -> DataFrame:
@@ -138,7 +147,7 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
         as_good = -prior * _mean(_sigmoid(-good), positives)
         return as_good + as_bad if bad_risk >= 0 else -as_bad
 
-    return _descend(gradient, positives.shape[1])
+    return _descend(gradient, *positives.shape)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -153,22 +162,33 @@ def _scored(docs: DataFrame, trusted: DataFrame, sample_rows: int) -> DataFrame:
     return attach(docs, scores)
 
 
-def _sample(features: DataFrame, rows: int) -> np.ndarray:
+def _sample(features: DataFrame, rows: int) -> pa.Table:
     """The rows with the least hashes. A filter comes first, so that few of them leave a task."""
     draw = F.pmod(F.xxhash64(*KEY), F.lit(2**52)) / 2**52
     thinned = features.where(draw < 2 * rows / max(features.count(), 1))
-    return _matrix(thinned.orderBy(draw).limit(rows).toArrow())
+    return thinned.orderBy(draw).limit(rows).toArrow()
 
 
 def _matrix(rows) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
-def _histogram(features: DataFrame, model: QualityModel) -> np.ndarray:
-    bins = apply_model(features, model).groupBy(F.floor(F.col("score") * _SCORE_BINS)).count()
-    counts = np.zeros(_SCORE_BINS + 1)
-    for score_bin, count in bins.collect():
-        counts[score_bin] = count
+def _halves(rows) -> np.ndarray:
+    return rows["tag"].to_numpy() % 2
+
+
+def _histograms(features: DataFrame, rankers: list[QualityModel]) -> np.ndarray:
+    """For each half of the rows, how many fall in each bin of its ranker's scores."""
+
+    def place(batch):
+        half, rows = _halves(batch), _matrix(batch)
+        scores = np.choose(half, [ranker.score(rows) for ranker in rankers])
+        return half, (scores * _SCORE_BINS).astype(np.int64)
+
+    placed = map_batches(features, place, "half long, bin long")
+    counts = np.zeros((2, _SCORE_BINS + 1))
+    for half, score_bin, count in placed.groupBy("half", "bin").count().collect():
+        counts[half, score_bin] = count
     return counts
 
 
@@ -179,25 +199,25 @@ def _fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         as_bad = _mean(_sigmoid(unlabelled @ weights), unlabelled)
         return as_bad - _mean(_sigmoid(-(positives @ weights)), positives)
 
-    return _descend(gradient, positives.shape[1])
+    return _descend(gradient, *positives.shape)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], positives: int, size: int) -> np.ndarray:
     """Adam with weight decay. Being unlike the positives can only lower a score."""
     weights, pace, variance = np.zeros((3, size), np.float32)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights)
-        slope[1:] += _DECAY * weights[1:]
+        slope[1:] += _DECAY / max(positives, 1) * weights[1:]
         pace += 0.1 * (slope - pace)
         variance += 0.01 * (slope**2 - variance)
         scale = np.sqrt(variance / (1 - 0.99**step)) + 1e-4
-        weights -= 2 * _LEARNING_RATE * (1 - step / _STEPS) * pace / (1 - 0.9**step) / scale
+        weights -= _LEARNING_RATE * (1 - step / _STEPS) * pace / (1 - 0.9**step) / scale
         weights[1:] = np.minimum(weights[1:], 0)
     return weights.astype(np.float64)
 
 
 def _mean(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return factors @ rows / len(rows)
+    return factors @ rows / max(len(rows), 1)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
