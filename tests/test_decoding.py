@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 
 from tests import plain_python
 from tests.support import feed, frame, tuples
-from tillstream.functions.variants import MAX_DEPTH
 from tillstream.operators import decoding
 
 # Made up for the test, and corrupted on purpose.
@@ -44,11 +43,22 @@ def test_each_unreadable_message_gets_the_first_reason_that_applies(spark):
     assert column(parsed, "reason") == list(REASONS.values())
 
 
-def test_nesting_that_could_overflow_the_stack_is_rejected(spark):
-    depths = {MAX_DEPTH: None} | dict.fromkeys((MAX_DEPTH + 1, 990, 5_000), "invalid_json")
-    messages = frame(spark, "vendas_raw", feed('{"a":' * n + "1" + "}" * n for n in depths))
+def test_nesting_of_any_depth_is_accepted_and_kept_as_written(spark):
+    values = ['{"a":[' * n + r'"]\"",1.50' + "]}" * n for n in (150, 495, 2_500, 50_000)]
+    messages = frame(spark, "vendas_raw", feed(f'{{"x": {value} }}' for value in values))
     decoded = decoding.with_all_fields(decoding.parse(messages))
-    assert [reason for reason, _ in column(decoded, "reason", "extras")] == [*depths.values()]
+    assert column(decoded, "reason", "extras.x.text") == [(None, value) for value in values]
+
+
+def test_damage_inside_deep_nesting_is_still_found(spark):
+    deep = "[" * 2_000 + "{}" + "]" * 2_000
+    reasons = {deep: "not_object", f'{{"{"n" * 60_000}":{"9" * 2_000}}}': None}
+    # Corrupted on purpose.
+    damaged = [deep.replace("{}", inner) for inner in ("{]", "1 2", "1,", "NaN", '"\\x"', '"\t"')]
+    damaged += [deep[:-1], f'{deep}}},{{"b":1', f'{deep}}} x {{"b":1']
+    reasons |= dict.fromkeys((f'{{"a":{value}}}' for value in damaged), "invalid_json")
+    parsed = decoding.parse(frame(spark, "vendas_raw", feed(reasons)))
+    assert column(parsed, "reason") == list(reasons.values())
 
 
 def test_rejected_messages_keep_their_bytes(spark):
@@ -80,6 +90,7 @@ def test_rejected_messages_keep_their_bytes(spark):
             ("id_cliente",),
             {"17": 17, '"17"': None, "17.0": None, str(2**63 - 1): 2**63 - 1, str(2**63): None},
         ),
+        ("id_cliente", ("id_cliente",), {f"{10**18}.0": None, f"-{10**17}.0": None}),
         (
             "timestamp",
             ("sold_at",),
@@ -101,6 +112,10 @@ def test_rejected_messages_keep_their_bytes(spark):
                 "1.5e7": "15000000.0",
                 "1e-7": "0.0000001",
                 "123456789012345678901234": "123456789012345678901234",
+                "1" * 39: "1" * 39,
+                "1" * 38 + "2": "1" * 38 + "2",
+                "1000000000000000000.00": "1000000000000000000.0",
+                "1.50000000000000000000e2": "150.0",
                 '" \\u00e9"': " é",
                 '[1, 2.0, "a"]': '[1,2.0,"a"]',
                 '{"b": 1, "a": null}': '{"b":1,"a":null}',
@@ -110,8 +125,11 @@ def test_rejected_messages_keep_their_bytes(spark):
     ],
 )
 def test_typed_views_of_a_field(spark, field, columns, expected):
-    messages = frame(spark, "vendas_raw", feed(f'{{"{field}":{value}}}' for value in expected))
-    assert column(decoding.typed_rows(messages), *columns) == list(expected.values())
+    # An overwritten long number sends the same values along the path for awkward texts.
+    starts = ("{", f'{{"{field}":{10**30},')
+    payloads = [f'{start}"{field}":{value}}}' for start in starts for value in expected]
+    rows = decoding.typed_rows(frame(spark, "vendas_raw", feed(payloads)))
+    assert column(rows, *columns) == 2 * list(expected.values())
 
 
 _scalars = st.none() | st.booleans() | st.integers(-(10**6), 10**6) | st.text(max_size=4)
@@ -132,6 +150,7 @@ def _damaged_json(draw):
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(_damaged_json(), min_size=40, max_size=60))
 def test_accepts_exactly_what_a_strict_parser_accepts(spark, payloads):
+    payloads = payloads + [each.replace(b"{", b'{"n":%d,' % 10**30, 1) for each in payloads]
     outcomes = map(plain_python.decode, payloads)
     expected = [outcome if isinstance(outcome, str) else None for outcome in outcomes]
     assert column(decoding.parse(frame(spark, "vendas_raw", feed(payloads))), "reason") == expected

@@ -1,9 +1,5 @@
 """SQL fragments that convert between VARIANT values, fields (see `fields`) and JSON text."""
 
-# Spark parses 1,000 levels of nesting, but writing out some 700 overflows an executor's stack.
-MAX_DEPTH = 256
-_NOT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++'
-
 # JSON types by the first two letters of `schema_of_variant`.
 _KINDS = """map(
     'ST', 'string', 'BI', 'number', 'DE', 'number', 'DO', 'number',
@@ -26,18 +22,6 @@ def without_half_pairs_sql(doc: str) -> str:
     return rf"IF(contains({doc}, r'\u'), {repaired}, {doc})"
 
 
-def is_shallow_sql(doc: str) -> str:
-    """Whether valid JSON text nests at most `MAX_DEPTH` levels.
-
-    Only a text with that many brackets is looked at closely, by matching just its brackets.
-    """
-    short = f"octet_length({doc}) <= {2 * MAX_DEPTH}"
-    few = rf"regexp_count({doc}, r'[\[{{]') <= {MAX_DEPTH}"
-    brackets = f"translate(regexp_replace({doc}, r'{_NOT_BRACKETS}', ''), '[]{{}}', '<><>')"
-    nested = f"concat('^', repeat('(?:<', {MAX_DEPTH}), repeat('>)*+', {MAX_DEPTH}), '$')"
-    return f"({short} OR {few} OR {brackets} RLIKE {nested})"
-
-
 def kind_sql(type_name: str) -> str:
     """The JSON type of a value, given its `schema_of_variant`."""
     return f"{_KINDS}[left({type_name}, 2)]"
@@ -48,12 +32,12 @@ def text_sql(type_name: str, cast_text: str, container_text: str) -> str:
 
     The cast gives large doubles an exponent and writes 600.0 as 600; both are undone here. A
     number beyond the range of a double becomes 1e999. `container_text` is evaluated only for
-    arrays and objects.
+    arrays and objects. Integers beyond 64 bits are not for this function but for `json_text`.
     """
     return f"""CASE
         WHEN {type_name} = 'DOUBLE'
             THEN replace(format_number(double({cast_text}), {_PLAIN_NUMBER}), '∞', '1e999')
-        WHEN endswith({type_name}, ',0)') AND length({cast_text}) < 19 THEN {cast_text} || '.0'
+        WHEN endswith({type_name}, ',0)') THEN {cast_text} || '.0'
         WHEN endswith({type_name}, '>') THEN {container_text}
         ELSE {cast_text} END"""
 

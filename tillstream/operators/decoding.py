@@ -7,7 +7,7 @@ or leaves the JVM, and it all works on streams as well as tables.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions import fields, variants
+from tillstream.functions import fields, json_text, variants
 from tillstream.schemas import MESSAGE_COLUMNS, POSITION
 
 # The five fields of a transaction: the column that holds each, and its name in a message.
@@ -25,8 +25,10 @@ FIELD_TYPE = (
     "kind: STRING, text: STRING>"
 )
 
-_JSON = variants.without_half_pairs_sql("doc")
-_IS_SHALLOW = variants.is_shallow_sql("doc")
+_TAKEN_APART = f"""IF(
+    _is_awkward,
+    IF({json_text.is_valid_sql("_json")}, {json_text.take_apart_sql("_json")}, NULL),
+    NULL)"""
 _KNOWN_NAMES = ", ".join(f"'{name}'" for name in FIELDS.values())
 _EXTRA_COUNT = " - ".join(["size(entries)", *(f"int(isnotnull({column}))" for column in FIELDS)])
 
@@ -36,21 +38,22 @@ def parse(messages: DataFrame) -> DataFrame:
 
     Spark's parser ignores whatever follows the first JSON value. So the text is parsed as the
     array `[text, hash of text]`: only if it is exactly one value is the hash the second element.
+    Where an entry is only a stand-in (see `json_text`), the map `written` has its true text.
     """
-    sealed = messages.selectExpr(
-        "*",
-        "try_validate_utf8(string(msg_value)) AS doc",
-        "xxhash64(msg_value) AS _seal",
-    ).selectExpr("*", f"try_parse_json(concat('[', {_JSON}, ',', string(_seal), ']')) AS _pair")
+    sealed = _with_stand_ins(
+        messages.selectExpr(
+            "*", "try_validate_utf8(string(msg_value)) AS doc", "xxhash64(msg_value) AS _seal"
+        )
+    ).selectExpr("*", "try_parse_json(concat('[', _json, ',', string(_seal), ']')) AS _pair")
     opened = sealed.selectExpr(
         "*",
-        f"try_variant_get(_pair, '$[1]', 'bigint') <=> _seal AND {_IS_SHALLOW} AS _is_json",
+        "try_variant_get(_pair, '$[1]', 'bigint') <=> _seal AS _is_json",
         "try_variant_get(_pair, '$[0]', 'map<string, variant>') AS _object",
     )
     return _compute_once(
         opened,
-        drop="_seal, _pair, _is_json, _object",
-        entries="IF(_is_json, _object, NULL)",
+        drop="_seal, _json, _entries, _pair, _is_json, _object",
+        entries="IF(_is_json, coalesce(_entries, _object), NULL)",
         reason="""CASE
             WHEN msg_value IS NULL THEN 'no_value'
             WHEN doc IS NULL THEN 'invalid_utf8'
@@ -65,10 +68,11 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     Its fields have no time of arrival, so any message overrides them. Should a damaged dump repeat
     an id, those documents merge in the order of `doc_no`.
     """
-    return documents.selectExpr(
+    return _with_stand_ins(documents).selectExpr(
         "id_transacao",
         "doc",
-        f"CAST(parse_json({_JSON}) AS MAP<STRING, VARIANT>) AS entries",
+        "coalesce(_entries, CAST(parse_json(_json) AS MAP<STRING, VARIANT>)) AS entries",
+        "written",
         "timestamp(NULL) AS arrived_at",
         "bigint(NULL) AS msg_partition",
         "doc_no AS msg_offset",
@@ -84,7 +88,8 @@ def with_fields(parsed: DataFrame, *columns: str) -> DataFrame:
             "*", f"schema_of_variant({value}) AS _type", f"string({value}) AS _text"
         )
         as_written = variants.as_written_sql("doc", FIELDS[column], "_text")
-        field = f"IF(_type IS NULL, NULL, {_field_sql('_type', '_text', as_written)})"
+        present = _field_sql(f"'{FIELDS[column]}'", "_type", "_text", as_written)
+        field = f"IF(_type IS NULL, NULL, {present})"
         decoded = _compute_once(probed, drop="_type, _text", **{column: field})
     if "id" in columns and "id_transacao" not in parsed.columns:
         return decoded.withColumn("id_transacao", fields.text("id"))
@@ -98,10 +103,9 @@ def with_all_fields(parsed: DataFrame) -> DataFrame:
         with_fields(parsed, *FIELDS), drop="entries", _all=f"IF({_EXTRA_COUNT} > 0, entries, map())"
     )
     others = f"map_filter(_all, (name, value) -> name NOT IN ({_KNOWN_NAMES}))"
-    field = _field_sql("schema_of_variant(value)", "string(value)", "string(value)")
-    return decoded.selectExpr(
-        "* EXCEPT (_all)", f"transform_values({others}, (name, value) -> {field}) AS extras"
-    )
+    field = _field_sql("name", "schema_of_variant(value)", "string(value)", "string(value)")
+    extras = f"transform_values({others}, (name, value) -> {field}) AS extras"
+    return decoded.selectExpr("* EXCEPT (_all, written)", extras)
 
 
 def accepted(messages: DataFrame, *columns: str) -> DataFrame:
@@ -140,9 +144,29 @@ def typed_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def _field_sql(type_name: str, cast_text: str, container_text: str) -> str:
+def _with_stand_ins(rows: DataFrame) -> DataFrame:
+    """Add `_json`, the `doc` as VARIANT can take it, and an awkward one's `_entries` and `written`.
+
+    The rare path has a projection to itself, since lambdas keep one out of generated code.
+    """
+    checked = _compute_once(
+        rows.selectExpr("*", f"{variants.without_half_pairs_sql('doc')} AS _whole"),
+        drop="_whole",
+        _json="_whole",
+        _is_awkward=json_text.is_awkward_sql("doc"),
+    )
+    return checked.selectExpr("*", f"{_TAKEN_APART} AS _apart").selectExpr(
+        "* EXCEPT (_json, _is_awkward, _apart)",
+        """CASE WHEN NOT _is_awkward THEN _json
+            WHEN _apart IS NOT NULL THEN nvl2(_apart.entries, '{}', '0') END AS _json""",
+        "_apart.entries AS _entries",
+        "_apart.written",
+    )
+
+
+def _field_sql(name: str, type_name: str, cast_text: str, container_text: str) -> str:
     kind = variants.kind_sql(type_name)
-    text = variants.text_sql(type_name, cast_text, container_text)
+    text = f"coalesce(written[{name}], {variants.text_sql(type_name, cast_text, container_text)})"
     return f"struct({', '.join(POSITION)}, {kind} AS kind, {text} AS text)"
 
 

@@ -5,16 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A filter on up to this many keys reaches Parquet key by key, so that it can skip single pages.
+MAX_PUSHED_KEYS = 512
+
 # Results or the handling of hot keys depend on these, so every reader applies them.
 REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     # Of a name repeated within a JSON object, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
 }
 
 # Applied only to sessions that this library starts.
