@@ -83,15 +83,21 @@ def score(sales: DataFrame, models: DataFrame, threshold: float = THRESHOLD) ->
     A score lies between 0 and 1. Before the first model, and for a sale without a time, version 0
     applies: 1 above the threshold and 0 otherwise.
     """
-    started = [f"int(unix_micros(vendido_em) >= {start})" for start in version_starts(models)]
-    version = F.expr(f"zeroifnull({' + '.join(started) or 0})")
-    in_order = models.selectExpr("sort_array(collect_list((valid_from, frauds, cleared, weights)))")
-    model = "_models[model_version - 1]"
+    starts = F.lit(version_starts(models)).cast("array<bigint>")
+    begun = F.filter(starts, lambda start: start <= F.unix_micros("vendido_em"))
+    sales = sales.withColumn("model_version", F.size(begun))
+    # Only the versions that these sales fall under go to the tasks; for a live batch, one or two.
+    used = [version for (version,) in sales.select("model_version").distinct().collect() if version]
+    numbered = models.withColumn("version", F.array_position(starts, F.unix_micros("valid_from")))
+    by_version = numbered.where(F.col("version").isin(used)).selectExpr(
+        "map_from_entries(collect_list((int(version), (frauds, cleared, weights))))"
+    )
+    model = "_models[model_version]"
     evidence = " + ".join(f"{model}.weights[{slot}]" for slot in _SLOT_OF_TERM)
     odds_against = f"{model}.cleared / {model}.frauds * exp(-{DAMPING}D * ({evidence}))"
     chance = F.when(F.expr("model_version > 0"), F.expr(f"1 / (1 + {odds_against})"))
     return (
-        sales.withColumns({"model_version": version, "_models": in_order.scalar()})
+        sales.withColumn("_models", by_version.scalar())
         .withColumn("score", chance.otherwise(money.exceeds("valor_total", threshold).cast("int")))
         .drop("_models")
     )

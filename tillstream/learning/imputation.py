@@ -13,8 +13,6 @@ from tillstream.operators.joins import lookup
 
 # The shop-wide mix of categories weighs as much as this many sales of the customer's own.
 PRIOR_SALES = 3
-# A busy account's sales of one amount band are spread over this many join keys.
-SALTS = 64
 
 
 class CategoryModel(NamedTuple):
@@ -51,26 +49,26 @@ def predict(model: CategoryModel, sales: DataFrame) -> DataFrame:
     """Add the most probable of all categories as `predicted`.
 
     Of the categories that a customer never bought, only the band's favourite can win. Scoring
-    that one and the customer's own gives the exact answer without trying every category.
+    that one and the customer's own gives the exact answer without trying every category. Each
+    customer and band is scored once, and only the join back to the sales has a hot key to split.
     """
-    case = ["id_cliente", "band", "salt"]
-    banded = sales.selectExpr(
-        "*", f"{AMOUNT_BAND} AS band", f"pmod(hash(id_transacao), {SALTS}) AS salt"
-    )
+    case = ["id_cliente", "band"]
+    banded = sales.selectExpr("*", f"{AMOUNT_BAND} AS band")
     cases = banded.select(case).distinct()
 
     def guess(bought: str) -> str:
         return f"(-({bought} + {PRIOR_SALES} * prior) * likelihood AS doubt, categoria)"
 
     favourites = model.prices.groupBy("band").agg(F.expr(f"min({guess('0')}) AS guess"))
-    own = lookup(cases.join(model.habits, "id_cliente"), model.prices, ["categoria", "band"])
+    habits = lookup(model.habits, cases, ["id_cliente"], "inner")
+    own = lookup(habits, model.prices, ["categoria", "band"])
     best = (
         own.selectExpr(*case, f"{guess('bought')} AS guess")
         .unionByName(lookup(cases, favourites, ["band"], "inner"))
         .groupBy(case)
         .agg(F.expr("min(guess).categoria AS predicted"))
     )
-    return lookup(banded, best, case).drop("band", "salt")
+    return lookup(banded, best, case).drop("band")
 
 
 def accuracy(model: CategoryModel, predicted: DataFrame) -> DataFrame:

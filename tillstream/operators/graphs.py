@@ -3,6 +3,7 @@
 Whatever ties n customers together costs n edges here, never all of their pairs.
 """
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from tillstream.operators.joins import lookup
 from tillstream.operators.sales import ATTRIBUTED, verdicts
 from tillstream.sources.scratch import stage
 
+# Pruning rewrites the links, which costs about as much as two hops over them.
+HOPS_PER_PRUNING = 4
+
 
 def linked_accounts(messages: DataFrame) -> DataFrame:
     """Every account with the group that it belongs to by appearing on the same transactions."""
@@ -77,27 +81,34 @@ def fraud_distances(
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Search outward from all sources at once; nodes that share a `circle` are one hop apart.
 
-    Each reached `node` gets its `hops` and the least `source` at that distance. A neighbour of
-    one level can only be in that level, the one before or the next, so a step looks at no more.
+    Each reached `node` gets its `hops` and the least `source` at that distance. Every few hops the
+    nodes that are settled, and with them the circles that are used up, are dropped from the links,
+    and their levels are folded into one table.
     """
-    memberships = stage(memberships.distinct())
+    links = stage(memberships.distinct())
     levels = [stage(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))]
-    while not levels[-1].isEmpty():
+    settled = []
+    for hops in itertools.count(1):
+        if levels[-1].isEmpty():
+            return reduce(DataFrame.unionByName, settled + levels)
+        if len(levels) > HOPS_PER_PRUNING:
+            settled.append(stage(reduce(DataFrame.unionByName, levels[:-1])))
+            links, levels = stage(lookup(links, settled[-1], ["node"], "left_anti")), levels[-1:]
         circles = (
-            lookup(memberships, levels[-1], ["node"], "inner")
+            lookup(links, levels[-1], ["node"], "inner")
             .groupBy("circle")
             .agg(F.min("source").alias("source"))
         )
-        neighbours = lookup(memberships, circles, ["circle"], "inner").selectExpr(
-            "node", f"{len(levels)} AS hops", "source"
+        neighbours = lookup(links, circles, ["circle"], "inner").selectExpr(
+            "node", f"{hops} AS hops", "source"
         )
+        # A neighbour of one level can only be in that level, the one before or the next.
         reached = (
             reduce(DataFrame.unionByName, levels[-2:], neighbours)
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
-        levels.append(stage(reached.where(f"hops = {len(levels)}")))
-    return reduce(DataFrame.unionByName, levels)
+        levels.append(stage(reached.where(f"hops = {hops}")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
