@@ -10,11 +10,14 @@ from tillstream.operators import (
     profiling,
     publishing,
     reconciliation,
+    republishing,
     sketches,
 )
-from tillstream.sources.scratch import checkpoint
+from tillstream.schemas import MESSAGE_COLUMNS
+from tillstream.sources import files
+from tillstream.sources.scratch import checkpoint, stage
 from tillstream.sources.tables import read_table, spread
-from tillstream.sources.topic import open_topic, sales_topic
+from tillstream.sources.topic import FolderTopic, open_topic, sales_topic
 from tillstream.streaming.publisher import publish
 from tillstream.workspace import Workspace
 
@@ -119,3 +122,56 @@ def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each reader is behind in each partition, and how often it was set back."""
     messages = read_table(spark, data_dir, "vendas_raw")
     return positions.reader_lag(messages, read_table(spark, data_dir, "offset_commits"))
+
+
+def topic_rekey(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    destination: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Copy the topic to a new one keyed by transaction, so that corrections follow their sale.
+
+    `destination` is a folder that doesn't exist yet. It gets as many `partitions` as the old topic
+    has, unless told otherwise.
+    """
+    destination = destination or Workspace(spark, out_dir).path("rekeyed_topic")
+    if partitions is None:
+        old = read_table(spark, data_dir, "vendas_raw").select("msg_partition")
+        partitions = max(old.distinct().count(), 1)
+    routed = republishing.route_by_transaction(sales_topic(spark, data_dir).read(), partitions)
+    republishing.renumber(stage(routed)).write.parquet(destination)
+    return spark.read.parquet(destination).selectExpr(
+        "source_partition AS msg_partition",
+        "source_offset AS msg_offset",
+        "arrived_at",
+        "bigint(length(msg_value)) AS value_bytes",
+        "msg_key AS new_key",
+        "msg_partition AS new_partition",
+        "msg_offset AS new_offset",
+    )
+
+
+def quarantine_redrive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    destination: str | None = None,
+) -> DataFrame:
+    """Recover rejected messages that are only wrongly encoded or wrapped, and hand them back.
+
+    They are appended to the folder topic `destination` under their old keys and positions, except
+    those that it holds already.
+    """
+    workspace = Workspace(spark, out_dir)
+    rejected = stage(decoding.rejected(sales_topic(spark, data_dir).read()))
+    mended = workspace.save("mended_quarantine", republishing.mend(rejected))
+    topic = FolderTopic(spark, destination or workspace.path("redriven_topic"))
+    due = republishing.as_messages(mended).where("repair != 'none'")
+    if files.exists(spark, topic.path):
+        due = due.join(topic.read(), ["msg_partition", "msg_offset"], "left_anti")
+    due.select(*MESSAGE_COLUMNS).write.mode("append").parquet(topic.path)
+    return republishing.describe_mended(mended)
