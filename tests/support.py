@@ -111,6 +111,21 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metric(rows, operator: str, name: str) -> int:
+    """A metric's sum over the operators of one kind, in the plan of a DataFrame that has run."""
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith(operator):
+            total += node.metrics().apply(name).value()
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+    return total
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | datetime)]
     times = [value.replace(tzinfo=None) for value in row if isinstance(value, datetime)]

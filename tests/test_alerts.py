@@ -69,6 +69,21 @@ def test_a_second_replay_changes_nothing(spark, messy_shop, out):
     assert_same_rows(jobs.alert_store_replay(spark, messy_shop, out), first)
 
 
+def test_expired_alerts_leave_storage_and_only_a_later_message_brings_one_back(
+    spark, tmp_path, out, monkeypatch
+):
+    def stored_after(*messages):
+        jobs.alert_expiry_stream(spark, deliver(tmp_path, "vendas_raw", messages), out)
+        [commit] = Workspace(spark, out).alerts.commits()
+        return {row.id_transacao for row in spark.read.parquet(commit.path).collect()}
+
+    monkeypatch.setattr("tillstream.streaming.alerts.SPARE_VERSIONS", 0)
+    deliver(tmp_path, "alertas", [("fraude:z", "z", "", "", "", "", at(0), None)])
+    assert stored_after(high(1, "a", 0), high(2, "b", 1), message(3, None, DAY)) == {"b", "z"}
+    assert spark.read.parquet(f"{out}/alerts/*").where("id_transacao = 'a'").isEmpty()
+    assert stored_after(high(4, "c", 0), high(5, "a", DAY + 1)) == {"a", "z"}
+
+
 def test_a_second_purge_changes_nothing(spark, messy_shop, out):
     first = tuples(jobs.active_alerts(spark, messy_shop, out))
     assert_same_rows(jobs.active_alerts(spark, messy_shop, out), first)

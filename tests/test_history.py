@@ -1,12 +1,12 @@
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from tests import plain_python
 from tests.edge_feed import EDGE_FEED
 from tests.support import assert_same_rows, at, deliver, feed, frame, message, sale, tuples
-from tillstream.functions.variants import MAX_DEPTH
 from tillstream.operators import decoding, history, positions
 from tillstream.plans import history as jobs
 from tillstream.schemas import MESSAGE_COLUMNS
@@ -31,7 +31,7 @@ def documents(stored):
 def test_loading_with_a_restart_equals_applying_messages_one_by_one(spark, request, data):
     data_dir = request.getfixturevalue(data)
     expected = plain_python.history(data_dir)
-    rows = jobs.history_load_stream(spark, data_dir).collect()
+    rows = jobs.history_load_stream(spark, data_dir, restart_after=1).collect()
     assert len(rows) == len(expected)
     for row in rows:
         document = expected[row.id_transacao]
@@ -54,7 +54,7 @@ def test_null_overwrites_and_absence_does_not(spark):
 
 def test_hostile_but_valid_messages_are_loaded(spark):
     # Made up for the test: very deep nesting, and escapes of half a surrogate pair.
-    deep = '{"a":' * (MAX_DEPTH - 1) + "1" + "}" * (MAX_DEPTH - 1)
+    deep = '{"a":' * 5_000 + "1" + "}" * 5_000
     halves = r'{"id_transacao":"b","x":{"\ud800":1,"\uDC01":2},"y":"\\ud800 🎈 [\ud83c"}'
     payloads = [f'{{"id_transacao":"a","categoria":{deep},"x":{deep},"y":"{{"}}', halves]
     messages = frame(spark, "vendas_raw", feed(payloads))
@@ -115,6 +115,46 @@ def test_positions_are_not_saved_when_the_history_cannot_be_written(spark, out,
     assert documents(workspace.history.read()) == {"a": sale("a")}
 
 
+def test_a_crash_before_the_positions_are_saved_counts_no_message_twice(spark, out, monkeypatch):
+    workspace, messages = Workspace(spark, out), feed([sale("a"), sale("b")])
+    dump, nowhere = frame(spark, "transacoes", []), spark.createDataFrame([], loader.POSITIONS)
+    write = store.write_complete
+
+    def fail_on_positions(rows, folder, *layout):
+        if "/positions/" in folder:
+            raise OSError("disk full")
+        write(rows, folder, *layout)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(store, "write_complete", fail_on_positions)
+        loader.resume(frame(spark, "vendas_raw", messages[:1]), dump, nowhere, workspace)
+    loader.resume(frame(spark, "vendas_raw", messages), dump, nowhere, workspace)
+    counts = workspace.history.read().select("id_transacao", "messages")
+    assert_same_rows(counts, [("a", 1), ("b", 1)])
+
+
+def test_repairing_again_adds_nothing(spark, tmp_path, out):
+    deliver(tmp_path, "transacoes", [(7, "a", '{"valor_total":1}'), (8, "a", '{"valor_total":2}')])
+    deliver(tmp_path, "offset_commits", [("historico", 0, 4, at(0))])
+    values = [sale("a", valor_total=90), sale("b", x=[1]), sale("b", valor_total=4), sale("unread")]
+    data = deliver(tmp_path, "vendas_raw", feed(values))
+    for _ in range(2):
+        figures = tuples(jobs.history_repair(spark, data, out))
+        assert figures == [("Desconhecida", 1, Decimal("4.00"), 3, Decimal("7.00"))]
+    [recovered] = spark.read.parquet(f"{out}/repaired_history/*").where("doc_no > 8").collect()
+    assert json.loads(recovered.doc) == sale("b", valor_total=4, x=[1])
+
+
+def test_the_manifest_keeps_every_digit(spark, tmp_path):
+    deep = "[" * 5_000 + "]" * 5_000
+    docs = [f'{{"valor_total":900719925474099.27,"id_cliente":{10**19},"x":{deep}}}']
+    docs += [f'{{"valor_total":1.00499999999999999,"id_cliente":{10**19 + 1}}}']
+    docs += ['{"id_cliente":1.0}']
+    data = deliver(tmp_path, "transacoes", [(n, str(n), doc) for n, doc in enumerate(docs)])
+    manifest = tuples(jobs.history_export_by_day(spark, data))
+    assert manifest == [(None, 3, 2, 2, Decimal("900719925474100.27"))]
+
+
 @pytest.mark.parametrize("side", [positions.unread, positions.already_read])
 def test_many_positions_are_joined_to_the_same_effect(spark, messy_shop, monkeypatch, side):
     messages = read_table(spark, messy_shop, "vendas_raw")

@@ -5,9 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import final_plan, metric, tuples
 from tillstream import catalog
-from tillstream.operators import alerts, decoding, history, joins, positions, profiling, report
+from tillstream.operators import (
+    alerts,
+    decoding,
+    graphs,
+    history,
+    joins,
+    positions,
+    profiling,
+    report,
+)
 from tillstream.plans import sales
 from tillstream.session import overridden
 from tillstream.sources.tables import read_table, stream_table
@@ -38,8 +47,8 @@ def test_no_python_and_no_join_without_keys(spark, small_shop, capsys, name):
 
 def test_alerts_parse_each_message_once_and_never_shuffle(messages, capsys):
     plan = explained(alerts.to_alerts(messages), capsys)
-    # The only other thing parsed is a field that turns out to be an array or object.
-    assert re.findall(r"parseJson\((?!get_json_object)(\w+)", plan) == ["concat"]
+    # All else that is parsed is a field that is an array or object, or that VARIANT cannot hold.
+    assert re.findall(r"parseJson\((?!get_json_object|CASE)(\w+)", plan) == ["concat"]
     assert "Exchange" not in plan
     assert "msg_key" not in plan
 
@@ -80,6 +89,55 @@ def test_positions_and_expiry_reach_the_parquet_scan(spark, small_shop, messages
     assert re.search(r"PushedFilters: .*GreaterThan\(expires_at", live)
 
 
+def test_an_offset_bound_reaches_the_scan_with_a_thousand_partitions(spark, messages, capsys):
+    saved = spark.range(1_000).selectExpr("id AS msg_partition", "7 * id AS next_offset")
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        unread = explained(positions.unread(messages, saved), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset", unread)
+
+
+@pytest.fixture(scope="module")
+def large_store(spark, tmp_path_factory):
+    """200,000 keys in one commit, then two commits that touch three of them."""
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    workspace = Workspace(spark, str(tmp_path_factory.mktemp("large_store")))
+    counts = workspace.store("counts", "key STRING, n BIGINT", add_up, key="key")
+    for keys in (200_000, 3, 2):
+        counts.add(spark.range(0, keys, 1, 2).selectExpr("md5(string(id)) AS key", "1 AS n"))
+    return counts
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, large_store):
+    narrow = joins.narrow_to(spark.range(2, 6).selectExpr("md5(string(id)) AS key"))
+    touched = narrow(large_store.scan(large_store.commits()))
+    assert len(touched.collect()) == 5
+    assert metric(touched, "Scan", "numOutputRows") < 10_000
+
+
+def test_reading_a_store_shuffles_only_the_keys_of_recent_commits(large_store):
+    totals = large_store.read().selectExpr("count(*)", "sum(n)", "max(n)")
+    assert [tuple(row) for row in totals.collect()] == [(200_000, 200_005, 3)]
+    assert 0 < metric(totals, "Exchange", "shuffleRecordsWritten") < 30
+
+
+def test_the_links_shrink_as_a_search_runs_along_a_chain(spark, monkeypatch):
+    link_counts, stage = [], graphs.stage
+
+    def counting(rows):
+        staged = stage(rows)
+        link_counts.extend([staged.count()] if "circle" in rows.columns else [])
+        return staged
+
+    monkeypatch.setattr(graphs, "stage", counting)
+    chain = spark.range(10).selectExpr("id AS circle", "explode(array(id, id + 1)) AS node")
+    reached = graphs.nearest_sources(chain, spark.range(1).toDF("node"))
+    assert sorted(tuples(reached)) == [(node, node, 0) for node in range(11)]
+    assert link_counts == [20, 13, 5]
+
+
 def test_top_customers_are_cut_down_before_the_shuffle_and_scanned_once(spark, small_shop):
     plan = final_plan(sales.top_customers_by_category(spark, small_shop))
     assert re.search("WindowGroupLimit.*Partial", plan)
@@ -103,6 +161,7 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, how):
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_keys_are_broadcast_only_up_to_their_limit(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     table = spark.range(20).selectExpr("nullif(id % 10, 0) AS key", "id")
     narrowed = joins.narrow_to(spark.sql("VALUES (NULL), (7L), (7L) AS t(key)"))(table)

@@ -24,13 +24,15 @@ from tillstream.sources import store
         ("incremental_report_stream", ["category_totals_ledger", "category_totals"]),
         ("scheduled_report_stream", ["history", "report_changes", "report"]),
         ("fan_out_run", ["quarantine", "history"]),
+        ("alert_expiry_stream", ["alert_progress", "alerts", "feed"]),
+        ("system_takeover", ["alert_progress"]),
     ],
 )
 def test_a_crash_right_after_a_write(spark, messy_shop, out, monkeypatch, name, tables):
     write, writes = store.write_complete, {table: count(1) for table in tables}
 
-    def crash_after_second_write(rows, folder, partition_by=()):
-        write(rows, folder, partition_by)
+    def crash_after_second_write(rows, folder, *layout):
+        write(rows, folder, *layout)
         table = folder.split("/")[-2]
         if table in writes and next(writes[table]) == 2:
             raise RuntimeError("made-up crash")

@@ -4,15 +4,18 @@ from decimal import Decimal
 from uuid import uuid4
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.edge_feed import EDGE_FEED, EDGE_REPORT
-from tests.support import assert_same_rows, at, deliver, feed, frame, message, sale, tuples
+from tests.support import assert_same_rows, at, deliver, feed, frame, message, run_sql, sale, tuples
 from tillstream.operators import decoding, report
 from tillstream.plans import report as jobs
+from tillstream.plans.report_sql import SCHEDULED_REPORT_STREAM
+from tillstream.plans.sales import stream_customer_totals
 from tillstream.sources import store
 from tillstream.sources.report_tables import JdbcReport, ParquetReport
-from tillstream.streaming.report import refresh
+from tillstream.sources.topic import sales_topic
+from tillstream.streaming.report import ScheduledReport, refresh
+from tillstream.streaming.runner import finish
 from tillstream.workspace import Workspace
 
 
@@ -111,10 +114,60 @@ def test_scheduled_refreshes_as_the_stream_advances(spark, tmp_path, out):
 
 def test_an_overflow_fails_scheduled_refreshes_even_if_it_is_corrected_later(spark, tmp_path):
     messages = [message(1, priced("a", 1e13, "x"), 0), message(2, priced("a", 1, "x"), 600)]
-    with pytest.raises(StreamingQueryException, match="revenue_overflow"):
+    with pytest.raises(report.ReportLimitError, match="revenue_overflow"):
         jobs.scheduled_report_stream(spark, deliver(tmp_path, "vendas_raw", messages))
 
 
+@pytest.mark.usefixtures("one_file_per_batch")
+@pytest.mark.parametrize("category", ["fleeting", "x" * 101])
+def test_a_category_corrected_within_its_period_is_never_reported(spark, tmp_path, out, category):
+    schedule = ScheduledReport(Workspace(spark, out))
+    topic = sales_topic(spark, deliver(tmp_path, "vendas_raw", feed([priced("a", 1, category)])))
+    finish(schedule.follow(topic.stream()))
+    deliver(tmp_path, "vendas_raw", [message(2, sale("a", categoria="Moda"))])
+    finish(schedule.follow(topic.stream()))
+    assert not schedule.workspace.report.exists()
+    assert tuples(schedule.close()) == [("Moda", Decimal("1.00"), 1, minute(2))]
+
+
+@pytest.mark.usefixtures("one_file_per_batch")
+def test_the_condensed_past_is_extended_and_revised(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("tillstream.streaming.report.RECENT_PERIODS", 2)
+    batches = [
+        [message(1, priced("a", 1, "emptied"), 0), message(2, priced("b", 2, "kept"), 0)],
+        [message(3, priced("a", 3, "kept"), 500), message(4, priced("c", 4, "other"), 1_000)],
+        [message(5, priced("c", 5, "kept"), 2_000)],
+        [message(1, priced("d", 6, "emptied"), 100, 1), message(2, priced("d", 6, "x"), 700, 1)],
+    ]
+    for some in (batches[:3], batches[3:]):
+        for batch in some:
+            data = deliver(tmp_path, "vendas_raw", batch)
+        result = jobs.scheduled_report_stream(spark, data, out)
+        assert_same_rows(result, run_sql(data, SCHEDULED_REPORT_STREAM))
+
+
+@pytest.mark.parametrize("job", [jobs.incremental_report_stream, stream_customer_totals])
+def test_an_absurd_amount_fails_only_the_reading_until_it_is_corrected(spark, tmp_path, out, job):
+    deliver(tmp_path, "transacoes", [])
+    data = deliver(tmp_path, "vendas_raw", feed([priced("a", 1e25, "x"), priced("b", 1e300, "x")]))
+    totals = job(spark, data, out)
+    with pytest.raises(Exception, match="overflows its column"):
+        totals.collect()
+    corrections = [message(3, priced("a", 10.5, "x")), message(4, priced("b", -0.5, "x"))]
+    [row] = job(spark, deliver(tmp_path, "vendas_raw", corrections), out).collect()
+    assert (row.total_faturado, row.qtd_transacoes) == (Decimal("10.00"), 2)
+
+
+def test_a_category_too_long_for_the_report_still_alerts_and_is_stored(spark, tmp_path, out):
+    sales = [("a", 1, 900.0, "x" * 101, at(0)), ("b", 1, 1.0, "Moda", at(0))]
+    ranked = jobs.checkout_to_report(spark, deliver(tmp_path, "compras", sales), out)
+    assert tuples(ranked) == [("Moda", Decimal("1.00"), 1, 1)]
+    workspace = Workspace(spark, out)
+    assert workspace.alerts.read().first().chave == "fraude:a"
+    assert workspace.history.read().count() == 2
+    assert tuples(store.load(spark, f"{out}/held_back_categories")) == [("x" * 101, 900, 1)]
+
+
 def test_conformance_quarantines_the_sales_of_offending_categories(spark, tmp_path, out):
     offending = [("a", 1, 1.0, "x" * 101, at(0)), ("b", 1, 6e11, None, None)]
     offending.append(("c", None, 4e11, "Desconhecida", at(0)))

@@ -2,9 +2,10 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.edge_feed import EDGE_COUNTS, EDGE_FEED
-from tests.support import at, deliver, frame, message, sale, tuples
+from tests.support import at, deliver, feed, frame, message, sale, tuples
 from tillstream import catalog
 from tillstream.cli import main
 from tillstream.sources import store
@@ -50,16 +51,17 @@ def test_a_reader_is_stopped_and_resumed_while_another_keeps_going(spark, tmp_pa
     workspace = Workspace(spark, out)
     topic = sales_topic(spark, deliver(tmp_path, "vendas_raw", EDGE_FEED[:6]))
     system = System(topic, workspace, every="200 milliseconds")
-    feed, alerts = system.start("feed"), system.start("alerts")
+    history, alerts = system.start("history"), system.start("alerts")
     try:
         stop_after(alerts, batches=1)
         deliver(tmp_path, "vendas_raw", EDGE_FEED[6:])
-        wait_for(lambda: workspace.read_feed().count() == 7)
+        wait_for(lambda: workspace.history.read().count() == 12)
         assert workspace.alerts.read().count() == 2
         alerts = system.start("alerts")
         wait_for(lambda: workspace.alerts.read().count() == 6)
+        wait_for(lambda: workspace.feed.read().count() == 7)
     finally:
-        feed.stop()
+        history.stop()
         alerts.stop()
 
 
@@ -84,6 +86,29 @@ def test_a_running_system_picks_up_messages_and_restamps_an_idle_report(spark, t
     assert workspace.report.read().count() == 6
 
 
+def test_a_reader_that_dies_ends_a_running_system(spark, tmp_path, out, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr("tillstream.streaming.history.load", fail)
+    topic = sales_topic(spark, deliver(tmp_path, "vendas_raw", EDGE_FEED))
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        System(topic, Workspace(spark, out), every="200 milliseconds").run()
+    assert spark.streams.active == []
+
+
+def test_deeply_nested_sales_alert_and_add_revenue(spark, tmp_path, out):
+    sales = [
+        f'{{"id_transacao":{depth},"x":{"[" * depth}{"]" * depth},"valor_total":900}}'
+        for depth in (300, 990, 5_000)
+    ]
+    topic = sales_topic(spark, deliver(tmp_path, "vendas_raw", feed(sales)))
+    system = System(topic, Workspace(spark, out))
+    system.run()
+    assert tuples(system.counts()) == [(3, 0, 3, 3, 3, 1, 3)]
+    assert system.target.read().first().total_faturado == 2_700
+
+
 def test_refreshes_go_on_after_one_that_fails(spark, out, caplog):
     workspace = Workspace(spark, out)
     load(frame(spark, "vendas_raw", [message(1, sale("a", categoria="x" * 101))]), workspace)
@@ -115,6 +140,14 @@ def test_the_services_one_by_one_from_the_command_line(cli, tmp_path, out, monke
     assert "fraude:" not in cli("show-alerts")
 
 
+def test_the_loader_can_start_from_a_groups_positions(spark, cli, tmp_path, out):
+    deliver(tmp_path, "vendas_raw", feed([sale("read"), sale("unread")]))
+    deliver(tmp_path, "offset_commits", [("historico", 0, 2, at(0))])
+    tables = {"--topic": "vendas_raw", "--commits": "offset_commits"}
+    cli("history", "--out", out, *(f"{flag}={tmp_path}/{t}.parquet" for flag, t in tables.items()))
+    assert tuples(Workspace(spark, out).history.read().select("id_transacao")) == [("unread",)]
+
+
 def test_generated_traffic_through_the_whole_system(spark, cli, tmp_path, out):
     places = ["--topic", tmp_path / "topic", "--out", out]
     for _ in range(2):

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import catalog, defaults, schemas
-from tillstream.operators import alerts, history, publishing, report
+from tillstream.operators import alerts, history, positions, publishing, report
 from tillstream.session import build_session
 from tillstream.sources import tables
 from tillstream.sources.report_tables import JdbcReport, ReportTable
 from tillstream.sources.store import superseded
 from tillstream.sources.topic import open_topic
+from tillstream.streaming.alerts import remove_expired
 from tillstream.streaming.history import log_size
 from tillstream.streaming.publisher import publish
 from tillstream.streaming.report import refresh_from
@@ -40,6 +41,9 @@ OPTIONS = {
     "data": {"required": True, "help": "folder with the input tables"},
     "out": {"required": True, "help": "folder for stores and saved positions; reuse it to resume"},
     "every": {"help": "keep running, with a batch this often, such as '10 seconds'"},
+    "commits": {"help": "Parquet table of positions; readers skip what their group has read"},
+    "alerts-group": {"default": defaults.ALERTS_READER, "help": "the alert reader's group there"},
+    "history-group": {"default": defaults.HISTORY_READER, "help": "the loader's group there"},
     "partitions": {"type": int, "default": defaults.TOPIC_PARTITIONS, "help": "of a folder topic"},
     "threshold": {"type": float, "default": defaults.THRESHOLD, "help": "alert above this amount"},
     "ttl-seconds": {"type": int, "default": defaults.ALERT_TTL_SECONDS, "help": "life of an alert"},
@@ -77,14 +81,14 @@ def generate(spark: SparkSession, args: Args) -> None:
 
 
 def raise_alerts(spark: SparkSession, args: Args) -> None:
-    """Write an alert and a feed line for each high-value message."""
-    system = _system(spark, args)
-    finish(system.start("alerts"), system.start("feed"))
+    """Write an alert and a feed line for each high-value message, and remove expired alerts."""
+    finish(_system(spark, args).start("alerts"))
 
 
 def load_history(spark: SparkSession, args: Args) -> None:
     """Merge every message into the history."""
-    system = System(open_topic(spark, args.topic), Workspace(spark, args.out), every=args.every)
+    topic, workspace = open_topic(spark, args.topic), Workspace(spark, args.out)
+    system = System(topic, workspace, every=args.every, starts=_starts(spark, args))
     finish(system.start("history"))
     log_size(system.workspace)
 
@@ -134,9 +138,7 @@ def run_sql(spark: SparkSession, args: Args) -> None:
 def compact(spark: SparkSession, args: Args) -> None:
     """With the readers stopped: fold the stores, drop expired alerts, list unused folders."""
     workspace = Workspace(spark, args.out)
-    if workspace.alerts.exists():
-        live = alerts.live(workspace.alerts.read(), args.as_of or datetime.now(UTC))
-        workspace.alerts.replace(live)
+    remove_expired(workspace.alerts, args.as_of or datetime.now(UTC))
     for store in (workspace.alerts, workspace.history, workspace.quarantine, workspace.report):
         store.compact()
         for folder in superseded(spark, store.path):
@@ -154,16 +156,17 @@ def run_job(spark: SparkSession, args: Args) -> None:
 
 
 _STREAM = ("topic", "out", "every")
+_READER = (*_STREAM, "commits", "alerts-group", "history-group")
 _ALERTS = ("threshold", "ttl-seconds", "alert-clock")
 _DATABASE = ("jdbc-url", "jdbc-table")
 
 COMMANDS = {
     "publish": (publish_sales, ("sales", *_STREAM, "partitions")),
     "generate": (generate, (*_STREAM, "partitions", "rows", "seed")),
-    "alerts": (raise_alerts, (*_STREAM, *_ALERTS)),
-    "history": (load_history, _STREAM),
+    "alerts": (raise_alerts, (*_READER, *_ALERTS)),
+    "history": (load_history, _READER),
     "report": (refresh_report, ("out", *_DATABASE, "as-of")),
-    "system": (run_system, (*_STREAM, *_ALERTS, *_DATABASE, "refresh-seconds", "as-of")),
+    "system": (run_system, (*_READER, *_ALERTS, *_DATABASE, "refresh-seconds", "as-of")),
     "show-alerts": (show_alerts, ("out", "id", "as-of", "show")),
     "show-history": (show_history, ("out", "id", "show")),
     "show-report": (show_report, ("out", *_DATABASE, "show")),
@@ -251,10 +254,20 @@ def _system(spark: SparkSession, args: Args, **settings) -> System:
         ttl_seconds=args.ttl_seconds,
         every=args.every,
         wall_clock=args.alert_clock == "wall",
+        expire=True,
+        starts=_starts(spark, args),
         **settings,
     )
 
 
+def _starts(spark: SparkSession, args: Args) -> dict[str, DataFrame]:
+    if not args.commits:
+        return {}
+    commits = tables.read_parquet(spark, args.commits, schemas.COMMITS)
+    groups = {"alerts": args.alerts_group, "history": args.history_group}
+    return {reader: positions.saved_positions(commits, group) for reader, group in groups.items()}
+
+
 def _report_table(spark: SparkSession, args: Args) -> ReportTable:
     if not args.jdbc_url:
         return Workspace(spark, args.out).report

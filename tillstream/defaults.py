@@ -8,6 +8,9 @@ ALERT_TTL_SECONDS = 86_400
 REFRESH_SECONDS = 120
 # Partitions of the sales topic.
 TOPIC_PARTITIONS = 3
+# The groups under which the topic's two readers commit their positions.
+HISTORY_READER = "historico"
+ALERTS_READER = "alertas"
 # The report's name for sales without a category.
 UNKNOWN_CATEGORY = "Desconhecida"
 # Seed of every job that draws at random.

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,18)"
 CENTS = "decimal(18,2)"
 
+# A total that is still changing is kept in parts, which no amount can make fail: whole units,
+# fractions, and a count of the amounts of 10^28 or more. Each part can be added and taken back.
+TALLY = ("units", "fractions", "oversized")
+
 
 def cents(amount: Column | str) -> Column:
     """An amount rounded half up to cents."""
@@ -27,6 +31,32 @@ def total_cents(amount: Column | str) -> Column:
     return cents(total(amount))
 
 
+def tally_parts(number: Column) -> list[Column]:
+    """What a number's plain text, or null, adds to each part of a `TALLY`."""
+    units = F.substring_index(number, ".", 1).try_cast("decimal(28,0)")
+    sign = F.when(number.startswith("-"), "-0.").otherwise("0.")
+    fraction = F.when(number.contains("."), F.concat(sign, F.substring_index(number, ".", -1)))
+    oversized = number.isNotNull() & units.isNull()
+    parts = (units, fraction.cast("decimal(19,18)"), oversized.cast("long"))
+    return [part.alias(name) for name, part in zip(TALLY, parts, strict=True)]
+
+
+def tally(number: Column) -> list[Column]:
+    """Aggregates that add numbers up into a `TALLY`."""
+    return [total(part).alias(name) for name, part in zip(TALLY, tally_parts(number), strict=True)]
+
+
+def tallied() -> Column:
+    """The exact total of a row's `TALLY`; null if it is too large to state."""
+    exact = "try_cast(units AS DECIMAL(19,0)) + CAST(fractions AS DECIMAL(37,18))"
+    return F.expr(f"IF(oversized = 0, {exact}, NULL)")
+
+
+def tallied_cents() -> Column:
+    """A row's `TALLY` rounded half up to cents. A total that is too large fails the job."""
+    return cents(F.coalesce(tallied(), F.raise_error("A revenue total overflows its column.")))
+
+
 def exceeds(amount: Column | str, threshold: float) -> Column:
     """Whether the amount is strictly above the threshold; false for a null amount."""
     amount = F.expr(amount) if isinstance(amount, str) else amount

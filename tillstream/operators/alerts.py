@@ -79,10 +79,10 @@ def latest_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("chave").agg(latest.alias("alert")).select("alert.*")
 
 
-def feed_lines(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """A line of text for every alerting message, repeats included."""
-    line = F.format_string(FEED_LINE, "chave", fields.text("amount"))
-    return high_value(messages, threshold).select("msg_partition", "msg_offset", line.alias("line"))
+def feed_lines(alerts: DataFrame) -> DataFrame:
+    """A line of text for every row of `to_alerts`, repeats included."""
+    line = F.format_string(FEED_LINE, "chave", "valor_total")
+    return alerts.select("position.msg_partition", "position.msg_offset", line.alias("line"))
 
 
 def is_live(as_of: datetime | str) -> Column:

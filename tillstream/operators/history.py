@@ -117,6 +117,12 @@ def flatten(history: DataFrame) -> DataFrame:
     )
 
 
+def to_dump(history: DataFrame, after: int) -> DataFrame:
+    """Documents as rows of a dump, numbered from above `after` with gaps. Write them at once."""
+    doc_no = F.monotonically_increasing_id() + after + 1
+    return flatten(history).select(doc_no.alias("doc_no"), "id_transacao", "doc")
+
+
 def size(history: DataFrame) -> DataFrame:
     """One row with the number of messages `accepted` into the history and of its `documents`."""
     return history.selectExpr("coalesce(sum(messages), 0) AS accepted", "count(*) AS documents")
@@ -161,14 +167,19 @@ def deciding_messages(messages: DataFrame) -> DataFrame:
 
 
 def typed_export(documents: DataFrame) -> DataFrame:
-    """A history dump with typed fields, the original document and the `sale_date`."""
-    parsed = decoding.parse_documents(documents)
+    """A history dump with typed fields, the original document and the `sale_date`.
+
+    `exact_amount` and `customer_digits` keep what a double and a 64-bit integer would lose.
+    """
+    parsed, customer = decoding.parse_documents(documents), fields.number_text("customer")
     return decoding.with_fields(parsed, "customer", "amount", "category", "sale_time").select(
         "id_transacao",
         fields.integer("customer").alias("id_cliente"),
         fields.number("amount").alias("valor_total"),
         fields.text("category").alias("categoria"),
         fields.instant("sale_time").alias("sold_at"),
+        fields.exact_number("amount").alias("exact_amount"),
+        F.when(customer.rlike(r"^-?\d+$"), customer).alias("customer_digits"),
         "doc",
         F.to_date(fields.instant("sale_time")).alias("sale_date"),
     )
@@ -178,9 +189,9 @@ def export_manifest(export: DataFrame) -> DataFrame:
     """What a typed export holds for each day."""
     return export.groupBy("sale_date").agg(
         F.count("*").alias("documents"),
-        F.count_distinct("id_cliente").alias("customers"),
+        F.count_distinct("customer_digits").alias("customers"),
         F.count("valor_total").alias("priced"),
-        money.total_cents(F.col("valor_total").cast(money.EXACT)).alias("total_faturado"),
+        money.total_cents("exact_amount").alias("total_faturado"),
     )
 
 

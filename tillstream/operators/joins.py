@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import MAX_PUSHED_KEYS
+
 # About 64 MB of hashes.
 MAX_BROADCAST_KEYS = 8_000_000
 
@@ -22,13 +24,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def narrow_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that cuts a large table down to the rows with one of these keys.
+    """A filter that cuts a large table down to the rows with a value of this one column.
+
+    A few keys are pushed into the scan, which on a store sorted by them reads a page for each. If
+    there are more, `by_hash` lets the table be scanned but not shuffled, as far as its limit goes.
+    """
+    (key,) = keys.columns
+    count = keys.count()
+    if count <= MAX_PUSHED_KEYS:
+        values = {value for (value,) in keys.collect()}
+        wanted = F.col(key).isin(sorted(values - {None}))
+        return lambda table: table.where(wanted | F.isnull(key) if None in values else wanted)
+    if count <= MAX_BROADCAST_KEYS:
+        return lambda table: by_hash(table, keys, "left_semi")
+    return lambda table: lookup(table, keys.distinct(), [key], "left_semi")
+
+
+def by_hash(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi- or anti-join on the broadcast hashes of at most `MAX_BROADCAST_KEYS` keys.
 
-    If the keys are few enough, their hashes are broadcast and the table is scanned but not
-    shuffled. A further key with the same hash then passes too, with all of its rows.
+    A further key with one of those hashes counts as a match too, with all of its rows.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return lambda table: lookup(table, keys.distinct(), keys.columns, "left_semi")
     key_hash = F.xxhash64(*keys.columns)
-    wanted = F.broadcast(keys.select(key_hash.alias("_wanted")).distinct())
-    return lambda table: table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    wanted = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return table.join(wanted, key_hash == F.col("_wanted"), how)

@@ -1,5 +1,8 @@
 """Where the topic's readers stand, and which messages lie on either side of that."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from tillstream.sources.scratch import stage
 
 # Offsets are unique within a partition, so a block never has more messages than this.
 BLOCK_SIZE = 65_536
-# Up to this many positions become a filter on the scan. Any more are joined instead.
+# The filter on the scan has this many offset bounds. Beyond that, similar positions share one.
 MAX_FILTER_POSITIONS = 64
 
 
@@ -103,12 +106,33 @@ def _commit_summary(commits: DataFrame) -> DataFrame:
 
 
 def _one_side(messages: DataFrame, positions: DataFrame, read: bool) -> DataFrame:
-    few = positions.select("msg_partition", "next_offset").take(MAX_FILTER_POSITIONS + 1)
-    if len(few) <= MAX_FILTER_POSITIONS:
-        # Parquet can skip whole row groups on this.
-        terms = [f"(msg_partition = {p} AND msg_offset < {offset})" for p, offset in few]
-        was_read = F.expr(" OR ".join(terms) or "false")
-    else:
-        messages = lookup(messages, stage(positions), ["msg_partition"])
-        was_read = F.expr("coalesce(msg_offset < next_offset, false)")
-    return messages.where(was_read if read else ~was_read).drop("next_offset")
+    """Filter by offset bounds, on which Parquet can skip row groups, and join only if need be."""
+    # There is one position for each partition of the topic.
+    known = sorted(positions.select("next_offset", "msg_partition").collect())
+    size = max(1, math.ceil(len(known) / MAX_FILTER_POSITIONS))
+    terms = []
+    for start in range(0, len(known), size):
+        offsets, partitions = zip(*known[start : start + size], strict=True)
+        bound = f"< {offsets[-1]}" if read else f">= {offsets[0]}"
+        terms.append(f"msg_partition IN ({_listed(partitions)}) AND msg_offset {bound}")
+    if not read:
+        terms.append(_other_partitions([partition for _, partition in known]))
+    bounded = messages.where(" OR ".join(terms) or "false")
+    if size == 1:
+        return bounded
+    was_read = F.expr("coalesce(msg_offset < next_offset, false)")
+    exact = lookup(bounded, stage(positions), ["msg_partition"])
+    return exact.where(was_read if read else ~was_read).drop("next_offset")
+
+
+def _other_partitions(partitions: list[int]) -> str:
+    """SQL for the partitions not listed; if possible as ranges, which statistics can rule out."""
+    if not partitions:
+        return "true"
+    if max(partitions) - min(partitions) < len(partitions):
+        return f"msg_partition < {min(partitions)} OR msg_partition > {max(partitions)}"
+    return f"msg_partition NOT IN ({_listed(partitions)})"
+
+
+def _listed(numbers: Sequence[int]) -> str:
+    return ", ".join(map(str, numbers))

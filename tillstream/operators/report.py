@@ -28,24 +28,37 @@ def category_of(field: str = "category") -> Column:
     return categories.or_unknown(fields.text(field)).alias("categoria")
 
 
-def exact_totals(history: DataFrame) -> DataFrame:
-    """Unrounded revenue and the count of documents by category."""
+def tallies(history: DataFrame) -> DataFrame:
+    """Revenue as a `money.TALLY`, and the count of documents, by category."""
     return history.groupBy(category_of()).agg(
-        money.total(fields.exact_number("amount")).alias("total_faturado"),
-        F.count("*").alias("qtd_transacoes"),
+        *money.tally(fields.number_text("amount")), F.count("*").alias("qtd_transacoes")
     )
 
 
+def exact_totals(history: DataFrame) -> DataFrame:
+    """Unrounded revenue, null if it is too large to state, and the count by category."""
+    return tallies(history).select(
+        "categoria", money.tallied().alias("total_faturado"), "qtd_transacoes"
+    )
+
+
+def in_cents(tallied: DataFrame) -> DataFrame:
+    """Put `total_faturado`, rounded to cents, in the place of a tally."""
+    first, *others = money.TALLY
+    settled = tallied.withColumn(first, money.tallied_cents()).drop(*others)
+    return settled.withColumnRenamed(first, "total_faturado")
+
+
 def revenue_by_category(history: DataFrame) -> DataFrame:
     """Revenue in cents and the count of documents by category."""
-    return exact_totals(history).withColumn("total_faturado", money.cents("total_faturado"))
+    return in_cents(tallies(history))
 
 
-def exact_customer_totals(history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Documents, unrounded revenue and high-value documents by the customer's text."""
+def customer_tallies(history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Documents, revenue as a `money.TALLY` and high-value documents by the customer's text."""
     return history.groupBy(fields.text("customer").alias("id_cliente")).agg(
         F.count("*").alias("qtd_transacoes"),
-        money.total(fields.exact_number("amount")).alias("total_faturado"),
+        *money.tally(fields.number_text("amount")),
         F.count_if(fields.exceeds("amount", threshold)).alias("high_count"),
     )
 
@@ -55,7 +68,8 @@ def problem() -> Column:
     return F.expr(
         f"""CASE
         WHEN length(categoria) > {MAX_CATEGORY_LENGTH} THEN 'category_too_long'
-        WHEN abs(round(total_faturado, 2)) >= {REVENUE_LIMIT} THEN 'revenue_overflow'
+        WHEN total_faturado IS NULL OR abs(round(total_faturado, 2)) >= {REVENUE_LIMIT}
+            THEN 'revenue_overflow'
         WHEN qtd_transacoes > {MAX_COUNT} THEN 'count_overflow' END"""
     )
 
@@ -95,12 +109,12 @@ def ranked(report: DataFrame) -> DataFrame:
 
 
 def before_and_after(opening: DataFrame, current: DataFrame) -> DataFrame:
-    """Two sets of totals side by side. A category missing from one shows 0 there."""
-    before = opening.selectExpr(
+    """Two sets of `tallies` side by side. A category missing from one shows 0 there."""
+    before = in_cents(opening).selectExpr(
         "categoria", "total_faturado AS total_before", "qtd_transacoes AS qtd_before"
     )
     return (
-        before.unionByName(current, allowMissingColumns=True)
+        before.unionByName(in_cents(current), allowMissingColumns=True)
         .groupBy("categoria")
         .agg(
             money.total_cents("total_before").alias("total_before"),
@@ -111,6 +125,17 @@ def before_and_after(opening: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def with_recovered(history: DataFrame, is_recovered: Column) -> DataFrame:
+    """Count and revenue by category, of the documents marked as recovered and of all."""
+    amount = fields.exact_number("amount")
+    return history.groupBy(category_of()).agg(
+        F.count_if(is_recovered).alias("qtd_recovered"),
+        money.total_cents(F.when(is_recovered, amount)).alias("total_recovered"),
+        F.count("*").alias("qtd_transacoes"),
+        money.total_cents(amount).alias("total_faturado"),
+    )
+
+
 def uncounted(history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """By category, the revenue that the report counts and what it misses as text."""
     amounts = history.select(

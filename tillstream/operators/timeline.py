@@ -16,6 +16,9 @@ from tillstream.operators.history import merge_fields
 from tillstream.operators.report import REPORT_FIELDS
 from tillstream.sources.scratch import checkpoint
 
+# The columns of `movements` that add up.
+MEASURES = (*money.TALLY, "qtd_transacoes")
+
 
 def merge_by_period(writes: DataFrame, columns: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """The last write to each field, per transaction and `period`."""
@@ -29,22 +32,17 @@ def movements(period_writes: DataFrame) -> DataFrame:
     """
     states = _states(period_writes, REPORT_FIELDS).select(
         report.category_of(),
-        fields.exact_number("amount").alias("amount"),
+        *money.tally_parts(fields.number_text("amount")),
+        F.lit(1).alias("qtd_transacoes"),
         "period",
         "next_period",
     )
+    put_in, taken_out = ", ".join(MEASURES), ", ".join(f"-{name}" for name in MEASURES)
     entries = states.selectExpr(
-        "categoria",
-        "stack(2, period, amount, 1, next_period, -amount, -1) AS (period, amount, documents)",
-    )
-    return (
-        entries.where("period IS NOT NULL")
-        .groupBy("categoria", "period")
-        .agg(
-            money.total("amount").alias("total_faturado"),
-            F.sum("documents").alias("qtd_transacoes"),
-        )
+        "categoria", f"stack(2, period, {put_in}, next_period, {taken_out}) AS (period, {put_in})"
     )
+    by_period = entries.where("period IS NOT NULL").groupBy("categoria", "period")
+    return by_period.agg(*(money.total(name).alias(name) for name in MEASURES))
 
 
 def standings(changes: DataFrame) -> DataFrame:
@@ -53,13 +51,13 @@ def standings(changes: DataFrame) -> DataFrame:
     Times when a category has no documents get no row.
     """
     so_far = Window.partitionBy("categoria").orderBy("period")
-    return changes.select(
+    running = changes.select(
         "categoria",
         "period",
         F.lead("period").over(so_far).alias("next_period"),
-        F.sum("total_faturado").over(so_far).alias("total_faturado"),
-        F.sum("qtd_transacoes").over(so_far).alias("qtd_transacoes"),
-    ).where("qtd_transacoes > 0")
+        *(F.sum(name).over(so_far).alias(name) for name in MEASURES),
+    )
+    return running.where("qtd_transacoes > 0").withColumn("total_faturado", money.tallied())
 
 
 def last_reported(changes: DataFrame, last_refresh: Column, refresh_seconds: int) -> DataFrame:
@@ -71,11 +69,23 @@ def last_reported(changes: DataFrame, last_refresh: Column, refresh_seconds: int
     """
     emptied_after = times.shifted("next_period", -refresh_seconds * times.SECOND)
     stamp = F.coalesce(emptied_after, last_refresh).alias("atualizado_em")
-    row = F.struct("total_faturado", "qtd_transacoes", stamp)
-    rank = F.struct(F.isnotnull(report.problem()), "period")
-    candidates = standings(changes).select("categoria", row.alias("row"), rank.alias("rank"))
-    latest = candidates.groupBy("categoria").agg(F.max_by("row", "rank").alias("row"))
-    return latest.select("categoria", "row.*")
+    deciding = _deciding_standings(changes.where(F.col("period") <= last_refresh))
+    return deciding.select("categoria", "total_faturado", "qtd_transacoes", stamp)
+
+
+def condensed(changes: DataFrame) -> DataFrame:
+    """At most two changes per category, which can stand in for all these in `last_reported`.
+
+    One leads straight to the standing that decides, and the other from there to the latest.
+    """
+    deciding = _deciding_standings(changes)
+    undone = deciding.selectExpr("categoria", "next_period", *(f"-{m} AS {m}" for m in MEASURES))
+    onward = (
+        changes.unionByName(undone, allowMissingColumns=True)
+        .groupBy("categoria")
+        .agg(F.max("next_period").alias("period"), *(F.sum(m).alias(m) for m in MEASURES))
+    )
+    return onward.where("period IS NOT NULL").unionByName(deciding.select(onward.columns))
 
 
 def daily_snapshots(messages: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def daily_snapshots(messages: DataFrame) -> DataFrame:
         .select(
             "snapshot_date",
             "categoria",
-            money.cents("total_faturado").alias("total_faturado"),
+            money.tallied_cents().alias("total_faturado"),
             "qtd_transacoes",
         )
     )
@@ -101,7 +111,7 @@ def restatement(messages: DataFrame) -> DataFrame:
     columns = ("amount", "sale_time")
     states = _states(_daily_writes(messages, columns), columns).select(
         F.to_date(fields.instant("sale_time")).alias("sale_date"),
-        fields.exact_number("amount").alias("amount"),
+        "amount",
         "period",
         "next_period",
     )
@@ -111,14 +121,20 @@ def restatement(messages: DataFrame) -> DataFrame:
         states.groupBy("sale_date")
         .agg(
             F.count_if(at_close).alias("close_count"),
-            money.total_cents(F.when(at_close, F.col("amount"))).alias("close_total"),
+            money.total_cents(F.when(at_close, fields.exact_number("amount"))).alias("close_total"),
             F.count_if(final).alias("final_count"),
-            money.total_cents(F.when(final, F.col("amount"))).alias("final_total"),
+            money.total_cents(F.when(final, fields.exact_number("amount"))).alias("final_total"),
         )
         .where("close_count > 0 OR final_count > 0")
     )
 
 
+def _deciding_standings(changes: DataFrame) -> DataFrame:
+    """Each category's latest standing that breaks a limit of the report, or else its latest."""
+    worst = Window.partitionBy("categoria").orderBy(F.isnull(report.problem()), F.desc("period"))
+    return standings(changes).withColumn("place", F.row_number().over(worst)).where("place = 1")
+
+
 def _daily_writes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     writes = accepted(messages, "id", *columns).withColumn("period", F.to_date("arrived_at"))
     return merge_by_period(writes, columns)

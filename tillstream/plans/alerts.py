@@ -52,7 +52,7 @@ def alert_feed_stream(
     """Stream the topic into a feed with a line of text for every high-value message."""
     workspace = Workspace(spark, out_dir)
     finish(streams.start_feed(sales_topic(spark, data_dir).stream(), workspace, threshold, every))
-    return workspace.read_feed()
+    return workspace.feed.read()
 
 
 def alert_store_replay(
@@ -75,6 +75,24 @@ def alert_store_replay(
     return alerts.replay_outcomes(store.read(), dump, as_of)
 
 
+def alert_expiry_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = THRESHOLD,
+    ttl_seconds: int = ALERT_TTL_SECONDS,
+    every: str | None = None,
+) -> DataFrame:
+    """Stream the topic into a copy of the alert dump, removing each alert as it expires."""
+    workspace = Workspace(spark, out_dir)
+    if not workspace.alerts.exists():
+        workspace.alerts.replace(alerts.imported(read_table(spark, data_dir, "alertas")))
+    messages, settings = sales_topic(spark, data_dir).stream(), (threshold, ttl_seconds, every)
+    finish(streams.start_alert_service(messages, workspace, *settings, expire=True))
+    return workspace.alerts.read().select("chave", "categoria", "written_at", "expires_at")
+
+
 def active_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -152,8 +170,8 @@ def stream_alert_reviews(
 ) -> DataFrame:
     """Match the streams of alerts and reviews, to show which alerts got a verdict in time."""
     return streams.start_review_matching(
-        sales_topic(spark, data_dir).stream(whole_backlog=True),
-        stream_table(spark, data_dir, "revisoes", whole_backlog=True),
+        sales_topic(spark, data_dir).stream(),
+        stream_table(spark, data_dir, "revisoes"),
         Workspace(spark, out_dir),
         threshold,
         within_seconds,

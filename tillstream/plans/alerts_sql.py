@@ -97,3 +97,9 @@ SELECT id AS id_transacao, alerted_at, count(DISTINCT id_revisao) AS reviews,
 FROM alerts LEFT JOIN revisoes r ON r.id_transacao = id AND r.fraude IS NOT NULL
     AND r.revisado_em >= alerted_at AND r.revisado_em < alerted_at + INTERVAL 24 HOURS
 GROUP BY 1, 2"""
+
+ALERT_EXPIRY_STREAM = f"""
+WITH {ALERTING}, fresh AS ({_LATEST_ALERTS}),
+store AS (FROM fresh UNION ALL BY NAME FROM alertas ANTI JOIN fresh USING (chave))
+SELECT chave, categoria, written_at, expires_at FROM store
+WHERE coalesce(expires_at > (SELECT max(arrived_at) FROM vendas_raw), true)"""

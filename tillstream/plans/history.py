@@ -1,31 +1,40 @@
 """Jobs that load, explain, shrink, export and audit the history of transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillstream.operators import corrections, history, positions, profiling, reconciliation
+from pyspark.sql import functions as F
+
+from tillstream import schemas
+from tillstream.defaults import HISTORY_READER
+from tillstream.operators import (
+    corrections,
+    decoding,
+    history,
+    positions,
+    profiling,
+    reconciliation,
+    report,
+)
 from tillstream.sources.exports import export_days, read_days
-from tillstream.sources.tables import read_documents, read_table
+from tillstream.sources.scratch import stage
+from tillstream.sources.tables import read_documents, read_table, spread
 from tillstream.sources.topic import sales_topic
 from tillstream.streaming import history as loader
 from tillstream.streaming.runner import finish, stop_after
 from tillstream.workspace import Workspace
 
-# The name under which the history loader commits its positions.
-HISTORY_READER = "historico"
-
 
 def history_load_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    restart_after: int = 1,
+    restart_after: int = 0,
     every: str | None = None,
 ) -> DataFrame:
     """Stream the topic into a history with one merged document per transaction.
 
-    The loader is stopped after `restart_after` batches and resumed from its saved position, so a
-    checkpoint that cannot be resumed shows early in a long load. 0 loads in one go.
+    A rerun on the same `out_dir` resumes from the saved position. To rehearse that, `restart_after`
+    stops the loader after so many batches and starts it again.
     """
     workspace, topic = Workspace(spark, out_dir), sales_topic(spark, data_dir)
     if restart_after:
@@ -103,3 +112,33 @@ def lost_write_audit(
     )
     written = Workspace(spark, out_dir).save("lost_messages", lost)
     return reconciliation.messages_by_transaction(written)
+
+
+def history_repair(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    reader_group: str = HISTORY_READER,
+) -> DataFrame:
+    """Add the sales that were read but never stored to a copy of the dump, and show their revenue.
+
+    A rerun on the same `out_dir` starts from the repaired copy, and so adds nothing twice.
+    """
+    dump = read_table(spark, data_dir, "transacoes")
+    repaired = Workspace(spark, out_dir).store("repaired_history", schemas.DOCUMENTS)
+    if not repaired.exists():
+        repaired.replace(dump)
+    saved = positions.saved_positions(read_table(spark, data_dir, "offset_commits"), reader_group)
+    lost = reconciliation.lost_messages(sales_topic(spark, data_dir).read(), saved, repaired.read())
+    recovered = history.merge_documents(history.from_messages(decoding.parse(stage(lost))))
+    repaired.add(history.to_dump(recovered, after=_last_number(repaired.read())))
+
+    parsed = decoding.parse_documents(spread(repaired.read(), "doc_no"))
+    documents = decoding.with_fields(parsed, *report.REPORT_FIELDS)
+    # A parsed document has its number as its offset.
+    return report.with_recovered(documents, F.col("msg_offset") > _last_number(dump))
+
+
+def _last_number(dump: DataFrame) -> int:
+    return dump.selectExpr("coalesce(max(doc_no), 0)").first()[0]

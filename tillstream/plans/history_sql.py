@@ -1,6 +1,6 @@
 """The results of the history's jobs, stated in DuckDB SQL."""
 
-from tillstream.plans.shared_sql import MESSAGES, POSITIONS, STATES, STORED, merged
+from tillstream.plans.shared_sql import MESSAGES, POSITIONS, STATES, STORED, merged, revenue
 
 HISTORY_RESUME = f"""
 WITH {MESSAGES}, {STORED}, {POSITIONS},
@@ -87,3 +87,15 @@ SELECT id AS id_transacao, count(*) AS messages,
 FROM accepted JOIN positions USING (msg_partition)
 ANTI JOIN transacoes t ON id IS NOT DISTINCT FROM t.id_transacao
 WHERE msg_offset < next_offset GROUP BY 1"""
+
+HISTORY_REPAIR = f"""
+WITH {MESSAGES}, {STORED}, {POSITIONS},
+lost AS (
+    FROM accepted JOIN positions USING (msg_partition)
+    ANTI JOIN transacoes t ON id IS NOT DISTINCT FROM t.id_transacao
+    WHERE msg_offset < next_offset),
+recovered AS ({merged("lost")}),
+repaired AS (SELECT category, number FROM stored UNION ALL SELECT category, number FROM recovered)
+SELECT categoria, coalesce(r.qtd_transacoes, 0) AS qtd_recovered,
+    coalesce(r.total_faturado, 0) AS total_recovered, a.qtd_transacoes, a.total_faturado
+FROM ({revenue("repaired")}) a LEFT JOIN ({revenue("recovered")}) r USING (categoria)"""

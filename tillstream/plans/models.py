@@ -46,8 +46,8 @@ def stream_fraud_retraining(
 ) -> DataFrame:
     """Score the stream of sales while training a new model version on each week's verdicts."""
     scorer = FraudScorer(Workspace(spark, out_dir), retrain_seconds, threshold)
-    purchases = stream_table(spark, data_dir, "compras", whole_backlog=True)
-    reviews = stream_table(spark, data_dir, "revisoes", whole_backlog=True)
+    purchases = stream_table(spark, data_dir, "compras")
+    reviews = stream_table(spark, data_dir, "revisoes")
     return scorer.follow(purchases, reviews, every).final()
 
 

@@ -1,14 +1,23 @@
 """Jobs that produce the revenue report and explain or audit its figures."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstream.defaults import ALERT_TTL_SECONDS, CLOSING_TIME, REFRESH_SECONDS, THRESHOLD
+from tillstream.defaults import (
+    ALERT_TTL_SECONDS,
+    ALERTS_READER,
+    CLOSING_TIME,
+    HISTORY_READER,
+    REFRESH_SECONDS,
+    THRESHOLD,
+)
 from tillstream.operators import (
+    alerts,
     corrections,
     history,
+    positions,
     publishing,
     reconciliation,
     report,
@@ -17,11 +26,13 @@ from tillstream.operators import (
     timeline,
 )
 from tillstream.sources.scratch import stage
+from tillstream.sources.store import Store
 from tillstream.sources.tables import has_table, read_documents, read_table, stream_table
-from tillstream.sources.topic import FolderTopic, sales_topic
+from tillstream.sources.topic import FolderTopic, open_topic, sales_topic
 from tillstream.streaming import history as loader
 from tillstream.streaming.publisher import publish
-from tillstream.streaming.report import refresh, refresh_from, start_scheduled_report
+from tillstream.streaming.report import ScheduledReport, refresh, refresh_from
+from tillstream.streaming.runner import finish
 from tillstream.streaming.system import System
 from tillstream.streaming.totals import start_category_totals
 from tillstream.workspace import Workspace
@@ -74,9 +85,9 @@ def scheduled_report_stream(
     every: str | None = None,
 ) -> DataFrame:
     """Load the topic as a stream and refresh the report every two minutes of its time."""
-    workspace = Workspace(spark, out_dir)
-    messages = sales_topic(spark, data_dir).stream(whole_backlog=True)
-    return start_scheduled_report(messages, workspace, refresh_seconds, every).final()
+    schedule = ScheduledReport(Workspace(spark, out_dir), refresh_seconds)
+    finish(schedule.follow(sales_topic(spark, data_dir).stream(), every))
+    return schedule.close()
 
 
 def fan_out_run(
@@ -96,18 +107,63 @@ def fan_out_run(
     return system.counts()
 
 
+def system_takeover(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    topic: str | None = None,
+    history_group: str = HISTORY_READER,
+    alerts_group: str = ALERTS_READER,
+    refresh_seconds: int = REFRESH_SECONDS,
+    every: str | None = None,
+) -> DataFrame:
+    """Take over a deployment: copy its three stores, and read on from its readers' positions.
+
+    The positions are copied too, so a rerun on the same `out_dir` resumes from its own. Categories
+    too long for the report table are held back from it in `held_back_categories`.
+    """
+    workspace, table = Workspace(spark, out_dir), partial(read_table, spark, data_dir)
+
+    def seeded(store: Store, rows: DataFrame) -> DataFrame:
+        if not store.exists():
+            store.upsert(rows)
+        return store.read()
+
+    seeded(workspace.history, history.from_dump(read_documents(spark, data_dir)))
+    seeded(workspace.alerts, alerts.imported(table("alertas")))
+    seeded(workspace.report, table("faturamento_por_categoria"))
+    starts = {
+        reader: seeded(
+            workspace.store(f"{reader}_start", loader.POSITIONS),
+            positions.saved_positions(table("offset_commits"), group),
+        )
+        for reader, group in {"history": history_group, "alerts": alerts_group}.items()
+    }
+    system = System(
+        open_topic(spark, topic) if topic else sales_topic(spark, data_dir),
+        workspace,
+        refresh_seconds=refresh_seconds,
+        every=every,
+        expire=True,
+        hold_back=True,
+        starts=starts,
+    )
+    system.run()
+    return system.standing()
+
+
 def checkout_to_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow the checkout's sales all the way: publish them, run both readers, rank the report.
 
-    Sales whose category is too long for the report table are held back in a table of their own.
+    Every sale is published, stored and can alert. Only the report leaves out the categories that
+    are too long for its table; their totals are in `held_back_categories`.
     """
     workspace = Workspace(spark, out_dir)
-    too_long = F.coalesce(F.length("categoria") > report.MAX_CATEGORY_LENGTH, F.lit(False))
-    workspace.save("held_back_sales", read_table(spark, data_dir, "compras").where(too_long))
     topic = FolderTopic(spark, workspace.path("topic"))
-    sales = stream_table(spark, data_dir, "compras").where(~too_long)
-    publish(publishing.to_transactions(sales), topic, workspace.checkpoint("publisher"))
-    System(topic, workspace).run()
+    sales = publishing.to_transactions(stream_table(spark, data_dir, "compras"))
+    publish(sales, topic, workspace.checkpoint("publisher"))
+    System(topic, workspace, hold_back=True).run()
     return report.ranked(workspace.report.read().drop("atualizado_em"))
 
 
@@ -115,7 +171,7 @@ def incremental_report_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Carry the history dump's totals forward with the topic, taking back what is corrected."""
-    messages = sales_topic(spark, data_dir).stream(whole_backlog=True)
+    messages = sales_topic(spark, data_dir).stream()
     documents = read_documents(spark, data_dir)
     return start_category_totals(messages, documents, Workspace(spark, out_dir), every).final()
 

@@ -146,3 +146,29 @@ SELECT *, count(*) OVER (PARTITION BY folded) AS spellings,
     first_value(categoria) OVER (PARTITION BY folded ORDER BY documents DESC, categoria)
         AS preferred
 FROM names"""
+
+SYSTEM_TAKEOVER = f"""
+WITH {ALERTING}, {STORED},
+starts AS (
+    SELECT reader_group, msg_partition, arg_max(next_offset, (committed_at, next_offset)) AS start
+    FROM offset_commits GROUP BY ALL),
+skipped AS (
+    SELECT reader_group, seq FROM messages JOIN starts USING (msg_partition)
+    WHERE msg_offset < start),
+for_history AS (
+    FROM messages ANTI JOIN (FROM skipped WHERE reader_group = 'historico') USING (seq)),
+for_alerts AS (FROM messages ANTI JOIN (FROM skipped WHERE reader_group = 'alertas') USING (seq)),
+applied AS (FROM stored UNION ALL BY NAME FROM accepted SEMI JOIN for_history USING (seq)),
+history AS ({merged("applied")}),
+fresh AS (
+    SELECT chave, max(arrived_at) + INTERVAL 24 HOURS AS expires_at
+    FROM alerting SEMI JOIN for_alerts USING (seq) GROUP BY 1),
+store AS (FROM fresh UNION ALL BY NAME FROM alertas ANTI JOIN fresh USING (chave))
+SELECT (SELECT count(*) FROM for_history) AS history_read,
+    (SELECT count(*) FROM for_alerts) AS alerts_read,
+    count(*) AS documents,
+    round(coalesce(sum(number), 0), 2)::DECIMAL(18,2) AS total_faturado,
+    (SELECT count(*) FROM store
+        WHERE expires_at IS NULL OR expires_at > (SELECT max(arrived_at) FROM vendas_raw))
+        AS live_alerts
+FROM history"""

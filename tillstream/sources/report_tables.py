@@ -29,12 +29,8 @@ class ParquetReport(Store):
         super().__init__(spark, path, schemas.REPORT)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        self.revise(rows, rows)
-
-    def revise(self, rows: DataFrame, categories: DataFrame) -> None:
-        """Put `rows` in place of whatever is stored for `categories`."""
         if self.exists():
-            rows = rows.unionByName(self.read().join(categories, "categoria", "left_anti"))
+            rows = rows.unionByName(self.read().join(rows, "categoria", "left_anti"))
         self.replace(rows.hint("rebalance"))
 
 

@@ -5,8 +5,8 @@ So a write is all or nothing, readers are never disturbed, and an upsert costs a
 rows however large the table is. A store's `merge`, an ordinary aggregation, reduces the rows of
 several commits to one per key.
 
-A store takes one writer at a time. Nothing is ever deleted: `superseded` lists the folders that a
-retention policy can remove.
+A store takes one writer at a time. Old commits stay unless their own writer discards them:
+`superseded` lists the folders that a retention policy can remove.
 """
 
 import re
@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators import joins
 from tillstream.session import configure
 from tillstream.sources import files
 
 # A store with this many commits folds its newest ones together before it takes another.
 MAX_COMMITS = 24
+# In a store sorted by key, a lookup reads about this many rows for each key and file.
+PAGE_ROWS = 1024
 
 _COMMIT_NAME = re.compile(r"(\d+)-(\d+)\.([\w-]+)\.\w+")
 
@@ -42,7 +45,11 @@ class Commit(NamedTuple):
 
 
 class Store:
-    """A Parquet table that is changed by whole commits."""
+    """A Parquet table that is changed by whole commits.
+
+    `key` names a column whose values `merge` keeps apart. Files are then sorted by it and carry
+    Parquet's bloom filters, and reading merges only the keys that recent commits have touched.
+    """
 
     def __init__(
         self,
@@ -51,12 +58,15 @@ class Store:
         schema: str | StructType,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: Sequence[str] = (),
+        key: str | None = None,
     ):
         self.spark = configure(spark)
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
         self.partition_by = partition_by
+        self.key = key
+        self._own_folders: list[str] = []
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
@@ -72,8 +82,14 @@ class Store:
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
         commits = self.commits()
-        rows = self.scan(commits)
-        return self.merge(rows) if len(commits) > 1 else rows
+        if len(commits) <= 1:
+            return self.scan(commits)
+        if not self._is_mostly_untouched(commits):
+            return self.merge(self.scan(commits))
+        bulk, recent = self.scan(commits[:1]), self.scan(commits[1:])
+        keys = recent.select(self.key)
+        merged = self.merge(joins.by_hash(bulk, keys, "left_semi").unionByName(recent))
+        return merged.unionByName(joins.by_hash(bulk, keys, "left_anti").select(merged.columns))
 
     def latest_write(self) -> DataFrame:
         """The rows that the latest upsert added. Only `compact` folds them before the next one."""
@@ -109,14 +125,15 @@ class Store:
         if commits and commits[-1].label == label:
             return
         if len(commits) >= MAX_COMMITS:
-            self._fold(self._newest_of_similar_size(commits))
+            # The oldest commit is the bulk of the table, and only `compact` rewrites it.
+            self._fold(self._newest_of_similar_size(commits[1:]))
         number = commits[-1].last + 1 if commits else 1
         self._write(rows, number, number, label)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
         commits = self.commits()
-        self._write(rows, 1, commits[-1].last + 1 if commits else 1, None)
+        self._write(rows, 1, commits[-1].last + 1 if commits else 1, label)
 
     def compact(self) -> None:
         """Fold all commits into one, so that reading needs no merge."""
@@ -124,6 +141,25 @@ class Store:
         if len(commits) > 1:
             self._fold(commits)
 
+    def discard_own(self, spare: int) -> None:
+        """Delete the superseded folders that this object wrote, but for the `spare` newest.
+
+        Those are left for the readers that have opened them.
+        """
+        unused = set(superseded(self.spark, self.path))
+        own = [folder for folder in self._own_folders if folder in unused]
+        for folder in own[: max(len(own) - spare, 0)]:
+            files.remove(self.spark, folder)
+            self._own_folders.remove(folder)
+
+    def _is_mostly_untouched(self, commits: list[Commit]) -> bool:
+        """Whether the oldest commit outweighs the others, and their keys can be broadcast."""
+        if self.key is None:
+            return False
+        oldest, *recent = (files.size(self.spark, commit.path) for commit in commits)
+        is_bulk = oldest > 2 * sum(recent)
+        return is_bulk and self.scan(commits[1:]).count() <= joins.MAX_BROADCAST_KEYS
+
     def _newest_of_similar_size(self, commits: list[Commit]) -> list[Commit]:
         """The commits worth folding: an old one is rewritten only when newer ones outweigh it."""
         sizes = [files.size(self.spark, commit.path) for commit in commits]
@@ -136,14 +172,15 @@ class Store:
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str | None) -> None:
         name = f"{first:08d}-{last:08d}.{label or 'write'}.{uuid4().hex[:8]}"
-        write_complete(rows.to(self.schema), f"{self.path}/{name}", self.partition_by)
+        write_complete(rows.to(self.schema), f"{self.path}/{name}", self.partition_by, self.key)
+        self._own_folders.append(f"{self.path}/{name}")
 
 
 class KeyedStore(Store):
     """A store in which a row replaces the stored row with the same key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, revision BIGINT", self._latest)
+        super().__init__(spark, path, f"{schema}, revision BIGINT", self._latest, key=keys[0])
         self.keys = keys
 
     def read(self) -> DataFrame:
@@ -176,13 +213,20 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return configure(spark).read.parquet(commits[0].path)
 
 
-def write_complete(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_complete(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), key: str | None = None
+) -> None:
     """Write a new folder that `is_complete` accepts once every file is in place."""
     if partition_by:
         # Few files per value, while a value with many rows is still shared among tasks.
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    if key:
+        rows = rows.sortWithinPartitions(key)
+        options["parquet.page.row.count.limit"] = PAGE_ROWS
+        options[f"parquet.bloom.filter.enabled#{key}"] = True
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -26,20 +26,13 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return configure(spark).read.schema(schema).parquet(path)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, whole_backlog: bool = False
-) -> DataFrame:
-    """Follow a folder as files are added to it. A single file is a stream of one batch.
-
-    With `whole_backlog`, a batch takes all pending files unless the session sets a limit. That
-    suits queries that scan a store once per batch.
-    """
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Follow a folder as files are added to it. A single file is a stream of one batch."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     reader = configure(spark).readStream.schema(schema)
-    if limit := spark.conf.get(BATCH_BYTES, None if whole_backlog else str(DEFAULT_BATCH_BYTES)):
-        reader = reader.option("maxBytesPerTrigger", limit)
+    reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)))
     # By default Spark ignores files a week older than the newest; here nothing is too late.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
@@ -49,11 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `schemas.TABLES`, as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], whole_backlog)
+    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:

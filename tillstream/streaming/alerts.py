@@ -1,10 +1,11 @@
 """The alert side of the topic: the store, the feed, and the fraud team's monitors."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream import schemas
 from tillstream.defaults import ALERT_TTL_SECONDS, THRESHOLD
 from tillstream.operators import alerts
 from tillstream.operators.joins import narrow_to
@@ -17,6 +18,9 @@ RATES = "window_start TIMESTAMP, messages BIGINT, rejected BIGINT, alerts BIGINT
 FIRST_ALERTS = "id_transacao STRING, alerted_at TIMESTAMP"
 ALERT_REVIEWS = f"{FIRST_ALERTS}, reviews BIGINT, fraude BOOLEAN, revisado_em TIMESTAMP"
 
+# So many superseded folders of an expiring store are left for readers that are still at them.
+SPARE_VERSIONS = 16
+
 
 def start_alerts(
     messages: DataFrame,
@@ -39,9 +43,45 @@ def start_feed(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append a line per alerting message to the feed. The query's progress counts the lines."""
-    lines = alerts.feed_lines(messages, threshold).observe("feed", F.count("*").alias("lines"))
-    writer = lines.writeStream.format("parquet").option("path", workspace.path("feed"))
-    return runner.start(writer, workspace.checkpoint("feed"), every)
+    lines = alerts.feed_lines(alerts.to_alerts(messages, threshold))
+    counted = lines.observe("feed", F.count("*").alias("lines"))
+    return runner.start_upserts(counted, workspace.feed, workspace.checkpoint("feed"), every)
+
+
+def start_alert_service(
+    messages: DataFrame,
+    workspace: Workspace,
+    threshold: float = THRESHOLD,
+    ttl_seconds: int = ALERT_TTL_SECONDS,
+    every: str | None = None,
+    wall_clock: bool = False,
+    expire: bool = False,
+) -> StreamingQuery:
+    """Write the alert store and the feed from one reading of the topic.
+
+    With `expire`, a batch also removes the alerts that have run out by the latest arrival read so
+    far, or with `wall_clock` by now. The store then never holds more than one lifetime of alerts.
+    """
+    store, feed, progress = workspace.alerts, workspace.feed, workspace.alert_progress
+
+    def advance(batch: DataFrame, label: str) -> None:
+        with cached(alerts.to_alerts(batch, threshold, ttl_seconds, wall_clock)) as fresh:
+            store.upsert(fresh, label)
+            feed.add(alerts.feed_lines(fresh), label)
+        if expire:
+            progress.upsert(batch.selectExpr("1 AS messages", "arrived_at AS clock"), label)
+            (latest,) = progress.read().select("clock").toArrow()["clock"].to_pylist()
+            if clock := datetime.now(UTC) if wall_clock else latest:
+                remove_expired(store, clock, label)
+
+    return runner.start_batches(messages, advance, workspace.checkpoint("alerts"), every)
+
+
+def remove_expired(store: Store, as_of: datetime | str, label: str | None = None) -> None:
+    """Rewrite an alert store without the alerts that have run out, if there are any."""
+    if not store.scan(store.commits()).where(~alerts.is_live(as_of)).isEmpty():
+        store.replace(alerts.live(store.read(), as_of), label)
+        store.discard_own(SPARE_VERSIONS)
 
 
 def start_rates(
@@ -87,8 +127,8 @@ def start_review_matching(
     match. A stream-stream join cannot take a row back, so both sides are stored, and each batch
     matches anew just the transactions that it touches.
     """
-    first_alerts = workspace.store("first_alerts", FIRST_ALERTS, _earliest_alert)
-    verdicts = workspace.store("verdicts", schemas.REVIEWS, lambda rows: rows.distinct())
+    first_alerts = workspace.store("first_alerts", FIRST_ALERTS, _earliest_alert, "id_transacao")
+    verdicts = workspace.verdicts
     matches = workspace.keyed_store("alert_reviews", ALERT_REVIEWS, ["id_transacao"])
 
     def match(batch: DataFrame, label: str) -> None:

@@ -53,24 +53,35 @@ def resume(
 ) -> None:
     """Load the messages past the workspace's saved positions.
 
-    The first run starts from a history dump and the positions that go with it. New positions are
-    saved only after the history is written, so a failure in between makes the next run read the
-    same messages again and lose none.
+    The first run starts from a history dump and the positions that go with it. A run records where
+    it means to end before it writes, and saves that as its positions afterwards. After a failure in
+    between, the next run first finishes that very range, so no message is lost or counted twice.
     """
-    saved = workspace.store("positions", POSITIONS)
-    start = saved.read() if saved.exists() else checkpoint(first_positions)
-    unread = positions.unread(messages, start)
-    end = checkpoint(positions.positions_after(unread, start))
-    # Runs that end at the same positions share a label, so the stores take only the first.
-    fingerprint = end.selectExpr("hex(bit_xor(xxhash64(msg_partition, next_offset)))").first()[0]
-    decoded = decode(unread)
-    if not workspace.history.exists():
-        decoded = decoded.unionByName(history.from_dump(documents), allowMissingColumns=True)
-    with cached(decoded):
-        store(decoded, workspace, f"until-{fingerprint}")
-    saved.replace(end)
+    saved, planned = (workspace.store(name, POSITIONS) for name in ("positions", "planned_end"))
+    first_positions = checkpoint(first_positions)
+
+    def start() -> DataFrame:
+        return saved.read() if saved.exists() else first_positions
+
+    def load_planned() -> None:
+        label = f"range-{planned.commits()[-1].last}"
+        if saved.ends_with(label):
+            return
+        unread = positions.unread(messages, start())
+        decoded = decode(positions.already_read(unread, planned.read()))
+        if not workspace.history.exists():
+            decoded = decoded.unionByName(history.from_dump(documents), allowMissingColumns=True)
+        with cached(decoded):
+            store(decoded, workspace, label)
+        saved.replace(planned.read(), label)
+
+    if planned.exists():
+        load_planned()
+    planned.replace(positions.positions_after(positions.unread(messages, start()), start()))
+    load_planned()
 
 
 def log_size(workspace: Workspace) -> None:
-    accepted, documents = history.size(workspace.history.read()).first()
-    log.info("%d messages stored, %d documents in the history", accepted, documents)
+    if log.isEnabledFor(logging.INFO):
+        accepted, documents = workspace.history_size().first()
+        log.info("%d messages stored, %d documents in the history", accepted, documents)

@@ -1,16 +1,19 @@
 """Refresh the revenue report: once, by the clock, or in step with the topic's own time."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.defaults import REFRESH_SECONDS
 from tillstream.functions import times
 from tillstream.operators import report, timeline
-from tillstream.sources.report_tables import ParquetReport, ReportTable
+from tillstream.sources.report_tables import ReportTable
 from tillstream.sources.scratch import cached
 from tillstream.streaming import history as loader
 from tillstream.streaming import runner
@@ -19,15 +22,28 @@ from tillstream.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# Changes older than this many refreshes are condensed, once as many again have piled up.
+RECENT_PERIODS = 720
 
-def refresh(history: DataFrame, target: ReportTable, as_of: datetime | str | None = None) -> int:
+
+def refresh(
+    history: DataFrame,
+    target: ReportTable,
+    as_of: datetime | str | None = None,
+    hold_back: Callable[[DataFrame], object] | None = None,
+) -> int:
     """Recompute the report from all history, upsert it and return the number of categories.
 
     An empty history leaves the target untouched, even uncreated. So does a row that breaks a
-    limit of the table, which raises `ReportLimitError`.
+    limit of the table, which raises `ReportLimitError`. If `hold_back` is given, it is handed the
+    totals of categories whose names are too long, and the others are reported.
     """
     stamp = times.literal(as_of or datetime.now(UTC))
     with cached(report.exact_totals(history)) as totals:
+        if hold_back:
+            too_long = F.length("categoria") > report.MAX_CATEGORY_LENGTH
+            hold_back(totals.where(too_long))
+            totals = totals.where(~too_long)
         categories = report.validate(totals)
         if categories:
             target.upsert(report.report_rows(totals.withColumn("atualizado_em", stamp)))
@@ -36,73 +52,127 @@ def refresh(history: DataFrame, target: ReportTable, as_of: datetime | str | Non
 
 
 def refresh_from(
-    workspace: Workspace, target: ReportTable, as_of: datetime | str | None = None
+    workspace: Workspace,
+    target: ReportTable,
+    as_of: datetime | str | None = None,
+    hold_back: bool = False,
 ) -> int:
     """`refresh` from a workspace's history, which need not exist yet."""
-    return refresh(workspace.read_history(*report.REPORT_FIELDS), target, as_of)
+    aside = partial(workspace.save, "held_back_categories") if hold_back else None
+    return refresh(workspace.read_history(*report.REPORT_FIELDS), target, as_of, aside)
+
+
+@contextmanager
+def awaiting_corrections() -> Iterator[None]:
+    """Log and skip a refresh that breaks a limit of the table, since a correction may yet come."""
+    try:
+        yield
+    except report.ReportLimitError as problem:
+        log.error("Report not refreshed: %s", problem)
 
 
 def start_refreshes(
-    workspace: Workspace, target: ReportTable, refresh_seconds: int = REFRESH_SECONDS
+    workspace: Workspace,
+    target: ReportTable,
+    refresh_seconds: int = REFRESH_SECONDS,
+    hold_back: bool = False,
 ) -> StreamingQuery:
     """Refresh the report from `workspace.history` by the clock, whether or not messages came.
 
-    Refreshes never overlap, and ones that were missed are not made up for. One that breaks a limit
-    of the table is logged and skipped, since a correction may arrive before the next.
+    Refreshes never overlap, and ones that were missed are not made up for.
     """
 
     def on_tick(_tick: DataFrame, _label: str) -> None:
-        try:
-            refresh_from(workspace, target)
-        except report.ReportLimitError as problem:
-            log.error("Report not refreshed: %s", problem)
+        with awaiting_corrections():
+            refresh_from(workspace, target, hold_back=hold_back)
 
     ticks = workspace.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     every = f"{refresh_seconds} seconds"
     return runner.start_batches(ticks, on_tick, workspace.checkpoint("refreshes"), every)
 
 
-def start_scheduled_report(
-    messages: DataFrame,
-    workspace: Workspace,
-    refresh_seconds: int = REFRESH_SECONDS,
-    every: str | None = None,
-) -> runner.LiveTable:
-    """Load the history and keep the report as refreshes at fixed times of arrival would leave it.
+class ScheduledReport:
+    """Loads the history, and keeps the report as refreshes at fixed times of arrival leave it.
 
     A batch can span thousands of refreshes, so they aren't run one by one. The job stores what
-    each refresh changes per category, and writes the outcome of all that are due after each batch.
-    A message read out of order revises the refreshes that should have seen it.
+    each refresh changes per category, and after each batch writes the outcome of those that are
+    due. The newest is not due until a later arrival or the end of the input closes its period.
+
+    A message read out of order revises the refreshes that should have seen it. For that reason a
+    broken limit only holds the report back while the stream runs, and fails the run at its end.
     """
-    changes = RunningTotals(
-        workspace,
-        "report_changes",
-        report.REPORT_FIELDS,
-        timeline.movements,
-        ["categoria", "period"],
-        by_period=True,
-    )
-    clock = workspace.store(
-        "last_refresh", "micros BIGINT", lambda rows: rows.selectExpr("max(micros) AS micros")
-    )
-    period = times.ceiling("arrived_at", refresh_seconds * times.SECOND)
-
-    def advance(batch: DataFrame, label: str) -> None:
+
+    def __init__(self, workspace: Workspace, refresh_seconds: int = REFRESH_SECONDS):
+        self.workspace, self.refresh_seconds = workspace, refresh_seconds
+        self.period = refresh_seconds * times.SECOND
+        self.changes = RunningTotals(
+            workspace,
+            "report_changes",
+            report.REPORT_FIELDS,
+            timeline.movements,
+            ["categoria", "period"],
+            by_period=True,
+        )
+        self.clock = workspace.store(
+            "last_refresh", "micros BIGINT", lambda rows: rows.selectExpr("max(micros) AS micros")
+        )
+        # `timeline.condensed` of all changes before `until`.
+        self.past = workspace.store(
+            "report_past", f"{self.changes.totals.schema.toDDL()}, until BIGINT"
+        )
+
+    def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        checkpoint = self.workspace.checkpoint("scheduled_report")
+        return runner.start_batches(messages, self._advance, checkpoint, every)
+
+    def close(self) -> DataFrame:
+        """At the end of the input, make the last refresh and return the report."""
+        if (newest := self._newest()) is not None:
+            self._refresh_until(newest)
+        return self.workspace.report.read()
+
+    def _advance(self, batch: DataFrame, label: str) -> None:
+        period = times.ceiling("arrived_at", self.period)
         with cached(loader.decode(batch).withColumn("period", period)) as decoded:
-            loader.store(decoded, workspace, label)
-            changes.apply(decoded.where("reason IS NULL"), label)
-            clock.upsert(decoded.selectExpr("unix_micros(period) AS micros"), label)
-        last_refresh = F.timestamp_micros(F.lit(clock.read().first().micros))
-        _upsert_outcome(changes.totals.read(), last_refresh, refresh_seconds, workspace.report)
-
-    query = runner.start_batches(messages, advance, workspace.checkpoint("scheduled_report"), every)
-    return runner.LiveTable(query, workspace.report.read)
-
-
-def _upsert_outcome(
-    changes: DataFrame, last_refresh: Column, refresh_seconds: int, target: ParquetReport
-) -> None:
-    """Write what the refreshes so far leave of every category that the changes mention."""
-    with cached(timeline.last_reported(changes, last_refresh, refresh_seconds)) as rows:
-        if report.validate(rows):
-            target.revise(report.report_rows(rows), changes.select("categoria").distinct())
+            loader.store(decoded, self.workspace, label)
+            self.changes.apply(decoded.where("reason IS NULL"), label)
+            self.clock.upsert(decoded.selectExpr("unix_micros(period) AS micros"), label)
+        if (newest := self._newest()) is not None:
+            if len(self.clock.commits()) > 1:
+                self._condense(newest)
+            with awaiting_corrections():
+                self._refresh_until(newest - self.period)
+
+    def _newest(self) -> int | None:
+        return self.clock.merge(self.clock.scan(self.clock.commits())).first().micros
+
+    def _condensed_until(self) -> int | None:
+        return self.past.read().selectExpr("max(until)").first()[0] if self.past.exists() else None
+
+    def _relevant_changes(self) -> DataFrame:
+        """The condensed past and every change since, which is all that a refresh has to add up."""
+        changes, until = self.changes.totals.read(), self._condensed_until()
+        if until is None:
+            return changes
+        recent = changes.where(F.col("period") >= F.timestamp_micros(F.lit(until)))
+        return recent.unionByName(self.past.read().drop("until"))
+
+    def _condense(self, newest: int) -> None:
+        """Extend the condensed past, or work it out anew if the latest batch has changed it."""
+        until, horizon = self._condensed_until(), newest - RECENT_PERIODS * self.period
+        latest = self.changes.totals.latest_write()
+        if until is None or not latest.where(F.unix_micros("period") < until).isEmpty():
+            source = self.changes.totals.read()
+        elif horizon - until >= RECENT_PERIODS * self.period:
+            source = self._relevant_changes()
+        else:
+            return
+        before = source.where(F.col("period") < F.timestamp_micros(F.lit(horizon)))
+        self.past.replace(timeline.condensed(before).withColumn("until", F.lit(horizon)))
+
+    def _refresh_until(self, micros: int) -> None:
+        """Write what the refreshes up to then leave of every category that they ever reported."""
+        changes, last_refresh = self._relevant_changes(), F.timestamp_micros(F.lit(micros))
+        with cached(timeline.last_reported(changes, last_refresh, self.refresh_seconds)) as rows:
+            if report.validate(rows):
+                self.workspace.report.replace(report.report_rows(rows).hint("rebalance"))

@@ -4,6 +4,7 @@ Everywhere in this package, `every` is a trigger interval such as "2 minutes". W
 works off the input that is there, in as many batches as that takes, and ends.
 """
 
+import math
 import time
 from collections.abc import Callable
 from concurrent.futures import Future
@@ -86,12 +87,26 @@ def start_upserts(
     return start_batches(stream, upsert, checkpoint, every)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for all queries to end. One that fails doesn't stop the others; it is raised last."""
-    while any(query.isActive for query in queries):
+def finish(*queries: StreamingQuery, seconds: float = math.inf) -> bool:
+    """Wait up to `seconds` for all queries to end, and say whether they have.
+
+    If one fails, the others are stopped and its failure is raised, so that nothing goes on from
+    input that has frozen. Each resumes from its own saved position.
+    """
+    deadline = time.monotonic() + seconds
+    while True:
+        ended = [query for query in queries if not query.isActive]
+        if failure := next(filter(None, (query.exception() for query in ended)), None):
+            for query in queries:
+                query.stop()
+            raise failure
+        if len(ended) == len(queries):
+            for query in queries:
+                query.awaitTermination()
+            return True
+        if time.monotonic() >= deadline:
+            return False
         time.sleep(_POLL_SECONDS)
-    for query in queries:
-        query.awaitTermination()
 
 
 def stop_after(query: StreamingQuery, batches: int) -> None:

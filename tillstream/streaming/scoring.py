@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream import schemas
 from tillstream.defaults import THRESHOLD
 from tillstream.functions import times
 from tillstream.learning import fraud, signals
@@ -22,7 +21,10 @@ SCORES = "id_transacao STRING, vendido_em TIMESTAMP, model_version INT, score DO
 
 
 class FraudScorer:
-    """Scores each sale once, with the model version that was valid when the sale was made.
+    """Scores each sale once, with the latest version trained so far that was valid at its time.
+
+    A score is a decision taken on arrival and is never revised. So it depends on the order of
+    reading: a sale that is read ahead of the verdicts gets an older version than it could have had.
 
     A version is trained whenever a period of review time closes, on the verdicts known by then, so
     no score rests on a later verdict, even in a replay. Version 0 is the fixed threshold, and a
@@ -39,8 +41,8 @@ class FraudScorer:
         self.workspace = workspace
         self.retrain_seconds = retrain_seconds
         self.threshold = threshold
-        self.sales = workspace.store("described_sales", signals.DESCRIBED_SALES)
-        self.verdicts = workspace.store("verdicts", schemas.REVIEWS, lambda rows: rows.distinct())
+        self.sales = workspace.store("described_sales", signals.DESCRIBED_SALES, key="id_cliente")
+        self.verdicts = workspace.verdicts
         self.models = workspace.store("models", fraud.MODELS)
         self.scores = workspace.store("scores", SCORES)
 
@@ -66,18 +68,21 @@ class FraudScorer:
         if not self.sales.exists():
             self.sales.add(signals.describe(purchases), label)
             return
-        known = self.sales.read().select(purchases.columns)
-        repeated = narrow_to(purchases.select("id_transacao"))(known)
-        fresh = purchases.distinct().join(repeated, "id_transacao", "left_anti")
-        context = narrow_to(purchases.select("id_cliente").dropna())(known)
-        self.sales.add(signals.describe(fresh, context), label)
+        # Copies of a sale have the same customer, so one lookup finds both them and the past.
+        stored = self.sales.scan(self.sales.commits()).select(purchases.columns)
+        known = narrow_to(purchases.select("id_cliente"))(stored)
+        fresh = purchases.distinct().join(known, "id_transacao", "left_anti")
+        self.sales.add(signals.describe(fresh, known), label)
 
     def _retrain(self, label: str) -> None:
         """Train a version for each period that has closed since the latest one."""
-        sales, verdicts = self.sales.read(), self.verdicts.read()
+        sales, verdicts = self.sales.scan(self.sales.commits()), self.verdicts.read()
         trained = fraud.version_starts(self.models.read())
-        if not self._due(verdicts, trained):
-            return
+        if trained:
+            # Most batches close no period, which the files' statistics are enough to show.
+            next_end = F.timestamp_micros(F.lit(trained[-1] + self.retrain_seconds * times.SECOND))
+            if verdicts.where(F.col("revisado_em") >= next_end).isEmpty():
+                return
         # Only reviews of stored sales move time on, so that reviews can safely run ahead.
         usable = lookup(verdicts, sales.select("id_transacao"), ["id_transacao"], "left_semi")
         if cutoffs := self._due(usable, trained):

@@ -1,27 +1,31 @@
 """The whole system: alerts and history read the topic independently, and the report follows."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.defaults import ALERT_TTL_SECONDS, REFRESH_SECONDS, THRESHOLD
-from tillstream.operators.history import size
+from tillstream.functions import fields, money
+from tillstream.operators import positions
 from tillstream.sources.report_tables import ReportTable
 from tillstream.sources.topic import Topic
 from tillstream.streaming import alerts, history, report, runner
 from tillstream.workspace import Workspace
 
-READERS = ("alerts", "feed", "history")
+READERS = ("alerts", "history")
 
 
 @dataclass
 class System:
     """One deployment. Each reader saves its own position, so it can be stopped and resumed alone.
 
-    The report goes to `target`, by default the workspace's Parquet report. For `wall_clock`, see
-    `operators.alerts.to_alerts`.
+    The report goes to `target`, by default the workspace's Parquet report. A reader that is named
+    in `starts` skips the messages before those positions. For `wall_clock` and `expire`, see
+    `alerts.start_alert_service`; for `hold_back`, `report.refresh`.
     """
 
     topic: Topic
@@ -32,44 +36,74 @@ class System:
     refresh_seconds: int = REFRESH_SECONDS
     every: str | None = None
     wall_clock: bool = False
+    expire: bool = False
+    hold_back: bool = False
+    starts: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.target = self.target or self.workspace.report
 
     def start(self, reader: str) -> StreamingQuery:
         """Start one of the `READERS` from its saved position."""
-        messages, workspace = self.topic.stream(), self.workspace
+        messages = self.topic.stream()
+        if reader in self.starts:
+            messages = positions.unread(messages, self.starts[reader])
         if reader == "alerts":
-            settings = (self.threshold, self.ttl_seconds, self.every)
-            return alerts.start_alerts(messages, workspace, *settings, wall_clock=self.wall_clock)
-        if reader == "feed":
-            return alerts.start_feed(messages, workspace, self.threshold, self.every)
+            settings = (self.threshold, self.ttl_seconds, self.every, self.wall_clock, self.expire)
+            return alerts.start_alert_service(messages, self.workspace, *settings)
         if reader == "history":
-            return history.start_loader(messages, workspace, self.every)
+            return history.start_loader(messages, self.workspace, self.every)
         raise ValueError(f"Unknown reader {reader!r}; choose from {', '.join(READERS)}")
 
     def run(self, as_of: datetime | str | None = None) -> None:
-        """Work off the topic and refresh the report once or, with `every`, go on until stopped."""
-        queries = [self.start(reader) for reader in READERS]
-        if self.every:
-            refreshes = report.start_refreshes(self.workspace, self.target, self.refresh_seconds)
-            queries.append(refreshes)
-        runner.finish(*queries)
-        report.refresh_from(self.workspace, self.target, as_of)
+        """Work off the topic or, with `every`, go on until stopped. A failing reader ends the run.
+
+        The report is refreshed every `refresh_seconds`, and at the end.
+        """
+        workspace, target, seconds = self.workspace, self.target, self.refresh_seconds
+        queries = []
+        try:
+            queries.extend(self.start(reader) for reader in READERS)
+            if self.every:
+                queries.append(report.start_refreshes(workspace, target, seconds, self.hold_back))
+                runner.finish(*queries)
+            while not runner.finish(*queries, seconds=seconds):
+                with report.awaiting_corrections():
+                    report.refresh_from(workspace, target, as_of, self.hold_back)
+        finally:
+            for query in queries:
+                query.stop()
+        report.refresh_from(workspace, target, as_of, self.hold_back)
 
     def counts(self) -> DataFrame:
         """One row of counts, all taken from what has been written."""
-
-        def one(rows: DataFrame, aggregate: str = "count(*)") -> Column:
-            return rows.selectExpr(aggregate).scalar()
-
         workspace, stored_report = self.workspace, self.target.read()
-        return size(workspace.history.read()).select(
+        return workspace.history_size().select(
             "accepted",
-            one(workspace.quarantine.read()).alias("rejected"),
+            _one(workspace.quarantine.read()).alias("rejected"),
             "documents",
-            one(workspace.read_feed()).alias("alert_lines"),
-            one(workspace.alerts.read()).alias("alert_keys"),
-            one(stored_report).alias("report_rows"),
-            one(stored_report, "zeroifnull(sum(qtd_transacoes))").alias("report_transactions"),
+            _one(workspace.feed.read()).alias("alert_lines"),
+            _one(workspace.alerts.read()).alias("alert_keys"),
+            _one(stored_report).alias("report_rows"),
+            _one(stored_report, "zeroifnull(sum(qtd_transacoes))").alias("report_transactions"),
         )
+
+    def standing(self) -> DataFrame:
+        """One row with what each reader of an expiring system has read, and what the stores hold.
+
+        An alert counts as live if it outlasts the topic's latest arrival.
+        """
+        workspace, now = self.workspace, _one(self.topic.read(), "max(arrived_at)")
+        revenue = workspace.read_history("amount").agg(*money.tally(fields.number_text("amount")))
+        live = workspace.alerts.read().where(F.isnull("expires_at") | (F.col("expires_at") > now))
+        return workspace.history_size().select(
+            (F.col("accepted") + _one(workspace.quarantine.read())).alias("history_read"),
+            _one(workspace.alert_progress.read(), "zeroifnull(sum(messages))").alias("alerts_read"),
+            "documents",
+            revenue.select(money.tallied_cents()).scalar().alias("total_faturado"),
+            _one(live).alias("live_alerts"),
+        )
+
+
+def _one(rows: DataFrame, aggregate: str = "count(*)") -> Column:
+    return rows.selectExpr(aggregate).scalar()

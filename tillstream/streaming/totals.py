@@ -2,8 +2,9 @@
 
 Summing messages would count a resent sale twice and leave a corrected one where it was. So a
 *ledger* holds the few fields that matter of each document, and a batch changes the totals by what
-the documents that it touches add up to now, less what they added up to before. Finding those
-documents scans the ledger, so a backlog is best taken in as one batch.
+the documents that it touches add up to now, less what they added up to before. The ledger is
+sorted by id, so a small batch reads only the pages that hold its documents. Revenue is kept as a
+`money.TALLY`, so an absurd amount stops nothing and is gone without trace once it is corrected.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,12 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.defaults import THRESHOLD
-from tillstream.functions import money
 from tillstream.operators import history, report
 from tillstream.operators.decoding import FIELD_TYPE, accepted
 from tillstream.operators.joins import narrow_to
 from tillstream.sources.scratch import cached
-from tillstream.sources.store import Store
 from tillstream.streaming import runner
 from tillstream.workspace import Workspace
 
@@ -46,9 +45,10 @@ class RunningTotals:
             f"{name}_ledger",
             ", ".join(f"{column} {kind}" for column, kind in columns.items()),
             partial(history.merge_fields, columns=fields, keys=list(identity)),
+            "id_transacao",
         )
         schema = summarise(self.ledger.scan([])).schema.toNullable()
-        self.totals = Store(workspace.spark, workspace.path(name), schema, self._add_up)
+        self.totals = workspace.store(name, schema, self._add_up, keys[-1])
         self.checkpoint = workspace.checkpoint(name)
         self.fields, self.summarise, self.keys = fields, summarise, keys
         self.measures = [column for column in schema.names if column not in keys]
@@ -81,14 +81,12 @@ def start_category_totals(
 ) -> runner.LiveTable:
     """Keep revenue by category current, starting from a history dump, beside its opening value."""
     fields = report.REPORT_FIELDS
-    running = RunningTotals(
-        workspace, "category_totals", fields, report.exact_totals, ["categoria"]
-    )
-    opening = Store(workspace.spark, workspace.path("opening_totals"), running.totals.schema)
+    running = RunningTotals(workspace, "category_totals", fields, report.tallies, ["categoria"])
+    opening = workspace.store("opening_totals", running.totals.schema)
     if not opening.exists():
         with cached(history.dump_fields(documents, *fields)) as dump:
             running.apply(dump, "opening")
-            opening.replace(report.exact_totals(dump))
+            opening.replace(report.tallies(dump))
 
     def read() -> DataFrame:
         current = running.totals.read().where("qtd_transacoes > 0")
@@ -104,13 +102,12 @@ def start_customer_totals(
     every: str | None = None,
 ) -> runner.LiveTable:
     """Keep each customer's totals current, moving a sale when a correction changes its owner."""
-    summarise = partial(report.exact_customer_totals, threshold=threshold)
+    summarise = partial(report.customer_tallies, threshold=threshold)
     running = RunningTotals(
         workspace, "customer_totals", ("customer", "amount"), summarise, ["id_cliente"]
     )
 
     def read() -> DataFrame:
-        current = running.totals.read().where("qtd_transacoes > 0")
-        return current.withColumn("total_faturado", money.cents("total_faturado"))
+        return report.in_cents(running.totals.read().where("qtd_transacoes > 0"))
 
     return runner.LiveTable(running.follow(messages, every), read)

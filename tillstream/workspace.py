@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.operators import alerts, history
-from tillstream.sources import files
 from tillstream.sources.report_tables import ParquetReport
 from tillstream.sources.scratch import output_folder
 from tillstream.sources.store import KeyedStore, Store, save
-from tillstream.sources.tables import read_parquet
 
 
 class Workspace:
@@ -25,13 +25,25 @@ class Workspace:
 
     @property
     def alerts(self) -> Store:
-        """One alert per key, expired ones included."""
-        return self.store("alerts", alerts.STORED_ALERTS, alerts.latest_alerts)
+        """One alert per key. Expired ones stay unless the reader is told to remove them."""
+        return self.store("alerts", alerts.STORED_ALERTS, alerts.latest_alerts, "chave")
+
+    @property
+    def alert_progress(self) -> Store:
+        """How many `messages` an expiring alert reader has read, and the latest arrival."""
+        totals = ("sum(messages) AS messages", "max(clock) AS clock")
+        schema = "messages BIGINT, clock TIMESTAMP"
+        return self.store("alert_progress", schema, lambda rows: rows.selectExpr(*totals))
+
+    @property
+    def feed(self) -> Store:
+        """One line per alerting message."""
+        return self.store("feed", alerts.FEED)
 
     @property
     def history(self) -> Store:
         """One merged document per transaction."""
-        return self.store("history", history.HISTORY, history.merge_documents)
+        return self.store("history", history.HISTORY, history.merge_documents, "id_transacao")
 
     def read_history(self, *fields: str) -> DataFrame:
         """The values of some known fields in every document, without merging the other fields."""
@@ -39,7 +51,16 @@ class Workspace:
         def merge(documents: DataFrame) -> DataFrame:
             return history.merge_fields(history.unpack(documents), fields)
 
-        return self.store("history", history.HISTORY, merge).read().select("id_transacao", *fields)
+        stored = self.store("history", history.HISTORY, merge, "id_transacao")
+        return stored.read().select("id_transacao", *fields)
+
+    def history_size(self) -> DataFrame:
+        """`history.size`, from the ids and message counts alone."""
+
+        def merge(documents: DataFrame) -> DataFrame:
+            return documents.groupBy("id_transacao").agg(F.sum("messages").alias("messages"))
+
+        return history.size(self.store("history", history.HISTORY, merge, "id_transacao").read())
 
     @property
     def quarantine(self) -> Store:
@@ -47,21 +68,20 @@ class Workspace:
         schema = f"{schemas.MESSAGES}, reason STRING"
         return self.store("quarantine", schema, lambda rows: rows.distinct())
 
+    @property
+    def verdicts(self) -> Store:
+        """The fraud team's decided reviews."""
+        return self.store("verdicts", schemas.REVIEWS, lambda rows: rows.distinct(), "id_transacao")
+
     @property
     def report(self) -> ParquetReport:
         return ParquetReport(self.spark, self.path("report"))
 
-    def read_feed(self) -> DataFrame:
-        """The alert feed, which Spark's own file sink writes."""
-        if not files.exists(self.spark, self.path("feed")):
-            return self.spark.createDataFrame([], alerts.FEED)
-        return read_parquet(self.spark, self.path("feed"), alerts.FEED)
-
     def create_views(self) -> None:
         """Make the stores, as they are now, available to `spark.sql`."""
         views = {
             "alertas": self.alerts.read().drop("position"),
-            "feed": self.read_feed(),
+            "feed": self.feed.read(),
             "transacoes": history.flatten(self.history.read()),
             "quarantine": self.quarantine.read(),
             "faturamento_por_categoria": self.report.read(),
@@ -77,9 +97,13 @@ class Workspace:
         return self.path(f"checkpoints/{reader}")
 
     def store(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        name: str,
+        schema: str | StructType,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: str | None = None,
     ) -> Store:
-        return Store(self.spark, self.path(name), schema, merge)
+        return Store(self.spark, self.path(name), schema, merge, key=key)
 
     def keyed_store(self, name: str, schema: str, keys: Sequence[str]) -> KeyedStore:
         return KeyedStore(self.spark, self.path(name), schema, keys)
