@@ -93,7 +93,7 @@ def test_a_shingle_of_every_document_is_shared_without_meeting_in_one_bucket(spa
     with staging(spark) as stage:
         texts, hasher = texts_of(documents(spark, rows)), partial(shingle_hashes, width=1)
         shared = sharing.shared_tokens(texts, hasher, 8, stage, bucket_hashes=100).toArrow()
-    tokens, counts = sharing.unpack(shared["parts"].combine_chunks())
+    tokens, counts = sharing.unpack(shared["tokens"])
     assert shared["size"].to_pylist() == [3] * 400 and counts.tolist() == [2] * 400
     assert Counter((tokens >> sharing.HASH_BITS).tolist()) == {1: 400, 31: 400}
 

@@ -109,7 +109,7 @@ def _components(docs: DataFrame, words: int, percent: int, tree_sets: int) -> Da
 
 def _describe_sets(batch: pa.RecordBatch, percent: int):
     """Give each document that may have a partner its class, home, prefix length and tokens."""
-    tokens, counts = sharing.unpack(batch["parts"])
+    tokens, counts = sharing.unpack(batch["tokens"])
     ids, tags, sizes = (batch[name].to_numpy() for name in (*KEY, "size"))
     # Unique shingles are the rarest of all, so they use up the start of the prefix.
     prefixes = counts - (percent * sizes + 99) // 100 + 1
@@ -118,7 +118,6 @@ def _describe_sets(batch: pa.RecordBatch, percent: int):
     classes, homes = [None] * len(sizes), np.zeros(len(sizes), np.int64)
     for row in np.flatnonzero(hopeful):
         own = tokens[offsets[row] : offsets[row + 1]]
-        own.sort()
         # The first of the commonest tokens in the prefix, which near copies mostly agree on.
         homes[row] = own[own.searchsorted(own[prefixes[row] - 1] & ~sharing.HASH_MASK)]
         identity = own.tobytes() + sizes[row].tobytes()

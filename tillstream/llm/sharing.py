@@ -1,8 +1,8 @@
 """Find out which of each document's hashes occur in other documents too, and about how often.
 
 Most shingles and phrases of web text are unique, and the operators that look for repeats can
-forget those. The counts cover the whole corpus. Hashes travel to their bucket as packed arrays,
-one parcel per batch and bucket, which costs little more than their eight bytes.
+forget those. The counts cover the whole corpus. Hashes travel to their bucket and back to their
+documents in parcels of packed arrays, which costs little more than their eight bytes.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
-from tillstream.llm.corpus import KEY, measure
+from tillstream.llm.corpus import measure
 from tillstream.llm.runtime import Stage, map_batches, map_groups, shuffle_partitions
 
 # A token is a hash under the binary logarithm of its document count, so rarer tokens sort first.
@@ -32,6 +32,8 @@ _HOT_RANK = 31
 # Every document sends this hash and gets it back, so none is missing from the answer.
 _RECEIPT = 0
 _SENDER = np.dtype([("id", "<i8"), ("tag", "<i8"), ("size", "<i4"), ("count", "<i4")])
+# Each of a parcel's `senders` owns the next `count` of its `hashes`.
+_PARCELS = "bucket long, senders binary, hashes binary"
 
 
 def shared_tokens(
@@ -42,9 +44,9 @@ def shared_tokens(
     passes: int = 1,
     bucket_hashes: int = BUCKET_HASHES,
 ) -> DataFrame:
-    """Each document's `KEY`, its number of distinct hashes as `size`, and its shared tokens.
+    """Each document's `KEY`, its number of distinct hashes as `size`, and its shared `tokens`.
 
-    The tokens come as binary `parts`, for `unpack`. Buckets are added as the corpus grows, so that
+    The tokens are sorted, and packed for `unpack`. Buckets are added as the corpus grows, so that
     each holds about `bucket_hashes`. They are counted in `passes` turns; each turn reads the texts
     again and needs only its share of the shuffle space.
     """
@@ -54,24 +56,19 @@ def shared_tokens(
     hot = spark.sparkContext.broadcast(_hot_hashes(texts, hasher, rows, bucket_hashes // 4))
 
     def counted(turn: int) -> DataFrame:
-        parcels = map_batches(
-            texts,
-            lambda batch: _parcels(batch, hasher, hot.value, buckets, turn, passes),
-            "bucket long, senders binary, hashes binary",
+        sent = map_batches(
+            texts, lambda batch: _send(batch, hasher, hot.value, buckets, turn, passes), _PARCELS
         )
-        schema = "id long, tag long, size long, part binary"
-        return stage(map_groups(parcels, ["bucket"], lambda got: _count(got, hot.value), schema))
+        return map_groups(sent, ["bucket"], lambda got: _count(got, hot.value, buckets), _PARCELS)
 
-    parts = reduce(DataFrame.union, map(counted, range(passes)))
-    # A document's parts come from different buckets, so combining them first would gain nothing.
-    return parts.repartition(*KEY).groupBy(*KEY, "size").agg(F.collect_set("part").alias("parts"))
+    replies = reduce(DataFrame.union, (stage(counted(turn)) for turn in range(passes)))
+    return map_groups(replies, ["bucket"], _gather, "id long, tag long, size long, tokens binary")
 
 
-def unpack(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of a batch's `parts`, end to end, and how many belong to each row."""
-    data, offsets = arrays.flat(parts.flatten())
-    rows = arrays.offsets_of(parts.value_lengths().fill_null(0).to_numpy())
-    return data.copy().view(np.int64), np.diff(offsets[rows]) // 8
+def unpack(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a batch, end to end, and how many belong to each row."""
+    data, offsets = arrays.flat(tokens)
+    return data.view(np.int64), np.diff(offsets) // 8
 
 
 def shorten(hashes: np.ndarray) -> np.ndarray:
@@ -104,7 +101,10 @@ def _hot_hashes(texts: DataFrame, hasher: Hasher, rows: int, limit: int) -> np.n
     return np.append(hottest["hash"].to_numpy(), _RECEIPT)
 
 
-def _parcels(batch, hasher: Hasher, hot: np.ndarray, buckets: int, turn: int, passes: int):
+def _send(batch, hasher: Hasher, hot: np.ndarray, buckets: int, turn: int, passes: int):
+    """Parcel out the hashes of a batch that this turn counts. Repeated rows are sent once."""
+    keys = arrays.dense_ranks(batch["id"].to_numpy(), batch["tag"].to_numpy())
+    batch = batch.take(np.unique(keys, return_index=True)[1])
     hashes, doc = _distinct_hashes(batch["text"], hasher)
     docs = np.zeros(batch.num_rows, _SENDER)
     docs["id"], docs["tag"] = batch["id"].to_numpy(), batch["tag"].to_numpy()
@@ -112,38 +112,54 @@ def _parcels(batch, hasher: Hasher, hot: np.ndarray, buckets: int, turn: int, pa
     hashes = np.append(hashes, np.full(len(docs), _RECEIPT))
     doc = np.append(doc, np.arange(len(docs)))
 
-    route, is_hot = hashes.copy(), np.flatnonzero(np.isin(hashes, hot))
-    route[is_hot] = shorten(arrays.mix((docs["id"] ^ docs["tag"]).view(np.uint64)))[doc[is_hot]]
-    bucket = (route - route // buckets * buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
-    due = slice(*np.searchsorted(bucket, np.array([turn, turn + 1]) * buckets // passes))
-    bucket, doc, hashes = bucket[due], doc[order[due]], hashes[order[due]]
+    bucket, is_hot = hashes - hashes // buckets * buckets, np.flatnonzero(np.isin(hashes, hot))
+    bucket[is_hot] = _home(docs, buckets)[doc[is_hot]]
+    due = np.flatnonzero(bucket * passes // buckets == turn)
+    return _parcels(bucket[due], docs, doc[due], hashes[due])
 
-    shares = arrays.run_offsets(arrays.changes(bucket, doc))
-    senders, bucket = docs[doc[shares[:-1]]], bucket[shares[:-1]]
-    senders["count"] = np.diff(shares)
-    parcels = arrays.run_offsets(arrays.changes(bucket))
-    return (
-        bucket[parcels[:-1]],
-        arrays.binary(senders, parcels),
-        arrays.binary(hashes, shares[parcels]),
-    )
 
-
-def _count(parcels: pa.Table, hot: np.ndarray):
-    senders = arrays.flat(parcels["senders"])[0].view(_SENDER)
-    hashes = arrays.flat(parcels["hashes"])[0].view(np.int64)
+def _count(parcels: pa.Table, hot: np.ndarray, buckets: int):
+    """Count one bucket's hashes, and send those that recur back as tokens."""
+    senders, hashes = _open(parcels)
     ordered = np.sort(np.concatenate([hashes, hot]))
     repeated, others = np.unique(ordered[~arrays.changes(ordered)], return_counts=True)
     rank = np.where(np.isin(repeated, hot), _HOT_RANK, np.log2(others + 1).astype(np.int64))
-
     entry = pd.Index(repeated).get_indexer(hashes)
     found = np.flatnonzero(entry >= 0)
-    sender = np.searchsorted(np.cumsum(senders["count"]), found, side="right")
-    replies = arrays.run_offsets(arrays.changes(sender))
-    is_token = hashes[found] != _RECEIPT
-    tokens = (rank << HASH_BITS | repeated)[entry[found[is_token]]]
-    to = senders[sender[replies[:-1]]]
-    parts = arrays.binary(tokens, arrays.offsets_of(is_token)[replies])
-    return *(to[name].copy() for name in ("id", "tag", "size")), parts
+    sender = arrays.owners(senders["count"])[found]
+    tokens = (rank << HASH_BITS | repeated)[entry[found]]
+    return _parcels(_home(senders, buckets)[sender], senders, sender, tokens)
+
+
+def _gather(parcels: pa.Table):
+    """Put the tokens that have come back together by document."""
+    senders, tokens = _open(parcels)
+    doc = arrays.dense_ranks(senders["id"], senders["tag"])
+    order = np.argsort(doc)
+    starts, counts = arrays.offsets_of(senders["count"])[order], senders["count"][order]
+    tokens, owner = tokens[arrays.ranges(starts, counts)], np.repeat(doc[order], counts)
+    counts = np.bincount(owner)
+    wanted = arrays.sort_runs(tokens, counts) & (tokens & HASH_MASK != _RECEIPT)
+    packed = arrays.binary(tokens[wanted], arrays.offsets_of(wanted)[arrays.offsets_of(counts)])
+    docs = senders[order[arrays.changes(doc[order])]]
+    return *(docs[name].copy() for name in ("id", "tag", "size")), packed
+
+
+def _home(docs: np.ndarray, buckets: int) -> np.ndarray:
+    return shorten(arrays.mix((docs["id"] ^ docs["tag"]).view(np.uint64))) % buckets
+
+
+def _parcels(bucket: np.ndarray, docs: np.ndarray, doc: np.ndarray, hashes: np.ndarray):
+    """The columns of `_PARCELS`, given each hash's bucket and its place in `docs`."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bucket, doc = bucket[order], doc[order]
+    shares = arrays.run_offsets(arrays.changes(bucket, doc))
+    senders, bucket = docs[doc[shares[:-1]]], bucket[shares[:-1]]
+    senders["count"] = np.diff(shares)
+    parcels = arrays.run_offsets(arrays.changes(bucket))
+    contents = arrays.binary(senders, parcels), arrays.binary(hashes[order], shares[parcels])
+    return bucket[parcels[:-1]], *contents
+
+
+def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.flat(parcels["senders"])[0].view(_SENDER), unpack(parcels["hashes"])[0]

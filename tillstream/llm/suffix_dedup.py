@@ -103,7 +103,7 @@ class Parser:
         starts = np.maximum(np.append(-1, triggers)[:-1] + 1, offsets[text])
         ends = np.minimum(triggers + self.length, offsets[text + 1])
 
-        elsewhere = sharing.unpack(batch["parts"])[0] & sharing.HASH_MASK
+        elsewhere = sharing.unpack(batch["tokens"])[0] & sharing.HASH_MASK
         ranks = arrays.dense_ranks(np.concatenate([keys, elsewhere]))
         due = (np.bincount(ranks)[ranks[: len(keys)]] > 1) & (ends - starts >= self.length)
         return repeats.pack_fragments(
