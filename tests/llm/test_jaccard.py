@@ -79,6 +79,12 @@ def test_dropping_keeps_the_least_id_of_each_component(spark):
     assert collect(kept, "doc_id") == Counter((row[0],) for row in expected if row[0] == row[2])
 
 
+def test_trees_that_turn_out_empty_add_no_links(spark):
+    rows = [(n, mutate(prose(n // 3, 200), n, 1)) for n in range(60)]
+    linked = link_documents(documents(spark, rows), tree_sets=1)
+    assert collect(linked, *COLUMNS) == brute_force(rows, 5, 80)
+
+
 def test_no_rows(spark):
     assert link_documents(documents(spark, [], ("n_links",))).collect() == []
 

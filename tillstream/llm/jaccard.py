@@ -12,7 +12,7 @@ Pairs of documents never leave a task. Shingles are compared by 58-bit hashes.
 """
 
 import hashlib
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +32,36 @@ TREE_TOKENS = 400_000
 
 _BYTES_PER_WORD = 6
 
+# A host's own trees come first and meet all others. Its guests' trees meet only the host's.
+_TREE = "IF(home = host, pmod(xxhash64(class), trees), trees + pmod(xxhash64(class), guest_trees))"
+_TREES_TO_MEET = "IF(home = host, trees + guest_trees, trees)"
+
 
 def link_documents(
-    docs: DataFrame, words: int = 5, percent: int = 80, tree_sets: int = TREE_SETS
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    tree_sets: int = TREE_SETS,
 ) -> DataFrame:
-    """Add `n_shingles`, `component_id` and `n_links` to every row.
+    """Add `n_shingles`, `component_id` and, with `count_links`, `n_links` to every row.
 
     A document's set holds its distinct runs of `words` words, with A-Z in lower case; a shorter
-    text is one shingle. Two documents link if 100 * intersection >= `percent` * union. `n_links`
-    counts the documents linked to directly, and `component_id` is the least id that links lead to.
+    text is one shingle. Two documents link if 100 * intersection >= `percent` * union.
+    `component_id` is the least id that links lead to, and `n_links` counts the documents linked to
+    directly. Counting makes all trees of a large group of near copies meet; the components alone
+    are exact without that.
 
     A null or blank text has no shingles and no links. Texts are read whole, whatever their length.
     A null id ranks last, so it names only a component without other ids. Repeated rows are one
     document, and each gets its result. Other columns pass through, unless a result has their name.
+    No rows give no rows.
     """
     return restore(
-        attach(docs, _components(docs, words, percent, tree_sets)),
+        attach(docs, _components(docs, words, percent, count_links, tree_sets)),
         n_shingles=F.col("size"),
         component_id=F.nullif(F.col("first.id"), F.lit(NO_ID)),
-        n_links=F.col("links"),
+        **({"n_links": F.col("links")} if count_links else {}),
     )
 
 
@@ -61,8 +72,8 @@ def drop_near_copies(
 
     Different texts under the same id are ordered by their hash. Repeated rows stay or go together.
     """
-    rows = attach(docs, _components(docs, words, percent, tree_sets))
-    return restore(rows.where(F.struct(*KEY) == F.col("first")))
+    components = _components(docs, words, percent, count_links=False, tree_sets=tree_sets)
+    return restore(attach(docs, components).where(F.struct(*KEY) == F.col("first")))
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +87,9 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return arrays.hash_windows(hashes, width)[starts], counts
 
 
-def _components(docs: DataFrame, words: int, percent: int, tree_sets: int) -> DataFrame:
+def _components(
+    docs: DataFrame, words: int, percent: int, count_links: bool, tree_sets: int
+) -> DataFrame:
     """By `KEY`: the `size` of the set, its `links`, and the `first` key of its component."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity lies between 1 and 100.")
@@ -85,7 +98,7 @@ def _components(docs: DataFrame, words: int, percent: int, tree_sets: int) -> Da
         shared = sharing.shared_tokens(texts_of(docs), hasher, _BYTES_PER_WORD, stage, passes=2)
         sets = stage(
             map_batches(
-                shared,
+                stage(shared),
                 partial(_describe_sets, percent=percent),
                 "id long, tag long, size long, class binary, home long, prefix int,"
                 " tokens array<long>",
@@ -101,7 +114,10 @@ def _components(docs: DataFrame, words: int, percent: int, tree_sets: int) -> Da
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        forest = stage(_join_trees(classes, percent, tree_sets, stage))
+        forests = []
+        if not count_links:
+            classes, forests = _settle_crowds(classes, percent, tree_sets, stage)
+        forest = reduce(DataFrame.union, forests, _join_trees(classes, percent, tree_sets, stage))
         joined = lookup(hopeful, _merge_forests(classes, forest), ["class"])
         lonely = sets.where("class IS NULL").select(*KEY, "size", F.struct(*KEY), F.lit(0))
         return keep(joined.select(*KEY, "size", "first", "links").union(lonely))
@@ -128,28 +144,64 @@ def _describe_sets(batch: pa.RecordBatch, percent: int):
     return ids, tags, sizes, classes, homes, prefixes, pa.ListArray.from_arrays(offsets, tokens)
 
 
+def _settle_crowds(
+    classes: DataFrame, percent: int, tree_sets: int, stage: Stage
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Connect the homes of many trees along a ring of trees, in linear time.
+
+    Each large component found in that way becomes a home with a negative number, whose trees need
+    not meet each other. Returns the classes with their new homes, and the forests found.
+    """
+    crowds = stage(_homes(classes, tree_sets).where("load > 2"))
+    if crowds.isEmpty():
+        return classes, []
+    half = "pmod(xxhash64(class), 2 * trees)"
+    ring = lookup(classes, crowds, ["home"], "inner").selectExpr(
+        "*", "home AS host", f"explode(array({half}, ({half} + 1) % (2 * trees))) AS tree"
+    )
+    forest = stage(_traverse(ring.withColumn("other", F.col("tree")), percent))
+    linked = classes.join(_roots(forest), "node", "left")
+    moved = linked.select("node", "size", F.expr("-1 - coalesce(parent, node) AS home"))
+    moved = lookup(moved, _homes(moved, tree_sets).where("load > 1"), ["home"], "left_semi")
+    rehomed = classes.join(moved.selectExpr("node", "home AS crowd"), "node", "left")
+    return stage(rehomed.withColumn("home", F.coalesce("crowd", "home"))), [forest]
+
+
 def _join_trees(classes: DataFrame, percent: int, tree_sets: int, stage: Stage) -> DataFrame:
-    """Rows of `node`, `parent` and `links` from every meeting of two trees."""
-    load = F.greatest(F.count("*") / tree_sets, F.sum("size") / TREE_TOKENS)
-    homes = classes.groupBy("home").agg(
-        F.least(F.ceil(load), F.count("*")).alias("trees"), F.count("*").alias("sets")
+    """Let the trees of each home meet each other and those of its visitors.
+
+    Of two neighbours the smaller visits, and all visitors of a host share their trees, so a large
+    home doesn't travel once for every small one.
+    """
+    homes = _homes(classes, tree_sets)
+    as_hosts = homes.selectExpr("home AS host", "load AS host_load")
+    visits = stage(
+        lookup(lookup(_neighbours(classes, percent), homes, ["home"]), as_hosts, ["host"])
+        .where("load < host_load OR load = host_load AND home < host")
+        .select("home", "host", "load")
     )
-    pairs = _neighbours(classes, percent).union(homes.where("sets > 1").select("home", "home"))
-    hosts = homes.selectExpr("home AS host", "trees AS host_trees")
-    visits = stage(lookup(lookup(pairs, homes, ["home"]), hosts, ["host"]))
-    travellers = (
-        lookup(classes, visits, ["home"], "inner")
-        .withColumn("host_tree", F.expr("explode(sequence(0L, host_trees - 1))"))
-        .withColumn("own", F.expr("struct(home, pmod(xxhash64(class), trees) AS tree)"))
-        .withColumn("other", F.expr("struct(host AS home, host_tree AS tree)"))
-        .selectExpr(
-            "to_json(array(least(own, other), greatest(own, other))) AS meeting",
-            "own > other AS is_second",
-            *("node", "members", "size", "tokens"),
-        )
+    guests = visits.groupBy("host").agg(F.ceil(F.sum("load")).alias("guest_trees"))
+    hosts = stage(
+        homes.withColumnRenamed("home", "host")
+        .join(guests, "host", "left")
+        .where("sets > 1 OR guest_trees > 0")
+        .selectExpr("host", "trees", "zeroifnull(guest_trees) AS guest_trees")
+    )
+    routes = visits.select("home", "host").union(hosts.select("host", "host"))
+    seats = (
+        lookup(classes, lookup(routes, hosts, ["host"]), ["home"], "inner")
+        .withColumn("tree", F.expr(_TREE))
+        .withColumn("other", F.expr(f"explode(sequence(0L, {_TREES_TO_MEET} - 1))"))
+    )
+    return stage(_traverse(seats, percent))
+
+
+def _homes(classes: DataFrame, tree_sets: int) -> DataFrame:
+    """Each home's number of `sets`, and how many trees they fill: `load`, rounded up to `trees`."""
+    load = F.greatest(F.count("*") / tree_sets, F.sum("size") / TREE_TOKENS)
+    return classes.groupBy("home").agg(
+        F.count("*").alias("sets"), load.alias("load"), F.ceil(load).alias("trees")
     )
-    schema = "node long, parent long, links long"
-    return map_groups(travellers, ["meeting"], partial(_meet, percent=percent), schema)
 
 
 def _neighbours(classes: DataFrame, percent: int) -> DataFrame:
@@ -165,12 +217,24 @@ def _neighbours(classes: DataFrame, percent: int) -> DataFrame:
     return met.select("home", "host").distinct()
 
 
+def _traverse(seats: DataFrame, percent: int) -> DataFrame:
+    """The forest (`node`, `parent`, `links`) from meetings of each set's `tree` with `other`."""
+    meetings = seats.selectExpr(
+        *("host", "least(tree, other) AS left", "greatest(tree, other) AS right"),
+        *("tree", "node", "members", "size", "tokens"),
+    )
+    schema = "node long, parent long, links long"
+    return map_groups(meetings, ["host", "left", "right"], partial(_meet, percent=percent), schema)
+
+
 def _meet(sets: pa.Table, percent: int):
     """Join two trees, or one with itself. Leaves are ordered by size, to keep ranges narrow."""
-    sets = sets.sort_by([("is_second", "ascending"), ("size", "ascending")])
+    sets = sets.sort_by([("tree", "ascending"), ("size", "ascending")])
+    split = np.count_nonzero(sets["tree"].to_numpy() == sets["left"].to_numpy())
+    if sets["left"][0] != sets["right"][0] and split in (0, sets.num_rows):
+        return [], [], []
     nodes, members, sizes = (sets[name].to_numpy() for name in ("node", "members", "size"))
     tokens = sets["tokens"].combine_chunks()
-    split = np.count_nonzero(~sets["is_second"].to_numpy())
     first, second = similar_pairs(
         tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy(), sizes, split, percent
     )
@@ -194,13 +258,16 @@ def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
     return least
 
 
+def _roots(forest: DataFrame) -> DataFrame:
+    return component_roots(forest.where("node > parent").select("node", "parent"))
+
+
 def _merge_forests(classes: DataFrame, forest: DataFrame) -> DataFrame:
     """By `class`: the `links` of one member, and the `first` key of its component."""
-    roots = component_roots(forest.where("node > parent").select("node", "parent"))
     nodes = (
         classes.selectExpr("node", "class", "first", "members - 1 AS links")
         .unionByName(forest.drop("parent"), allowMissingColumns=True)
-        .unionByName(roots, allowMissingColumns=True)
+        .unionByName(_roots(forest), allowMissingColumns=True)
         .groupBy("node")
         .agg(
             *(F.max(name).alias(name) for name in ("class", "first")),
