@@ -52,9 +52,14 @@ def measure(texts: DataFrame) -> tuple[int, int]:
     return rows, size or 0
 
 
+def join_by_key(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to a table about them. It grows with the corpus, so it is never broadcast."""
+    return lookup(rows, table.hint("merge"), KEY, how)
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Each `row` beside the result that has its key, or beside nulls."""
-    return lookup(keyed(docs).drop("text"), results, KEY)
+    return join_by_key(keyed(docs).drop("text"), results)
 
 
 def restore(rows: DataFrame, **results: Column) -> DataFrame:
