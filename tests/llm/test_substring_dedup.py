@@ -3,7 +3,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pytest
 
 from tests.llm.samples import collect, documents, last_if_null, odd_rows, prose, stored
 from tillstream.llm import jobs, repeats
@@ -47,7 +49,9 @@ def test_odd_rows(spark):
     assert outcome(cut) == Counter(brute_force(odd_rows(), 13))
 
 
-def test_hot_minimisers_are_salted_and_chunked_without_loss(spark, monkeypatch):
+@pytest.mark.parametrize("demoted", [0, 1000])
+def test_hot_minimisers_are_demoted_salted_and_chunked_without_loss(spark, monkeypatch, demoted):
+    monkeypatch.setattr("tillstream.llm.substring_dedup.MAX_COMMON_SEQUENCES", demoted)
     monkeypatch.setattr(repeats, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr("tillstream.llm.runtime.BATCH_BYTES", 2000)
     line = prose(1, 7)
@@ -60,7 +64,8 @@ def test_dropping_changes_only_texts_and_removes_emptied_rows(spark):
     docs = documents(spark, [(1, "a b c"), (2, " a b c\n"), (3, "a b c d"), (4, None), (5, " ")])
     rest = drop_repeated_words(docs, 3)
     assert rest.columns == docs.columns
-    assert collect(rest, "doc_id", "text") == Counter([(1, "a b c"), (3, " d"), (4, None), (5, " ")])
+    expected = [(1, "a b c"), (3, " d"), (4, None), (5, " ")]
+    assert collect(rest, "doc_id", "text") == Counter(expected)
 
 
 def test_no_rows(spark):
@@ -69,7 +74,8 @@ def test_no_rows(spark):
 
 def test_super_kmers_hold_every_window_once_in_a_few_times_the_text():
     text = " ".join(f"w{number}" for number in range(5000))
-    packed = super_kmers(pa.record_batch({"id": [1], "tag": [1], "text": [text]}), 13)[-1]
+    batch = pa.record_batch({"id": [1], "tag": [1], "text": [text]})
+    packed = super_kmers(batch, 13, pd.Index([]), turn=0, passes=1)[-1]
     assert sum(len(piece.split()) - 12 for piece in packed.to_pylist()) == 5000 - 12
     assert packed.nbytes < 4 * len(text)
 

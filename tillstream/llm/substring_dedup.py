@@ -4,20 +4,25 @@ A window's minimiser is the least hash among its short word sequences, so equal
 same one and neighbouring windows mostly do. Consecutive windows with one minimiser travel as a
 single string, a super-k-mer, which shuffles about three times the text whatever the window's
 length. The minimiser's bucket unpacks the windows and counts them exactly by sorting.
+
+Very common word sequences rank last. A window that only touches a much-copied passage then goes
+by its own context, and those inside the passage make the same super-k-mers in every document.
 """
 
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays, repeats
 from tillstream.llm.corpus import bind, restore, squeeze, texts_of
-from tillstream.llm.runtime import map_batches, staging
+from tillstream.llm.runtime import Stage, map_batches, shuffle_partitions, staging
 
 MINIMISER_WORDS = 4
+MAX_COMMON_SEQUENCES = 1_000_000
 # A longer run, as in text that says one thing over and over, travels in several pieces.
 _PIECE_WINDOWS = 1024
 
@@ -55,13 +60,13 @@ def drop_repeated_words(docs: DataFrame, words: int = 50, passes: int = 2) -> Da
     return restore(rows, text=F.when(untouched, F.col("row.text")).otherwise(kept))
 
 
-def super_kmers(batch: pa.RecordBatch, width: int, turn: int = 0, passes: int = 1):
+def super_kmers(batch: pa.RecordBatch, width: int, common: pd.Index, turn: int, passes: int):
     """The fragments of a batch whose minimisers belong to this turn."""
-    data, offsets = arrays.flat(batch["text"])
-    words, short = arrays.split_words(data, offsets), min(MINIMISER_WORDS, width)
-    hashes = arrays.hash_windows(arrays.hash_slices(data, words.starts, words.ends), short)
+    words, hashes = _short_sequences(batch["text"], width)
+    if len(common):
+        hashes[common.get_indexer(hashes.view(np.int64)) >= 0] |= np.uint64(2**63)
     windows, counts = arrays.window_starts(words.counts, width)
-    minimisers = arrays.sliding_min(hashes, width - short + 1)[windows]
+    minimisers = arrays.sliding_min(hashes, _choices(width))[windows]
     opens = arrays.changes(minimisers)
     opens[arrays.offsets_of(counts)[:-1][counts > 0]] = True
     opens[::_PIECE_WINDOWS] = True
@@ -108,17 +113,45 @@ def _cut(docs: DataFrame, words: int, passes: int, chunk_bytes: int) -> DataFram
         canonical=lambda window: squeeze(window.cast("string")),
         within_documents=False,
     )
-
-    def fragments(rows: DataFrame, **share) -> DataFrame:
-        return map_batches(rows, partial(super_kmers, width=words, **share), repeats.FRAGMENTS)
-
-    turns = [fragments(texts, turn=turn, passes=passes) for turn in range(passes)]
-    sample = fragments(texts.sample(repeats.SAMPLE_FRACTION, seed=0))
     with staging(docs.sparkSession) as stage:
-        spans = repeats.repeated_spans(turns, sample, matching, stage, chunk_bytes)
+        sample = stage(texts.sample(repeats.SAMPLE_FRACTION, seed=0))
+        common = docs.sparkSession.sparkContext.broadcast(_common(sample, words, passes, stage))
+
+        def fragments(rows: DataFrame, turn: int, turns: int) -> DataFrame:
+            return map_batches(
+                rows,
+                lambda batch: super_kmers(batch, words, common.value, turn, turns),
+                repeats.FRAGMENTS,
+            )
+
+        turns = [fragments(texts, turn, passes) for turn in range(passes)]
+        spans = repeats.repeated_spans(turns, fragments(sample, 0, 1), matching, stage, chunk_bytes)
     return repeats.cut(docs, spans)
 
 
+def _choices(width: int) -> int:
+    """The number of short sequences in a window."""
+    return max(width - MINIMISER_WORDS, 0) + 1
+
+
+def _short_sequences(texts: pa.Array, width: int) -> tuple[arrays.Words, np.ndarray]:
+    """The words of a batch, and a 63-bit hash of the short sequence that starts at each."""
+    data, offsets = arrays.flat(texts)
+    words = arrays.split_words(data, offsets)
+    hashes = arrays.hash_slices(data, words.starts, words.ends)
+    return words, arrays.hash_windows(hashes, min(MINIMISER_WORDS, width)) >> 1
+
+
+def _common(sample: DataFrame, width: int, passes: int, stage: Stage) -> pd.Index:
+    """The sequences that, as minimisers, would fill about an eighth of a partition or more."""
+    seen = map_batches(sample, lambda rows: _short_sequences(rows["text"], width)[1:], "hash long")
+    counts = stage(seen.groupBy("hash").count())
+    fragments = 2 * (counts.agg(F.sum("count")).first()[0] or 0) / (_choices(width) + 1)
+    least = max(8.0, fragments / (8 * passes * shuffle_partitions(sample.sparkSession)))
+    commonest = counts.where(F.col("count") > least).orderBy(F.desc("count"), "hash")
+    return pd.Index(commonest.limit(MAX_COMMON_SEQUENCES).toArrow()["hash"].to_numpy())
+
+
 def _removed_words(data: Column) -> Column:
     def add(total: Column, span: Column) -> Column:
         removed = F.substring(data, span["start"] + 1, span["end"] - span["start"])
