@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import KEY, keyed, restore, squeeze, whole_text
+from tillstream.llm.corpus import KEY, join_by_key, keyed, restore, squeeze, whole_text
 from tillstream.llm.runtime import keep, staging
 from tillstream.operators.joins import lookup
 
@@ -48,10 +48,10 @@ def _judge(docs: DataFrame, normalise: Transform, digest: Transform) -> DataFram
     with staging(docs.sparkSession) as stage:
         hashes = stage(rows.select(*KEY, digest(content).alias("hash")))
         shared = hashes.groupBy("hash").count().where("count > 1")
-        flagged = keep(lookup(hashes, shared, ["hash"], "left_semi").distinct())
+        flagged = keep(lookup(hashes, shared.hint("merge"), ["hash"], "left_semi").distinct())
 
     # Row numbers are written down before anything uses them, so a retry cannot change them.
-    numbered = lookup(rows, flagged, KEY, "inner").withColumn("n", F.monotonically_increasing_id())
+    numbered = join_by_key(rows, flagged, "inner").withColumn("n", F.monotonically_increasing_id())
     suspects = keep(numbered).withColumn("content", content)
     precedence = F.struct("id", F.xxhash64(F.col("row").cast("string")), "n", "row.doc_id")
     groups = suspects.groupBy("hash", "content").agg(
@@ -60,5 +60,5 @@ def _judge(docs: DataFrame, normalise: Transform, digest: Transform) -> DataFram
     compared = lookup(suspects, groups, ["hash", "content"]).selectExpr(
         "row", "first.doc_id AS keep_id", "group_size", "n = first.n AS kept"
     )
-    unique = lookup(rows, flagged, KEY, "left_anti").selectExpr("row", "row.doc_id", "1L", "true")
+    unique = join_by_key(rows, flagged, "left_anti").selectExpr("row", "row.doc_id", "1L", "true")
     return compared.union(unique)
