@@ -2,6 +2,7 @@ import hashlib
 import json
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +38,7 @@ def assert_same_as_library(pair, texts):
 
 
 def merge_by_rank(word: list[int], pairs: list[tuple]) -> list[int]:
-    while ranked := [(pairs.index(p), at) for at, p in enumerate(zip(word, word[1:])) if p in pairs]:
+    while ranked := [(pairs.index(p), at) for at, p in enumerate(pairwise(word)) if p in pairs]:
         rank, at = min(ranked)
         word = [*word[:at], merges.SYMBOLS + rank, *word[at + 2 :]]
     return word

@@ -41,7 +41,7 @@ def test_differencing_gives_the_textbook_partitions():
 
 
 @pytest.mark.parametrize(
-    "lengths, windows", [([], 0), ([10], 1), ([4, 4, 4, 4, 4], 3), ([4] * 400, 200), ([6, 4] * 9, 9)]
+    "lengths, windows", [([], 0), ([10], 1), ([4] * 5, 3), ([4] * 400, 200), ([6, 4] * 9, 9)]
 )
 def test_windows_are_added_only_while_one_overflows(lengths, windows):
     assert len(fit_windows(lengths, 10)) == windows

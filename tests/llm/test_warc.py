@@ -40,7 +40,8 @@ def read_back(spark, folder) -> Counter:
 def test_equal_payloads_revisit_the_greatest_id(spark, tmp_path):
     # Made-up pages, one of which imitates a record and one a header.
     rows = [(1, "u1", "é"), (3, "u3", "é"), (2, None, "é"), (None, "u", "é"), (4, "u4", None)]
-    rows += [(5, "u5\r\nPage-ID: 99", ""), (6, "u6", "\r\n\r\nWARC/1.1\r\n"), *[(7, "u7", "abc")] * 2]
+    rows += [(5, "u5\r\nPage-ID: 99", ""), (6, "u6", "\r\n\r\nWARC/1.1\r\n")]
+    rows += [(7, "u7", "abc")] * 2
     folder = str(tmp_path / "with space %20")
     warc.write_pages(pages(spark, rows), folder, NOON)
     assert read_back(spark, folder) == Counter(

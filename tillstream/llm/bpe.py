@@ -134,7 +134,7 @@ class Vocabulary:
         return arrays.as_text(pc.binary_join(lists, b"" if self.joins_bytes else b" "))
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cut before white space that follows something else, and between letter and punctuation."""
+        """Cut where white space begins, and between a letter and punctuation or a digit."""
         space = (data == 32) | (data - np.uint8(9) < 5)
         spacious = space.copy()
         # The last byte but one of every white space beyond ASCII is among these.

@@ -50,9 +50,9 @@ def _sentence_ids(lowered: Column) -> Column:
     sentences = F.transform(F.split(lowered, _SENTENCE_END), _normalise)
     # What is left of a list's numbering or a comment's frame is no sentence.
     worded = F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}{2}"))
-    sequence = F.array_join(F.transform(worded, _identify), "")
-    promising = reduce(or_, map(lowered.contains, KEYWORDS))
-    return F.when(promising, F.regexp_replace(sequence, r"\[other\](?=\[other\])", "")).otherwise("")
+    identifiers = F.array_join(F.transform(worded, _identify), "")
+    sequence = F.regexp_replace(identifiers, r"\[other\](?=\[other\])", "")
+    return F.when(reduce(or_, map(lowered.contains, KEYWORDS)), sequence).otherwise("")
 
 
 def _normalise(sentence: Column) -> Column:

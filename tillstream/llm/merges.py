@@ -14,8 +14,6 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from tillstream.llm import arrays
-
 WORD_END = 256
 SYMBOLS = 512
 # Words advance together, one symbol per step, while at least so many of them are unfinished.

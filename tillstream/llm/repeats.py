@@ -8,6 +8,9 @@ A passage may be in a third of all documents, so no step holds all fragments of
 fragments of a batch are settled before the shuffle, hot keys are salted, and tasks take their rows
 in bounded chunks. A chunk that has only part of a key settles what it can, and passes its first
 occurrence of each window on to a second, much smaller comparison.
+
+A retried task must form the same batches, as it does when it reads a table. So store a corpus that
+comes out of a shuffle before passing it in; the pipeline does that between its stages.
 """
 
 from collections.abc import Callable, Iterator
@@ -215,7 +218,7 @@ def _coalesce(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray):
 
 
 def _union(ranges: Column) -> Column:
-    """Merge ranges that touch. With starts and ends sorted apart, a gap is an end before a start."""
+    """Merge ranges that touch. Once starts and ends are sorted, a gap is an end before a start."""
     starts, ends = F.sort_array(ranges["start"]), F.sort_array(ranges["end"])
     between = F.zip_with(
         F.array_prepend(ends, F.lit(None).cast("int")),
