@@ -78,11 +78,9 @@ def deliver(folder: Path, name: str, rows: Sequence[tuple]) -> str:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            table = Path(data_dir) / f"{name}.parquet"
-            if table.exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
