@@ -7,8 +7,7 @@ import regex
 
 from tests.llm.samples import documents, last_if_null, odd_rows, prose, stored
 from tillstream.llm import jobs, wand
-from tillstream.llm.runtime import keep
-from tillstream.llm.search import build_index, search
+from tillstream.llm.search import build_index, search, store_index
 
 
 def terms(text) -> Counter:
@@ -38,10 +37,11 @@ def assert_same_hits(result, expected):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=2e-6)
 
 
-def test_odd_rows_and_ties_over_many_shards_and_waves(spark):
+def test_odd_rows_and_ties_over_many_shards_and_waves(spark, out):
     rows = odd_rows() + [(100 + n, prose(n % 150, 5 + n % 150, 400)) for n in range(600)]
     queries = [*odd_rows(), *rows[20::25], (None, "Naïve, CAFÉ!"), (7, "unheard-of")]
-    index = keep(build_index(documents(spark, rows), shard_docs=70))
+    store_index(build_index(documents(spark, rows[:50])), out)
+    index = store_index(build_index(documents(spark, rows[50:]), shard_docs=70), out)
     assert index.select("wave").distinct().count() > 2
     hits = search(index, documents(spark, queries), k=3)
     assert_same_hits(hits, brute_force(rows, queries, 3))
@@ -50,8 +50,8 @@ def test_odd_rows_and_ties_over_many_shards_and_waves(spark):
 @pytest.mark.parametrize(
     "rows, queries", [([], [(1, "a")]), ([(1, None), (2, "?")], [(1, "a")]), ([(1, "a")], [])]
 )
-def test_nothing_to_search_or_nothing_asked(spark, rows, queries):
-    hits = search(keep(build_index(documents(spark, rows))), documents(spark, queries))
+def test_nothing_to_search_or_nothing_asked(spark, out, rows, queries):
+    hits = search(store_index(build_index(documents(spark, rows)), out), documents(spark, queries))
     assert hits.columns == ["query_id", "rank", "doc_id", "score"] and hits.collect() == []
 
 
@@ -62,7 +62,7 @@ def test_blocks_without_a_pivot_are_skipped():
     query = np.array([0, 2]), np.array([0, 1]), np.array([0.1, 7.0]), np.zeros(1)
     [(_, ids, scores)] = shard.top(*query, k=3)
     assert ids.tolist() == [3, 5, 8] and scores.tolist() == [7.1] * 3
-    assert (shard.scored_blocks, shard.blocks) == (2, 64)
+    assert (shard.opened_blocks, shard.blocks) == (2, 64)
 
 
 def test_the_job_equals_brute_force(spark, corpus):

@@ -16,7 +16,7 @@ from tillstream.llm.exact_dedup import mark_copies
 from tillstream.llm.jaccard import link_documents
 from tillstream.llm.licenses import scan_licenses
 from tillstream.llm.packing import pack_documents
-from tillstream.llm.runtime import new_folder, staging
+from tillstream.llm.runtime import new_folder, scratch_folder
 from tillstream.llm.substring_dedup import cut_repeated_words
 from tillstream.llm.suffix_dedup import cut_repeated_bytes
 from tillstream.session import configure
@@ -81,13 +81,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(
-    spark: SparkSession, data_dir: str, *, k: int = 10, every: int = 20
+    spark: SparkSession, data_dir: str, *, k: int = 10, query_step: int = 20
 ) -> DataFrame:
-    """Search the whole corpus with each document whose id is a multiple of `every`."""
+    """Search the whole corpus with each document whose id is a multiple of `query_step`."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    with staging(spark) as stage:
-        index = stage(search.build_index(docs), maxRecordsPerFile=1)
-        return search.search(index, docs.where(F.col("doc_id") % every == 0), k)
+    with scratch_folder(spark) as folder:
+        index = search.store_index(search.build_index(docs), folder)
+        return search.search(index, docs.where(F.col("doc_id") % query_step == 0), k)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, *, words: int = 13) -> DataFrame:

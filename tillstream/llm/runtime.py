@@ -75,9 +75,16 @@ def keep(rows: DataFrame, **options) -> DataFrame:
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """A function like `keep` whose tables are removed again at the end of the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows, **options: _write(rows, f"{folder}/{uuid4().hex}", options)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A `new_folder` that is removed at the end of the block."""
     folder = new_folder(spark)
     try:
-        yield lambda rows, **options: _write(rows, f"{folder}/{uuid4().hex}", options)
+        yield folder
     finally:
         files.remove(spark, folder)
 

@@ -9,9 +9,11 @@ Shards are searched in waves that grow fourfold. The k-th score so far is the th
 the next wave starts, so later shards prune more and report only a few hits per query and wave.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +24,28 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.corpus import NO_ID, measure, texts_of
-from tillstream.llm.runtime import keep, map_partitions, staging
+from tillstream.llm.runtime import keep, map_batches, map_partitions, staging
 from tillstream.llm.wand import Shard
 from tillstream.operators.joins import lookup
 
-SHARD_DOCS = 4096
-SHARD_BYTES = 8 * 2**20
+SHARD_DOCS = 6144
+SHARD_BYTES = 16 * 2**20
 
-# Each term has `counts` postings, whose document numbers and frequencies are packed end to end.
+# `terms` are separated by spaces. The rest are packed arrays: each term has `counts` postings, and
+# each posting a document's number and a frequency.
 INDEX = (
-    "wave int, ids array<long>, lengths array<long>, terms array<string>, counts array<int>,"
-    " docs binary, frequencies binary"
+    "ids array<long>, lengths array<long>, terms binary, counts binary, docs binary,"
+    " frequencies binary, wave int"
 )
 
+# A task takes so many blocks of queries to a shard, which it unpacks once.
+_BLOCKS_PER_TASK = 8
 _HITS = "block long, slot long, query_id long, doc_id long, score double"
 _NOT_A_TERM = r"[^\pL\pM\pN]+"
 
 
 def build_index(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> DataFrame:
-    """The table `INDEX` for `doc_id` and `text`. It can be stored, and extended by a union.
+    """The table `INDEX` for `doc_id` and `text`. `store_index` writes or extends it.
 
     Terms are the runs of letters and digits of the whole text, in lower case. Every row counts as
     a document, also a repeated one or one whose text is null or empty. Other columns are ignored.
@@ -50,6 +55,13 @@ def build_index(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> DataFrame:
     return map_partitions(texts_of(docs).drop("tag"), partial(_shards, most=shard_docs), INDEX)
 
 
+def store_index(index: DataFrame, path: str) -> DataFrame:
+    """Add shards to the index at `path`, a file for each, and return the whole of it."""
+    writer = index.write.option("maxRecordsPerFile", 1)
+    writer.parquet(path, mode="append", partitionBy="wave", compression="zstd")
+    return index.sparkSession.read.schema(INDEX).parquet(path)
+
+
 def search(
     index: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
@@ -59,30 +71,28 @@ def search(
     ln(1 + (N - df + 0.5) / (df + 0.5)). Documents without any of the terms are no hits, so a null
     or empty query, or an empty index, gives no rows. Scores are rounded to six decimals and ties
     go to the lesser id, with null last. Each of repeated queries is answered. Other columns are
-    ignored. The index is read several times, so it should be a stored table.
+    ignored. The index is read several times, so it should come from `store_index`.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    spark = index.sparkSession
     words = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     documents, length, waves = index.agg(
         F.sum(F.size("ids")), F.sum(words), F.sort_array(F.collect_set("wave"))
     ).first()
-    best = spark.createDataFrame([], f"{_HITS}, rank int").limit(0)
+    best = index.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
     if length:
-        with staging(spark) as stage:
+        meet = partial(_meet, k=k, k1=k1, b=b, mean_length=length / documents)
+        with staging(index.sparkSession) as stage:
             blocks = stage(_weigh(stage(_blocks(queries)), index, documents), maxRecordsPerFile=1)
-            meet = partial(_meet, k=k, k1=k1, b=b, mean_length=length / documents)
+            tasks = max(1, math.ceil(blocks.count() / _BLOCKS_PER_TASK))
             for wave in waves:
-                floors = best.where(F.col("rank") == k).groupBy("block").agg(
-                    F.collect_list(F.struct("slot", "score")).alias("floors")
-                )
-                asked = stage(blocks.join(floors, "block", "left"), maxRecordsPerFile=1)
+                asked = stage(blocks.join(_floors(best, k), "block", "left"), maxRecordsPerFile=1)
                 shards = index.where(F.col("wave") == wave).select(F.struct("*").alias("shard"))
-                hits = map_partitions(shards.join(asked.hint("shuffle_replicate_nl")), meet, _HITS)
-                best = (keep if wave == waves[-1] else stage)(_top(hits.union(best.drop("rank")), k))
-    named = (F.nullif(F.col(name), F.lit(NO_ID)).alias(name) for name in ("query_id", "doc_id"))
-    return best.select(next(named), "rank", next(named), "score")
+                pairs = shards.join(asked.coalesce(tasks).hint("shuffle_replicate_nl"))
+                hits = map_partitions(pairs, meet, _HITS).union(best.drop("rank"))
+                best = (keep if wave == waves[-1] else stage)(_top(hits, k))
+    ids = {name: F.nullif(F.col(name), F.lit(NO_ID)) for name in ("query_id", "doc_id")}
+    return best.withColumns(ids).select("query_id", "rank", "doc_id", "score")
 
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -105,11 +115,10 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _shards(batches: Iterator[pa.RecordBatch], most: int):
     """Every fourth shard is searched a wave earlier, every sixteenth two waves, and so on."""
-    for serial, rows in enumerate(_portions(batches, most), 7 * TaskContext.get().partitionId() + 1):
-        wave = -(((serial & -serial).bit_length() - 1) // 2)
-        ids, lengths, terms, counts, docs, frequencies = _invert(rows)
-        lists = (pa.ListArray.from_arrays([0, len(x)], x) for x in (ids, lengths, terms, counts))
-        yield [wave], *lists, [docs.astype("<u2").tobytes()], [frequencies.astype("<u4").tobytes()]
+    first = 7 * TaskContext.get().partitionId() + 1
+    for serial, rows in enumerate(_portions(batches, most), first):
+        fours = ((serial & -serial).bit_length() - 1) // 2
+        yield [[value] for value in (*_invert(rows), -fours)]
 
 
 def _portions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
@@ -133,8 +142,15 @@ def _invert(rows: pa.Table):
     commonest = np.zeros(len(lengths), np.int64)
     np.maximum.at(commonest, doc, frequencies << 32 | term)
     order = np.lexsort((-lengths, commonest & 0xFFFFFFFF))
-    counts, ids = np.bincount(term, minlength=len(terms)), rows["id"].to_numpy()
-    return ids[order], lengths[order], terms, counts, np.argsort(order)[doc], frequencies
+    spelled = pa.ListArray.from_arrays([0, len(terms)], terms.cast(pa.binary()))
+    return (
+        rows["id"].to_numpy()[order],
+        lengths[order],
+        pc.binary_join(spelled, b" ")[0].as_py(),
+        np.bincount(term).astype("<i4").tobytes(),
+        np.argsort(order).astype("<u2")[doc].tobytes(),
+        frequencies.astype("<i4").tobytes(),
+    )
 
 
 def _blocks(queries: DataFrame) -> DataFrame:
@@ -146,41 +162,83 @@ def _blocks(queries: DataFrame) -> DataFrame:
 
 
 def _weigh(blocks: DataFrame, index: DataFrame, documents: int) -> DataFrame:
-    """Give each block the corpus-wide `weights` of its terms, as (position, weight)."""
+    """Give each block the corpus-wide `weights` of its terms, packed."""
     frequencies = (
-        index.select(F.inline(F.arrays_zip("terms", "counts")))
-        .groupBy(F.col("terms").alias("term"))
-        .agg(F.sum("counts").alias("df"))
+        _vocabularies(index.withColumn("block", F.lit(0)))
+        .groupBy("term")
+        .agg(F.sum("count").alias("df"))
     )
     weight = F.log1p((documents - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("weight")
-    asked = blocks.select("block", F.posexplode("terms").alias("position", "term"))
     weights = (
-        lookup(asked, frequencies, ["term"], "inner")
+        lookup(_vocabularies(blocks), frequencies, ["term"], "inner")
         .groupBy("block")
         .agg(F.collect_list(F.struct("position", weight)).alias("weights"))
     )
-    return blocks.join(weights, "block")
+
+    def pack(batch: pa.RecordBatch):
+        rows = batch.to_struct_array()
+        packed = [_scatter(row["weights"], len(_counts(row))).tobytes() for row in rows]
+        return *batch.columns[:-1], packed
+
+    schema = "block long, ids array<long>, terms binary, counts binary, docs binary, weights binary"
+    return map_batches(blocks.join(weights, "block"), pack, schema)
+
+
+def _vocabularies(shards: DataFrame) -> DataFrame:
+    """A row for each term of each shard or block."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]):
+        for row in _rows(batches):
+            counts = _counts(row)
+            yield pa.repeat(row["block"], len(counts)), np.arange(len(counts)), _terms(row), counts
+
+    schema = "block long, position int, term binary, count int"
+    return map_partitions(shards.select("block", "terms", "counts"), unpack, schema)
+
+
+def _floors(best: DataFrame, k: int) -> DataFrame:
+    """For each block, the k-th score so far of the queries that have one."""
+    floors = F.collect_list(F.struct("slot", "score")).alias("floors")
+    return best.where(F.col("rank") == k).groupBy("block").agg(floors)
 
 
 def _meet(batches: Iterator[pa.RecordBatch], k: int, k1: float, b: float, mean_length: float):
-    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-        stored, query_ids = pair["shard"], pair["ids"].values.to_numpy()
-        docs = np.frombuffer(stored["docs"].as_buffer(), "<u2")
-        frequencies = np.frombuffer(stored["frequencies"].as_buffer(), "<u4")
+    for stored, blocks in itertools.groupby(_rows(batches), itemgetter("shard")):
+        docs, frequencies = _docs(stored), np.frombuffer(stored["frequencies"].as_buffer(), "<i4")
         damping = k1 * (1 - b + b * stored["lengths"].values.to_numpy() / mean_length)
         impacts = (k1 + 1) * frequencies / (frequencies + damping[docs])
-        shard = Shard(*(stored[name].values.to_numpy() for name in ("ids", "counts")), docs, impacts)
-
-        lists = pc.index_in(pair["terms"].values, stored["terms"].values).fill_null(-1).to_numpy()
-        term = arrays.owners(pair["counts"].values.to_numpy())
-        present = (lists >= 0)[term]
-        slot = np.frombuffer(pair["docs"].as_buffer(), "<u2")[present]
-        term = term[present][np.argsort(slot, kind="stable")]
-        offsets = arrays.offsets_of(np.bincount(slot, minlength=len(query_ids)))
-        weights = _scatter(pair["weights"], len(lists))[term]
-        floors = _scatter(pair["floors"], len(query_ids))
-        for slots, doc_ids, scores in shard.top(offsets, lists[term], weights, floors, k):
-            yield pa.repeat(pair["block"], len(slots)), slots, query_ids[slots], doc_ids, scores
+        shard = Shard(stored["ids"].values.to_numpy(), _counts(stored), docs, impacts)
+        for block in blocks:
+            ids = block["ids"].values.to_numpy()
+            floors = _scatter(block["floors"], len(ids))
+            for slots, doc_ids, scores in shard.top(*_cursors(block, _terms(stored)), floors, k):
+                yield pa.repeat(block["block"], len(slots)), slots, ids[slots], doc_ids, scores
+
+
+def _cursors(block: pa.StructScalar, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Offsets between a block's queries, and each one's lists among `terms` with their weights."""
+    lists = pc.index_in(_terms(block), terms).fill_null(-1).to_numpy()
+    present, counts = np.flatnonzero(lists >= 0), _counts(block)
+    slot = _docs(block)[np.repeat(lists >= 0, counts)]
+    term = np.repeat(present, counts[present])[np.argsort(slot, kind="stable")]
+    offsets = arrays.offsets_of(np.bincount(slot, minlength=len(block["ids"])))
+    return offsets, lists[term], np.frombuffer(block["weights"].as_buffer())[term]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _terms(shard: pa.StructScalar) -> pa.Array:
+    return pc.split_pattern(pa.repeat(shard["terms"], 1), " ").flatten()[: len(_counts(shard))]
+
+
+def _counts(shard: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(shard["counts"].as_buffer(), "<i4")
+
+
+def _docs(shard: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(shard["docs"].as_buffer(), "<u2")
 
 
 def _scatter(entries: pa.ListScalar, size: int) -> np.ndarray:

@@ -3,8 +3,11 @@
 Posting lists are cut into blocks at the same document numbers, and many queries walk through the
 blocks together. The cursor of a long list only moves shallowly: it offers its block maximum and
 its postings stay unread. A short list has about one posting per block, so it offers that posting
-to that document. A document whose offers add up to the query's threshold is a pivot. A block
-without a pivot is skipped; any other is scored in full, and raises the threshold.
+to that document. A document whose offers add up to the query's threshold is a pivot.
+
+A block without a pivot is skipped. In any other the long lists are read, in single precision, and
+the threshold rises with what is found. Only documents that still stand at the end of the walk are
+scored exactly; the threshold leaves room for all that single precision can lose.
 """
 
 from collections.abc import Iterator
@@ -16,14 +19,16 @@ from tillstream.llm import arrays
 
 BLOCK_DOCS = 64
 # A list is long if it has about so many postings per block.
-LONG_LIST_POSTINGS = 4
+LONG_LIST_POSTINGS = 3
 MAX_LONG_LISTS = 1024
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
 
-_ROUNDING = 10.0**-DECIMALS
 _QUERIES_AT_ONCE = 256
 _POSTINGS_AT_ONCE = 2**16
+_FINALISTS_AT_ONCE = 128
+# A posting is one double: its impact, with the document's number in the last bits of the fraction.
+_DOC_BITS = 0xFFFF
 
 
 class Shard:
@@ -32,22 +37,27 @@ class Shard:
     def __init__(self, ids: np.ndarray, counts: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
         self.ids, self.counts = ids, counts
         self.blocks = -(-len(ids) // BLOCK_DOCS)
-        offsets = arrays.offsets_of(counts)
-        self.docs, self.impacts = arrays.binary(docs, offsets), arrays.binary(impacts, offsets)
+        offsets, impacts = arrays.offsets_of(counts), impacts.view(np.int64) & ~_DOC_BITS
+        self.postings = arrays.binary(impacts | docs, offsets)
 
         long = np.flatnonzero(counts >= LONG_LIST_POSTINGS * self.blocks)
         long = long[np.argsort(-counts[long])[:MAX_LONG_LISTS]]
-        self.long_number = np.full(len(counts), -1)
+        self.long_number = np.full(len(counts), -1, np.int16)
         self.long_number[long] = np.arange(len(long))
         postings = arrays.ranges(offsets[long], counts[long])
-        block, place = np.divmod(docs[postings], BLOCK_DOCS)
-        self.long_blocks = np.zeros((self.blocks, len(long), BLOCK_DOCS))
-        self.long_blocks[block, arrays.owners(counts[long]), place] = impacts[postings]
-        self.block_maxima = self.long_blocks.max(axis=2).T
-        self.scored_blocks = 0
+        self.exact = np.zeros((self.blocks * BLOCK_DOCS, len(long)))
+        self.exact[docs[postings], arrays.owners(counts[long])] = impacts[postings].view(np.float64)
+        self.long_blocks = self.exact.astype(np.float32).reshape(self.blocks, BLOCK_DOCS, len(long))
+        self.block_maxima = self.long_blocks.max(axis=1).T
+        self.opened_blocks = 0
 
     def top(
-        self, offsets: np.ndarray, lists: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int
+        self,
+        offsets: np.ndarray,
+        lists: np.ndarray,
+        weights: np.ndarray,
+        floors: np.ndarray,
+        k: int,
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Each query's best `k` documents that reach its floor, as (query, doc id, score).
 
@@ -56,39 +66,46 @@ class Shard:
         for first in range(0, len(floors), _QUERIES_AT_ONCE):
             ends = offsets[first : first + _QUERIES_AT_ONCE + 1]
             terms, own = slice(ends[0], ends[-1]), floors[first : first + _QUERIES_AT_ONCE]
-            query = arrays.owners(np.diff(ends))
-            query, ids, scores = self._walk(query, lists[terms], weights[terms], own, k)
+            query, ids, scores = self._answer(np.diff(ends), lists[terms], weights[terms], own, k)
             order = np.lexsort((ids, -scores, query))
             best = order[arrays.ranges(0, np.bincount(query)) < k]
             yield first + query[best], ids[best], scores[best]
 
-    def _walk(self, query, lists, weights, floors: np.ndarray, k: int):
-        number = self.long_number[lists]
-        long_weights = np.zeros((len(floors), len(self.block_maxima)))
-        long_weights[query[number >= 0], number[number >= 0]] = weights[number >= 0]
-        short = self._short_offers(len(floors), *(x[number < 0] for x in (query, lists, weights)))
-        best_offers = long_weights @ self.block_maxima + short.max(axis=2)
-
-        leaders = np.repeat(floors[:, None], k, axis=1)
-        thresholds = _threshold(floors)
+    def _answer(self, sizes: np.ndarray, lists, weights, floors: np.ndarray, k: int):
+        query, number = arrays.owners(sizes), self.long_number[lists]
+        long, short = np.flatnonzero(number >= 0), np.flatnonzero(number < 0)
+        long_weights = np.zeros((len(sizes), self.exact.shape[1]))
+        long_weights[query[long], number[long]] = weights[long]
+        offers = self._short_offers(len(sizes), query[short], lists[short], weights[short])
+
+        query, doc = self._walk(long_weights.astype(np.float32), offers, floors, k)
+        scores = offers.reshape(len(sizes), -1)[query, doc]
+        for start in range(0, len(doc), _FINALISTS_AT_ONCE):
+            some = slice(start, start + _FINALISTS_AT_ONCE)
+            scores[some] += np.vecdot(long_weights[query[some]], self.exact[doc[some]])
+        return query, self.ids[doc], scores.round(DECIMALS)
+
+    def _walk(self, weights: np.ndarray, offers: np.ndarray, floors: np.ndarray, k: int):
+        """The pairs of query and document that can be among the best."""
+        best_offers = weights @ self.block_maxima + offers.max(axis=2)
+        leaders, thresholds = np.repeat(floors[:, None], k, axis=1), _threshold(floors)
         hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for block in range(self.blocks):
             pivoting = np.flatnonzero(best_offers[:, block] > thresholds)
             if not len(pivoting):
                 continue
-            self.scored_blocks += len(pivoting)
-            scores = short[pivoting, block] + long_weights[pivoting] @ self.long_blocks[block]
-            row, place = np.nonzero(scores > thresholds[pivoting, None])
+            self.opened_blocks += len(pivoting)
+            scores = offers[pivoting, block] + weights[pivoting] @ self.long_blocks[block].T
+            row, place = np.divmod(np.flatnonzero(scores > thresholds[pivoting, None]), BLOCK_DOCS)
             if len(row):
                 hits.append((pivoting[row], block * BLOCK_DOCS + place, scores[row, place]))
                 row = row[arrays.changes(row)]
                 raised = pivoting[row]
                 leaders[raised] = np.sort(np.hstack([leaders[raised], scores[row]]))[:, -k:]
                 thresholds[raised] = _threshold(leaders[raised, 0])
-
         query, doc, scores = map(np.concatenate, zip(*hits))
         standing = scores > thresholds[query]
-        return query[standing], self.ids[doc[standing]], scores[standing].round(DECIMALS)
+        return query[standing], doc[standing]
 
     def _short_offers(self, queries: int, query, lists, weights) -> np.ndarray:
         """What the short lists offer, by query, block and place in the block."""
@@ -96,19 +113,17 @@ class Shard:
         offers = np.zeros(queries * width)
         steps = arrays.run_offsets(arrays.changes(np.cumsum(counts) // _POSTINGS_AT_ONCE))
         for some in map(slice, steps, steps[1:]):
-            wanted = pa.array(lists[some])
+            taken = self.postings.take(pa.array(lists[some]))
+            postings = np.frombuffer(taken.buffers()[2], np.int64)
             cells = np.repeat(query[some] * width, counts[some])
-            cells += _values(self.docs.take(wanted), np.uint16)
+            cells += postings & _DOC_BITS
             gains = np.repeat(weights[some], counts[some])
-            gains *= _values(self.impacts.take(wanted), np.float64)
+            gains *= (postings & ~_DOC_BITS).view(np.float64)
             np.add.at(offers, cells, gains)
         return offers.reshape(queries, self.blocks, BLOCK_DOCS)
 
 
 def _threshold(kth_scores: np.ndarray) -> np.ndarray:
-    """What a score must exceed to beat or tie with the k-th best."""
-    return np.maximum(kth_scores - 2 * _ROUNDING, 0.0)
-
-
-def _values(taken: pa.Array, dtype) -> np.ndarray:
-    return np.frombuffer(taken.buffers()[2], dtype)
+    """What a score in single precision must exceed if it may beat or tie with the k-th best."""
+    error = 2 * MAX_LONG_LISTS * np.finfo(np.float32).eps
+    return np.maximum(kth_scores * (1 - error) - 2 * 10.0**-DECIMALS, 0.0)
