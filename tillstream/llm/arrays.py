@@ -48,9 +48,19 @@ def as_text(values: pa.Array) -> pa.Array:
 
 
 def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Byte ranges, which may overlap, copied into a binary column."""
-    views = pa.LargeListViewArray.from_arrays(starts, ends - starts, data)
-    return binary(views.flatten().to_numpy(), offsets_of(ends - starts))
+    """Non-empty byte ranges, which may overlap, copied into a binary column.
+
+    They are given to Arrow as binary views: a length and four bytes of the value, then its offset
+    or, for a value of up to twelve bytes, the rest of it.
+    """
+    lanes, lengths = overlapping(data, "<u8"), ends - starts
+    heads = lanes[starts] & _LOW_BYTES[np.minimum(lengths, 4)]
+    views = np.column_stack([lengths | heads.view(np.int64) << 32, starts << 32])
+    short = np.flatnonzero(lengths <= 12)
+    rests = lanes[np.minimum(starts[short] + 4, len(data) - 1)]
+    views[short, 1] = (rests & _LOW_BYTES[np.maximum(lengths[short] - 4, 0)]).view(np.int64)
+    buffers = [None, pa.py_buffer(views), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary_view(), len(views), buffers).cast(pa.large_binary())
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

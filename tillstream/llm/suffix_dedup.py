@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays, repeats, sharing
-from tillstream.llm.corpus import KEY, restore, texts_of
+from tillstream.llm.corpus import join_by_key, restore, texts_of
 from tillstream.llm.runtime import map_batches, staging
-from tillstream.operators.joins import lookup
 
 _GRAM_BYTES = 4
 # An odd multiplier, so that different grams have different hashes.
@@ -49,7 +48,7 @@ def cut_repeated_bytes(
         shared = stage(counted.drop("size"))
 
         def phrases(rows: DataFrame) -> DataFrame:
-            return map_batches(lookup(rows, shared, KEY), parser.phrases, repeats.FRAGMENTS)
+            return map_batches(join_by_key(rows, shared), parser.phrases, repeats.FRAGMENTS)
 
         sample = phrases(texts.sample(repeats.SAMPLE_FRACTION, seed=0))
         spans = repeats.repeated_spans([phrases(texts)], sample, matching, stage, chunk_bytes)
@@ -131,9 +130,14 @@ class Parser:
         """The ranks in the dictionary's suffix array, phrase by phrase, and where each begins."""
         data, offsets = arrays.flat(phrases)
         starts, counts = arrays.window_starts(np.diff(offsets), self.width)
-        suffixes = arrays.slices(data, starts, np.repeat(offsets[1:], counts))
-        ranks = pc.rank(suffixes, tiebreaker="dense").to_numpy().view(np.int64)
-        return ranks, arrays.offsets_of(counts)
+        # The first few bytes order most suffixes. Only those that tie are compared in full.
+        heads = arrays.overlapping(data, ">u8")[starts] >> 8 * max(8 - self.width, 0)
+        ranks = arrays.dense_ranks(heads)
+        tied = np.flatnonzero(np.bincount(ranks)[ranks] > 1)
+        suffixes = arrays.slices(data, starts[tied], np.repeat(offsets[1:], counts)[tied])
+        ranks <<= 32
+        ranks[tied] |= pc.rank(suffixes, tiebreaker="dense").to_numpy().view(np.int64)
+        return arrays.dense_ranks(ranks), arrays.offsets_of(counts)
 
     def _sort_parse(
         self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
