@@ -26,7 +26,7 @@ from tillstream.sources.tables import table_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
-_LEAST_TASK_BYTES = 2**20
+_WORTH_SHARING_BYTES = range(4 * 2**20, 128 * 2**20)
 
 
 def near_duplicate_components(
@@ -147,8 +147,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """A table of the data folder. A single small file, which is one task, is shared out."""
     path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
     rows = configure(spark).read.parquet(path)
-    tasks = files.size(spark, path) // _LEAST_TASK_BYTES if files.is_file(spark, path) else 0
-    return rows.repartition(min(tasks, cores)) if 1 < tasks <= 128 else rows
+    if files.is_file(spark, path) and files.size(spark, path) in _WORTH_SHARING_BYTES:
+        # Sorted by id, so that a retried task gets its rows in the same order.
+        return rows.repartition(cores).sortWithinPartitions(rows.columns[0])
+    return rows
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
