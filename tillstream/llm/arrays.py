@@ -48,10 +48,15 @@ def as_text(values: pa.Array) -> pa.Array:
 
 
 def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Non-empty byte ranges, which may overlap, copied into a binary column.
+    """Non-empty byte ranges, which may overlap, copied into a binary column."""
+    return copy_views(data, views_of(data, starts, ends))
 
-    They are given to Arrow as binary views: a length and four bytes of the value, then its offset
-    or, for a value of up to twelve bytes, the rest of it.
+
+def views_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Non-empty byte ranges as Arrow's binary views, a row for each.
+
+    A view is a length and four bytes of the value, then its offset or, for a value of up to twelve
+    bytes, the rest of it.
     """
     lanes, lengths = overlapping(data, "<u8"), ends - starts
     heads = lanes[starts] & _LOW_BYTES[np.minimum(lengths, 4)]
@@ -59,6 +64,10 @@ def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     short = np.flatnonzero(lengths <= 12)
     rests = lanes[np.minimum(starts[short] + 4, len(data) - 1)]
     views[short, 1] = (rests & _LOW_BYTES[np.maximum(lengths[short] - 4, 0)]).view(np.int64)
+    return views
+
+
+def copy_views(data: np.ndarray, views: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(views), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary_view(), len(views), buffers).cast(pa.large_binary())
 

@@ -13,7 +13,6 @@ scored exactly; the threshold leaves room for all that single precision can lose
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
 from tillstream.llm import arrays
 
@@ -25,7 +24,7 @@ MAX_LONG_LISTS = 1024
 DECIMALS = 6
 
 _QUERIES_AT_ONCE = 256
-_POSTINGS_AT_ONCE = 2**16
+_POSTINGS_AT_ONCE = 2**14
 _FINALISTS_AT_ONCE = 128
 # A posting is one double: its impact, with the document's number in the last bits of the fraction.
 _DOC_BITS = 0xFFFF
@@ -38,7 +37,8 @@ class Shard:
         self.ids, self.counts = ids, counts
         self.blocks = -(-len(ids) // BLOCK_DOCS)
         offsets, impacts = arrays.offsets_of(counts), impacts.view(np.int64) & ~_DOC_BITS
-        self.postings = arrays.binary(impacts | docs, offsets)
+        self.postings = (impacts | docs).view(np.uint8)
+        self.lists = arrays.views_of(self.postings, 8 * offsets[:-1], 8 * offsets[1:])
 
         long = np.flatnonzero(counts >= LONG_LIST_POSTINGS * self.blocks)
         long = long[np.argsort(-counts[long])[:MAX_LONG_LISTS]]
@@ -47,8 +47,10 @@ class Shard:
         postings = arrays.ranges(offsets[long], counts[long])
         self.exact = np.zeros((self.blocks * BLOCK_DOCS, len(long)))
         self.exact[docs[postings], arrays.owners(counts[long])] = impacts[postings].view(np.float64)
-        self.long_blocks = self.exact.astype(np.float32).reshape(self.blocks, BLOCK_DOCS, len(long))
-        self.block_maxima = self.long_blocks.max(axis=1).T
+        by_block = self.exact.reshape(self.blocks, BLOCK_DOCS, len(long))
+        self.long_blocks = by_block.mT.astype(np.float32, order="C")
+        self.block_maxima = by_block.max(axis=1).T.astype(np.float32)
+        self.offers = np.empty(_QUERIES_AT_ONCE * len(self.exact))
         self.opened_blocks = 0
 
     def top(
@@ -89,13 +91,15 @@ class Shard:
         """The pairs of query and document that can be among the best."""
         best_offers = weights @ self.block_maxima + offers.max(axis=2)
         leaders, thresholds = np.repeat(floors[:, None], k, axis=1), _threshold(floors)
+        asked = np.flatnonzero(weights.any(axis=0))
+        weights = weights.take(asked, axis=1)
         hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for block in range(self.blocks):
             pivoting = np.flatnonzero(best_offers[:, block] > thresholds)
             if not len(pivoting):
                 continue
             self.opened_blocks += len(pivoting)
-            scores = offers[pivoting, block] + weights[pivoting] @ self.long_blocks[block].T
+            scores = offers[pivoting, block] + weights[pivoting] @ self.long_blocks[block, asked]
             row, place = np.divmod(np.flatnonzero(scores > thresholds[pivoting, None]), BLOCK_DOCS)
             if len(row):
                 hits.append((pivoting[row], block * BLOCK_DOCS + place, scores[row, place]))
@@ -110,10 +114,11 @@ class Shard:
     def _short_offers(self, queries: int, query, lists, weights) -> np.ndarray:
         """What the short lists offer, by query, block and place in the block."""
         width, counts = self.blocks * BLOCK_DOCS, self.counts[lists]
-        offers = np.zeros(queries * width)
+        offers = self.offers[: queries * width]
+        offers.fill(0)
         steps = arrays.run_offsets(arrays.changes(np.cumsum(counts) // _POSTINGS_AT_ONCE))
         for some in map(slice, steps, steps[1:]):
-            taken = self.postings.take(pa.array(lists[some]))
+            taken = arrays.copy_views(self.postings, self.lists.take(lists[some], axis=0))
             postings = np.frombuffer(taken.buffers()[2], np.int64)
             cells = np.repeat(query[some] * width, counts[some])
             cells += postings & _DOC_BITS
