@@ -12,6 +12,7 @@ trigger that occurs once in the corpus holds no repeat, and is left out.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,14 @@ _GRAM_MIXER = np.uint32(0x9E3779B1)
 
 
 def cut_repeated_bytes(
-    docs: DataFrame, length: int = 100, chunk_bytes: int = repeats.CHUNK_BYTES
+    docs: DataFrame, length: int = 100, passes: int = 2, chunk_bytes: int = repeats.CHUNK_BYTES
 ) -> DataFrame:
     """Add `kept_bytes` and the maximal byte ranges `removed_spans` to every row.
 
     A byte of the UTF-8 text goes if it lies in a string of `length` bytes that also starts earlier:
     in a document with a lesser id, or earlier in the same one. Strings are judged on the input and
-    never cross documents. A cut may divide a character, which is why the rest is binary.
+    never cross documents. A cut may divide a character, which is why the rest is binary. Triggers
+    are handled in `passes` turns, each of which needs only its share of the shuffle space.
 
     A null text counts as empty, and texts are read whole. A null id ranks last, and different texts
     under one id are ordered by their hash. Repeated rows are one document, and each gets its
@@ -47,11 +49,13 @@ def cut_repeated_bytes(
         counted = sharing.shared_tokens(texts, parser.trigger_hashes, parser.reach / 2, stage)
         shared = stage(counted.drop("size"))
 
-        def phrases(rows: DataFrame) -> DataFrame:
-            return map_batches(join_by_key(rows, shared), parser.phrases, repeats.FRAGMENTS)
+        def phrases(rows: DataFrame, turn: int, turns: int) -> DataFrame:
+            parse = partial(parser.phrases, turn=turn, passes=turns)
+            return map_batches(join_by_key(rows, shared), parse, repeats.FRAGMENTS)
 
-        sample = phrases(texts.sample(repeats.SAMPLE_FRACTION, seed=0))
-        spans = repeats.repeated_spans([phrases(texts)], sample, matching, stage, chunk_bytes)
+        sample = phrases(texts.sample(repeats.SAMPLE_FRACTION, seed=0), 0, 1)
+        turns = [phrases(texts, turn, passes) for turn in range(passes)]
+        spans = repeats.repeated_spans(turns, sample, matching, stage, chunk_bytes)
     return restore(repeats.cut(docs, spans), kept_bytes=F.col("kept"), removed_spans=F.col("spans"))
 
 
@@ -94,8 +98,8 @@ class Parser:
         hashes = arrays.hash_slices(data, starts, starts + self.width)
         return hashes, np.bincount(text, minlength=len(texts))
 
-    def phrases(self, batch: pa.RecordBatch):
-        """Each phrase whose trigger recurs, with as much of what follows as its suffixes need."""
+    def phrases(self, batch: pa.RecordBatch, turn: int, passes: int):
+        """This turn's phrases whose trigger recurs, with as much of what follows as is needed."""
         data, offsets = arrays.flat(batch["text"])
         triggers, text = self.triggers(data, offsets)
         keys = sharing.shorten(arrays.hash_slices(data, triggers, triggers + self.width))
@@ -105,6 +109,7 @@ class Parser:
         elsewhere = sharing.unpack(batch["tokens"])[0] & sharing.HASH_MASK
         ranks = arrays.dense_ranks(np.concatenate([keys, elsewhere]))
         due = (np.bincount(ranks)[ranks[: len(keys)]] > 1) & (ends - starts >= self.length)
+        due &= keys % passes == turn
         return repeats.pack_fragments(
             batch, keys[due].view(np.uint64), starts[due], ends[due], within_documents=True
         )
