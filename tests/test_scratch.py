@@ -1,5 +1,6 @@
 """Intermediate results live in the shared folder, and outlast whatever executors hold."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -26,6 +27,10 @@ def lose_executor_data(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+def is_on_disk(table) -> bool:
+    return any(Path.from_uri(file).exists() for file in table.inputFiles())
+
+
 def test_the_folder_that_the_cluster_names_is_used():
     cluster = session_like("yarn", {scratch.CHECKPOINT_DIR: "hdfs:///shared/"})
     assert scratch.output_folder(cluster, None).startswith("hdfs:///shared/tillstream-run-")
@@ -45,6 +50,30 @@ def test_staged_tables_go_to_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_a_tidy_block_removes_its_own_tables_and_no_others_even_after_a_failure(spark):
+    before = scratch.stage(spark.range(3))
+    with pytest.raises(RuntimeError, match="made-up"), scratch.tidy(spark):
+        outer = scratch.stage(before)
+        with scratch.tidy(spark):
+            inner = scratch.stage(outer)
+            output = scratch.stage_at(inner, scratch.output_folder(spark, None))
+        assert is_on_disk(outer) and not is_on_disk(inner)
+        raise RuntimeError("made-up failure")
+    assert not is_on_disk(outer)
+    assert before.count() == output.count() == 3
+    assert scratch.scratch_path(spark).rpartition("/")[0] == scratch.shared_folder(spark)
+
+
+def test_a_relay_holds_only_its_latest_table(spark):
+    hand_on = scratch.relay(spark)
+    tables = [hand_on(spark.range(1))]
+    for _ in range(2):
+        tables.append(hand_on(tables[-1].selectExpr("id + 1 AS id")))
+    assert list(map(is_on_disk, tables)) == [False, False, True]
+    lose_executor_data(spark)
+    assert tables[-1].first().id == 2
+
+
 @pytest.mark.usefixtures("split_hot_keys")
 @pytest.mark.parametrize("name", ["purchase_velocity", "adaptive_thresholds", "linked_accounts"])
 def test_a_result_built_on_cut_lineage_survives_losing_the_executors(spark, messy_shop, name):

@@ -23,6 +23,7 @@ from tillstream.operators import alerts, history, positions, publishing, report
 from tillstream.session import build_session
 from tillstream.sources import tables
 from tillstream.sources.report_tables import JdbcReport, ReportTable
+from tillstream.sources.scratch import tidy
 from tillstream.sources.store import superseded
 from tillstream.sources.topic import open_topic
 from tillstream.streaming.alerts import remove_expired
@@ -151,8 +152,9 @@ def run_job(spark: SparkSession, args: Args) -> None:
     settings = dict(args.settings)
     if "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = args.out
-    result = job(spark, args.data, **settings)
-    Workspace(spark, args.out).save(f"results/{args.name}", result).show(args.show)
+    with tidy(spark):
+        result = job(spark, args.data, **settings)
+        Workspace(spark, args.out).save(f"results/{args.name}", result).show(args.show)
 
 
 _STREAM = ("topic", "out", "every")

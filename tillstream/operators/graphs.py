@@ -13,7 +13,7 @@ from tillstream.defaults import THRESHOLD
 from tillstream.operators.decoding import accepted
 from tillstream.operators.joins import lookup
 from tillstream.operators.sales import ATTRIBUTED, verdicts
-from tillstream.sources.scratch import stage
+from tillstream.sources.scratch import relay, stage
 
 # Pruning rewrites the links, which costs about as much as two hops over them.
 HOPS_PER_PRUNING = 4
@@ -49,9 +49,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond", 2014). Long chains take few passes, and the number of
     edges never grows.
     """
-    edges = stage(edges.distinct())
+    hand_on = relay(edges.sparkSession)
+    edges = hand_on(edges.distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = hand_on(_small_star(_large_star(edges)))
     return edges
 
 
@@ -85,7 +86,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     nodes that are settled, and with them the circles that are used up, are dropped from the links,
     and their levels are folded into one table.
     """
-    links = stage(memberships.distinct())
+    hand_on = relay(memberships.sparkSession)
+    links = hand_on(memberships.distinct())
     levels = [stage(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))]
     settled = []
     for hops in itertools.count(1):
@@ -93,7 +95,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionByName, settled + levels)
         if len(levels) > HOPS_PER_PRUNING:
             settled.append(stage(reduce(DataFrame.unionByName, levels[:-1])))
-            links, levels = stage(lookup(links, settled[-1], ["node"], "left_anti")), levels[-1:]
+            links, levels = hand_on(lookup(links, settled[-1], ["node"], "left_anti")), levels[-1:]
         circles = (
             lookup(links, levels[-1], ["node"], "inner")
             .groupBy("circle")

@@ -1,14 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_tidy_folder: ContextVar[str | None] = ContextVar("tidy_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -28,6 +34,35 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/tillstream-run-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A path that nothing has used, in the shared folder or that of the innermost `tidy` block."""
+    return f"{_tidy_folder.get() or shared_folder(spark)}/tillstream-stage-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A `scratch_path` that is removed at the end of the block."""
+    folder = scratch_path(spark)
+    try:
+        yield folder
+    finally:
+        files.remove(spark, folder)
+
+
+@contextmanager
+def tidy(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove every intermediate table that this thread made within it.
+
+    A job's result is read from such tables, so write it out before the block ends.
+    """
+    with scratch_folder(spark) as folder:
+        token = _tidy_folder.set(folder)
+        try:
+            yield
+        finally:
+            _tidy_folder.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -40,10 +75,29 @@ def stage(rows: DataFrame) -> DataFrame:
     It costs more than `checkpoint`, but later scans can skip columns, and Spark knows the table's
     true size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/tillstream-stage-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stage_at(rows, scratch_path(rows.sparkSession))
+
+
+def stage_at(rows: DataFrame, path: str, **options) -> DataFrame:
+    """`stage` into a path that doesn't exist yet, with options for the Parquet writer."""
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def relay(
+    spark: SparkSession, write: Callable[[DataFrame, str], DataFrame] = stage_at
+) -> Callable[[DataFrame], DataFrame]:
+    """A `stage` for loops: once a table is complete, the one before it is removed."""
+    folder, turns = scratch_path(spark), itertools.count()
+
+    def hand_on(rows: DataFrame) -> DataFrame:
+        turn = next(turns)
+        table = write(rows, f"{folder}/{turn}")
+        if turn:
+            files.remove(spark, f"{folder}/{turn - 1}")
+        return table
+
+    return hand_on
 
 
 @contextmanager
