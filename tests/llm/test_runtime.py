@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tillstream.llm import arrays
 from tillstream.llm.__main__ import main
-from tillstream.llm.runtime import keep, staging
+from tillstream.llm.runtime import in_fixed_order, keep, staging
 
 
 @settings(max_examples=200, deadline=None)
@@ -30,6 +30,15 @@ def test_staged_tables_go_even_after_a_failure_and_kept_ones_stay(spark):
     assert kept.count() == 5
 
 
+def test_only_rows_without_a_fixed_order_are_staged(spark):
+    scan = keep(spark.range(9)).where("id > 0")
+    assert in_fixed_order(scan, keep) is scan
+    for rows in (scan.repartition(2), scan.distinct(), spark.range(1, 9)):
+        staged = in_fixed_order(rows, keep)
+        assert staged.inputFiles() and set(staged.inputFiles()).isdisjoint(scan.inputFiles())
+        assert sorted(row.id for row in staged.collect()) == list(range(1, 9))
+
+
 def test_a_job_from_the_command_line(spark, small_corpus, out):
     main(["exact_duplicates", "--data", small_corpus, "--out", out])
     documents = spark.read.parquet(f"{small_corpus}/documents.parquet")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from tillstream.llm import jobs
 from tillstream.session import build_session
+from tillstream.sources.scratch import tidy
 
 JOBS = (
     jobs.quality_scores,
@@ -29,7 +30,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--out", required=True, help="a new folder for the result")
         command.set_defaults(job=job)
     args = parser.parse_args(argv)
-    args.job(build_session(), args.data).write.parquet(args.out)
+    spark = build_session()
+    with tidy(spark):
+        args.job(spark, args.data).write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -16,11 +16,11 @@ from tillstream.llm.exact_dedup import mark_copies
 from tillstream.llm.jaccard import link_documents
 from tillstream.llm.licenses import scan_licenses
 from tillstream.llm.packing import pack_documents
-from tillstream.llm.runtime import new_folder, scratch_folder
 from tillstream.llm.substring_dedup import cut_repeated_words
 from tillstream.llm.suffix_dedup import cut_repeated_bytes
 from tillstream.session import configure
 from tillstream.sources import files
+from tillstream.sources.scratch import output_folder, scratch_folder
 from tillstream.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -39,7 +39,7 @@ def near_duplicate_components(
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the pages, storing equal payloads once, and list what reading them back finds."""
-    folder = out_dir or new_folder(spark)
+    folder = output_folder(spark, out_dir)
     warc.write_pages(read_corpus_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     return warc.resolve(warc.read_chunks(spark, folder)).select(
         F.col("headers")["page-id"].cast("long").alias("page_id"),
@@ -148,8 +148,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
     rows = configure(spark).read.parquet(path)
     if files.is_file(spark, path) and files.size(spark, path) in _WORTH_SHARING_BYTES:
-        # Sorted by id, so that a retried task gets its rows in the same order.
-        return rows.repartition(cores).sortWithinPartitions(rows.columns[0])
+        return rows.repartition(cores)
     return rows
 
 

@@ -9,8 +9,8 @@ fragments of a batch are settled before the shuffle, hot keys are salted, and ta
 in bounded chunks. A chunk that has only part of a key settles what it can, and passes its first
 occurrence of each window on to a second, much smaller comparison.
 
-A retried task must form the same batches, as it does when it reads a table. So store a corpus that
-comes out of a shuffle before passing it in; the pipeline does that between its stages.
+Where a fragment goes depends on the others in its batch, so a retried task must form the same
+batches. Fragments are therefore cut from rows in a fixed order: a file scan's, or a merge join's.
 """
 
 from collections.abc import Callable, Iterator

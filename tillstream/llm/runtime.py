@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.session import configure, overridden
 from tillstream.sources import files
-from tillstream.sources.scratch import shared_folder
+from tillstream.sources.scratch import scratch_folder, scratch_path, shared_folder, stage_at
 
 # A task holds some tens of arrays as long as its batch, so batches are limited by size.
 BATCH_BYTES = 2 * 2**20
@@ -62,39 +62,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def new_folder(spark: SparkSession) -> str:
-    """A path in the cluster's shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/tillstream-corpus-{uuid4().hex}"
-
-
 def keep(rows: DataFrame, **options) -> DataFrame:
     """Compute rows into a table of the shared folder, for a result that is read later."""
-    return _write(rows, new_folder(rows.sparkSession), options)
+    return write_table(rows, scratch_path(rows.sparkSession), **options)
 
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """A function like `keep` whose tables are removed again at the end of the block."""
     with scratch_folder(spark) as folder:
-        yield lambda rows, **options: _write(rows, f"{folder}/{uuid4().hex}", options)
+        yield lambda rows, **options: write_table(rows, f"{folder}/{uuid4().hex}", **options)
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A `new_folder` that is removed at the end of the block."""
-    folder = new_folder(spark)
-    try:
-        yield folder
-    finally:
-        files.remove(spark, folder)
+def write_table(rows: DataFrame, path: str, **options) -> DataFrame:
+    """Write a new table and read it back. The disk of the shuffles that made it is freed."""
+    with overridden(configure(rows.sparkSession), _DROP_SHUFFLE_FILES):
+        return stage_at(rows, path, compression="zstd", **options)
+
 
+def in_fixed_order(rows: DataFrame, stage: Stage) -> DataFrame:
+    """Rows that a retried task reads in the same order as its first attempt did.
 
-def _write(rows: DataFrame, path: str, options: dict) -> DataFrame:
-    """Once the table is there, nothing needs the shuffles that made it, so their disk is freed."""
-    spark = configure(rows.sparkSession)
-    with overridden(spark, _DROP_SHUFFLE_FILES):
-        rows.write.options(**options).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    A scan of files is returned as it is. Rows from a shuffle or from another source are staged.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return rows if rows.inputFiles() and "Exchange" not in plan else stage(rows)
 
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, pa.Schema]:
@@ -116,6 +108,7 @@ def _supply_library(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{new_folder(spark)}.zip"
+    # Executors that join later fetch it too, so it has to outlast any `tidy` block.
+    path = f"{shared_folder(spark)}/tillstream-library-{uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import arrays, repeats
 from tillstream.llm.corpus import bind, restore, squeeze, texts_of
-from tillstream.llm.runtime import Stage, map_batches, shuffle_partitions, staging
+from tillstream.llm.runtime import Stage, in_fixed_order, map_batches, shuffle_partitions, staging
 
 MINIMISER_WORDS = 4
 MAX_COMMON_SEQUENCES = 1_000_000
@@ -107,13 +107,13 @@ def sort_windows(packed: pa.Array, width: int) -> repeats.Windows:
 def _cut(docs: DataFrame, words: int, passes: int, chunk_bytes: int) -> DataFrame:
     if words < 1 or passes < 1:
         raise ValueError("A window needs a word, and the work needs a pass.")
-    texts = texts_of(docs)
     matching = repeats.Matching(
         label=partial(sort_windows, width=words),
         canonical=lambda window: squeeze(window.cast("string")),
         within_documents=False,
     )
     with staging(docs.sparkSession) as stage:
+        texts = in_fixed_order(texts_of(docs), stage)
         sample = stage(texts.sample(repeats.SAMPLE_FRACTION, seed=0))
         common = docs.sparkSession.sparkContext.broadcast(_common(sample, words, passes, stage))
 
