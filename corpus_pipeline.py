@@ -6,6 +6,9 @@ the last return the columns that they were given. How a stage treats null, empty
 is stated with the operator that it calls.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,11 @@ from tillstream.llm.exact_dedup import drop_copies
 from tillstream.llm.jaccard import drop_near_copies
 from tillstream.llm.packing import pack_documents
 from tillstream.llm.quality import drop_low_quality
-from tillstream.llm.runtime import keep, staging
+from tillstream.llm.runtime import write_table
 from tillstream.llm.substring_dedup import drop_repeated_words
+from tillstream.session import build_session
+from tillstream.sources import store
+from tillstream.sources.scratch import relay, tidy
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -65,10 +71,41 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return the packed pieces."""
-    docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with staging(spark) as stage:
-        for _, step in filters:
-            docs = stage(step(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+    """Apply all stages to the folder's `documents`, and return the packed pieces.
+
+    Once a stage's table is complete, its working tables and its predecessor's table are removed.
+    """
+    docs, hand_on = jobs.read_corpus_table(spark, sf_dir, "documents"), relay(spark, write_table)
+    for _, step in STAGES:
+        with tidy(spark):
+            docs = hand_on(step(spark, docs, sf_dir))
+    return docs
+
+
+def run_saving_stages(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but save every stage's table in `out_dir`, and return them all by name.
+
+    A stage whose table is complete is skipped, so a run that died goes on from where it was. Take a
+    new folder for other documents or settings.
+    """
+    docs, tables = jobs.read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, step in STAGES:
+        path = f"{out_dir}/{name}"
+        if not store.current_commits(spark, path):
+            with tidy(spark):
+                store.save(step(spark, docs, sf_dir), path)
+        docs = tables[name] = store.load(spark, path)
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--out", required=True, help="folder for the stages; reuse it to resume")
+    args = parser.parse_args(argv)
+    for name, table in run_saving_stages(build_session(), args.data, args.out).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
