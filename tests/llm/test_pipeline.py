@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import CLASHING, collect, documents, library_ids, mutate, odd_rows, prose
 from tillstream.llm.runtime import keep
+from tillstream.sources.scratch import scratch_path, tidy
 
 RESULT_NAMES = ("score", "kept", "component_id", "kept_text", "ids", "sequence_id")
 
@@ -29,7 +31,11 @@ def folder(spark, tmp_path):
 
 def test_junk_and_repeats_go_and_clean_documents_are_packed_whole(spark, folder):
     documents(spark, CLEAN + PLANTED).write.parquet(f"{folder}/documents.parquet")
-    packed = {row.doc_id: row.ids for row in corpus_pipeline.run(spark, folder).collect()}
+    with tidy(spark):
+        pieces = corpus_pipeline.run(spark, folder)
+        packed = {row.doc_id: row.ids for row in pieces.collect()}
+        left_behind = Path(scratch_path(spark).removeprefix("file:")).parent.rglob("*.parquet")
+        assert set(left_behind) == set(map(Path.from_uri, pieces.inputFiles()))
     ids, texts = zip(*CLEAN, PLANTED[2], (503, f"{prose(503, 200)} second"))
     closed = (np.array([*tokens, 1], "<u4").tobytes() for tokens in library_ids(texts))
     assert packed == dict(zip(ids, closed))
@@ -48,3 +54,29 @@ def test_every_stage_takes_odd_or_no_rows_and_keeps_the_columns(spark, folder, r
     for _, text, n_chars, *others in left:
         assert n_chars == (-1 if text is None else len(text)) and tuple(others) == RESULT_NAMES
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(survivors)
+
+
+def test_a_run_that_died_while_writing_resumes_at_that_stage(
+    spark, folder, out, monkeypatch, capsys
+):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return corpus_pipeline.remove_copies(spark, docs, sf_dir)
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        survives = calls.count("second") > 1
+        return docs.where(f"doc_id > 1 AND assert_true({survives}, 'made-up crash') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    documents(spark, [(1, "a"), (2, "a"), (3, None)]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="made-up crash"):
+        corpus_pipeline.run_saving_stages(spark, folder, out)
+    tables = corpus_pipeline.run_saving_stages(spark, folder, out)
+    assert collect(tables["second"], "doc_id", "text") == Counter([(3, None)])
+
+    corpus_pipeline.main(["--data", folder, "--out", out])
+    assert capsys.readouterr().out.endswith("first: 2 rows\nsecond: 1 rows\n")
+    assert calls == ["first", "second", "second"]
