@@ -4,12 +4,14 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.samples import collect, documents, last_if_null, mutate, odd_rows, prose, stored
-from tillstream.llm import jobs, sharing, signature_tree
+from tillstream.llm import jaccard, jobs, sharing, sieve, signature_tree
 from tillstream.llm.corpus import texts_of
 from tillstream.llm.jaccard import drop_near_copies, link_documents, shingle_hashes
 from tillstream.llm.runtime import staging
@@ -94,6 +96,48 @@ def test_the_job_equals_brute_force(spark, small_corpus):
     assert result == brute_force(stored(small_corpus, "documents", "doc_id", "text"), 4, 85)
 
 
+def test_only_one_copy_of_each_possible_partner_has_all_its_shingles_counted(spark, monkeypatch):
+    counted, shared_tokens = [], sharing.shared_tokens
+
+    def recording(texts, *rest, **options):
+        counted.extend(row.id for row in texts.collect())
+        return shared_tokens(texts, *rest, **options)
+
+    monkeypatch.setattr(sharing, "shared_tokens", recording)
+    texts = [f"{prose(0, 12)} {prose(seed, 200, 10**6)}" for seed in range(1, 61)]
+    rows = list(enumerate([*texts, mutate(texts[0], 1, 1), *[texts[0]] * 20, texts[1]]))
+    linked = link_documents(documents(spark, rows), 4, 85)
+    assert collect(linked, *COLUMNS) == brute_force(rows, 4, 85)
+    assert sorted(counted) == [0, 60]
+
+
+@pytest.mark.parametrize(("percent", "mark"), [(30, "mark"), (85, "mark"), (85, "7L")])
+def test_the_sieve_passes_partners_that_differ_in_all_their_least_hashes(spark, percent, mark):
+    hasher, texts = partial(shingle_hashes, width=1), []
+    for size in range(7, 150):
+        words = np.array([f"s{size}w{number}" for number in range(size)])
+        words = words[np.argsort(sharing.shorten(hasher(pa.array(words))[0]))]
+        texts += [" ".join(words), " ".join(words[size * (100 - percent) // 100 :])]
+    rows = list(enumerate(texts + texts[::3] * 3))
+    with staging(spark) as stage:
+        sketches = stage(sieve.sketch(texts_of(documents(spark, rows)), hasher, percent))
+        assert sieve.contenders(sketches.withColumn("mark", F.expr(mark))).count() == len(texts)
+
+
+def test_a_large_group_of_near_copies_travels_as_differences(spark, monkeypatch):
+    lengths, traverse = [], jaccard._traverse
+
+    def recording(seats, percent):
+        lengths.append(seats.selectExpr("avg(size(tokens))").first()[0])
+        return traverse(seats, percent)
+
+    monkeypatch.setattr(jaccard, "_traverse", recording)
+    rows = [(n, mutate(prose(1, 400), n % 180, n % 6)) for n in range(200)]
+    linked = link_documents(documents(spark, rows), 4, 85, tree_sets=16)
+    assert collect(linked, *COLUMNS) == brute_force(rows, 4, 85)
+    assert lengths[0] < 40
+
+
 def test_a_shingle_of_every_document_is_shared_without_meeting_in_one_bucket(spark):
     rows = [(n, f"everywhere pair{n // 2} own{n}") for n in range(400)]
     with staging(spark) as stage:
@@ -121,6 +165,31 @@ def test_the_traversal_finds_exactly_the_similar_pairs(sets, split, percent):
     ]
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.sets(st.integers(0, 23), max_size=5), min_size=1, max_size=40),
+    st.integers(1, 40),
+    st.sampled_from([50, 70, 85, 100]),
+)
+def test_sure_links_and_the_traversal_together_count_each_link_once(changes, split, percent):
+    core, split = set(range(20)), min(split, len(changes))
+    sets = [core ^ change for change in changes]
+    sizes, credits = np.array([(len(s), len(s & core) - len(core - s)) for s in sets]).T
+    needs, side = signature_tree.needs_of(sizes, credits, percent), np.arange(len(sets)) >= split
+    order = np.lexsort((needs, side))
+    tokens = np.array([token for at in order for token in changes[at]], np.int64)
+    counts = np.array([len(changes[at]) for at in order])
+    pairs = signature_tree.similar_pairs(
+        tokens, counts, sizes[order], split, percent, credits[order]
+    )
+    links, _ = signature_tree.sure_links(needs[order], np.ones_like(needs), split)
+    np.add.at(links, np.concatenate(pairs), 1)
+    rivals = side[:, None] != side if side.any() else ~np.eye(len(sets), dtype=bool)
+    assert links.tolist() == [
+        sum(similar(sets[a], sets[b], percent) for b in np.flatnonzero(rivals[a])) for a in order
+    ]
+
+
 def test_unrelated_subtrees_are_pruned_above_the_leaves(monkeypatch):
     compared, may_link = [], signature_tree.may_link
 

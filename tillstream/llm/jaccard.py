@@ -1,11 +1,13 @@
 """Exact Jaccard join of documents' word shingles, by signature trees.
 
-1. Shingles are counted over the corpus. A document with too many of its own has no partner.
-2. Documents that no third one could tell apart, such as copies, become one class.
+1. A sieve rules out most documents, and one stands for all its copies. Shingles are counted over
+   the rest. A document with too many of its own has no partner.
+2. Documents that no third one could tell apart become one class.
 3. Similar sets share one of their rarest tokens, their prefix. Each class takes one prefix token
    as its home, and each home is cut into trees of bounded size.
 4. Two trees meet in a task if their homes have a prefix token in common and their sizes fit. A dual
-   traversal finds the links, and the task reports only a spanning forest and link counts.
+   traversal finds the links, and the task reports only a spanning forest and link counts. The
+   sets of a large home travel as their differences from its core, and are linked in bulk.
 5. The forests are merged into connected components.
 
 Pairs of documents never leave a task. Shingles are compared by 58-bit hashes.
@@ -19,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm import arrays, sharing
+from tillstream.llm import arrays, sharing, sieve
 from tillstream.llm.corpus import KEY, NO_ID, attach, restore, texts_of
 from tillstream.llm.runtime import Stage, keep, map_batches, map_groups, staging
-from tillstream.llm.signature_tree import similar_pairs
+from tillstream.llm.signature_tree import needs_of, similar_pairs, sure_links
 from tillstream.operators.graphs import component_roots
 from tillstream.operators.joins import lookup
 
@@ -35,6 +37,9 @@ _BYTES_PER_WORD = 6
 # A host's own trees come first and meet all others. Its guests' trees meet only the host's.
 _TREE = "IF(home = host, pmod(xxhash64(class), trees), trees + pmod(xxhash64(class), guest_trees))"
 _TREES_TO_MEET = "IF(home = host, trees + guest_trees, trees)"
+_LACKING = "array_except(core, tokens)"
+_CREDIT = f"IF(core IS NULL, 0L, size(core) - 2L * size({_LACKING}))"
+_DIFFERENCES = f"IF(core IS NULL, tokens, concat({_LACKING}, array_except(tokens, core)))"
 
 
 def link_documents(
@@ -94,8 +99,17 @@ def _components(
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity lies between 1 and 100.")
     with staging(docs.sparkSession) as stage:
-        hasher = partial(shingle_hashes, width=words)
-        shared = sharing.shared_tokens(texts_of(docs), hasher, _BYTES_PER_WORD, stage, passes=2)
+        texts, hasher = texts_of(docs), partial(shingle_hashes, width=words)
+        sketches = stage(sieve.sketch(texts, hasher, percent))
+        documents = sketches.select(*KEY, "size", "digest").distinct()
+        originals = stage(
+            documents.groupBy("digest")
+            .agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("members"))
+            .select("digest", "first.*", "members")
+        )
+        sieved = stage(originals.join(sieve.contenders(sketches).hint("merge"), "digest"))
+        texts = stage(lookup(texts, sieved.hint("shuffle_hash"), KEY, "left_semi"))
+        shared = sharing.shared_tokens(texts, hasher, _BYTES_PER_WORD, stage, passes=2)
         sets = stage(
             map_batches(
                 stage(shared),
@@ -105,22 +119,18 @@ def _components(
             )
         )
         hopeful = sets.where("class IS NOT NULL")
-        classes = stage(
-            hopeful.groupBy("class", "home", "prefix", "size")
-            .agg(
-                F.min(F.struct(*KEY)).alias("first"),
-                F.count("*").alias("members"),
-                F.any_value("tokens").alias("tokens"),
-            )
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        originals = stage(originals.join(hopeful.select(*KEY, "class").hint("merge"), KEY, "left"))
+        classes = stage(_classes(hopeful, originals))
         forests = []
         if not count_links:
             classes, forests = _settle_crowds(classes, percent, tree_sets, stage)
         forest = reduce(DataFrame.union, forests, _join_trees(classes, percent, tree_sets, stage))
-        joined = lookup(hopeful, _merge_forests(classes, forest), ["class"])
-        lonely = sets.where("class IS NULL").select(*KEY, "size", F.struct(*KEY), F.lit(0))
-        return keep(joined.select(*KEY, "size", "first", "links").union(lonely))
+        classed, lonely = originals.where("class IS NOT NULL"), originals.where("class IS NULL")
+        joined = lookup(classed, _merge_forests(classes, forest), ["class"])
+        results = joined.select("digest", "first", "links").union(
+            lonely.select("digest", F.struct(*KEY), F.col("members") - 1)
+        )
+        return keep(lookup(documents, results.hint("merge"), ["digest"]).drop("digest"))
 
 
 def _describe_sets(batch: pa.RecordBatch, percent: int):
@@ -144,6 +154,19 @@ def _describe_sets(batch: pa.RecordBatch, percent: int):
     return ids, tags, sizes, classes, homes, prefixes, pa.ListArray.from_arrays(offsets, tokens)
 
 
+def _classes(sets: DataFrame, originals: DataFrame) -> DataFrame:
+    """A numbered `node` for each class, with its set, its `first` key and its `members`."""
+    members = originals.groupBy("class").agg(
+        F.min(F.struct(*KEY)).alias("first"), F.sum("members").alias("members")
+    )
+    return (
+        sets.groupBy("class")
+        .agg(*(F.any_value(name).alias(name) for name in ("home", "prefix", "size", "tokens")))
+        .join(members.hint("merge"), "class")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _settle_crowds(
     classes: DataFrame, percent: int, tree_sets: int, stage: Stage
 ) -> tuple[DataFrame, list[DataFrame]]:
@@ -159,7 +182,7 @@ def _settle_crowds(
     ring = lookup(classes, crowds, ["home"], "inner").selectExpr(
         "*", "home AS host", f"explode(array({half}, ({half} + 1) % (2 * trees))) AS tree"
     )
-    forest = stage(_traverse(ring.withColumn("other", F.col("tree")), percent))
+    forest = stage(_traverse(ring.selectExpr("*", "tree AS other", "0L AS credit"), percent))
     linked = classes.join(_roots(forest), "node", "left")
     moved = linked.select("node", "size", F.expr("-1 - coalesce(parent, node) AS home"))
     moved = lookup(moved, _homes(moved, tree_sets).where("load > 1"), ["home"], "left_semi")
@@ -185,11 +208,13 @@ def _join_trees(classes: DataFrame, percent: int, tree_sets: int, stage: Stage)
         homes.withColumnRenamed("home", "host")
         .join(guests, "host", "left")
         .where("sets > 1 OR guest_trees > 0")
-        .selectExpr("host", "trees", "zeroifnull(guest_trees) AS guest_trees")
+        .join(_cores(classes, homes), "host", "left")
+        .selectExpr("host", "trees", "zeroifnull(guest_trees) AS guest_trees", "core")
     )
     routes = visits.select("home", "host").union(hosts.select("host", "host"))
     seats = (
         lookup(classes, lookup(routes, hosts, ["host"]), ["home"], "inner")
+        .withColumns({"credit": F.expr(_CREDIT), "tokens": F.expr(_DIFFERENCES)})
         .withColumn("tree", F.expr(_TREE))
         .withColumn("other", F.expr(f"explode(sequence(0L, {_TREES_TO_MEET} - 1))"))
     )
@@ -204,6 +229,19 @@ def _homes(classes: DataFrame, tree_sets: int) -> DataFrame:
     )
 
 
+def _cores(classes: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each `host` of several trees, the `core` of tokens that most of its sets have."""
+    return (
+        lookup(classes, homes.where("trees > 1"), ["home"], "inner")
+        .selectExpr("home AS host", "sets", "explode(tokens) AS token")
+        .groupBy("host", "sets", "token")
+        .count()
+        .where("2 * count > sets")
+        .groupBy("host")
+        .agg(F.collect_list("token").alias("core"))
+    )
+
+
 def _neighbours(classes: DataFrame, percent: int) -> DataFrame:
     """Each `home` with every other one, its `host`, where a partner of its sets may live."""
     postings = (
@@ -221,28 +259,30 @@ def _traverse(seats: DataFrame, percent: int) -> DataFrame:
     """The forest (`node`, `parent`, `links`) from meetings of each set's `tree` with `other`."""
     meetings = seats.selectExpr(
         *("host", "least(tree, other) AS left", "greatest(tree, other) AS right"),
-        *("tree", "node", "members", "size", "tokens"),
+        *("tree", "node", "members", "size", "credit", "tokens"),
     )
     schema = "node long, parent long, links long"
     return map_groups(meetings, ["host", "left", "right"], partial(_meet, percent=percent), schema)
 
 
 def _meet(sets: pa.Table, percent: int):
-    """Join two trees, or one with itself. Leaves are ordered by size, to keep ranges narrow."""
-    sets = sets.sort_by([("tree", "ascending"), ("size", "ascending")])
+    """Join two trees, or one with itself. Leaves are ordered by need, to keep ranges narrow."""
+    needs = needs_of(sets["size"].to_numpy(), sets["credit"].to_numpy(), percent)
+    order = np.lexsort((needs, sets["tree"].to_numpy()))
+    sets, needs = sets.take(order), needs[order]
     split = np.count_nonzero(sets["tree"].to_numpy() == sets["left"].to_numpy())
     if sets["left"][0] != sets["right"][0] and split in (0, sets.num_rows):
         return [], [], []
     nodes, members, sizes = (sets[name].to_numpy() for name in ("node", "members", "size"))
-    tokens = sets["tokens"].combine_chunks()
-    first, second = similar_pairs(
-        tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy(), sizes, split, percent
-    )
-    links = np.zeros(len(nodes), np.int64)
+    lists = sets["tokens"].combine_chunks()
+    tokens, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    first, second = similar_pairs(tokens, counts, sizes, split, percent, sets["credit"].to_numpy())
+    links, partners = sure_links(needs, members, split)
     np.add.at(links, first, members[second])
     np.add.at(links, second, members[first])
     rank = arrays.dense_ranks(nodes)
-    parents = np.sort(nodes)[_least_connected(len(nodes), rank[first], rank[second])[rank]]
+    edges = np.append(rank[first], rank), np.append(rank[second], rank[partners])
+    parents = np.sort(nodes)[_least_connected(len(nodes), *edges)[rank]]
     return nodes[links > 0], parents[links > 0], links[links > 0]
 
 

@@ -76,7 +76,8 @@ def shorten(hashes: np.ndarray) -> np.ndarray:
     return np.maximum(hashes & HASH_MASK, _RECEIPT + 1).view(np.int64)
 
 
-def _distinct_hashes(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
+def distinct_hashes(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct hashes in rising order, end to end, and the text that each is from."""
     hashes, counts = hasher(texts)
     hashes = shorten(hashes)
     distinct = arrays.sort_runs(hashes, counts)
@@ -93,7 +94,7 @@ def _hot_hashes(texts: DataFrame, hasher: Hasher, rows: int, limit: int) -> np.n
     fraction = min(1.0, 50 / limit)
     seen = map_batches(
         texts.sample(fraction, seed=0),
-        lambda batch: _distinct_hashes(batch["text"], hasher)[:1],
+        lambda batch: distinct_hashes(batch["text"], hasher)[:1],
         "hash long",
     )
     hot = seen.groupBy("hash").count().where(F.col("count") >= max(2.0, fraction * limit))
@@ -105,7 +106,7 @@ def _send(batch, hasher: Hasher, hot: np.ndarray, buckets: int, turn: int, passe
     """Parcel out the hashes of a batch that this turn counts. Repeated rows are sent once."""
     keys = arrays.dense_ranks(batch["id"].to_numpy(), batch["tag"].to_numpy())
     batch = batch.take(np.unique(keys, return_index=True)[1])
-    hashes, doc = _distinct_hashes(batch["text"], hasher)
+    hashes, doc = distinct_hashes(batch["text"], hasher)
     docs = np.zeros(batch.num_rows, _SENDER)
     docs["id"], docs["tag"] = batch["id"].to_numpy(), batch["tag"].to_numpy()
     docs["size"] = np.bincount(doc, minlength=len(docs))

@@ -1,9 +1,14 @@
 """Signature trees: find the similar pairs among two bounded collections of token sets.
 
-A leaf is one set: a bitmap of its tokens and its size. A node above holds the OR of its children's
-bitmaps and the range of their sizes. The bits that two nodes have in common bound the overlap of
-any two sets below them, so a traversal of both trees drops whole pairs of subtrees at once. Every
-token that can be shared has a bit of its own, which makes the bound exact at the leaves.
+A leaf is one set: a bitmap of its tokens and its need, which follows from its size. A node above
+holds the OR of its children's bitmaps and the range of their needs. The bits that two nodes have in
+common bound the overlap of any two sets below them, so a traversal of both trees drops whole pairs
+of subtrees at once. Every token that can be shared has a bit of its own, which makes the bound
+exact at the leaves.
+
+Near copies may be given as their differences from a common core, which lowers their needs. Subtrees
+that need no common bit link in all their pairs. The traversal stops there too, and `sure_links`
+counts those pairs without listing them.
 """
 
 from typing import NamedTuple
@@ -18,35 +23,67 @@ _STEP_WORDS = 2**17
 
 
 class Level(NamedTuple):
-    """The nodes at one height of a tree."""
+    """The nodes at one height of a tree: the `least` and `most` need, and the `longest` list."""
 
     bitmaps: np.ndarray
     least: np.ndarray
     most: np.ndarray
+    longest: np.ndarray
+
+
+def needs_of(sizes: np.ndarray, credits: np.ndarray | int, percent: int) -> np.ndarray:
+    """Two sets link if their common tokens, times 2 * (100 + `percent`), cover both their needs.
+
+    A set's credit is how many tokens of the core it has, less how many it lacks.
+    """
+    return 2 * percent * sizes - (100 + percent) * credits
 
 
 def similar_pairs(
-    tokens: np.ndarray, counts: np.ndarray, sizes: np.ndarray, split: int, percent: int
+    tokens: np.ndarray,
+    counts: np.ndarray,
+    sizes: np.ndarray,
+    split: int,
+    percent: int,
+    credits: np.ndarray | int = 0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a set before `split` and one from there on with this Jaccard similarity.
 
     If no set follows `split`, they are the pairs among all sets. Set i has `sizes[i]` elements, of
-    which the `counts[i]` that others may have too are in `tokens`.
+    which the `counts[i]` that others may have too are in `tokens`. With `credits`, the tokens are
+    differences from a core, and the pairs of `sure_links` are left out.
     """
     alone = split == len(sizes)
-    bitmaps = _bitmaps(tokens, counts, split)
+    bitmaps, needs = _bitmaps(tokens, counts, split), needs_of(sizes, credits, percent)
     height = 1
     while FAN_OUT**height < max(split, len(sizes) - split):
         height += 1
-    left = build_tree(bitmaps[:split], sizes[:split], height)
-    right = left if alone else build_tree(bitmaps[split:], sizes[split:], height)
+    left = build_tree(bitmaps[:split], needs[:split], counts[:split], height)
+    right = left if alone else build_tree(bitmaps[split:], needs[split:], counts[split:], height)
     first, second = traverse(left, right, percent)
     return (first[first < second], second[first < second]) if alone else (first, second + split)
 
 
-def build_tree(bitmaps: np.ndarray, sizes: np.ndarray, height: int) -> list[Level]:
+def sure_links(needs: np.ndarray, weights: np.ndarray, split: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the weight of its partners that need no common token, and the first of them.
+
+    Both collections must be ordered by need. A set without such a partner is given itself.
+    """
+    sets = np.arange(len(needs))
+    links, firsts = np.zeros_like(weights), sets.copy()
+    left, right = sets[:split], sets[split:]
+    for ours, theirs in [(left, right), (right, left)] if len(right) else [(left, left)]:
+        reach = needs[theirs].searchsorted(-needs[ours], side="right")
+        links[ours] = arrays.offsets_of(weights[theirs])[reach]
+        firsts[ours[reach > 0]] = theirs[0]
+    return links if len(right) else links - weights * (needs <= 0), firsts
+
+
+def build_tree(
+    bitmaps: np.ndarray, needs: np.ndarray, counts: np.ndarray, height: int
+) -> list[Level]:
     """The levels from the root's children down to the leaves."""
-    levels = [Level(bitmaps, sizes, sizes)]
+    levels = [Level(bitmaps, needs, needs, counts)]
     while len(levels) < height:
         below = levels[0]
         families = np.arange(0, len(below.least), FAN_OUT)
@@ -54,6 +91,7 @@ def build_tree(bitmaps: np.ndarray, sizes: np.ndarray, height: int) -> list[Leve
             np.bitwise_or.reduceat(below.bitmaps, families),
             np.minimum.reduceat(below.least, families),
             np.maximum.reduceat(below.most, families),
+            np.maximum.reduceat(below.longest, families),
         )
         levels.insert(0, parents)
     return levels
@@ -71,6 +109,7 @@ def traverse(left: list[Level], right: list[Level], percent: int) -> tuple[np.nd
             wanted &= first <= second
         first, second = first[wanted], second[wanted]
         hopeful = may_link(ours, first, theirs, second, percent)
+        hopeful &= ours.most[first] + theirs.most[second] > 0
         first, second = first[hopeful], second[hopeful]
     return first, second
 
@@ -78,14 +117,14 @@ def traverse(left: list[Level], right: list[Level], percent: int) -> tuple[np.nd
 def may_link(
     ours: Level, first: np.ndarray, theirs: Level, second: np.ndarray, percent: int
 ) -> np.ndarray:
-    """Whether the greatest possible overlap would do for the smallest sets of two nodes."""
-    overlap = np.minimum(ours.most[first], theirs.most[second])
+    """Whether the greatest possible overlap would do for the least needs of two nodes."""
+    overlap = np.minimum(ours.longest[first], theirs.longest[second], dtype=np.int64)
     step = max(1, _STEP_WORDS // ours.bitmaps.shape[1])
     for start in range(0, len(first), step):
         some = slice(start, start + step)
         common = np.bitwise_count(ours.bitmaps[first[some]] & theirs.bitmaps[second[some]])
         overlap[some] = np.minimum(overlap[some], common.sum(axis=1, dtype=np.int64))
-    return 100 * overlap >= percent * (ours.least[first] + theirs.least[second] - overlap)
+    return 2 * (100 + percent) * overlap >= ours.least[first] + theirs.least[second]
 
 
 def _bitmaps(tokens: np.ndarray, counts: np.ndarray, split: int) -> np.ndarray:
