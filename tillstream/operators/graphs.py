@@ -13,7 +13,7 @@ from tillstream.defaults import THRESHOLD
 from tillstream.operators.decoding import accepted
 from tillstream.operators.joins import lookup
 from tillstream.operators.sales import ATTRIBUTED, verdicts
-from tillstream.sources.scratch import relay, stage
+from tillstream.sources.scratch import relay, stage, within
 
 # Pruning rewrites the links, which costs about as much as two hops over them.
 HOPS_PER_PRUNING = 4
@@ -86,7 +86,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     nodes that are settled, and with them the circles that are used up, are dropped from the links,
     and their levels are folded into one table.
     """
-    hand_on = relay(memberships.sparkSession)
+    hand_on = relay(memberships.sparkSession, _stage_within)
     links = hand_on(memberships.distinct())
     levels = [stage(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))]
     settled = []
@@ -113,6 +113,11 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         levels.append(stage(reached.where(f"hops = {hops}")))
 
 
+def _stage_within(rows: DataFrame, folder: str) -> DataFrame:
+    with within(folder):
+        return stage(rows)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its parent's least parent, if it has one."""
     grandparents = edges.groupBy("node").agg(F.min("parent").alias("least")).toDF("parent", "least")

@@ -55,12 +55,18 @@ def tidy(spark: SparkSession) -> Iterator[None]:
 
     A job's result is read from such tables, so write it out before the block ends.
     """
-    with scratch_folder(spark) as folder:
-        token = _tidy_folder.set(folder)
-        try:
-            yield
-        finally:
-            _tidy_folder.reset(token)
+    with scratch_folder(spark) as folder, within(folder):
+        yield
+
+
+@contextmanager
+def within(folder: str) -> Iterator[None]:
+    """Put the intermediate tables that this thread makes during the block into a folder."""
+    token = _tidy_folder.set(folder)
+    try:
+        yield
+    finally:
+        _tidy_folder.reset(token)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
