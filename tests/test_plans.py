@@ -1,6 +1,7 @@
 """The shape of the physical plans, which is what decides whether a job holds up at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,25 @@ def test_reading_a_store_shuffles_only_the_keys_of_recent_commits(large_store):
     assert 0 < metric(totals, "Exchange", "shuffleRecordsWritten") < 30
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "scheduled_report_stream",
+    ],
+)
+def test_a_decoded_batch_is_read_from_files_that_are_removed(spark, small_shop, monkeypatch, name):
+    files, store = [], loader.store
+
+    def recording(decoded, *rest):
+        assert not decoded.is_cached
+        files.extend(map(Path.from_uri, decoded.inputFiles()))
+        store(decoded, *rest)
+
+    monkeypatch.setattr(loader, "store", recording)
+    catalog.jobs()[name](spark, small_shop)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_the_links_shrink_as_a_search_runs_along_a_chain(spark, monkeypatch):
     link_counts, stage = [], graphs.stage
 

@@ -106,6 +106,17 @@ def relay(
     return hand_on
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` rows for several writes, and remove the table at the end of the block.
+
+    Prefer it to `cached` for rows that are much larger than their source. A cached partition is
+    read whole by one task; the table is read by column, in splits of bounded size.
+    """
+    with scratch_folder(rows.sparkSession) as folder:
+        yield stage_at(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for several writes. Their lineage stays, to recompute what is lost."""

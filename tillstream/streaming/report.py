@@ -14,7 +14,7 @@ from tillstream.defaults import REFRESH_SECONDS
 from tillstream.functions import times
 from tillstream.operators import report, timeline
 from tillstream.sources.report_tables import ReportTable
-from tillstream.sources.scratch import cached
+from tillstream.sources.scratch import cached, staged
 from tillstream.streaming import history as loader
 from tillstream.streaming import runner
 from tillstream.streaming.totals import RunningTotals
@@ -133,7 +133,7 @@ class ScheduledReport:
 
     def _advance(self, batch: DataFrame, label: str) -> None:
         period = times.ceiling("arrived_at", self.period)
-        with cached(loader.decode(batch).withColumn("period", period)) as decoded:
+        with staged(loader.decode(batch).withColumn("period", period)) as decoded:
             loader.store(decoded, self.workspace, label)
             self.changes.apply(decoded.where("reason IS NULL"), label)
             self.clock.upsert(decoded.selectExpr("unix_micros(period) AS micros"), label)
