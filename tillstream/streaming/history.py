@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators import decoding, history, positions
 from tillstream.schemas import MESSAGE_COLUMNS
-from tillstream.sources.scratch import cached, checkpoint
+from tillstream.sources.scratch import cached, checkpoint, staged
 from tillstream.streaming import runner
 from tillstream.workspace import Workspace
 
@@ -32,7 +32,7 @@ def store(decoded: DataFrame, workspace: Workspace, label: str | None = None) ->
 
 def load(messages: DataFrame, workspace: Workspace, label: str | None = None) -> None:
     """Load a table of messages, parsing each once."""
-    with cached(decode(messages)) as decoded:
+    with staged(decode(messages)) as decoded:
         store(decoded, workspace, label)
 
 
