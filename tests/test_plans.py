@@ -130,6 +130,7 @@ def test_reading_a_store_shuffles_only_the_keys_of_recent_commits(large_store):
         "scheduled_report_stream",
         "fan_out_run",
         "history_load_stream",
+        "history_resume",
     ],
 )
 def test_a_decoded_batch_is_read_from_files_that_are_removed(spark, small_shop, monkeypatch, name):

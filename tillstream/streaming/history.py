@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators import decoding, history, positions
 from tillstream.schemas import MESSAGE_COLUMNS
-from tillstream.sources.scratch import cached, checkpoint, staged
+from tillstream.sources.scratch import checkpoint, staged
 from tillstream.streaming import runner
 from tillstream.workspace import Workspace
 
@@ -71,8 +71,8 @@ def resume(
         decoded = decode(positions.already_read(unread, planned.read()))
         if not workspace.history.exists():
             decoded = decoded.unionByName(history.from_dump(documents), allowMissingColumns=True)
-        with cached(decoded):
-            store(decoded, workspace, label)
+        with staged(decoded) as rows:
+            store(rows, workspace, label)
         saved.replace(planned.read(), label)
 
     if planned.exists():
