@@ -131,6 +131,7 @@ def test_reading_a_store_shuffles_only_the_keys_of_recent_commits(large_store):
         "fan_out_run",
         "history_load_stream",
         "history_resume",
+        "system_takeover",
     ],
 )
 def test_a_decoded_batch_is_read_from_files_that_are_removed(spark, small_shop, monkeypatch, name):
