@@ -133,6 +133,7 @@ def test_reading_a_store_shuffles_only_the_keys_of_recent_commits(large_store):
         "history_resume",
         "system_takeover",
         "topic_to_revenue_report",
+        "checkout_to_report",
     ],
 )
 def test_a_decoded_batch_is_read_from_files_that_are_removed(spark, small_shop, monkeypatch, name):
