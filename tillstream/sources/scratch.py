@@ -9,7 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources import files
+from tillstream.session import overridden
+from tillstream.sources import files, sizing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -111,10 +112,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`stage` rows for several writes, and remove the table at the end of the block.
 
     Prefer it to `cached` for rows that are much larger than their source. A cached partition is
-    read whole by one task; the table is read by column, in splits of bounded size.
+    read whole by one task; the table is read by column, in splits of bounded size. Shuffles that
+    run within the block get partitions in proportion to the table.
     """
-    with scratch_folder(rows.sparkSession) as folder:
-        yield stage_at(rows, folder)
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        table = stage_at(rows, folder)
+        with overridden(spark, sizing.settings_for(spark, files.size(spark, folder))):
+            yield table
 
 
 @contextmanager
