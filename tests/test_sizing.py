@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import deliver, feed, sale, tuples
 from tillstream.plans.history import history_load_stream
+from tillstream.plans.report import topic_to_revenue_report
 from tillstream.session import overridden
 from tillstream.sources import sizing
+from tillstream.streaming import history as loader
 from tillstream.workspace import Workspace
 
 
@@ -41,3 +44,17 @@ def test_a_large_batch_is_merged_into_the_history_by_many_tasks(spark, tmp_path,
     assert found == sorted((f"t{n}", 2.0) for n in range(2000))
     (commit,) = Workspace(spark, out).history.commits()
     assert most_rows_of_a_task(commit) < 400
+
+
+def test_a_file_of_decoded_messages_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    shares, store, count = [], loader.store, 400 * spark.sparkContext.defaultParallelism
+
+    def recording(decoded, *rest):
+        tasks = decoded.select(F.spark_partition_id()).distinct().count()
+        shares.append(tasks / len(decoded.inputFiles()))
+        store(decoded, *rest)
+
+    monkeypatch.setattr(loader, "store", recording)
+    ranked = topic_to_revenue_report(spark, deliver(tmp_path, "vendas_raw", feed(sales(count))))
+    assert tuples(ranked) == [("Livros", 2 * count, count, 1)]
+    assert min(shares) >= 2

@@ -117,7 +117,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     with scratch_folder(spark) as folder:
-        table = stage_at(rows, folder)
+        # A scan can only be split between row groups.
+        table = stage_at(rows, folder, **{"parquet.block.size": sizing.task_bytes(spark) // 4})
         with overridden(spark, sizing.settings_for(spark, files.size(spark, folder))):
             yield table
 

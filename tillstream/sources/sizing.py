@@ -9,6 +9,7 @@ TASK_BYTES = "spark.tillstream.bytesPerTask"
 DEFAULT_TASK_BYTES = 32 * 2**20
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def task_bytes(spark: SparkSession) -> int:
@@ -27,6 +28,7 @@ def initial_partitions(spark: SparkSession) -> int:
 
 def settings_for(spark: SparkSession, size: int) -> dict[str, str]:
     """The session's partition counts that are too low for a table of `size` bytes, raised."""
-    counts = {_INITIAL_PARTITIONS: initial_partitions(spark)}
+    splits = spark.conf.get(_SCAN_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+    counts = {_INITIAL_PARTITIONS: initial_partitions(spark), _SCAN_PARTITIONS: int(splits)}
     tasks = tasks_for(spark, size)
     return {name: str(tasks) for name, count in counts.items() if count < tasks}
