@@ -1,5 +1,6 @@
 """A larger input gets more tasks, however few partitions the session asks for."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import deliver, feed, sale, tuples
 from tillstream.plans.history import history_load_stream
-from tillstream.plans.report import topic_to_revenue_report
+from tillstream.plans.report import system_takeover, topic_to_revenue_report
 from tillstream.session import overridden
 from tillstream.sources import sizing
 from tillstream.streaming import history as loader
@@ -58,3 +59,22 @@ def test_a_file_of_decoded_messages_is_shared_among_tasks(spark, tmp_path, monke
     ranked = topic_to_revenue_report(spark, deliver(tmp_path, "vendas_raw", feed(sales(count))))
     assert tuples(ranked) == [("Livros", 2 * count, count, 1)]
     assert min(shares) >= 2
+
+
+def test_a_takeover_copies_and_rereads_a_large_history_in_many_tasks(spark, tmp_path, out):
+    dump = [(n, doc["id_transacao"], json.dumps(doc)) for n, doc in enumerate(sales(2000))]
+    deliver(tmp_path, "transacoes", dump)
+    for name in ("alertas", "faturamento_por_categoria", "offset_commits"):
+        deliver(tmp_path, name, [])
+    corrections = feed(sale(f"t{n}", valor_total=3, cupom=n) for n in range(1000, 3000))
+    standing = system_takeover(spark, deliver(tmp_path, "vendas_raw", corrections), out)
+    assert tuples(standing) == [(2000, 2000, 3000, 8000, 0)]
+
+    workspace = Workspace(spark, out)
+    assert most_rows_of_a_task(workspace.history.commits()[0]) < 400
+    for merged in (workspace.history.read(), workspace.read_history("amount", "category")):
+        tasks = merged.rdd.glom().collect()
+        assert max(map(len, tasks)) < 400
+        rows = [row for task in tasks for row in task]
+        found = sorted((row.id_transacao, row.amount.text, bool(row.category)) for row in rows)
+        assert found == sorted((f"t{n}", "2" if n < 1000 else "3", n < 2000) for n in range(3000))

@@ -25,7 +25,7 @@ from tillstream.operators import (
     spellings,
     timeline,
 )
-from tillstream.sources.scratch import stage
+from tillstream.sources.scratch import stage, staged
 from tillstream.sources.store import Store
 from tillstream.sources.tables import has_table, read_documents, read_table, stream_table
 from tillstream.sources.topic import FolderTopic, open_topic, sales_topic
@@ -130,8 +130,13 @@ def system_takeover(
             store.upsert(rows)
         return store.read()
 
-    seeded(workspace.history, history.from_dump(read_documents(spark, data_dir)))
-    seeded(workspace.alerts, alerts.imported(table("alertas")))
+    def seed_large(store: Store, rows: DataFrame) -> None:
+        if not store.exists():
+            with staged(rows) as copy:
+                store.upsert(copy)
+
+    seed_large(workspace.history, history.from_dump(read_documents(spark, data_dir)))
+    seed_large(workspace.alerts, alerts.imported(table("alertas")))
     seeded(workspace.report, table("faturamento_por_categoria"))
     starts = {
         reader: seeded(

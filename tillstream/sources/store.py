@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.operators import joins
 from tillstream.session import configure
-from tillstream.sources import files
+from tillstream.sources import files, sizing
 
 # A store with this many commits folds its newest ones together before it takes another.
 MAX_COMMITS = 24
@@ -49,6 +49,7 @@ class Store:
 
     `key` names a column whose values `merge` keeps apart. Files are then sorted by it and carry
     Parquet's bloom filters, and reading merges only the keys that recent commits have touched.
+    `unique` says that a commit has one row per key, so large ones can be shared out by it evenly.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class Store:
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: Sequence[str] = (),
         key: str | None = None,
+        unique: bool = False,
     ):
         self.spark = configure(spark)
         self.path = path
@@ -66,6 +68,7 @@ class Store:
         self.merge = merge
         self.partition_by = partition_by
         self.key = key
+        self.unique = unique
         self._own_folders: list[str] = []
 
     def commits(self) -> list[Commit]:
@@ -85,7 +88,7 @@ class Store:
         if len(commits) <= 1:
             return self.scan(commits)
         if not self._is_mostly_untouched(commits):
-            return self.merge(self.scan(commits))
+            return self._merged(commits)
         bulk, recent = self.scan(commits[:1]), self.scan(commits[1:])
         keys = recent.select(self.key)
         merged = self.merge(joins.by_hash(bulk, keys, "left_semi").unionByName(recent))
@@ -152,6 +155,16 @@ class Store:
             files.remove(self.spark, folder)
             self._own_folders.remove(folder)
 
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        """Some commits merged, in more partitions than the session's if their size asks for it."""
+        rows = self.scan(commits)
+        if self.unique:
+            size = sum(files.size(self.spark, commit.path) for commit in commits)
+            tasks = sizing.tasks_for(self.spark, size)
+            if tasks > sizing.initial_partitions(self.spark):
+                rows = rows.repartition(tasks, self.key)
+        return self.merge(rows)
+
     def _is_mostly_untouched(self, commits: list[Commit]) -> bool:
         """Whether the oldest commit outweighs the others, and their keys can be broadcast."""
         if self.key is None:
@@ -168,7 +181,7 @@ class Store:
 
     def _fold(self, commits: list[Commit]) -> None:
         oldest, newest = commits[0], commits[-1]
-        self._write(self.merge(self.scan(commits)), oldest.first, newest.last, newest.label)
+        self._write(self._merged(commits), oldest.first, newest.last, newest.label)
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str | None) -> None:
         name = f"{first:08d}-{last:08d}.{label or 'write'}.{uuid4().hex[:8]}"

@@ -43,7 +43,7 @@ class Workspace:
     @property
     def history(self) -> Store:
         """One merged document per transaction."""
-        return self.store("history", history.HISTORY, history.merge_documents, "id_transacao")
+        return self._history(history.merge_documents)
 
     def read_history(self, *fields: str) -> DataFrame:
         """The values of some known fields in every document, without merging the other fields."""
@@ -51,8 +51,7 @@ class Workspace:
         def merge(documents: DataFrame) -> DataFrame:
             return history.merge_fields(history.unpack(documents), fields)
 
-        stored = self.store("history", history.HISTORY, merge, "id_transacao")
-        return stored.read().select("id_transacao", *fields)
+        return self._history(merge).read().select("id_transacao", *fields)
 
     def history_size(self) -> DataFrame:
         """`history.size`, from the ids and message counts alone."""
@@ -60,7 +59,7 @@ class Workspace:
         def merge(documents: DataFrame) -> DataFrame:
             return documents.groupBy("id_transacao").agg(F.sum("messages").alias("messages"))
 
-        return history.size(self.store("history", history.HISTORY, merge, "id_transacao").read())
+        return history.size(self._history(merge).read())
 
     @property
     def quarantine(self) -> Store:
@@ -111,3 +110,7 @@ class Workspace:
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a new version of a table and read it back."""
         return save(rows, self.path(name), partition_by)
+
+    def _history(self, merge: Callable[[DataFrame], DataFrame]) -> Store:
+        path = self.path("history")
+        return Store(self.spark, path, history.HISTORY, merge, key="id_transacao", unique=True)
