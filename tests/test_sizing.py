@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import deliver, feed, sale, tuples
+from tests.support import at, deliver, feed, sale, tuples
 from tillstream.plans.history import history_load_stream
-from tillstream.plans.report import system_takeover, topic_to_revenue_report
+from tillstream.plans.report import checkout_to_report, system_takeover, topic_to_revenue_report
 from tillstream.session import overridden
 from tillstream.sources import sizing
 from tillstream.streaming import history as loader
@@ -78,3 +78,15 @@ def test_a_takeover_copies_and_rereads_a_large_history_in_many_tasks(spark, tmp_
         rows = [row for task in tasks for row in task]
         found = sorted((row.id_transacao, row.amount.text, bool(row.category)) for row in rows)
         assert found == sorted((f"t{n}", "2" if n < 1000 else "3", n < 2000) for n in range(3000))
+
+
+def test_a_checkout_full_of_alerts_fills_both_stores_in_many_tasks(spark, tmp_path, out):
+    # Made-up purchases, all above the alert threshold.
+    purchases = [(f"t{n}", n, 900.0, "Livros", at(n)) for n in range(2000)]
+    ranked = checkout_to_report(spark, deliver(tmp_path, "compras", purchases), out)
+    assert tuples(ranked) == [("Livros", 1_800_000, 2000, 1)]
+    workspace = Workspace(spark, out)
+    assert workspace.alerts.read().count() == workspace.feed.read().count() == 2000
+    for store in (workspace.history, workspace.alerts):
+        (commit,) = store.commits()
+        assert most_rows_of_a_task(commit) < 600

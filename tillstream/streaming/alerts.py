@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.defaults import ALERT_TTL_SECONDS, THRESHOLD
 from tillstream.operators import alerts
 from tillstream.operators.joins import narrow_to
-from tillstream.sources.scratch import cached
+from tillstream.sources.scratch import cached, staged
 from tillstream.sources.store import Store
 from tillstream.streaming import runner
 from tillstream.workspace import Workspace
@@ -65,7 +65,7 @@ def start_alert_service(
     store, feed, progress = workspace.alerts, workspace.feed, workspace.alert_progress
 
     def advance(batch: DataFrame, label: str) -> None:
-        with cached(alerts.to_alerts(batch, threshold, ttl_seconds, wall_clock)) as fresh:
+        with staged(alerts.to_alerts(batch, threshold, ttl_seconds, wall_clock)) as fresh:
             store.upsert(fresh, label)
             feed.add(alerts.feed_lines(fresh), label)
         if expire:
