@@ -37,6 +37,13 @@ def assert_same_hits(result, expected):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=2e-6)
 
 
+def shard_of(impacts: np.ndarray) -> wand.Shard:
+    """A shard with a list for each row and a document for each column."""
+    lists, docs = np.nonzero(impacts)
+    ids, counts = np.arange(impacts.shape[1]), np.count_nonzero(impacts, axis=1)
+    return wand.Shard(ids, counts, docs.astype(np.uint16), impacts[lists, docs])
+
+
 def test_odd_rows_and_ties_over_many_shards_and_waves(spark, out):
     rows = odd_rows() + [(100 + n, prose(n % 150, 5 + n % 150, 400)) for n in range(600)]
     queries = [*odd_rows(), *rows[20::25], (None, "Naïve, CAFÉ!"), (7, "unheard-of")]
@@ -65,6 +72,40 @@ def test_blocks_without_a_pivot_are_skipped():
     assert (shard.opened_blocks, shard.blocks) == (2, 64)
 
 
+def test_a_block_is_skipped_if_only_its_documents_together_would_be_good_enough():
+    # The first document has all eight terms and every other has one, so each block has them all.
+    holding = (np.arange(4096) % 8 == np.arange(8)[:, None]) | (np.arange(4096) == 0)
+    shard = shard_of(holding.astype(float))
+    [(_, ids, scores)] = shard.top(np.array([0, 8]), np.arange(8), np.ones(8), np.zeros(1), k=1)
+    assert ids.tolist() == [0] and scores.tolist() == [8.0]
+    assert (shard.opened_blocks, shard.blocks) == (1, 64)
+
+
+@pytest.mark.parametrize("docs, queries", [(1, 3), (65, 300), (3000, 700), (2**16, 20)])
+@pytest.mark.parametrize("spread", [1.0, 2.0**-14, 0.0])
+def test_a_shard_ranks_exactly_however_close_the_scores(docs, queries, spread):
+    random, shares = np.random.default_rng(docs), 1 / np.arange(1, 61)
+    holding = random.random((60, docs)) < shares[:, None]
+    impacts = holding * (1 + spread * random.integers(64, size=holding.shape) / 64)
+    asking, weights = random.random((queries, 60)) < shares / 2, random.integers(1, 9, 60) / 2
+    asking[::2] = np.arange(60) == 0
+    asking[-1] = False
+    scores = (asking * weights @ impacts).round(6)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    expected = [(q, d, scores[q, d]) for q in range(queries) for d in best[q] if scores[q, d]]
+
+    offsets, lists = np.append(0, asking.sum(axis=1).cumsum()), np.flatnonzero(asking) % 60
+    hits = shard_of(impacts).top(offsets, lists, weights, np.zeros(queries), k=5)
+    assert [hit for some in hits for hit in zip(*some)] == expected
+
+
+def test_a_shard_without_terms_gives_no_hits(spark, out):
+    rows, queries = [(1, None), (2, "?"), (3, "a b"), (4, "b")], [(5, "b c"), (6, "")]
+    store_index(build_index(documents(spark, rows[:2])), out)
+    index = store_index(build_index(documents(spark, rows[2:])), out)
+    assert_same_hits(search(index, documents(spark, queries)), brute_force(rows, queries, 10))
+
+
 def test_the_job_equals_brute_force(spark, corpus):
     rows = stored(corpus, "documents", "doc_id", "text")
     expected = brute_force(rows, [row for row in rows if row[0] % 20 == 0], 10)

@@ -40,6 +40,8 @@ INDEX = (
 
 # A task takes so many blocks of queries to a shard, which it unpacks once.
 _BLOCKS_PER_TASK = 8
+# Each query has `sizes` entries in `asked`, which are positions in `terms` and `weights`.
+_BLOCKS = "block long, ids array<long>, terms binary, sizes binary, asked binary, weights binary"
 _HITS = "block long, slot long, query_id long, doc_id long, score double"
 _NOT_A_TERM = r"[^\pL\pM\pN]+"
 
@@ -162,7 +164,7 @@ def _blocks(queries: DataFrame) -> DataFrame:
 
 
 def _weigh(blocks: DataFrame, index: DataFrame, documents: int) -> DataFrame:
-    """Give each block the corpus-wide `weights` of its terms, packed."""
+    """Give each block the corpus-wide `weights` of its terms, and file its postings by query."""
     frequencies = (
         _vocabularies(index.withColumn("block", F.lit(0)))
         .groupBy("term")
@@ -176,12 +178,20 @@ def _weigh(blocks: DataFrame, index: DataFrame, documents: int) -> DataFrame:
     )
 
     def pack(batch: pa.RecordBatch):
-        rows = batch.to_struct_array()
-        packed = [_scatter(row["weights"], len(_counts(row))).tobytes() for row in rows]
-        return *batch.columns[:-1], packed
+        packed = zip(*map(_by_query, batch.to_struct_array()))
+        return batch["block"], batch["ids"], batch["terms"], *packed
 
-    schema = "block long, ids array<long>, terms binary, counts binary, docs binary, weights binary"
-    return map_batches(blocks.join(weights, "block"), pack, schema)
+    return map_batches(blocks.join(weights, "block"), pack, _BLOCKS)
+
+
+def _by_query(block: pa.StructScalar) -> tuple[bytes, bytes, bytes]:
+    """A block's `sizes`, `asked` and `weights`, made once for all the shards that it meets."""
+    counts, slots = _counts(block), _docs(block)
+    return (
+        np.bincount(slots, minlength=len(block["ids"])).astype("<i4").tobytes(),
+        arrays.owners(counts).astype("<i4")[np.argsort(slots, kind="stable")].tobytes(),
+        _scatter(block["weights"], len(counts)).tobytes(),
+    )
 
 
 def _vocabularies(shards: DataFrame) -> DataFrame:
@@ -204,25 +214,32 @@ def _floors(best: DataFrame, k: int) -> DataFrame:
 
 def _meet(batches: Iterator[pa.RecordBatch], k: int, k1: float, b: float, mean_length: float):
     for stored, blocks in itertools.groupby(_rows(batches), itemgetter("shard")):
-        docs, frequencies = _docs(stored), np.frombuffer(stored["frequencies"].as_buffer(), "<i4")
-        damping = k1 * (1 - b + b * stored["lengths"].values.to_numpy() / mean_length)
-        impacts = (k1 + 1) * frequencies / (frequencies + damping[docs])
-        shard = Shard(stored["ids"].values.to_numpy(), _counts(stored), docs, impacts)
-        for block in blocks:
-            ids = block["ids"].values.to_numpy()
-            floors = _scatter(block["floors"], len(ids))
-            for slots, doc_ids, scores in shard.top(*_cursors(block, _terms(stored)), floors, k):
-                yield pa.repeat(block["block"], len(slots)), slots, ids[slots], doc_ids, scores
+        yield from _answer(_unpack(stored, k1, b, mean_length), _terms(stored), blocks, k)
+
+
+def _unpack(stored: pa.StructScalar, k1: float, b: float, mean_length: float) -> Shard:
+    docs, frequencies = _docs(stored), np.frombuffer(stored["frequencies"].as_buffer(), "<i4")
+    damping = k1 * (1 - b + b * stored["lengths"].values.to_numpy() / mean_length)
+    impacts = (k1 + 1) * frequencies / (frequencies + damping[docs])
+    return Shard(stored["ids"].values.to_numpy(), _counts(stored), docs, impacts)
+
+
+def _answer(shard: Shard, terms: pa.Array, blocks: Iterator[pa.StructScalar], k: int):
+    for block in blocks:
+        ids = block["ids"].values.to_numpy()
+        floors = _scatter(block["floors"], len(ids))
+        for slots, doc_ids, scores in shard.top(*_cursors(block, terms), floors, k):
+            yield pa.repeat(block["block"], len(slots)), slots, ids[slots], doc_ids, scores
 
 
 def _cursors(block: pa.StructScalar, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Offsets between a block's queries, and each one's lists among `terms` with their weights."""
-    lists = pc.index_in(_terms(block), terms).fill_null(-1).to_numpy()
-    present, counts = np.flatnonzero(lists >= 0), _counts(block)
-    slot = _docs(block)[np.repeat(lists >= 0, counts)]
-    term = np.repeat(present, counts[present])[np.argsort(slot, kind="stable")]
-    offsets = arrays.offsets_of(np.bincount(slot, minlength=len(block["ids"])))
-    return offsets, lists[term], np.frombuffer(block["weights"].as_buffer())[term]
+    """Offsets between a block's queries, each one's lists among `terms`, and all lists' weights."""
+    numbers = pc.index_in(_terms(block), terms).fill_null(-1).to_numpy()
+    weights = np.zeros(len(terms))
+    weights[numbers[numbers >= 0]] = np.frombuffer(block["weights"].as_buffer())[numbers >= 0]
+    lists = numbers.take(np.frombuffer(block["asked"].as_buffer(), "<i4"))
+    offsets = arrays.offsets_of(np.frombuffer(block["sizes"].as_buffer(), "<i4"))
+    return offsets - np.searchsorted(np.flatnonzero(lists < 0), offsets), lists[lists >= 0], weights
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
@@ -230,7 +247,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
 
 
 def _terms(shard: pa.StructScalar) -> pa.Array:
-    return pc.split_pattern(pa.repeat(shard["terms"], 1), " ").flatten()[: len(_counts(shard))]
+    terms = pc.split_pattern(pa.repeat(shard["terms"], 1), " ").flatten()
+    return terms if shard["terms"].as_buffer().size else terms[:0]
 
 
 def _counts(shard: pa.StructScalar) -> np.ndarray:

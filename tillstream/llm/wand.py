@@ -2,15 +2,18 @@
 
 Posting lists are cut into blocks at the same document numbers, and many queries walk through the
 blocks together. The cursor of a long list only moves shallowly: it offers its block maximum and
-its postings stay unread. A short list has about one posting per block, so it offers that posting
-to that document. A document whose offers add up to the query's threshold is a pivot.
-
-A block without a pivot is skipped. In any other the long lists are read, in single precision, and
-the threshold rises with what is found. Only documents that still stand at the end of the walk are
-scored exactly; the threshold leaves room for all that single precision can lose.
+its postings stay unread. Together, long lists offer no more than one document of the block holds
+of them. A list that is short, or that few of the queries ask for, offers each posting to its
+document. A document whose offers add up to the query's threshold is a pivot.
+
+A block without a pivot is skipped. In any other the long lists are read, and the threshold rises
+with what is found. The walk is in single precision, on postings that are weighed once for all
+queries. Only documents that still stand at its end are scored exactly; the threshold leaves room
+for all that the walk can lose.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,39 +23,44 @@ BLOCK_DOCS = 64
 # A list is long if it has about so many postings per block.
 LONG_LIST_POSTINGS = 3
 MAX_LONG_LISTS = 1024
+# Reading a long list for all queries pays if it matches this share of their pairs with documents.
+SHARED_MATCHES = 0.004
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
 
 _QUERIES_AT_ONCE = 256
-_POSTINGS_AT_ONCE = 2**14
-_FINALISTS_AT_ONCE = 128
-# A posting is one double: its impact, with the document's number in the last bits of the fraction.
-_DOC_BITS = 0xFFFF
+_POSTINGS_AT_ONCE = 2**18
+_FINALISTS_AT_ONCE = 2**16
+# In a score, an impact counts to the first 36 bits of its fraction.
+_IMPACT_BITS = ~0xFFFF
 
 
 class Shard:
     """Posting lists, each holding documents by number and the term's impact on them."""
 
     def __init__(self, ids: np.ndarray, counts: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        self.ids, self.counts = ids, counts
+        self.ids, self.counts, self.docs = ids, counts, docs
         self.blocks = -(-len(ids) // BLOCK_DOCS)
-        offsets, impacts = arrays.offsets_of(counts), impacts.view(np.int64) & ~_DOC_BITS
-        self.postings = (impacts | docs).view(np.uint8)
-        self.lists = arrays.views_of(self.postings, 8 * offsets[:-1], 8 * offsets[1:])
+        self.offsets, self.impacts = arrays.offsets_of(counts), impacts.astype(np.float32)
 
         long = np.flatnonzero(counts >= LONG_LIST_POSTINGS * self.blocks)
-        long = long[np.argsort(-counts[long])[:MAX_LONG_LISTS]]
-        self.long_number = np.full(len(counts), -1, np.int16)
+        self.long = long = long[np.argsort(-counts[long])[:MAX_LONG_LISTS]]
+        # All short lists share the number after the last.
+        self.long_number = np.full(len(counts), len(long), np.int16)
         self.long_number[long] = np.arange(len(long))
-        postings = arrays.ranges(offsets[long], counts[long])
-        self.exact = np.zeros((self.blocks * BLOCK_DOCS, len(long)))
-        self.exact[docs[postings], arrays.owners(counts[long])] = impacts[postings].view(np.float64)
-        by_block = self.exact.reshape(self.blocks, BLOCK_DOCS, len(long))
-        self.long_blocks = by_block.mT.astype(np.float32, order="C")
-        self.block_maxima = by_block.max(axis=1).T.astype(np.float32)
-        self.offers = np.empty(_QUERIES_AT_ONCE * len(self.exact))
+        postings = arrays.ranges(self.offsets[long], counts[long])
+        block, place = np.divmod(docs[postings], BLOCK_DOCS)
+        self.long_blocks = np.zeros((self.blocks, len(long), BLOCK_DOCS), np.float32)
+        self.long_blocks[block, arrays.owners(counts[long]), place] = self.impacts[postings]
+        self.block_maxima = self.long_blocks.max(axis=2).T.copy()
         self.opened_blocks = 0
 
+        by_doc = np.argsort(docs, kind="stable")
+        self.doc_offsets = arrays.offsets_of(np.bincount(docs, minlength=len(ids))).tolist()
+        self.doc_lists = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[by_doc]
+        self.doc_impacts = (impacts.view(np.int64)[by_doc] & _IMPACT_BITS).view(np.float64)
+        self._by_list = np.zeros(len(counts))
+
     def top(
         self,
         offsets: np.ndarray,
@@ -63,72 +71,138 @@ class Shard:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Each query's best `k` documents that reach its floor, as (query, doc id, score).
 
-        The lists and weights between two offsets are one query. Ties go to the lesser id.
+        The lists between two offsets are one query, and `weights` has one for every list of the
+        shard. Ties go to the lesser id.
         """
-        for first in range(0, len(floors), _QUERIES_AT_ONCE):
-            ends = offsets[first : first + _QUERIES_AT_ONCE + 1]
-            terms, own = slice(ends[0], ends[-1]), floors[first : first + _QUERIES_AT_ONCE]
-            query, ids, scores = self._answer(np.diff(ends), lists[terms], weights[terms], own, k)
+        search = _Search(self, _Runs(lists, offsets), weights)
+        for query, doc in search.finalists(floors, k):
+            ids, scores = self.ids[doc], search.exact_scores(query, doc).round(DECIMALS)
             order = np.lexsort((ids, -scores, query))
             best = order[arrays.ranges(0, np.bincount(query)) < k]
-            yield first + query[best], ids[best], scores[best]
-
-    def _answer(self, sizes: np.ndarray, lists, weights, floors: np.ndarray, k: int):
-        query, number = arrays.owners(sizes), self.long_number[lists]
-        long, short = np.flatnonzero(number >= 0), np.flatnonzero(number < 0)
-        long_weights = np.zeros((len(sizes), self.exact.shape[1]))
-        long_weights[query[long], number[long]] = weights[long]
-        offers = self._short_offers(len(sizes), query[short], lists[short], weights[short])
-
-        query, doc = self._walk(long_weights.astype(np.float32), offers, floors, k)
-        scores = offers.reshape(len(sizes), -1)[query, doc]
-        for start in range(0, len(doc), _FINALISTS_AT_ONCE):
-            some = slice(start, start + _FINALISTS_AT_ONCE)
-            scores[some] += np.vecdot(long_weights[query[some]], self.exact[doc[some]])
-        return query, self.ids[doc], scores.round(DECIMALS)
-
-    def _walk(self, weights: np.ndarray, offers: np.ndarray, floors: np.ndarray, k: int):
-        """The pairs of query and document that can be among the best."""
-        best_offers = weights @ self.block_maxima + offers.max(axis=2)
-        leaders, thresholds = np.repeat(floors[:, None], k, axis=1), _threshold(floors)
-        asked = np.flatnonzero(weights.any(axis=0))
-        weights = weights.take(asked, axis=1)
+            yield query[best], ids[best], scores[best]
+
+    def impacts_on(self, doc: int, lists: np.ndarray) -> np.ndarray:
+        """The exact impact of each of these lists on one document, or 0."""
+        postings = slice(self.doc_offsets[doc], self.doc_offsets[doc + 1])
+        own = self.doc_lists[postings].astype(np.intp)
+        self._by_list[own] = self.doc_impacts[postings]
+        impacts = self._by_list.take(lists)
+        self._by_list[own] = 0
+        return impacts
+
+
+class _Runs:
+    """The runs of values between offsets, of which many are copied out at once."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        # The spare byte gives an empty run at the end something to point at.
+        self.dtype, self.data = values.dtype, np.append(values.view(np.uint8), np.uint8(0))
+        self.sizes, offsets = np.diff(offsets), values.itemsize * offsets
+        self.views = arrays.views_of(self.data, offsets[:-1], offsets[1:])
+
+    def take(self, runs: np.ndarray) -> np.ndarray:
+        taken = arrays.copy_views(self.data, self.views.take(runs, axis=0))
+        return np.frombuffer(taken.buffers()[2] or b"", self.dtype)
+
+
+class _Search:
+    """Queries and a shard whose postings are weighed for them."""
+
+    def __init__(self, shard: Shard, queries: _Runs, weights: np.ndarray):
+        self.shard, self.queries, self.weights = shard, queries, weights
+        # A posting is one float: its gain, with the document's number in the fraction's last bits.
+        self.doc_bits = 2 ** (len(shard.ids) - 1).bit_length() - 1
+        gains = np.repeat(weights.astype(np.float32), shard.counts) * shard.impacts
+        self.postings = _Runs(gains.view(np.int32) & ~self.doc_bits | shard.docs, shard.offsets)
+        self.long_weights = weights[shard.long].astype(np.float32)
+        self.ceilings = (self.long_weights @ shard.long_blocks).max(axis=1)
+        self.offers = np.empty((_QUERIES_AT_ONCE, shard.blocks * BLOCK_DOCS), np.float32)
+
+    def finalists(self, floors: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """The pairs of query and document that can be among the best, many queries at a time."""
+        found, pairs = [], 0
+        for first in range(0, len(floors), _QUERIES_AT_ONCE):
+            batch = np.arange(first, min(first + _QUERIES_AT_ONCE, len(floors)))
+            query, doc = self._walk(batch, floors[batch], k)
+            found.append((batch[query], doc))
+            pairs += len(doc)
+            if pairs >= _FINALISTS_AT_ONCE or batch[-1] + 1 == len(floors):
+                yield np.hstack(found)
+                found, pairs = [], 0
+
+    def exact_scores(self, query: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Pairs are taken by document, so that its postings are laid out once for many queries."""
+        by_doc, scores = np.argsort(doc), np.empty(len(doc))
+        for first, last in _portions(self.queries.sizes[query[by_doc]]):
+            pairs = by_doc[first:last]
+            lists, docs = self.queries.take(query[pairs]), doc[pairs]
+            offsets = arrays.offsets_of(self.queries.sizes[query[pairs]])
+            gains = self.weights.take(lists)
+            for start, end in pairwise(arrays.run_offsets(arrays.changes(docs))):
+                terms = slice(offsets[start], offsets[end])
+                gains[terms] *= self.shard.impacts_on(docs[start], lists[terms])
+            scores[pairs] = np.add.reduceat(gains, offsets[:-1])
+        return scores
+
+    def _walk(self, batch: np.ndarray, floors: np.ndarray, k: int):
+        shard, (long, weights, offers) = self.shard, self._offers(batch)
+        best_offers = np.minimum(weights @ shard.block_maxima[long], self.ceilings)
+        best_offers += offers.max(axis=2)
+        # Both sides of a comparison are off by a document's number, and by a rounding per term.
+        errors = 2 * self.doc_bits + MAX_LONG_LISTS + self.queries.sizes[batch]
+        leaders, thresholds = np.repeat(floors[:, None], k, axis=1), _threshold(floors, errors)
         hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for block in range(self.blocks):
+        for block in range(shard.blocks):
             pivoting = np.flatnonzero(best_offers[:, block] > thresholds)
             if not len(pivoting):
                 continue
-            self.opened_blocks += len(pivoting)
-            scores = offers[pivoting, block] + weights[pivoting] @ self.long_blocks[block, asked]
+            shard.opened_blocks += len(pivoting)
+            scores = weights.take(pivoting, axis=0) @ shard.long_blocks[block].take(long, axis=0)
+            scores += offers[pivoting, block]
             row, place = np.divmod(np.flatnonzero(scores > thresholds[pivoting, None]), BLOCK_DOCS)
             if len(row):
                 hits.append((pivoting[row], block * BLOCK_DOCS + place, scores[row, place]))
                 row = row[arrays.changes(row)]
                 raised = pivoting[row]
                 leaders[raised] = np.sort(np.hstack([leaders[raised], scores[row]]))[:, -k:]
-                thresholds[raised] = _threshold(leaders[raised, 0])
+                thresholds[raised] = _threshold(leaders[raised, 0], errors[raised])
         query, doc, scores = map(np.concatenate, zip(*hits))
         standing = scores > thresholds[query]
         return query[standing], doc[standing]
 
-    def _short_offers(self, queries: int, query, lists, weights) -> np.ndarray:
-        """What the short lists offer, by query, block and place in the block."""
-        width, counts = self.blocks * BLOCK_DOCS, self.counts[lists]
-        offers = self.offers[: queries * width]
-        offers.fill(0)
-        steps = arrays.run_offsets(arrays.changes(np.cumsum(counts) // _POSTINGS_AT_ONCE))
-        for some in map(slice, steps, steps[1:]):
-            taken = arrays.copy_views(self.postings, self.lists.take(lists[some], axis=0))
-            postings = np.frombuffer(taken.buffers()[2], np.int64)
-            cells = np.repeat(query[some] * width, counts[some])
-            cells += postings & _DOC_BITS
-            gains = np.repeat(weights[some], counts[some])
-            gains *= (postings & ~_DOC_BITS).view(np.float64)
-            np.add.at(offers, cells, gains)
-        return offers.reshape(queries, self.blocks, BLOCK_DOCS)
-
-
-def _threshold(kth_scores: np.ndarray) -> np.ndarray:
-    """What a score in single precision must exceed if it may beat or tie with the k-th best."""
-    error = 2 * MAX_LONG_LISTS * np.finfo(np.float32).eps
-    return np.maximum(kth_scores * (1 - error) - 2 * 10.0**-DECIMALS, 0.0)
+    def _offers(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The long lists that a batch shares, its weights for them, and what the rest offer."""
+        shard, sizes, lists = self.shard, self.queries.sizes[batch], self.queries.take(batch)
+        number = shard.long_number.take(lists)
+        asking = np.zeros((len(batch), len(shard.long) + 1), bool)
+        asking[arrays.owners(sizes), number] = True
+        matches = asking.sum(axis=0) * np.append(shard.counts[shard.long], 0)
+        shared = matches >= SHARED_MATCHES * len(batch) * len(shard.ids)
+        long, short = np.flatnonzero(shared), np.flatnonzero(~shared.take(number))
+        offers = self._short_offers(lists[short], np.searchsorted(short, arrays.offsets_of(sizes)))
+        return long, asking.take(long, axis=1) * self.long_weights[long], offers
+
+    def _short_offers(self, lists: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """What the lists between each two offsets offer, by query, block and place in the block."""
+        offers = self.offers[: len(offsets) - 1]
+        starts = arrays.offsets_of(self.shard.counts.take(lists))[offsets]
+        for first, last in _portions(np.diff(starts)):
+            postings = self.postings.take(lists[offsets[first] : offsets[last]])
+            docs, gains = (postings & self.doc_bits).astype(np.intp), postings.view(np.float32)
+            ends = (starts[first : last + 1] - starts[first]).tolist()
+            for row, (start, end) in zip(offers[first:last], pairwise(ends)):
+                row.fill(0)
+                np.add.at(row, docs[start:end], gains[start:end])
+        return offers.reshape(len(offers), -1, BLOCK_DOCS)
+
+
+def _portions(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive runs that are few enough to be copied out together."""
+    portion = np.cumsum(sizes) // _POSTINGS_AT_ONCE
+    return pairwise(arrays.run_offsets(arrays.changes(portion)).tolist())
+
+
+def _threshold(kth_scores: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """What a score must exceed to beat or tie with the k-th best, given errors in last places."""
+    least = kth_scores * (1 - errors * float(np.finfo(np.float32).eps)) - 2 * 10.0**-DECIMALS
+    return np.maximum(least, 0).astype(np.float32)
