@@ -7,7 +7,8 @@ import regex
 
 from tests.llm.samples import documents, last_if_null, odd_rows, prose, stored
 from tillstream.llm import jobs, wand
-from tillstream.llm.search import build_index, search, store_index
+from tillstream.llm.search import arrange, build_index, search, store_index
+from tillstream.session import overridden
 
 
 def terms(text) -> Counter:
@@ -106,6 +107,55 @@ def test_a_shard_without_terms_gives_no_hits(spark, out):
     assert_same_hits(search(index, documents(spark, queries)), brute_force(rows, queries, 10))
 
 
+def test_arranged_shards_are_full_and_hold_like_documents(spark):
+    # Two made-up languages in two lengths, dealt in turn over many small partitions.
+    texts = [f"{word} " * length for word in ("the", "der") for length in (5, 200)]
+    rows = [(n, f"{texts[n % 4]} w{n}") for n in range(4000)]
+    docs = arrange(documents(spark, rows).repartition(40), shard_docs=500)
+    shards = [row.ids for row in build_index(docs, shard_docs=500).select("ids").collect()]
+    assert sorted(doc_id for ids in shards for doc_id in ids) == list(range(4000))
+    assert len(shards) <= 11
+    assert sum(len({doc_id % 4 for doc_id in ids}) > 1 for ids in shards) <= 3
+
+
+def test_arranging_spreads_long_copies_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.search.SHARD_BYTES", 2**18)
+    rows = [(n, "tiny" if n % 2 else "long " * 200) for n in range(4000)]
+    docs = arrange(documents(spark, rows))
+    sizes = docs.selectExpr("spark_partition_id() AS part", "octet_length(text) AS size")
+    sizes = [size for _, size in sizes.groupBy("part").sum("size").collect()]
+    assert sum(sizes) == 2000 * 1004 and max(sizes) < 1.2 * 2**18
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None)] * 2, odd_rows()])
+def test_arranging_keeps_every_row(spark, rows):
+    arranged = arrange(documents(spark, rows), shard_docs=4)
+    assert Counter(map(tuple, arranged.collect())) == Counter(rows)
+
+
+def test_a_shard_that_is_split_in_pieces_has_one_list_for_each_term(spark, out):
+    rows = [(n, prose(n, 30) * (n > 9) + " " * 2**20) for n in range(28)]
+    index = store_index(build_index(documents(spark, rows).sort("doc_id").coalesce(1)), out)
+    queries = [(n, prose(n, 30)) for n in (10, 27)]
+    assert index.count() == 1
+    assert_same_hits(search(index, documents(spark, queries)), brute_force(rows, queries, 10))
+
+
+def test_the_job_fills_its_shards_however_the_table_is_split(spark, out, monkeypatch):
+    shard_counts = []
+
+    def counting(index, queries, k):
+        shard_counts.append(index.count())
+        return search(index, queries, k)
+
+    monkeypatch.setattr(jobs.search, "search", counting)
+    rows = [(n, prose(n, 20)) for n in range(200)]
+    documents(spark, rows).repartition(12).write.parquet(f"{out}/documents.parquet")
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "12"}):
+        assert_same_hits(jobs.similar_documents(spark, out), brute_force(rows, rows[::20], 10))
+    assert shard_counts == [1]
+
+
 def test_the_job_equals_brute_force(spark, corpus):
     rows = stored(corpus, "documents", "doc_id", "text")
     expected = brute_force(rows, [row for row in rows if row[0] % 20 == 0], 10)

@@ -86,7 +86,7 @@ def similar_documents(
     """Search the whole corpus with each document whose id is a multiple of `query_step`."""
     docs = read_corpus_table(spark, data_dir, "documents")
     with scratch_folder(spark) as folder:
-        index = search.store_index(search.build_index(docs), folder)
+        index = search.store_index(search.build_index(search.arrange(docs)), folder)
         return search.search(index, docs.where(F.col("doc_id") % query_step == 0), k)
 
 

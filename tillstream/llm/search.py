@@ -1,9 +1,9 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
-A shard is one row: the posting lists of a few thousand documents, built where they are read, so
-indexing shuffles no text and no term makes a large group. Queries are indexed in the same form, in
-blocks. Each block meets each shard in a task that runs block-max WAND with the statistics of the
-whole corpus, which makes scores from different shards comparable and their merge exact.
+A shard is one row: the posting lists of some thousand documents of one partition, so no term makes
+a large group. Queries are indexed in the same form, in blocks. Each block meets each shard in a
+task that runs block-max WAND with the statistics of the whole corpus, which makes scores from
+different shards comparable and their merge exact. `arrange` makes those meetings fewer and cheaper.
 
 Shards are searched in waves that grow fourfold. The k-th score so far is the threshold with which
 the next wave starts, so later shards prune more and report only a few hits per query and wave.
@@ -11,7 +11,7 @@ the next wave starts, so later shards prune more and report only a few hits per
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from operator import itemgetter
 
@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
-from tillstream.llm.corpus import NO_ID, measure, texts_of
+from tillstream.llm.corpus import NO_ID, texts_of
 from tillstream.llm.runtime import keep, map_batches, map_partitions, staging
 from tillstream.llm.wand import Shard
 from tillstream.operators.joins import lookup
 
-SHARD_DOCS = 6144
-SHARD_BYTES = 16 * 2**20
+SHARD_DOCS = 16384
+SHARD_BYTES = 32 * 2**20
 
 # `terms` are separated by spaces. The rest are packed arrays: each term has `counts` postings, and
 # each posting a document's number and a frequency.
@@ -39,11 +39,40 @@ INDEX = (
 )
 
 # A task takes so many blocks of queries to a shard, which it unpacks once.
-_BLOCKS_PER_TASK = 8
+_BLOCKS_PER_TASK = 4
 # Each query has `sizes` entries in `asked`, which are positions in `terms` and `weights`.
 _BLOCKS = "block long, ids array<long>, terms binary, sizes binary, asked binary, weights binary"
 _HITS = "block long, slot long, query_id long, doc_id long, score double"
 _NOT_A_TERM = r"[^\pL\pM\pN]+"
+# Splitting takes many times the memory of its text, so a shard is split in pieces of this size.
+_SPLIT_BYTES = 5 * 2**20
+# A partition is planned to fill this share of a shard, which leaves room for chance.
+_FILL = 0.95
+# There are at most so many times so many kinds of documents, however large the corpus.
+_WORD_BINS, _SIZE_CLASSES = 256, 96
+
+
+def arrange(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> DataFrame:
+    """`doc_id` and `text` of every row, in partitions that each fill a shard with like documents.
+
+    A search pays for every term of every query once per shard, so shards should be full. If their
+    documents agree in language and length, block maxima are also tight, and a query in another
+    language finds few lists to read. The price is a scan and a shuffle; no result depends on it.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = map_batches(rows, _with_kinds, "doc_id long, text string, size long, kind long")
+    load = F.greatest(F.col("size") / SHARD_BYTES, F.lit(1 / shard_docs)) / _FILL
+    # Kinds lie end to end on a line whose unit is a partition, and rows spread over their kind.
+    spans = rows.groupBy("kind").agg(F.sum(load).alias("load")).toArrow().sort_by("kind")
+    starts = np.append(0, np.cumsum(spans["load"].to_numpy()))
+    spans = docs.sparkSession.createDataFrame(spans.append_column("start", [starts[:-1]]))
+    share = F.pmod(F.xxhash64("doc_id", "text"), 2**32) / 2**32
+    partition = F.coalesce(F.col("start") + share * F.col("load"), F.lit(0)).cast("int")
+    return (
+        rows.join(F.broadcast(spans), "kind", "left")
+        .repartitionById(max(1, math.ceil(starts[-1])), partition)
+        .select("doc_id", "text")
+    )
 
 
 def build_index(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> DataFrame:
@@ -51,6 +80,7 @@ def build_index(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> DataFrame:
 
     Terms are the runs of letters and digits of the whole text, in lower case. Every row counts as
     a document, also a repeated one or one whose text is null or empty. Other columns are ignored.
+    Shards are built where the rows are. For an index that many queries search, `arrange` them.
     """
     if not 0 < shard_docs <= 2**16:
         raise ValueError("A shard numbers its documents with 16 bits.")
@@ -115,30 +145,55 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return terms.dictionary, each.flatten().to_numpy(), np.diff(ends)
 
 
+def _with_kinds(batch: pa.RecordBatch):
+    """A kind is the bin of hashes with most of a text's words, then a quarter octave of size."""
+    data, offsets = arrays.flat(batch["text"])
+    words, sizes = arrays.split_words(data, offsets), np.diff(offsets)
+    bins = (arrays.hash_slices(data, words.starts, words.ends) % _WORD_BINS).view(np.int64)
+    cells = arrays.owners(words.counts) * _WORD_BINS + bins
+    counts = np.bincount(cells, minlength=len(sizes) * _WORD_BINS).reshape(-1, _WORD_BINS)
+    classes = np.minimum(4 * np.log2(sizes + 1), _SIZE_CLASSES - 1).astype(np.int64)
+    return *batch.columns, sizes, counts.argmax(axis=1) * _SIZE_CLASSES + classes
+
+
 def _shards(batches: Iterator[pa.RecordBatch], most: int):
     """Every fourth shard is searched a wave earlier, every sixteenth two waves, and so on."""
     first = 7 * TaskContext.get().partitionId() + 1
-    for serial, rows in enumerate(_portions(batches, most), first):
+    for serial, rows in enumerate(_portions(batches, most, SHARD_BYTES), first):
         fours = ((serial & -serial).bit_length() - 1) // 2
         yield [[value] for value in (*_invert(rows), -fours)]
 
 
-def _portions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+def _portions(batches: Iterable[pa.RecordBatch], most: int, size: int) -> Iterator[pa.Table]:
     rows = None
     for batch in batches:
         rows = pa.Table.from_batches([*(rows.to_batches() if rows else []), batch])
-        while rows.num_rows >= most or (rows and rows.nbytes >= SHARD_BYTES):
+        while rows.num_rows >= most or (rows and rows.nbytes >= size):
             yield rows.slice(0, most)
             rows = rows.slice(most)
     if rows:
         yield rows
 
 
+def _postings(rows: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms, all pairs of term and row in order, their frequencies, and the rows' lengths."""
+    pieces = _portions(rows.to_batches(), rows.num_rows, _SPLIT_BYTES)
+    terms, occurrences, lengths = zip(*(split_terms(piece["text"]) for piece in pieces))
+    found = pa.chunked_array(map(pa.DictionaryArray.from_arrays, occurrences, terms))
+    found = found.unify_dictionaries().combine_chunks()
+    pa.default_memory_pool().release_unused()
+    lengths, entries = np.concatenate(lengths), found.indices.to_numpy().astype(np.int64)
+    entries <<= 16
+    entries |= np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    entries.sort()
+    runs = arrays.run_offsets(arrays.changes(entries))
+    entries = entries[runs[:-1]]
+    return found.dictionary, entries, np.diff(runs), lengths
+
+
 def _invert(rows: pa.Table):
-    terms, occurrences, lengths = split_terms(rows["text"])
-    entries = occurrences.astype(np.int64) << 16 | arrays.owners(lengths)
-    entries, frequencies = np.unique(entries, return_counts=True)
-    term, doc = entries >> 16, entries & 0xFFFF
+    terms, entries, frequencies, lengths = _postings(rows)
+    term, doc = (entries >> 16).astype(np.int32), entries.astype(np.uint16)
     # Documents with the same commonest term, mostly of one language, and of like length get
     # neighbouring numbers. That keeps block maxima low.
     commonest = np.zeros(len(lengths), np.int64)
@@ -156,10 +211,7 @@ def _invert(rows: pa.Table):
 
 
 def _blocks(queries: DataFrame) -> DataFrame:
-    queries = queries.select("doc_id", "text")
-    rows, size = measure(queries)
-    tasks = math.ceil(1.1 * max(rows / SHARD_DOCS, size / SHARD_BYTES, 0.5))
-    blocks = build_index(queries.repartition(tasks)).select("ids", "terms", "counts", "docs")
+    blocks = build_index(arrange(queries)).select("ids", "terms", "counts", "docs")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 

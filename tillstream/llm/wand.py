@@ -22,13 +22,16 @@ from tillstream.llm import arrays
 BLOCK_DOCS = 64
 # A list is long if it has about so many postings per block.
 LONG_LIST_POSTINGS = 3
-MAX_LONG_LISTS = 1024
+MAX_LONG_LISTS = 4096
 # Reading a long list for all queries pays if it matches this share of their pairs with documents.
-SHARED_MATCHES = 0.004
+SHARED_MATCHES = 0.008
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
 
-_QUERIES_AT_ONCE = 256
+# The tables with a column for each document have fewer rows the more documents a shard has.
+_LONG_LIST_CELLS = 2**24
+_OFFER_CELLS = 2**22
+_QUERIES_AT_ONCE = 512
 _POSTINGS_AT_ONCE = 2**18
 _FINALISTS_AT_ONCE = 2**16
 # In a score, an impact counts to the first 36 bits of its fraction.
@@ -44,7 +47,8 @@ class Shard:
         self.offsets, self.impacts = arrays.offsets_of(counts), impacts.astype(np.float32)
 
         long = np.flatnonzero(counts >= LONG_LIST_POSTINGS * self.blocks)
-        self.long = long = long[np.argsort(-counts[long])[:MAX_LONG_LISTS]]
+        most = min(MAX_LONG_LISTS, _LONG_LIST_CELLS // len(ids))
+        self.long = long = long[np.argsort(-counts[long])[:most]]
         # All short lists share the number after the last.
         self.long_number = np.full(len(counts), len(long), np.int16)
         self.long_number[long] = np.arange(len(long))
@@ -112,17 +116,20 @@ class _Search:
         self.shard, self.queries, self.weights = shard, queries, weights
         # A posting is one float: its gain, with the document's number in the fraction's last bits.
         self.doc_bits = 2 ** (len(shard.ids) - 1).bit_length() - 1
-        gains = np.repeat(weights.astype(np.float32), shard.counts) * shard.impacts
-        self.postings = _Runs(gains.view(np.int32) & ~self.doc_bits | shard.docs, shard.offsets)
+        gains = (np.repeat(weights.astype(np.float32), shard.counts) * shard.impacts).view(np.int32)
+        gains &= ~self.doc_bits
+        gains |= shard.docs
+        self.postings = _Runs(gains, shard.offsets)
         self.long_weights = weights[shard.long].astype(np.float32)
         self.ceilings = (self.long_weights @ shard.long_blocks).max(axis=1)
-        self.offers = np.empty((_QUERIES_AT_ONCE, shard.blocks * BLOCK_DOCS), np.float32)
+        at_once = min(_QUERIES_AT_ONCE, _OFFER_CELLS // len(shard.ids))
+        self.offers = np.empty((at_once, shard.blocks * BLOCK_DOCS), np.float32)
 
     def finalists(self, floors: np.ndarray, k: int) -> Iterator[np.ndarray]:
         """The pairs of query and document that can be among the best, many queries at a time."""
         found, pairs = [], 0
-        for first in range(0, len(floors), _QUERIES_AT_ONCE):
-            batch = np.arange(first, min(first + _QUERIES_AT_ONCE, len(floors)))
+        for first in range(0, len(floors), len(self.offers)):
+            batch = np.arange(first, min(first + len(self.offers), len(floors)))
             query, doc = self._walk(batch, floors[batch], k)
             found.append((batch[query], doc))
             pairs += len(doc)
